@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfeed.operators.joins import join_splittable
@@ -13,6 +13,13 @@ from rosterfeed.operators.timeline import Timeline, latest, total
 
 def with_validity(history: DataFrame, timeline: Timeline) -> DataFrame:
     """Add `version_no`, which numbers a key's distinct times, and `valid_to`, its next time."""
+    if timeline.slice_width is None:
+        in_order = Window.partitionBy(*timeline.keys).orderBy(timeline.time)
+        number, following = F.dense_rank().over(in_order), F.lead(timeline.time).over(in_order)
+        numbered = history.withColumns({"version_no": number.cast("long"), "valid_to": following})
+        # Of rows that share a time, only the last is followed by a later one.
+        next_time = F.nullif(F.max("valid_to").over(in_order), timeline.time)
+        return numbered.withColumn("valid_to", next_time)
     position = [*timeline.keys, timeline.time]
     times = timeline.through(history.select(*position).distinct(), version_no=total(F.lit(1)))
     times = timeline.reversed().before(times, valid_to=latest(F.col(timeline.time)))

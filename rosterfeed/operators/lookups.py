@@ -7,27 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.joins import join_splittable, union_all
 
+def single_matches(offers: DataFrame, key: str) -> DataFrame:
+    """Resolve several lookups for every `key` in one pass.
 
-def single_matches(
-    holders: DataFrame, offers: Sequence[DataFrame], key: str, via: str
-) -> DataFrame:
-    """Resolve several lookups for every `key` of `holders` in one pass.
-
-    `holders` maps each key to one or more `via` values. Each frame of `offers` has the `via`
-    column and one struct column per lookup, null on rows that offer nothing for it. Per lookup
-    the result has `<lookup>_matches`, the number of distinct structs on offer, and `<lookup>`,
-    the struct if there is exactly one.
+    Besides the key, `offers` has one struct column per lookup, null on rows that offer nothing
+    for it. Per lookup the result has `<lookup>_matches`, the number of distinct structs on offer,
+    and `<lookup>`, the struct if there is exactly one.
     """
-    offered = union_all(offers)
-    lookups = [name for name in offered.columns if name != via]
-    reached = join_splittable(offered, holders.select(key, via).distinct(), [via]).drop(via)
-    candidates = union_all([reached, holders.select(key)]).distinct()
-    return candidates.groupBy(key).agg(
-        *(F.count(name).alias(f"{name}_matches") for name in lookups),
-        *(F.when(F.count(name) == 1, F.first(name, True)).alias(name) for name in lookups),
-    )
+    lookups = [name for name in offers.columns if name != key]
+    counts = (F.count(name).alias(f"{name}_matches") for name in lookups)
+    values = (F.when(F.count(name) == 1, F.first(name, True)).alias(name) for name in lookups)
+    return offers.distinct().groupBy(key).agg(*counts, *values)
 
 
 def ambiguous_matches(matched: DataFrame, key: str, lookups: Sequence[str]) -> DataFrame:

@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.times import EPOCH, instant
 from rosterfeed.operators.joins import union_all
 
-# A key counts as hot from about this many rows; the session setting overrides the default.
-HOT_KEY_SETTING = "spark.rosterfeed.hotKeyRows"
-HOT_KEY_ROWS = 200_000
-_SAMPLED_ROWS_OF_A_HOT_KEY = 100
-_MAX_LISTED_HOT_KEYS = 1000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -124,33 +118,3 @@ def as_of_join(probes: DataFrame, versions: DataFrame, timeline: Timeline) -> Da
     order = replace(timeline, ties=["_is_probe", *timeline.ties])
     found = order.through(merged, _found=latest(F.col("_version")))
     return found.where("_is_probe").select(*probes.columns, "_found.*")
-
-
-def isolate_hot_keys(
-    rows: DataFrame,
-    key: str,
-    job: Callable[[DataFrame, timedelta | None], DataFrame],
-    slice_width: timedelta,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Run `job(rows, slice_width)` on the hot keys and `job(rows, None)` on all others.
-
-    Slicing costs two more shuffles per scan, so only keys that need it should pay for it. They
-    are found in a sample of the key column of `sample_from`, by default `rows`. The sample picks
-    the plan and cannot change the result, provided that `job` treats each key on its own.
-    """
-    hot = _hot_keys(rows if sample_from is None else sample_from, key)
-    if not hot:
-        return job(rows, None)
-    if len(hot) > _MAX_LISTED_HOT_KEYS:
-        return job(rows, slice_width)
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
-    return job(rows.where(~is_hot), None).unionByName(job(rows.where(is_hot), slice_width))
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") >= threshold * fraction)
-    return [row[key] for row in hot.take(_MAX_LISTED_HOT_KEYS + 1)]

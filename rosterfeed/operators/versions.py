@@ -1,39 +1,14 @@
-"""Choosing versions from histories. All reduce each key's rows before they are shuffled."""
+"""Choosing one row per key. To keep all tied rows instead, see `Placement.keep_max_rows`."""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfeed.functions.times import instant
-from rosterfeed.operators.joins import join_splittable
-
-
-def keep_max_rows(
-    rows: DataFrame, keys: Sequence[str], version: str, among: Column | None = None
-) -> DataFrame:
-    """All rows on their key's greatest version. Ties stay; null keys and versions never win.
-
-    With `among`, only rows that meet it set the greatest version, but every row on that version
-    is returned. A ranking window would send all tied rows of a key to one task, so the maximum
-    is aggregated and joined back instead.
-    """
-    contenders = rows if among is None else rows.where(among)
-    greatest = contenders.groupBy(*keys).agg(F.max(version).alias(version))
-    return join_splittable(rows, greatest, [*keys, version], "left_semi")
-
-
-def as_of_snapshot(
-    history: DataFrame, keys: Sequence[str], effective: str, as_of: datetime
-) -> DataFrame:
-    """Each key's rows on its greatest effective date that is not after `as_of`."""
-    return keep_max_rows(history.where(F.col(effective) <= instant(as_of)), keys, effective)
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
@@ -56,7 +31,7 @@ def best_per_role(
 ) -> DataFrame:
     """One row per key with a struct column per role: the fields of its row of smallest `rank`.
 
-    One aggregate replaces a filter, a window and a join for each role.
+    One partial aggregate replaces a filter, a window and a join for each role.
     """
     ranked = rows.where(reduce(operator.or_, roles.values())).withColumns(
         {"_rank": rank, "_fields": F.struct(*fields)}

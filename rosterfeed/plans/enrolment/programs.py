@@ -8,14 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.timeline import Timeline, isolate_hot_keys, latest
+from rosterfeed.operators.timeline import Timeline, latest
 from rosterfeed.plans.students.population import ACTIVE_CURRICULUM, LISTED_PROGRAMS
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 
 def program_switches(sources: Sources, programs: Sequence[str] = LISTED_PROGRAMS) -> DataFrame:
     """Flows from one active program to the next, and whether they enter or leave `programs`."""
-    active = sources.table("curricula", F.col("cact_code") == ACTIVE_CURRICULUM).dropna()
     was_listed, is_listed = (F.col(end).isin(*programs) for end in ("from_program", "to_program"))
     direction = (
         F.when(was_listed & is_listed, "within")
@@ -24,7 +23,7 @@ def program_switches(sources: Sources, programs: Sequence[str] = LISTED_PROGRAMS
         .otherwise("outside")
     )
     return (
-        isolate_hot_keys(active, "pidm", _successions, timedelta(days=1), sources.raw("curricula"))
+        _successions(sources)
         .where(F.col("from_program") != F.col("to_program"))
         .groupBy("from_program", "to_program")
         .agg(F.count("*").alias("switches"), F.count_distinct("pidm").alias("people"))
@@ -32,9 +31,13 @@ def program_switches(sources: Sources, programs: Sequence[str] = LISTED_PROGRAMS
     )
 
 
-def _successions(curricula: DataFrame, slice_width: timedelta | None) -> DataFrame:
-    versions = curricula.groupBy("pidm", F.to_date("activity_date").alias("day"), "seqno").agg(
-        F.min("program_code").alias("to_program")
+@per_person("curricula")
+def _successions(sources: Sources) -> DataFrame:
+    active = sources.table("curricula", F.col("cact_code") == ACTIVE_CURRICULUM).dropna()
+    versions = (
+        sources.placement.gather(active, ["pidm"])
+        .groupBy("pidm", F.to_date("activity_date").alias("day"), "seqno")
+        .agg(F.min("program_code").alias("to_program"))
     )
-    line = Timeline(["pidm"], "day", ["seqno"], slice_width)
+    line = sources.placement.timeline(Timeline(["pidm"], "day", ["seqno"], timedelta(days=1)))
     return line.before(versions, from_program=latest(F.col("to_program")))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.times import month_number, month_start, next_month_number
+from rosterfeed.operators.intervals import with_validity
 from rosterfeed.operators.joins import join_splittable
-from rosterfeed.plans.history.jobs import dated_jobs, with_job_validity
+from rosterfeed.plans.history.jobs import JOB_LINE, dated_jobs
 from rosterfeed.plans.steps import step
 from rosterfeed.plans.workforce.assignments import (
     JOB,
@@ -22,7 +23,7 @@ from rosterfeed.plans.workforce.assignments import (
     JobRules,
     feed_contracts,
 )
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.tables import replace_days
 
 MONTHS_PER_BLOCK = 62
@@ -72,14 +73,15 @@ def _months(first: date, last: date) -> range:
     return months
 
 
+@per_person("jobs")
 def _assigned_months(sources: Sources, months: range, rules: JobRules) -> DataFrame:
     """Per job version and block, the months in which it is assigned at all, and as primary."""
 
     def month_or_never(end: str) -> Column:
         return F.coalesce(next_month_number(F.col(end)), F.lit(months.stop))
 
-    versions = with_job_validity(dated_jobs(sources), sources).where(rules.accepts())
-    spans = versions.select(
+    versions = with_validity(dated_jobs(sources), sources.placement.timeline(JOB_LINE))
+    spans = versions.where(rules.accepts()).select(
         *JOB,
         F.col("orgn_code_ts").alias("orgn_code"),
         next_month_number(F.col("effective_date")).alias("start"),
@@ -90,7 +92,7 @@ def _assigned_months(sources: Sources, months: range, rules: JobRules) -> DataFr
         F.max(ends).alias("any_stop"),
         F.max(F.when(F.col("contract_type") == PRIMARY, ends).otherwise(0)).alias("primary_stop"),
     )
-    contracted = _in_blocks(join_splittable(spans, contracts, JOB), months)
+    contracted = _in_blocks(sources.placement.join(spans, contracts, JOB), months)
     placed = join_splittable(contracted, _valid_months(sources, months), ["orgn_code", "block"])
 
     def until(contract_stop: str) -> Column:

@@ -12,7 +12,7 @@ from rosterfeed.functions.times import instant
 from rosterfeed.operators.changes import changed_keys, kind_of_change
 from rosterfeed.operators.intervals import with_validity
 from rosterfeed.operators.joins import join_splittable
-from rosterfeed.operators.timeline import Timeline, isolate_hot_keys, latest
+from rosterfeed.operators.timeline import Timeline, latest
 from rosterfeed.plans.workforce.assignments import (
     JOB,
     JOB_DETAILS,
@@ -20,9 +20,10 @@ from rosterfeed.plans.workforce.assignments import (
     STANDARD_RULES,
     JobRules,
 )
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 HISTORY_SLICE = timedelta(days=1)
+JOB_LINE = Timeline(JOB, "effective_date", slice_width=HISTORY_SLICE)
 
 
 def dated_jobs(sources: Sources) -> DataFrame:
@@ -30,23 +31,11 @@ def dated_jobs(sources: Sources) -> DataFrame:
     return sources.table("jobs").dropna(subset=[*JOB, "effective_date"])
 
 
-def job_timeline(slice_width: timedelta | None) -> Timeline:
-    """The order of a frame with one row per job and effective date."""
-    return Timeline(JOB, "effective_date", slice_width=slice_width)
-
-
-def with_job_validity(versions: DataFrame, sources: Sources) -> DataFrame:
-    """Add `version_no` and `valid_to` to rows of `dated_jobs`."""
-
-    def number(rows: DataFrame, slice_width: timedelta | None) -> DataFrame:
-        return with_validity(rows, job_timeline(slice_width))
-
-    return isolate_hot_keys(versions, "pidm", number, HISTORY_SLICE, sources.raw("jobs"))
-
-
+@per_person("jobs")
 def validity_intervals(sources: Sources) -> DataFrame:
-    """Each distinct job version with the time in which it was in effect; `valid_to` is exclusive."""
-    versions = with_job_validity(dated_jobs(sources).select(*JOB_VERSION).distinct(), sources)
+    """Each distinct job version and the time in which it was in effect; `valid_to` is exclusive."""
+    forms = sources.placement.distinct(dated_jobs(sources).select(*JOB_VERSION), JOB)
+    versions = with_validity(forms, sources.placement.timeline(JOB_LINE))
     return versions.select(
         *JOB,
         F.col("version_no").cast("int"),
@@ -58,23 +47,22 @@ def validity_intervals(sources: Sources) -> DataFrame:
 
 def department_transfers(sources: Sources) -> DataFrame:
     """Yearly moves of jobs between organisations. On one date, the row recorded last decides."""
-
-    def moves(jobs: DataFrame, slice_width: timedelta | None) -> DataFrame:
-        rank = F.struct(F.isnull("activity_date"), newest_first("activity_date"), "orgn_code_ts")
-        placed = jobs.groupBy(*JOB, "effective_date").agg(
-            F.min(rank)["orgn_code_ts"].alias("to_orgn")
-        )
-        return job_timeline(slice_width).before(placed, from_orgn=latest(F.col("to_orgn")))
-
-    jobs = dated_jobs(sources).dropna(subset=["orgn_code_ts"])
     return (
-        isolate_hot_keys(jobs, "pidm", moves, HISTORY_SLICE, sources.raw("jobs"))
-        .where(F.col("from_orgn") != F.col("to_orgn"))
+        _moves(sources)
         .groupBy(F.year("effective_date").alias("move_year"), "from_orgn", "to_orgn")
         .agg(F.count("*").alias("moves"), F.count_distinct("pidm").alias("people"))
     )
 
 
+@per_person("jobs")
+def _moves(sources: Sources) -> DataFrame:
+    jobs = sources.placement.gather(dated_jobs(sources).dropna(subset=["orgn_code_ts"]), JOB)
+    rank = F.struct(F.isnull("activity_date"), newest_first("activity_date"), "orgn_code_ts")
+    placed = jobs.groupBy(*JOB, "effective_date").agg(F.min(rank)["orgn_code_ts"].alias("to_orgn"))
+    steps = sources.placement.timeline(JOB_LINE).before(placed, from_orgn=latest(F.col("to_orgn")))
+    return steps.where(F.col("from_orgn") != F.col("to_orgn"))
+
+
 def retroactive_changes(
     sources: Sources, as_of: datetime, rules: JobRules = STANDARD_RULES
 ) -> DataFrame:

@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.times import still_open
 from rosterfeed.operators.intervals import interval_steps, merged_steps, stretches
-from rosterfeed.operators.timeline import Timeline, isolate_hot_keys, latest, total
-from rosterfeed.plans.history.jobs import HISTORY_SLICE, dated_jobs, job_timeline
+from rosterfeed.operators.timeline import Timeline, latest, total
+from rosterfeed.plans.history.jobs import HISTORY_SLICE, dated_jobs
 from rosterfeed.plans.workforce.assignments import JOB, PRIMARY, STANDARD_RULES, JobRules
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 
+@per_person("jobs")
 def employment_spells(sources: Sources, rules: JobRules = STANDARD_RULES) -> DataFrame:
     """Each person's maximal stretches with at least one eligible job, and the gaps between them."""
-    eligible = F.coalesce(rules.accepts().cast("int"), F.lit(0))
-    versions = dated_jobs(sources).groupBy(*JOB, "effective_date").agg(
-        F.max(eligible).alias("eligible")
-    )
-    return isolate_hot_keys(versions, "pidm", _spells, HISTORY_SLICE, sources.raw("jobs"))
-
-
-def _spells(versions: DataFrame, slice_width: timedelta | None) -> DataFrame:
     date, step = F.col("effective_date"), F.col("step")
+    versions = (
+        sources.placement.gather(dated_jobs(sources), ["pidm"])
+        .groupBy(*JOB, date)
+        .agg(F.max(F.when(rules.accepts(), 1).otherwise(0)).alias("eligible"))
+    )
     changes = (
-        job_timeline(slice_width)
+        _timeline(sources, JOB, "effective_date")
         .before(versions, was=latest(F.col("eligible")))
         .withColumn("step", F.col("eligible") - F.coalesce("was", F.lit(0)))
         .where(step != 0)
         .withColumn("ends", step < 0)
     )
     # At one moment jobs start before others end, so that stretches which touch merge.
-    person = Timeline(["pidm"], "effective_date", ["ends", "posn", "suff"], slice_width)
+    person = _timeline(sources, ["pidm"], "effective_date", "ends", "posn", "suff")
     changes = person.through(changes, held=total(step))
     opens = (step > 0) & (F.col("held") == 1)
     spells = (
@@ -45,7 +41,7 @@ def _spells(versions: DataFrame, slice_width: timedelta | None) -> DataFrame:
             F.count_distinct("posn", "suff").alias("job_count"),
         )
     )
-    numbered = Timeline(["pidm"], "spell_start", slice_width=slice_width).before(
+    numbered = _timeline(sources, ["pidm"], "spell_start").before(
         spells, earlier=total(F.lit(1)), last_end=latest(F.col("spell_end"))
     )
     return numbered.select(
@@ -58,6 +54,7 @@ def _spells(versions: DataFrame, slice_width: timedelta | None) -> DataFrame:
     )
 
 
+@per_person("job_contracts")
 def primary_contract_overlaps(sources: Sources) -> DataFrame:
     """The stretches in which a person holds primary contracts for two or more jobs."""
     contracts = (
@@ -65,12 +62,8 @@ def primary_contract_overlaps(sources: Sources) -> DataFrame:
         .dropna(subset=[*JOB, "begin_date"])
         .where(still_open(F.col("end_date"), F.col("begin_date")))
     )
-    return isolate_hot_keys(contracts, "pidm", _overlaps, HISTORY_SLICE)
-
-
-def _overlaps(contracts: DataFrame, slice_width: timedelta | None) -> DataFrame:
-    job = Timeline(JOB, "moment", slice_width=slice_width)
-    person = Timeline(["pidm"], "moment", slice_width=slice_width)
+    contracts = sources.placement.gather(contracts, ["pidm"])
+    job, person = _timeline(sources, JOB, "moment"), _timeline(sources, ["pidm"], "moment")
     held = merged_steps(interval_steps(contracts, job, "begin_date", "end_date"), job)
     overlapping = stretches(held, person, lambda jobs: jobs >= 2).where("label")
     return overlapping.select(
@@ -79,3 +72,7 @@ def _overlaps(contracts: DataFrame, slice_width: timedelta | None) -> DataFrame:
         F.col("stretch_end").alias("overlap_end"),
         F.col("peak").alias("most_jobs"),
     )
+
+
+def _timeline(sources: Sources, keys: list[str], time: str, *ties: str) -> Timeline:
+    return sources.placement.timeline(Timeline(keys, time, ties, HISTORY_SLICE))

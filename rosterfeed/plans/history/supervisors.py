@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.operators.graph import follow_to_root
-from rosterfeed.plans.workforce.assignments import eligible_versions
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.plans.workforce.assignments import STANDARD_RULES, versions_at
+from rosterfeed.sources.catalog import Sources, per_person
 
 
 def reporting_chains(sources: Sources, as_of: datetime) -> DataFrame:
@@ -17,12 +17,17 @@ def reporting_chains(sources: Sources, as_of: datetime) -> DataFrame:
 
     Someone whose jobs name several supervisors reports to the one with the smallest `pidm`.
     """
-    supervisor = F.min(F.nullif("supervisor_pidm", "pidm")).alias("supervisor_pidm")
-    employees = eligible_versions(sources.table("jobs"), as_of).groupBy("pidm").agg(supervisor)
-    return follow_to_root(employees, "pidm", "supervisor_pidm").select(
+    return follow_to_root(_employees(sources, as_of), "pidm", "supervisor_pidm").select(
         "pidm",
         "supervisor_pidm",
         F.col("root").alias("top_pidm"),
         F.col("depth").cast("int").alias("chain_length"),
         F.isnull("root").alias("in_loop"),
     )
+
+
+@per_person("jobs")
+def _employees(sources: Sources, as_of: datetime) -> DataFrame:
+    supervisor = F.min(F.nullif("supervisor_pidm", "pidm")).alias("supervisor_pidm")
+    eligible = versions_at(sources, as_of).where(STANDARD_RULES.accepts())
+    return eligible.groupBy("pidm").agg(supervisor)

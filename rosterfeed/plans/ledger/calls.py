@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.text import empty_as_null
+from rosterfeed.operators.timeline import Timeline
 
 REGISTER, CHECK, FULFIL, FETCH = "register", "check", "fulfil", "fetch"
 
+# The order in which the calls of a state take effect.
+CALL_SLICE = timedelta(minutes=1)
+STATE_LINE = Timeline(["state_code"], "called_at", ["call_id"], CALL_SLICE)
+
 
 @dataclass(frozen=True)
 class Lifetimes:

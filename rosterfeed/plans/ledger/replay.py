@@ -9,7 +9,7 @@ deletes it, so a row is alive at exactly the positions before that.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.functions.times import TICK, instant
 from rosterfeed.operators.joins import join_splittable, union_all
-from rosterfeed.operators.timeline import Timeline, as_of_join, greatest, isolate_hot_keys, latest
+from rosterfeed.operators.placement import Placement, per_key
+from rosterfeed.operators.timeline import Timeline, as_of_join, greatest, latest
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import (
+    CALL_SLICE,
     CHECK,
     FETCH,
     FULFIL,
     REGISTER,
     STANDARD_LIFETIMES,
+    STATE_LINE,
     Lifetimes,
     calls_of,
     distinct_calls,
@@ -34,7 +37,6 @@ from rosterfeed.plans.ledger.calls import (
 from rosterfeed.plans.ledger.upkeep import INVALID, NO_ACTIVE_TOKEN, VALID, store_tokens
 from rosterfeed.sources.scratch import materialize
 
-CALL_SLICE = timedelta(minutes=1)
 _BEFORE_ANY_CALL = -(1 << 63)
 
 
@@ -45,13 +47,12 @@ def replay_calls(
     log = materialize(_call_log(calls))
     kind, has_state = F.col("call_type"), F.isnotnull("state_code")
     purges = materialize(_purge_positions(ledger, log, lifetimes))
-    stored = _with_purged(ledger, F.col("entered_dt"), purges)
+    stored = _with_purged(ledger, "entered_dt", purges)
 
     concerns_state = has_state & (kind.isin(REGISTER, CHECK) | F.col("is_grant"))
-    entered = F.when(kind == REGISTER, F.col("called_at"))
-    events = _with_purged(log.where(concerns_state), entered, purges)
-    events = join_splittable(events, _longest_pending(stored), ["state_code"], "left")
-    settled = materialize(isolate_hot_keys(events, "state_code", _settle, CALL_SLICE, log))
+    requests = _with_purged(log.where(has_state & (kind == REGISTER)), "called_at", purges)
+    events = [_longest_pending(stored), requests, log.where(concerns_state & (kind != REGISTER))]
+    settled = materialize(per_key(union_all(events), "state_code", _settle, sample_from=log))
 
     sole = F.col("sole")
     answer = (
@@ -79,16 +80,15 @@ def apply_in_order(
     offered = grants(calls).select("state_code", "called_at", "call_id", "access_token").distinct()
 
     # Opening rows have no call behind them: their `request` is a struct of null.
-    def accepted(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
-        line = Timeline(["state_code"], "called_at", ["call_id"], slice_width)
-        adds = F.isnotnull("count")
+    def accepted(events: DataFrame, placement: Placement) -> DataFrame:
+        line, adds = placement.timeline(STATE_LINE), F.isnotnull("count")
         events = line.before(events, waiting=latest(adds), request=latest(F.struct("call_id")))
         piles_up = (F.col("count") > 1) | (adds & F.col("waiting"))
         events = line.before(events, stuck=latest(F.when(piles_up, True)))
         return events.where(~adds & F.col("waiting") & F.isnull("stuck"))
 
     events = union_all([opening, requests, offered])
-    tokens = isolate_hot_keys(events, "state_code", accepted, CALL_SLICE, calls)
+    tokens = per_key(events, "state_code", accepted, sample_from=calls)
     rows = union_all([ledger, requested_rows(calls)]).withColumn("request", F.struct("call_id"))
     return store_tokens(rows, tokens, ["state_code", "request"], lifetimes).select(*ledger.columns)
 
@@ -120,15 +120,16 @@ def _purge_positions(ledger: DataFrame, log: DataFrame, lifetimes: Lifetimes) ->
     return found.select("entered_dt", "purged").where(F.isnotnull("purged"))
 
 
-def _with_purged(rows: DataFrame, entered: Column, purges: DataFrame) -> DataFrame:
-    dated = join_splittable(rows.withColumn("entered_dt", entered), purges, ["entered_dt"], "left")
+def _with_purged(rows: DataFrame, entered: str, purges: DataFrame) -> DataFrame:
+    dated = join_splittable(rows, purges.toDF(entered, "purged"), [entered], "left")
     return dated.withColumn("purged", F.coalesce("purged", _start_of(instant(datetime.max))))
 
 
 def _longest_pending(stored: DataFrame) -> DataFrame:
     """When the last and the last but one of each state's stored pending rows are purged.
 
-    Two are enough to tell none from one from several.
+    Two are enough to tell none from one from several. Having no time, these rows come first on
+    their state's timeline.
     """
     pending = stored.where(F.isnull("access_token")).select("state_code", "purged")
     longest = top_per_key(pending, ["state_code"], [F.desc("purged")], count=2)
@@ -138,7 +139,7 @@ def _longest_pending(stored: DataFrame) -> DataFrame:
     )
 
 
-def _settle(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
+def _settle(events: DataFrame, placement: Placement) -> DataFrame:
     """Tell for each call whether its state has a `sole` pending row, and when that is purged.
 
     Registered rows are purged in the order they came, so only a state's `newest` request and the
@@ -149,7 +150,7 @@ def _settle(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
       met a grant before the next came. Only the newest request can be pending, until `answered`.
     * Otherwise an unanswered request blocks the newest one for as long as it lives.
     """
-    line = Timeline(["state_code"], "called_at", ["call_id"], slice_width)
+    line = placement.timeline(STATE_LINE)
     request, grant = F.col("call_type") == REGISTER, F.col("is_grant")
 
     def alive(purged: str) -> Column:
@@ -162,6 +163,8 @@ def _settle(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
         events,
         newest=latest(F.when(request, F.col("purged"))),
         answered=latest(F.when(request | grant, grant)),
+        stored_last=latest(F.col("stored_last")),
+        stored_other=latest(F.col("stored_other")),
     )
     events = line.before(events, older=latest(F.when(request, F.col("newest"))))
 
@@ -180,7 +183,7 @@ def _settle(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
     )
     purged = F.greatest("newest", F.when(~holds("accepted"), F.col("stored_last")))
     call = ["call_id", "called_at", "call_type", "state_code", "is_grant"]
-    return events.select(*call, sole.alias("sole"), purged.alias("purged"))
+    return events.dropna(subset=call).select(*call, sole.alias("sole"), purged.alias("purged"))
 
 
 def _fetches(

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.times import EPOCH, instant, seconds_between, whole_seconds_between
 from rosterfeed.operators.intervals import interval_steps, stretches
 from rosterfeed.operators.joins import join_splittable, union_all
-from rosterfeed.operators.timeline import Timeline, as_of_join, isolate_hot_keys, total
+from rosterfeed.operators.placement import Placement, per_key
+from rosterfeed.operators.timeline import Timeline, as_of_join, total
 from rosterfeed.plans.ledger.calls import (
+    CALL_SLICE,
     CHECK,
     REGISTER,
     STANDARD_LIFETIMES,
+    STATE_LINE,
     Lifetimes,
     calls_of,
     distinct_calls,
     grants,
 )
-from rosterfeed.plans.ledger.replay import CALL_SLICE
 
 HANDSHAKE_TIMEOUT = timedelta(minutes=10)
 
@@ -76,22 +78,9 @@ def handshake_funnel(calls: DataFrame) -> DataFrame:
 
 def handshake_outcomes(calls: DataFrame, timeout: timedelta = HANDSHAKE_TIMEOUT) -> DataFrame:
     """For each request, the first grant for its state within `timeout`, or that it timed out."""
-    requests = distinct_calls(calls, REGISTER).dropna()
-    first_at_time = F.min("call_id").alias("fulfil_call_id")
-    answers = grants(calls).groupBy("state_code", "called_at").agg(first_at_time)
-    answers = answers.withColumn("answered_at", F.col("called_at"))
-
-    def next_answer(events: DataFrame, slice_width: timedelta | None) -> DataFrame:
-        onwards = Timeline(["state_code"], "called_at", ["call_id"], slice_width).reversed()
-        probes = events.where("is_request").select(*requests.columns)
-        versions = events.where(~F.col("is_request")).select(*answers.columns)
-        return as_of_join(probes, versions, onwards)
-
-    sides = {True: requests, False: answers}
-    events = union_all(rows.withColumn("is_request", F.lit(side)) for side, rows in sides.items())
     asked, answered = F.col("called_at"), F.col("answered_at")
     in_time = answered <= asked + F.lit(timeout)
-    return isolate_hot_keys(events, "state_code", next_answer, CALL_SLICE, calls).select(
+    return per_key(calls, "state_code", _with_next_grant).select(
         "call_id",
         "state_code",
         asked.alias("registered_at"),
@@ -101,6 +90,17 @@ def handshake_outcomes(calls: DataFrame, timeout: timedelta = HANDSHAKE_TIMEOUT)
     )
 
 
+def _with_next_grant(calls: DataFrame, placement: Placement) -> DataFrame:
+    answers = (
+        grants(calls)
+        .groupBy("state_code", "called_at")
+        .agg(F.min("call_id").alias("fulfil_call_id"))
+        .withColumn("answered_at", F.col("called_at"))
+    )
+    requests = distinct_calls(calls, REGISTER).dropna()
+    return as_of_join(requests, answers, placement.timeline(STATE_LINE).reversed())
+
+
 def _next_stage(earlier: DataFrame, calls: DataFrame) -> DataFrame:
     """The states with one of `calls` at or after their earlier stage, and when the first came."""
     later = join_splittable(calls.select("state_code", "called_at"), earlier, ["state_code"])

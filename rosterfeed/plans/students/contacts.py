@@ -46,18 +46,27 @@ def contact_rank() -> Column:
     return F.struct(newest_first("activity_date"), *map(smallest_first, CONTACT_FIELDS))
 
 
-def with_latest_contacts(people: DataFrame, sources: Sources) -> DataFrame:
+def feed_contacts(sources: Sources) -> DataFrame:
+    """The `active_contacts` of the types that the feed sends."""
+    phones = F.col("tele_code").isin(CELL_PHONE, MAILING_PHONE)
+    wanted = phones | (F.col("emal_code") == ADMISSIONS_EMAIL)
+    return active_contacts(sources.table("contacts", wanted))
+
+
+def feed_addresses(sources: Sources) -> DataFrame:
+    """The active, numbered addresses of the types that the feed falls back through."""
+    wanted = F.col("atyp_code").isin(*ADDRESS_TYPES) & F.isnotnull("seqno")
+    return sources.table("addresses", wanted).where(F.isnull("status_ind"))
+
+
+def with_latest_contacts(people: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add `secondary_email`, `cell_phone` and `phone` to a frame with one row per `pidm`."""
-    wanted = (F.col("emal_code") == ADMISSIONS_EMAIL) | F.col("tele_code").isin(
-        CELL_PHONE, MAILING_PHONE
-    )
     kind, code = F.col("kind"), F.col("type_code")
     roles = {
         "admissions": (kind == "EMAIL") & (code == ADMISSIONS_EMAIL),
         "cell": (kind == "PHONE") & (code == CELL_PHONE),
         "mailing": (kind == "PHONE") & (code == MAILING_PHONE),
     }
-    contacts = active_contacts(sources.table("contacts", wanted))
     newest = best_per_role(contacts, ["pidm"], roles, contact_rank(), CONTACT_FIELDS)
     return people.join(newest, "pidm", "left").select(
         *people.columns,
@@ -67,18 +76,16 @@ def with_latest_contacts(people: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def with_mailing_address(people: DataFrame, sources: Sources) -> DataFrame:
+def with_mailing_address(people: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the four mailing columns to a frame with one row per `pidm`.
 
-    The current address of a type is its active one with the greatest sequence number. Each field
-    falls back through the types on its own; `types_used` tells how many were mixed.
+    The current address of a type is the one with the greatest sequence number. Each field falls
+    back through the types on its own; `types_used` tells how many were mixed.
     """
-    kind = F.col("atyp_code")
-    addresses = sources.table("addresses", kind.isin(*ADDRESS_TYPES) & F.isnotnull("seqno"))
     current = best_per_role(
-        addresses.where(F.isnull("status_ind")),
+        addresses,
         ["pidm"],
-        {code: kind == code for code in ADDRESS_TYPES},
+        {code: F.col("atyp_code") == code for code in ADDRESS_TYPES},
         F.struct(greatest_first("seqno"), *map(smallest_first, MAILING_COLUMNS)),
         list(MAILING_COLUMNS),
     )
@@ -96,9 +103,9 @@ def with_mailing_address(people: DataFrame, sources: Sources) -> DataFrame:
 
 
 def preferred_emails(sources: Sources) -> DataFrame:
-    """Each person's distinct active preferred e-mails, in lower case."""
+    """The active preferred e-mails, in lower case."""
     preferred = (
         (F.col("kind") == "EMAIL") & (F.col("status_ind") == "A") & (F.col("preferred_ind") == "Y")
     )
     emails = sources.table("contacts", preferred)
-    return emails.select("pidm", F.lower("email_address").alias("email")).distinct()
+    return emails.select("pidm", F.lower("email_address").alias("email"))

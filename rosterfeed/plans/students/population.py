@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.times import year_text
-from rosterfeed.operators.versions import keep_max_rows
 from rosterfeed.plans.records import ACTIVE_STUDENT
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 # The 56 programs that the feed carries: these majors as a BS or a BA, and eight more programs.
 BACHELOR_MAJORS = """
@@ -48,6 +47,7 @@ def curriculum_version(lexical: bool = False) -> Column:
     return F.unix_date("activity_day").cast("long") * (1 << 32) + F.col("seqno")
 
 
+@per_person("curricula")
 def latest_curriculum(
     sources: Sources, programs: Sequence[str] = LISTED_PROGRAMS, lexical: bool = False
 ) -> DataFrame:
@@ -58,17 +58,18 @@ def latest_curriculum(
     """
     versions = listed_curricula(sources, programs).withColumn("key", curriculum_version(lexical))
     active = F.col("cact_code") == ACTIVE_CURRICULUM
-    winners = keep_max_rows(versions, ["pidm"], "key", among=active)
+    winners = sources.placement.keep_max_rows(versions, ["pidm"], "key", among=active)
     return winners.select("pidm", "program_code", "activity_day", "seqno").distinct()
 
 
+@per_person("student_terms")
 def active_students(sources: Sources, term: str) -> DataFrame:
     """Students whose newest record from `term` on is active, with its graduation year.
 
     The term is a floor, not an as-of date: someone whose records are all older is absent.
     """
     recent = sources.table("student_terms", F.col("term_code_eff") >= term)
-    newest = keep_max_rows(recent, ["pidm"], "term_code_eff")
+    newest = sources.placement.keep_max_rows(recent, ["pidm"], "term_code_eff")
     grad_year = year_text("exp_grad_date", NO_GRAD_YEAR).alias("grad_year")
     active = newest.where(F.col("stst_code") == ACTIVE_STUDENT)
     return active.select("pidm", grad_year, "term_code_eff").distinct()

@@ -27,13 +27,15 @@ def active_students(spark: SparkSession, data_dir: str, term: str = TERM) -> Dat
 def latest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's newest active admissions e-mail, cell phone and mailing phone."""
     sources = Sources.from_folder(spark, data_dir)
-    return contacts.with_latest_contacts(sources.table("persons").select("pidm"), sources)
+    people = sources.table("persons").select("pidm")
+    return contacts.with_latest_contacts(people, contacts.feed_contacts(sources))
 
 
 def mailing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's mailing address, from their local, mailing and permanent ones."""
     sources = Sources.from_folder(spark, data_dir)
-    return contacts.with_mailing_address(sources.table("persons").select("pidm"), sources)
+    people = sources.table("persons").select("pidm")
+    return contacts.with_mailing_address(people, contacts.feed_addresses(sources))
 
 
 def student_roster_build(spark: SparkSession, data_dir: str, term: str | None = TERM) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from rosterfeed.errors import TableError
 from rosterfeed.operators.changes import changed_keys, compare_rows, kind_of_change
-from rosterfeed.operators.joins import join_fanout, join_splittable, keep_matching, union_all
+from rosterfeed.operators.joins import join_splittable, keep_matching, union_all
 from rosterfeed.plans.records import current_names
 from rosterfeed.plans.steps import step
 from rosterfeed.plans.students.contacts import (
+    feed_addresses,
+    feed_contacts,
     preferred_emails,
     with_latest_contacts,
     with_mailing_address,
@@ -22,7 +24,7 @@ from rosterfeed.plans.students.population import (
     active_students,
     latest_curriculum,
 )
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.scratch import materialize
 from rosterfeed.sources.tables import StoredTable
 
@@ -60,32 +62,56 @@ def student_roster(
     A student needs a current name, a sign-on id, a known ethnicity and a known program. Several
     names, programs, graduation years or preferred e-mails give several rows.
     """
-    persons = sources.table("persons").dropna(subset=["udc_id"])
-    details = with_mailing_address(with_latest_contacts(persons, sources), sources)
+    students = materialize(_students(sources, term, programs, lexical))
+    return _with_contact_details(sources, students).select(*ROSTER_COLUMNS)
+
+
+@per_person("curricula", "student_terms", "person_names")
+def _students(sources: Sources, term: str, programs: Sequence[str], lexical: bool) -> DataFrame:
+    placement = sources.placement
     names = current_names(sources).select("pidm", "public_id", "first_name", "last_name")
-    required = [
-        ("program_code", _titles(sources, "PROGRAM", "program_code", "program_desc")),
-        ("pidm", active_students(sources, term)),
-        ("pidm", names.distinct()),
-        ("pidm", details),
-        ("ethn_code", _titles(sources, "ETHN", "ethn_code", "race")),
-    ]
     students = latest_curriculum(sources, programs, lexical)
-    for key, other in required:
-        students = join_splittable(students, other, [key])
-    renamed = {
-        "public_id": "student_id",
-        "sex": "gender",
-        "birth_date": "date_of_birth",
-        "udc_id": "udcid",
-    }
-    return (
-        join_fanout(students, preferred_emails(sources), ["pidm"], "left")
-        .withColumn("first_name", F.coalesce("pref_first_name", "first_name"))
-        .withColumnsRenamed(renamed)
-        .select(*ROSTER_COLUMNS)
-        .distinct()
-    )
+    for required in (
+        active_students(sources, term),
+        sources.table("persons", F.col("udc_id") != ""),
+        placement.distinct(names, ["pidm"]),
+    ):
+        students = placement.join(students, required, ["pidm"])
+    students = _with_title(students, sources.codes("PROGRAM"), "program_code", "program_desc")
+    students = _with_title(students, sources.codes("ETHN"), "ethn_code", "race")
+    return students.select(
+        "pidm",
+        F.col("public_id").alias("student_id"),
+        F.coalesce("pref_first_name", "first_name").alias("first_name"),
+        "last_name",
+        F.col("sex").alias("gender"),
+        F.col("birth_date").alias("date_of_birth"),
+        "race",
+        F.col("udc_id").alias("udcid"),
+        "grad_year",
+        "program_code",
+        "program_desc",
+    ).distinct()
+
+
+def _with_title(rows: DataFrame, codes: DataFrame, code: str, title: str) -> DataFrame:
+    return join_splittable(rows, codes.select("code", "title").toDF(code, title), [code])
+
+
+@per_person("contacts", "addresses", "person_names")
+def _with_contact_details(sources: Sources, students: DataFrame) -> DataFrame:
+    """Few people are students, so the others' rows are dropped before any is ranked."""
+    placement = sources.placement
+    students = students.where(sources.members)
+    people = students.select("pidm").distinct()
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return placement.join(rows, people, ["pidm"], "left_semi")
+
+    details = with_latest_contacts(people, theirs(feed_contacts(sources)))
+    details = with_mailing_address(details, theirs(feed_addresses(sources)))
+    emails = placement.distinct(theirs(preferred_emails(sources)), ["pidm"])
+    return placement.join(placement.join(students, details, ["pidm"]), emails, ["pidm"], "left")
 
 
 def term_label(term: str) -> str:
@@ -122,7 +148,3 @@ def refresh_student_table(
         table.upsert(keep_matching(rebuilt, changed, ["pidm"]), ["pidm"], delete=gone)
         change_type = kind_of_change("insert", "delete", "update").alias("change_type")
         return changed.select("pidm", change_type, "rows_before", "rows_after")
-
-
-def _titles(sources: Sources, kind: str, code: str, title: str) -> DataFrame:
-    return sources.codes(kind).select("code", "title").distinct().toDF(code, title)

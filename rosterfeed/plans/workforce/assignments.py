@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from rosterfeed.functions.times import instant, still_open
 from rosterfeed.operators.joins import join_splittable
-from rosterfeed.operators.versions import as_of_snapshot
 from rosterfeed.plans.records import organisations_at
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 JOB = ["pidm", "posn", "suff"]
 JOB_DETAILS = ["job_status", "job_desc", "orgn_code_ts", "ecls_code"]
@@ -50,21 +49,20 @@ class JobRules:
 STANDARD_RULES = JobRules()
 
 
-def eligible_versions(
-    jobs: DataFrame, as_of: datetime, rules: JobRules = STANDARD_RULES
-) -> DataFrame:
-    """The rows in effect that the rules accept, with all their columns and repeats.
+def versions_at(sources: Sources, as_of: datetime) -> DataFrame:
+    """The job rows in effect, with all their columns and repeats.
 
-    The version is chosen before it is tested, so an ended job is not revived by an older row.
+    Rules are applied only to these, so an ended job is not revived by an older row.
     """
-    return as_of_snapshot(jobs, JOB, "effective_date", as_of).where(rules.accepts())
+    return sources.placement.as_of_snapshot(sources.table("jobs"), JOB, "effective_date", as_of)
 
 
+@per_person("jobs")
 def jobs_in_effect(
     sources: Sources, as_of: datetime, rules: JobRules = STANDARD_RULES
 ) -> DataFrame:
     """Each job's eligible version at a time. A job has several rows if tied versions differ."""
-    return eligible_versions(sources.table("jobs"), as_of, rules).select(*JOB_VERSION).distinct()
+    return versions_at(sources, as_of).where(rules.accepts()).select(*JOB_VERSION).distinct()
 
 
 def feed_contracts(sources: Sources) -> DataFrame:
@@ -72,23 +70,22 @@ def feed_contracts(sources: Sources) -> DataFrame:
     return sources.table("job_contracts", F.col("contract_type").isin(PRIMARY, SECONDARY))
 
 
+@per_person("jobs", "job_contracts")
 def open_assignments(
     sources: Sources, as_of: datetime, rules: JobRules = STANDARD_RULES
 ) -> DataFrame:
     """Jobs in effect, paired with each open contract type and each valid organisation title."""
-    jobs = eligible_versions(sources.table("jobs"), as_of, rules).withColumnsRenamed(
+    placement = sources.placement
+    jobs = jobs_in_effect(sources, as_of, rules).withColumnsRenamed(
         {"job_desc": "title", "orgn_code_ts": "orgn_code"}
     )
-    details = ["job_status", "ecls_code", "title", "orgn_code"]
     contracts = feed_contracts(sources).where(still_open(F.col("end_date"), instant(as_of)))
     departments = organisations_at(sources, as_of).select(
         "orgn_code", F.col("title").alias("department")
     )
     # Repeats are removed before the joins, where they would multiply, and so need not be after.
-    contracted = join_splittable(
-        jobs.select(*JOB, *details).distinct(),
-        contracts.select(*JOB, "contract_type").distinct(),
-        JOB,
+    contract_types = placement.distinct(contracts.select(*JOB, "contract_type"), JOB)
+    contracted = placement.join(jobs, contract_types, JOB)
+    return join_splittable(contracted, departments.distinct(), ["orgn_code"]).select(
+        *JOB, "contract_type", "job_status", "ecls_code", "title", "orgn_code", "department"
     )
-    placed = join_splittable(contracted, departments.distinct(), ["orgn_code"])
-    return placed.select(*JOB, "contract_type", *details, "department")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.times import instant, still_open
 from rosterfeed.operators.joins import flag_matches, join_splittable, union_all
 from rosterfeed.operators.lookups import ambiguous_matches
-from rosterfeed.operators.versions import as_of_snapshot
 from rosterfeed.plans.records import organisations_at, sign_on_ids
 from rosterfeed.plans.workforce.assignments import (
     JOB,
@@ -20,10 +19,11 @@ from rosterfeed.plans.workforce.assignments import (
     JobRules,
     feed_contracts,
     open_assignments,
+    versions_at,
 )
 from rosterfeed.plans.workforce.lookups import LOOKUPS, all_lookups, id_holders
 from rosterfeed.plans.workforce.members import workforce_members
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.scratch import materialize
 
 # The classes of temporary staff, and the stricter rules that the feed once had.
@@ -57,11 +57,12 @@ def exclusion_reasons(
     )
 
 
+@per_person("jobs")
 def _passed_tests(sources: Sources, as_of: datetime, rules: JobRules) -> DataFrame:
     """One row per job with a flag per test: whether any of its versions or contracts passes."""
     jobs = sources.table("jobs").dropna(subset=JOB)
     valid = organisations_at(sources, as_of).select(F.col("orgn_code").alias("orgn_code_ts"))
-    in_effect = as_of_snapshot(jobs, JOB, "effective_date", as_of)
+    in_effect = versions_at(sources, as_of)
     status_and_class = rules.accepts_status() & rules.accepts_class()
     versions = flag_matches(in_effect, valid, ["orgn_code_ts"], "placed").select(
         *JOB,

@@ -6,15 +6,17 @@ with several different candidates is ambiguous and fills nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.contacts import recode_foreign_state
 from rosterfeed.functions.text import concat_present
+from rosterfeed.operators.joins import keep_matching, union_all
 from rosterfeed.operators.lookups import single_matches
-from rosterfeed.operators.versions import keep_max_rows
 from rosterfeed.plans.records import current_names
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 CONTACT_LOOKUPS = ("email", "phone", "emergency")
 ADDRESS_LOOKUPS = ("home", "work")
@@ -31,40 +33,64 @@ def id_holders(sources: Sources) -> DataFrame:
 
 def contact_lookup(sources: Sources) -> DataFrame:
     """Preferred e-mail, home phone and emergency contact per id, with their candidate counts."""
-    return _resolve(sources, _contact_offers(sources), _contact_columns(), CONTACT_LOOKUPS)
+    return _resolve(_offers(sources, contacts=_contact_offers), _contact_columns())
 
 
 def address_lookup(sources: Sources) -> DataFrame:
     """Home and work address per id, with their candidate counts."""
-    return _resolve(sources, _address_offers(sources), _address_columns(), ADDRESS_LOOKUPS)
+    return _resolve(_offers(sources, addresses=_address_offers), _address_columns())
+
 
+def all_lookups(sources: Sources, wanted: DataFrame | None = None) -> DataFrame:
+    """All five lookups in one pass, for every id or only for the `student_id`s of `wanted`."""
+    offers = _offers(sources, wanted, contacts=_contact_offers, addresses=_address_offers)
+    return _resolve(offers, _contact_columns() + _address_columns())
 
-def all_lookups(sources: Sources) -> DataFrame:
-    """The contact and the address lookups together, resolved in one pass."""
-    offers = _contact_offers(sources) + _address_offers(sources)
-    return _resolve(sources, offers, _contact_columns() + _address_columns(), LOOKUPS)
 
+def _resolve(offers: DataFrame, columns: list[Column]) -> DataFrame:
+    counts = (f"{name}_matches" for name in LOOKUPS if name in offers.columns)
+    return single_matches(offers, "student_id").select("student_id", *columns, *counts)
 
-def _resolve(
-    sources: Sources, offers: list[DataFrame], columns: list[Column], lookups: tuple[str, ...]
+
+def _offers(
+    sources: Sources, wanted: DataFrame | None = None, **tables: Callable[[Sources], DataFrame]
 ) -> DataFrame:
-    matched = single_matches(id_holders(sources), offers, "student_id", "pidm")
-    return matched.select("student_id", *columns, *(f"{name}_matches" for name in lookups))
+    """What the holders of each id offer in some tables; ids with no offer get an empty one."""
+
+    @per_person("person_names", *tables)
+    def by_id(group: Sources) -> DataFrame:
+        holders = id_holders(group)
+        if wanted is not None:
+            holders = keep_matching(holders, wanted, ["student_id"])
+        holders = group.placement.distinct(holders, ["pidm"])
+        return union_all(
+            group.placement.join(holders, offered(group), ["pidm"], "left").drop("pidm")
+            for offered in tables.values()
+        )
 
+    return by_id(sources)
 
-def _contact_offers(sources: Sources) -> list[DataFrame]:
+
+def _contact_offers(sources: Sources) -> DataFrame:
     """Inactive contacts count here. A newer non-primary phone hides an older primary one."""
-    kind = F.col("kind")
-    emails = sources.table("contacts", (kind == "EMAIL") & (F.col("preferred_ind") == "Y"))
-    home_phones = sources.table("contacts", (kind == "PHONE") & (F.col("atyp_code") == HOME))
-    phones = keep_max_rows(home_phones, ["pidm"], "addr_seqno").where(F.col("primary_ind") == "Y")
-    emergency = keep_max_rows(sources.table("contacts", kind == "EMERGENCY"), ["pidm"], "priority")
+    email, phone, emergency = (F.col("kind") == kind for kind in ("EMAIL", "PHONE", "EMERGENCY"))
+    contenders = sources.table(
+        "contacts",
+        (email & (F.col("preferred_ind") == "Y"))
+        | (phone & (F.col("atyp_code") == HOME) & F.isnotnull("addr_seqno"))
+        | (emergency & (F.col("priority") != "")),
+    )
+    # Phones rank by their address and emergency contacts by priority; all e-mails tie.
+    rank = F.struct(F.when(phone, F.col("addr_seqno")), F.when(emergency, F.col("priority")))
+    ranked = sources.placement.gather(contenders, ["pidm"]).withColumn("rank", rank)
+    best = sources.placement.keep_max_rows(ranked, ["pidm", "kind"], "rank")
     number = ["phone_area", "phone_number"]
-    return [
-        emails.select("pidm", F.struct("email_address").alias("email")),
-        phones.select("pidm", F.struct(*number).alias("phone")),
-        emergency.select("pidm", F.struct("last_name", "first_name", *number).alias("emergency")),
-    ]
+    return best.where(~phone | (F.col("primary_ind") == "Y")).select(
+        "pidm",
+        F.when(email, F.struct("email_address")).alias("email"),
+        F.when(phone, F.struct(*number)).alias("phone"),
+        F.when(emergency, F.struct("last_name", "first_name", *number)).alias("emergency"),
+    )
 
 
 def _contact_columns() -> list[Column]:
@@ -77,15 +103,16 @@ def _contact_columns() -> list[Column]:
     ]
 
 
-def _address_offers(sources: Sources) -> list[DataFrame]:
+def _address_offers(sources: Sources) -> DataFrame:
     """An inactive latest address hides the older ones of its type."""
-    kind = F.col("atyp_code")
-    addresses = sources.table("addresses", kind.isin(HOME, OFFICE))
-    active = keep_max_rows(addresses, ["pidm", "atyp_code"], "seqno").where(F.isnull("status_ind"))
+    kind, placement = F.col("atyp_code"), sources.placement
+    addresses = placement.gather(sources.table("addresses", kind.isin(HOME, OFFICE)), ["pidm"])
+    latest = placement.keep_max_rows(addresses, ["pidm", "atyp_code"], "seqno")
     state = recode_foreign_state(F.col("stat_code"), F.col("natn_code")).alias("stat_code")
     home = F.when(kind == HOME, F.struct("street_line1", "street_line2", "city", state, "zip"))
     work = F.when(kind == OFFICE, F.struct("street_line1", "city", "stat_code", "zip"))
-    return [active.select("pidm", home.alias("home"), work.alias("work"))]
+    active = latest.where(F.isnull("status_ind"))
+    return active.select("pidm", home.alias("home"), work.alias("work"))
 
 
 def _address_columns() -> list[Column]:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.joins import join_fanout, join_splittable, priority_union
+from rosterfeed.operators.joins import priority_union
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.records import current_names, is_live
 from rosterfeed.plans.workforce.assignments import (
@@ -16,7 +16,7 @@ from rosterfeed.plans.workforce.assignments import (
     JobRules,
     open_assignments,
 )
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.scratch import materialize
 
 # How a student record without a term ranks, and the status of an active employee.
@@ -43,23 +43,33 @@ def workforce_members(
 
     Rows are distinct, but a person with several titles or current names has several.
     """
-    described = materialize(_describe(open_assignments(sources, as_of, rules), sources, term))
+    described = materialize(_described_assignments(sources, as_of, term, rules))
     primary = F.col("contract_type") == PRIMARY
     chosen = priority_union(described.where(primary), described.where(~primary), "pers_net_id")
     return chosen.drop("contract_type").distinct()
 
 
-def _describe(assignments: DataFrame, sources: Sources, term: str) -> DataFrame:
+@per_person("jobs", "job_contracts", "person_names")
+def _described_assignments(
+    sources: Sources, as_of: datetime, term: str, rules: JobRules
+) -> DataFrame:
     """Add who holds each assignment. Without a current name, the person's record is not reached."""
-    posts = assignments.select("pidm", "contract_type", "title", "department").distinct()
-    persons = sources.table("persons").select("pidm", "udc_id", "empl_status")
-    standing = persons.join(registered_college(sources, term), "pidm", "full")
+    placement = sources.placement
+    posts = open_assignments(sources, as_of, rules).select(
+        "pidm", "contract_type", "title", "department"
+    )
     names = current_names(sources).select(
         "pidm", "public_id", "first_name", "mi", "last_name", F.lit(True).alias("named")
     )
-    placed = join_splittable(posts, standing, ["pidm"], "left")
+    described = placement.distinct(posts, ["pidm"])
+    for details in (
+        sources.table("persons").select("pidm", "udc_id", "empl_status"),
+        registered_college(sources, term),
+        placement.distinct(names, ["pidm"]),
+    ):
+        described = placement.join(described, details, ["pidm"], "left")
     employed = F.col("named") & (F.col("empl_status") == ACTIVE_EMPLOYEE)
-    return join_fanout(placed, names.distinct(), ["pidm"], "left").select(
+    return described.select(
         "contract_type",
         F.when(F.col("named"), F.col("udc_id")).alias("pers_net_id"),
         "last_name",

@@ -58,5 +58,5 @@ def roster_and_conflicts(
 
 
 def _enriched(sources: Sources, as_of: datetime, term: str, rules: JobRules) -> DataFrame:
-    members = workforce_members(sources, as_of, term, rules)
-    return join_splittable(members, all_lookups(sources), ["student_id"], "left")
+    members = materialize(workforce_members(sources, as_of, term, rules))
+    return join_splittable(members, all_lookups(sources, members), ["student_id"], "left")

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import wraps
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterfeed.errors import TermError
 from rosterfeed.functions.text import empty_as_null
+from rosterfeed.operators.joins import union_all
+from rosterfeed.operators.placement import SPREAD, Placement, place_keys
+from rosterfeed.sources.files import Files
 from rosterfeed.sources.schemas import SCHEMAS, check_schema
 
+Arguments = ParamSpec("Arguments")
+Job = Callable[Concatenate["Sources", Arguments], DataFrame]
+
 
 class Sources:
     """Hands out source tables by name, in their declared schemas and with '' read as null.
@@ -21,29 +30,32 @@ class Sources:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
+        # Whose rows these are, and how to work on them. Until they are sized up, anyone may be hot.
+        self.members: Column = F.lit(True)
+        self.placement: Placement = SPREAD
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._groups: dict[frozenset[str], list[Sources]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Read `<folder>/<table>.parquet`, which may be a file or a partitioned folder."""
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: _read_parquet(spark, name, f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Sources:
         """Read the tables or views of a database in the session's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+        return cls(spark, lambda name: _declared(name, spark.table(f"{database}.{name}")))
 
     def with_tables(self, **tables: DataFrame) -> Sources:
         """The same sources, with some tables swapped for the given frames."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.raw(name))
+        given = {name: _declared(name, rows) for name, rows in tables.items()}
+        return Sources(self.spark, lambda name: given[name] if name in given else self.raw(name))
 
     def raw(self, name: str) -> DataFrame:
         """A table's declared columns, with their values as stored."""
         if name not in self._opened:
-            stored = self._open_table(name)
-            check_schema(name, stored.schema)
-            self._opened[name] = stored.selectExpr(*SCHEMAS[name].names)
+            self._opened[name] = self._open_table(name)
         return self._opened[name]
 
     def table(self, name: str, matching: Column | None = None) -> DataFrame:
@@ -68,3 +80,57 @@ class Sources:
             found = "several" if len(current) > 1 else "none"
             raise TermError(f"code_values must name exactly one CURRENT_TERM, but names {found}")
         return current[0].code
+
+    def by_placement(self, tables: Sequence[str]) -> list[Sources]:
+        """The sources of the ordinary people and, if any, of those who are hot in `tables`."""
+        sized = frozenset(tables)
+        if sized not in self._groups:
+            people = union_all(self.raw(name).select("pidm") for name in tables)
+            self._groups[sized] = [_Group(self, *group) for group in place_keys(people, "pidm")]
+        return self._groups[sized]
+
+
+class _Group(Sources):
+    """The rows of the people who share a placement, and the whole code table."""
+
+    def __init__(self, whole: Sources, members: Column, placement: Placement):
+        def theirs(name: str) -> DataFrame:
+            rows = whole.raw(name)
+            return rows.where(members) if "pidm" in SCHEMAS[name].names else rows
+
+        super().__init__(whole.spark, theirs)
+        self.members, self.placement = members, placement
+
+    def by_placement(self, tables: Sequence[str]) -> list[Sources]:
+        return [self]
+
+
+def per_person(*tables: str) -> Callable[[Job[Arguments]], Job[Arguments]]:
+    """Mark a job that treats each person on their own, using `sources.placement`.
+
+    It runs once for the ordinary people and once for those with very many rows in `tables`, and
+    the results are stacked. `tables` must include those of any such job that it calls.
+    """
+
+    def decorate(job: Job[Arguments]) -> Job[Arguments]:
+        @wraps(job)
+        def run(sources: Sources, *args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+            return union_all(job(group, *args, **kwargs) for group in sources.by_placement(tables))
+
+        return run
+
+    return decorate
+
+
+def _declared(name: str, rows: DataFrame) -> DataFrame:
+    check_schema(name, rows.schema)
+    return rows.selectExpr(*SCHEMAS[name].names)
+
+
+def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Partition columns are in the folder names, not in the files, and have no stored type."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if sample := Files(spark).first_file(path):
+        partitions = [field for field in SCHEMAS[name] if f"/{field.name}=" in sample]
+        check_schema(name, StructType([*spark.read.parquet(sample).schema, *partitions]))
+    return rows.selectExpr(*SCHEMAS[name].names)

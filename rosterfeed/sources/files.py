@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -41,6 +42,17 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def first_file(self, location: str) -> str | None:
+        """Any data file at or under a location, found without listing them all."""
+        system, path = self._resolve(location)
+        root = system.makeQualified(path).toString()
+        entries = system.listFiles(path, True)
+        while entries.hasNext():
+            found = entries.next().getPath().toString()
+            if not re.search(r"/[_.]", found.removeprefix(root)):
+                return found
+        return None
+
     def make_folder(self, folder: str) -> None:
         """Create a folder unless it exists; the error names the path if that is impossible."""
         try:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.functions.times import instant
 from rosterfeed.operators.joins import join_splittable, keep_matching
-from rosterfeed.operators.versions import keep_max_rows
+from rosterfeed.operators.placement import Placement, per_key
 from rosterfeed.plans.history.organisations import department_periods, with_department
 from rosterfeed.plans.records import sign_on_ids
 from rosterfeed.plans.workforce.assignments import JOB, JOB_VERSION, STANDARD_RULES, JobRules
@@ -31,11 +31,13 @@ def keep_job_snapshot(
     Versions that fail the rules are stored too, so that an older row cannot revive their job.
     """
 
+    def newest(versions: DataFrame, placement: Placement) -> DataFrame:
+        return placement.keep_max_rows(versions, JOB, "effective_date").distinct()
+
     def merge(arrived: DataFrame, _: str) -> None:
         if table.exists():
             arrived = materialize(arrived.unionByName(keep_matching(table.read(), arrived, JOB)))
-        newest = keep_max_rows(arrived, JOB, "effective_date")
-        table.upsert(newest.select(*JOB_VERSION).distinct(), JOB)
+        table.upsert(per_key(arrived, "pidm", newest), JOB)
 
     in_time = empty_as_null(jobs.where(F.col("effective_date") <= instant(as_of)))
     return start(in_time.dropna(subset=JOB).select(*JOB_VERSION), merge, schedule)
