@@ -6,14 +6,24 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from rosterfeed.functions.times import month_number
 from rosterfeed.sources.scratch import scratch_path
 from rosterfeed.sources.tables import StoredTable
 
-# The reporting time, the time of the run before it, and the reporting term and the one after it.
+# The reporting time and the reporting term.
 AS_OF = datetime(2025, 10, 1)
-PREVIOUS_RUN = datetime(2025, 9, 1)
 TERM = "202530"
-NEXT_TERM = "202610"
+
+
+def month_start_before(as_of: datetime, months: int = 1) -> datetime:
+    """The start of the month that lies so many months before the one of `as_of`."""
+    year, month = divmod(month_number(as_of) - months, 12)
+    return datetime(year, month + 1, 1)
+
+
+def term_after(term: str) -> str:
+    """The next term: a year has terms 10, 20 and 30."""
+    return f"{int(term[:4]) + 1}10" if term.endswith("30") else str(int(term) + 10)
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> StoredTable:

@@ -55,6 +55,12 @@ def ledger_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.coverage_stretches(_ledger(spark, data_dir))
 
 
+def ledger_blocked_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states with several pending requests, and when purging will free them."""
+    ledger = upkeep.with_requests(_ledger(spark, data_dir), _calls(spark, data_dir))
+    return reports.blocked_states(ledger)
+
+
 def ledger_handshake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel from request through check to grant."""
     return reports.handshake_funnel(_calls(spark, data_dir))

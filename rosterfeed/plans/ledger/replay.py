@@ -63,7 +63,7 @@ def replay_calls(
         .otherwise("Error")
     )
     fetches = _fetches(stored, settled, log.where(kind == FETCH), lifetimes)
-    others = log.where(~concerns_state & (kind != FETCH))
+    others = log.where(kind.isNull() | ~(concerns_state | (kind == FETCH)))
     return union_all([settled, fetches, others]).select("call_id", kind, answer.alias("answer"))
 
 

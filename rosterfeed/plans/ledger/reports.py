@@ -12,6 +12,7 @@ from rosterfeed.operators.intervals import interval_steps, stretches
 from rosterfeed.operators.joins import join_splittable, union_all
 from rosterfeed.operators.placement import Placement, per_key
 from rosterfeed.operators.timeline import Timeline, as_of_join, total
+from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import (
     CALL_SLICE,
     CHECK,
@@ -42,6 +43,20 @@ def coverage_stretches(ledger: DataFrame, lifetimes: Lifetimes = STANDARD_LIFETI
     )
 
 
+def blocked_states(ledger: DataFrame, lifetimes: Lifetimes = STANDARD_LIFETIMES) -> DataFrame:
+    """The states that no check or grant can serve, because several of their rows are pending.
+
+    `clears_after` is when all but one of them are due to be purged; null if that never comes.
+    """
+    pending = ledger.where(F.isnull("access_token")).dropna(subset=["state_code"])
+    counts = pending.groupBy("state_code").agg(F.count("*").alias("pending_rows"))
+    youngest = top_per_key(pending, ["state_code"], [F.desc_nulls_first("entered_dt")], count=2)
+    clearing = youngest.groupBy("state_code").agg(
+        (F.min("entered_dt") + F.lit(lifetimes.retention)).alias("clears_after")
+    )
+    return counts.where(F.col("pending_rows") > 1).join(clearing, "state_code")
+
+
 def handshake_funnel(calls: DataFrame) -> DataFrame:
     """Per day, the states first registered then, how many were then checked, and then granted."""
     registered = (

@@ -62,6 +62,13 @@ FROM pieces LEFT JOIN {LEDGER} ON stretch_start <= entered_dt AND entered_dt < s
 WHERE stretch_end IS NOT NULL GROUP BY ALL
 """
 
+BLOCKED_STATES = f"""
+SELECT state_code, count(*) AS pending_rows,
+       list(entered_dt ORDER BY entered_dt DESC NULLS FIRST)[2] + INTERVAL 30 DAY AS clears_after
+FROM ({LEDGER_WITH_REQUESTS}) WHERE access_token IS NULL AND state_code IS NOT NULL
+GROUP BY state_code HAVING count(*) > 1
+"""
+
 HANDSHAKE_FUNNEL = f"""
 WITH started AS (
     SELECT *, min(called_at) FILTER (call_type = 'register') OVER (PARTITION BY state_code) AS t0

@@ -21,6 +21,13 @@ def feed_unsafe_values(
     return rosters.unsafe_values(*_both_rosters(spark, data_dir, as_of, term))
 
 
+def feed_overlong_rows(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, term: str = TERM
+) -> DataFrame:
+    """The people whose lines an export sets aside, and the field to shorten."""
+    return rosters.overlong_rows(*_both_rosters(spark, data_dir, as_of, term))
+
+
 def feed_repeated_sign_ons(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, term: str = TERM
 ) -> DataFrame:

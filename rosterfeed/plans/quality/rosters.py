@@ -11,6 +11,9 @@ from rosterfeed.functions.text import digits, fold
 from rosterfeed.operators.changes import compare_rows
 from rosterfeed.operators.joins import union_all
 from rosterfeed.plans.students.contacts import NO_STREET
+from rosterfeed.plans.students.feed import feed_fields, feed_layout
+from rosterfeed.plans.workforce.feed import LAYOUT as WORKFORCE_LAYOUT
+from rosterfeed.sources.feeds import MAX_LINE_BYTES, Layout, line_bytes
 
 # The characters that break an unescaped line of each feed, as patterns.
 WORKFORCE_PROBLEMS = {"line_break": r"[\r\n]", "tab": r"\t"}
@@ -48,6 +51,26 @@ def _unsafe(roster: DataFrame, feed: str, problems: Mapping[str, str]) -> DataFr
     ).dropna(subset=["problem"])
 
 
+def overlong_rows(workforce: DataFrame, students: DataFrame) -> DataFrame:
+    """Whose lines are too long to be sent, how long they are, and their longest field."""
+    found = _overlong(workforce, "workforce", WORKFORCE_LAYOUT)
+    return found.unionByName(_overlong(feed_fields(students), "student", feed_layout())).distinct()
+
+
+def _overlong(fields: DataFrame, feed: str, layout: Layout) -> DataFrame:
+    sizes = (
+        F.struct(F.octet_length(name).alias("size"), F.lit(name).alias("name"))
+        for name in layout.columns
+    )
+    measured = fields.select(
+        F.lit(feed).alias("feed"),
+        "student_id",
+        line_bytes(layout.render()).alias("line_bytes"),
+        F.greatest(*sizes)["name"].alias("longest_column"),
+    )
+    return measured.where(F.col("line_bytes") > MAX_LINE_BYTES)
+
+
 def repeated_sign_ons(workforce: DataFrame, students: DataFrame) -> DataFrame:
     """The sign-on ids that a feed sends more than once, and the columns in which they differ."""
     found = _repeated(workforce, "workforce", "pers_net_id")

@@ -1,8 +1,9 @@
 """What the quality queries return, in DuckDB SQL."""
 
 from rosterfeed.plans.sql import CODES, CONTRACTS, CURRENT_NAMES, PERSONS, cleaned
-from rosterfeed.plans.students.sql import STUDENT_ROSTER
-from rosterfeed.plans.workforce.sql import WORKFORCE_ROSTER
+from rosterfeed.plans.students.feed import FIELDS
+from rosterfeed.plans.students.sql import FIELD_TEXTS, QUOTED_LINE, STUDENT_ROSTER
+from rosterfeed.plans.workforce.sql import FEED_COLUMNS, WORKFORCE_ROSTER
 from rosterfeed.sources.schemas import FEED_TABLES, PERSON_DETAIL_TABLES
 
 
@@ -26,6 +27,20 @@ JOIN (VALUES ('workforce', 9, 'tab'), ('workforce', 10, 'line_break'),
 WHERE contains(cell, chr(code_point))
 """
 
+OVERLONG_ROWS = f"""
+SELECT DISTINCT feed, student_id, (strlen(line) + 2)::INT AS line_bytes,
+       list_max(list_zip([coalesce(strlen(f), 0) FOR f IN fields], labels))[2] AS longest_column
+FROM (
+    SELECT 'workforce' AS feed, student_id, {FEED_COLUMNS} AS labels,
+           [{", ".join(FEED_COLUMNS)}] AS fields, concat({", chr(9), ".join(FEED_COLUMNS)}) AS line
+    FROM ({WORKFORCE_ROSTER})
+    UNION ALL
+    SELECT 'student', student_id, {list(FIELDS)}, {FIELD_TEXTS} AS fields, {QUOTED_LINE}
+    FROM ({STUDENT_ROSTER})
+)
+WHERE line_bytes > 32767
+"""
+
 REPEATED_SIGN_ONS = f"""
 SELECT feed, owner AS sign_on_id, row_count,
        string_agg(column_name, ',' ORDER BY column_name) AS differing_columns

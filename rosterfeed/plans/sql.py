@@ -29,3 +29,19 @@ ORGANISATIONS = f"(SELECT * FROM {CODES} WHERE kind = 'ORGN')"
 LIVE_REGISTRATIONS = f"(SELECT * FROM {REGISTRATIONS} WHERE rsts_code IN ('AU', 'FL', 'RE', 'RW'))"
 
 NOW = "TIMESTAMP '2025-10-01 00:00:00'"
+
+
+def delta_between(earlier: str, later: str, key: str) -> str:
+    return f"""
+    WITH earlier AS ({earlier}), later AS ({later}),
+    moves AS (
+        SELECT {key}, true AS added FROM (FROM later EXCEPT FROM earlier)
+        UNION ALL SELECT {key}, false FROM (FROM earlier EXCEPT FROM later)
+    )
+    SELECT {key},
+           CASE WHEN NOT EXISTS (FROM earlier e WHERE e.{key} = m.{key}) THEN 'add'
+                WHEN NOT EXISTS (FROM later l WHERE l.{key} = m.{key}) THEN 'remove'
+                ELSE 'change' END AS change_type,
+           count(*) FILTER (added) AS rows_added, count(*) FILTER (NOT added) AS rows_removed
+    FROM moves m WHERE {key} IS NOT NULL GROUP BY {key}
+    """

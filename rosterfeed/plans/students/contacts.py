@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterfeed.functions.contacts import format_phone
 from rosterfeed.functions.ordering import greatest_first, newest_first, smallest_first
-from rosterfeed.operators.versions import best_per_role
+from rosterfeed.operators.versions import best_per_role, top_per_key
 from rosterfeed.sources.catalog import Sources
 
 # The types of the admissions e-mail, the cell phone and the mailing phone.
@@ -59,6 +59,15 @@ def feed_addresses(sources: Sources) -> DataFrame:
     return sources.table("addresses", wanted).where(F.isnull("status_ind"))
 
 
+def current_addresses(sources: Sources) -> DataFrame:
+    """Each person's current address of every type, chosen as for the mailing address."""
+    numbered = sources.table("addresses").dropna(subset=["atyp_code", "seqno"])
+    active = numbered.where(F.isnull("status_ind"))
+    order = [F.desc("seqno"), *map(F.asc_nulls_last, MAILING_COLUMNS)]
+    key = ["pidm", "atyp_code"]
+    return top_per_key(active.select(*key, "seqno", *MAILING_COLUMNS), key, order)
+
+
 def with_latest_contacts(people: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add `secondary_email`, `cell_phone` and `phone` to a frame with one row per `pidm`."""
     kind, code = F.col("kind"), F.col("type_code")

@@ -58,6 +58,22 @@ PLACEHOLDERS = {
 }
 
 
+def feed_layout(labels: Sequence[str] = LABELS) -> Layout:
+    """Trimmed fields in double quotes, joined by commas."""
+    return Layout(tuple(FIELDS), labels, delimiter=",", quote='"', trim=True)
+
+
+def feed_fields(roster: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
+    """The roster rows that have a program, with each field as the text that the feed sends."""
+    texts = {
+        "first_name": scrub_delimiter("first_name"),
+        "last_name": scrub_delimiter("last_name"),
+        "date_of_birth": date_text("date_of_birth", date_format),
+        "mailing_street2": F.lit(None).cast("string"),
+    }
+    return roster.dropna(subset=["program_code"]).withColumns(texts).fillna(PLACEHOLDERS)
+
+
 def build_student_table(
     sources: Sources,
     table: StoredTable,
@@ -78,19 +94,14 @@ def export_student_feed(
     folder: str,
     strict: bool = False,
     file_name: str | None = None,
+    sanitize: bool = False,
     labels: Sequence[str] = LABELS,
     date_format: str = DATE_FORMAT,
 ) -> Delivery:
-    """Write the feed from the stored roster alone, leaving out rows without a program."""
+    """Write the feed from the stored roster alone."""
     with step("export student feed"):
-        fields = {
-            "first_name": scrub_delimiter("first_name"),
-            "last_name": scrub_delimiter("last_name"),
-            "date_of_birth": date_text("date_of_birth", date_format),
-            "mailing_street2": F.lit(None).cast("string"),
-        }
-        rows = table.read().dropna(subset=["program_code"]).withColumns(fields)
-        return write_feed(rows.fillna(PLACEHOLDERS), _layout(labels), folder, strict, file_name)
+        rows = feed_fields(table.read(), date_format)
+        return write_feed(rows, feed_layout(labels), folder, strict, file_name, sanitize)
 
 
 def read_student_feed(
@@ -105,14 +116,10 @@ def read_student_feed(
 
     A two-digit year of birth is read as the latest such year up to `latest_birth_year`.
     """
-    fields = read_feed(spark, path, _layout(labels), quarantine)
+    fields = read_feed(spark, path, feed_layout(labels), quarantine)
     missing = {name: F.nullif(name, F.lit(text)) for name, text in PLACEHOLDERS.items()}
     typed = {
         "date_of_birth": parse_past_date("date_of_birth", date_format, latest_birth_year),
         "grad_year": F.col("grad_year").try_cast("int"),
     }
     return fields.withColumns(missing).withColumns(typed)
-
-
-def _layout(labels: Sequence[str]) -> Layout:
-    return Layout(tuple(FIELDS), labels, delimiter=",", quote='"', trim=True)

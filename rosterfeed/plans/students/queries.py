@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterfeed.plans.defaults import AS_OF, NEXT_TERM, TERM, scratch_table
-from rosterfeed.plans.students import contacts, diagnostics, feed, population
+from rosterfeed.plans.defaults import AS_OF, TERM, scratch_table, term_after
+from rosterfeed.plans.deltas import write_delta
+from rosterfeed.plans.students import contacts, diagnostics, feed, population, roster
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.feeds import Delivery
 from rosterfeed.sources.scratch import scratch_path
@@ -38,6 +39,11 @@ def mailing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.with_mailing_address(people, contacts.feed_addresses(sources))
 
 
+def current_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's current address of each type."""
+    return contacts.current_addresses(Sources.from_folder(spark, data_dir))
+
+
 def student_roster_build(spark: SparkSession, data_dir: str, term: str | None = TERM) -> DataFrame:
     """Build the student table and read it back."""
     table = scratch_table(spark, "student-roster")
@@ -57,18 +63,23 @@ def student_feed_readback(
     return feed.read_student_feed(spark, path, scratch_path(spark, "quarantine"), as_of.year)
 
 
-def student_feed_run(
-    spark: SparkSession, data_dir: str, term: str | None = TERM, next_term: str = NEXT_TERM
-) -> DataFrame:
+def student_feed_run(spark: SparkSession, data_dir: str, term: str = TERM) -> DataFrame:
     """Roll the feed over to the next term, exporting in a call of its own; returns the lines."""
     sources = Sources.from_folder(spark, data_dir)
     table, folder = scratch_table(spark, "student-roster"), scratch_path(spark, "student-feed")
     feed.build_student_table(sources, table, term)
     feed.export_student_feed(table, folder)
-    feed.build_student_table(sources, table, next_term)
+    feed.build_student_table(sources, table, term_after(term))
     return feed.export_student_feed(StoredTable(spark, table.path), folder).lines
 
 
+def student_feed_delta(spark: SparkSession, data_dir: str, term: str = TERM) -> DataFrame:
+    """The sign-on ids to add, remove or send again when the feed rolls over to the next term."""
+    sources = Sources.from_folder(spark, data_dir)
+    before, after = (roster.student_roster(sources, code) for code in (term, term_after(term)))
+    return write_delta(before, after, "udcid", scratch_table(spark, "delta"))
+
+
 def student_exclusion_reasons(spark: SparkSession, data_dir: str, term: str = TERM) -> DataFrame:
     """Why each person with a curriculum does or does not reach the feed."""
     return diagnostics.exclusion_reasons(Sources.from_folder(spark, data_dir), term)

@@ -9,6 +9,7 @@ from rosterfeed.plans.sql import (
     LIVE_REGISTRATIONS,
     PERSONS,
     STUDENT_TERMS,
+    delta_between,
 )
 from rosterfeed.plans.students.population import LISTED_PROGRAMS
 
@@ -62,12 +63,15 @@ LEFT JOIN {_newest_phone("CEL")} c USING (pidm)
 LEFT JOIN {_newest_phone("MA")} m USING (pidm)
 """
 
+CURRENT_ADDRESSES = f"""
+SELECT DISTINCT ON (pidm, atyp_code) pidm, atyp_code, seqno, street_line1, city, stat_code, zip
+FROM {ADDRESSES} WHERE status_ind IS NULL AND seqno IS NOT NULL AND atyp_code IS NOT NULL
+ORDER BY pidm, atyp_code, seqno DESC, street_line1, city, stat_code, zip
+"""
+
 MAILING_ADDRESS = f"""
-WITH newest AS (
-    SELECT DISTINCT ON (pidm, atyp_code) * FROM {ADDRESSES}
-    WHERE status_ind IS NULL AND seqno IS NOT NULL AND atyp_code IN ('LL', 'MA', 'PM')
-    ORDER BY pidm, atyp_code, seqno DESC, street_line1, city, stat_code, zip
-), picked AS (
+WITH newest AS (FROM ({CURRENT_ADDRESSES}) WHERE atyp_code IN ('LL', 'MA', 'PM')),
+picked AS (
     SELECT DISTINCT ON (pidm, field) *
     FROM (SELECT pidm, atyp_code, unnest([1, 2, 3, 4]) AS field,
                  unnest([street_line1, city, stat_code, zip]) AS text FROM newest)
@@ -102,28 +106,29 @@ def student_roster_in(term: str) -> str:
 
 
 STUDENT_ROSTER = student_roster_in("202530")
+STUDENT_FEED_DELTA = delta_between(STUDENT_ROSTER, student_roster_in("202610"), "udcid")
 
 _HEADER = (
     "Student ID,First Name,Last Name,Gender,Date Of Birth,Race,SSO ID,Primary Email Address,"
     "Secondary Email,Cell Phone,Phone,Grad Year,Program,Program Desc,Primary Address Address1,"
     "Primary Address Address2,Primary Address City,Primary Address State,Primary Address Zip"
 )
+FIELD_TEXTS = """[
+    student_id, translate(first_name, ',', ' '), translate(last_name, ',', ' '), gender,
+    upper(strftime(date_of_birth, '%d-%b-%y')), race, udcid, email,
+    coalesce(secondary_email, 'null'), cell_phone, phone, grad_year, program_code,
+    coalesce(program_desc, 'null'), mailing_street1, 'null', mailing_city, mailing_state,
+    mailing_zip
+]"""
+QUOTED_LINE = """array_to_string([concat('"', trim(f, ' '), '"') FOR f IN fields], ',')"""
 
 
 def student_feed_lines_in(term: str) -> str:
     return f"""
-    SELECT DISTINCT is_header,
-           array_to_string([concat('"', trim(f, ' '), '"') FOR f IN fields], ',') AS line
+    SELECT DISTINCT is_header, {QUOTED_LINE} AS line
     FROM (
         SELECT true AS is_header, string_split('{_HEADER}', ',') AS fields
-        UNION ALL
-        SELECT false, [
-            student_id, translate(first_name, ',', ' '), translate(last_name, ',', ' '), gender,
-            upper(strftime(date_of_birth, '%d-%b-%y')), race, udcid, email,
-            coalesce(secondary_email, 'null'), cell_phone, phone, grad_year, program_code,
-            coalesce(program_desc, 'null'), mailing_street1, 'null', mailing_city, mailing_state,
-            mailing_zip]
-        FROM ({student_roster_in(term)})
+        UNION ALL SELECT false, {FIELD_TEXTS} FROM ({student_roster_in(term)})
     )
     WHERE strlen(line) <= 32765
     """

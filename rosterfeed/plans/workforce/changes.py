@@ -1,34 +1,17 @@
-"""What changes from one workforce run to the next."""
+"""A record of what each workforce run held."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from rosterfeed.errors import TableError
-from rosterfeed.operators.changes import changed_keys, compare_rows, kind_of_change, merge_snapshot
+from rosterfeed.operators.changes import merge_snapshot
 from rosterfeed.plans.steps import step
 from rosterfeed.plans.workforce.assignments import JOB, STANDARD_RULES, JobRules, open_assignments
 from rosterfeed.sources.catalog import Sources
-from rosterfeed.sources.scratch import materialize
 from rosterfeed.sources.tables import StoredTable
 
 
-def write_delta(before: DataFrame, after: DataFrame, key: str, delta: StoredTable) -> DataFrame:
-    """Store the rows that a receiver must add or remove, and summarise them per sign-on id.
-
-    `key` names the sign-on id. Rows without one are left out, as no receiver can address them.
-    """
-    compared = materialize(compare_rows(before, after).dropna(subset=[key]))
-    action = F.when(F.col("in_after"), "added").otherwise("removed")
-    differing = compared.where(F.col("in_before") != F.col("in_after"))
-    delta.replace(differing.select(action.alias("action"), *before.columns))
-    change_type = kind_of_change("add", "remove", "change").alias("change_type")
-    return changed_keys(compared, [key]).select(key, change_type, "rows_added", "rows_removed")
-
-
 def merge_run_into_history(
     sources: Sources, history: StoredTable, as_of: datetime, rules: JobRules = STANDARD_RULES
 ) -> None:

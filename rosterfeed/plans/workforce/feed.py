@@ -54,11 +54,15 @@ def build_workforce_table(
 
 
 def export_workforce_feed(
-    table: StoredTable, folder: str, strict: bool = False, file_name: str | None = None
+    table: StoredTable,
+    folder: str,
+    strict: bool = False,
+    file_name: str | None = None,
+    sanitize: bool = False,
 ) -> Delivery:
     """Write the feed from the stored roster alone."""
     with step("export workforce feed"):
-        return write_feed(table.read(), LAYOUT, folder, strict, file_name)
+        return write_feed(table.read(), LAYOUT, folder, strict, file_name, sanitize)
 
 
 def run_workforce_feed(
@@ -69,11 +73,12 @@ def run_workforce_feed(
     term: str | None = None,
     strict: bool = False,
     file_name: str | None = None,
+    sanitize: bool = False,
     rules: JobRules = STANDARD_RULES,
 ) -> Delivery:
     """Build, then export. Each step replaces its output, so a stopped run is just started again."""
     build_workforce_table(sources, table, as_of, term, strict, rules)
-    return export_workforce_feed(table, folder, strict, file_name)
+    return export_workforce_feed(table, folder, strict, file_name, sanitize)
 
 
 def read_workforce_feed(spark: SparkSession, path: str, quarantine: str) -> DataFrame:

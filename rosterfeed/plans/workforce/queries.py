@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfeed.operators.joins import union_all
-from rosterfeed.plans.defaults import AS_OF, PREVIOUS_RUN, TERM, scratch_table
+from rosterfeed.plans.defaults import AS_OF, TERM, month_start_before, scratch_table
+from rosterfeed.plans.deltas import write_delta
 from rosterfeed.plans.workforce import assignments, changes, diagnostics, feed, lookups, members
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.feeds import Delivery
 from rosterfeed.sources.scratch import scratch_path
 
-HISTORY_RUNS = tuple(datetime(2025, month, 1) for month in range(5, 11))
-
 
 def jobs_in_effect(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each job's version in effect, if it is active and of an included class."""
@@ -74,19 +72,15 @@ def workforce_feed_readback(
 
 
 def workforce_feed_run(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = AS_OF,
-    term: str | None = TERM,
-    since: datetime = PREVIOUS_RUN,
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, term: str | None = TERM
 ) -> DataFrame:
-    """Recovery drill: a full run, a later one that stops after its build, and its restart.
+    """Recovery drill: last month's run, this one stopping after its build, and its restart.
 
     Returns counts of what is stored at the end, which must be those of one clean run.
     """
     sources = Sources.from_folder(spark, data_dir)
     table, folder = scratch_table(spark, "workforce-roster"), scratch_path(spark, "workforce-feed")
-    feed.run_workforce_feed(sources, table, folder, since, term)
+    feed.run_workforce_feed(sources, table, folder, month_start_before(as_of), term)
     feed.build_workforce_table(sources, table, as_of, term)
     delivery = feed.run_workforce_feed(sources, table, folder, as_of, term)
     stored = {
@@ -102,27 +96,23 @@ def workforce_feed_run(
 
 
 def workforce_feed_delta(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = AS_OF,
-    term: str = TERM,
-    since: datetime = PREVIOUS_RUN,
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, term: str = TERM
 ) -> DataFrame:
-    """The sign-on ids to add, remove or send again between two runs."""
+    """The sign-on ids to add, remove or send again since the start of last month."""
     sources = Sources.from_folder(spark, data_dir)
-    before = members.workforce_members(sources, since, term)
+    before = members.workforce_members(sources, month_start_before(as_of), term)
     after = members.workforce_members(sources, as_of, term)
-    return changes.write_delta(before, after, "pers_net_id", scratch_table(spark, "delta"))
+    return write_delta(before, after, "pers_net_id", scratch_table(spark, "delta"))
 
 
 def workforce_history_merge(
-    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = HISTORY_RUNS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 6
 ) -> DataFrame:
-    """Merge a series of runs into a history table and return it."""
+    """Merge the runs of the last few month starts into a history table and return it."""
     sources = Sources.from_folder(spark, data_dir)
     history = scratch_table(spark, "workforce-history")
-    for as_of in runs:
-        changes.merge_run_into_history(sources, history, as_of)
+    for back in reversed(range(months)):
+        changes.merge_run_into_history(sources, history, month_start_before(as_of, back))
     return history.read()
 
 

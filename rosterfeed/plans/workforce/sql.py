@@ -11,6 +11,7 @@ from rosterfeed.plans.sql import (
     ORGANISATIONS,
     PERSONS,
     STUDENT_TERMS,
+    delta_between,
 )
 
 ELIGIBLE = "job_status IN ('A', 'B') AND ecls_code NOT IN ('LR', 'S1', 'S2')"
@@ -188,20 +189,9 @@ UNION ALL SELECT 'feed_lines', count(*) FROM {_RENDERED} WHERE strlen(line) <= 3
 UNION ALL SELECT 'rejected_lines', count(*) FROM {_RENDERED} WHERE strlen(line) > 32765
 """
 
-WORKFORCE_FEED_DELTA = f"""
-WITH earlier AS ({workforce_members_at("TIMESTAMP '2025-09-01 00:00:00'")}),
-later AS ({WORKFORCE_MEMBERS}),
-moves AS (
-    SELECT pers_net_id, true AS added FROM (FROM later EXCEPT FROM earlier)
-    UNION ALL SELECT pers_net_id, false FROM (FROM earlier EXCEPT FROM later)
+WORKFORCE_FEED_DELTA = delta_between(
+    workforce_members_at("TIMESTAMP '2025-09-01 00:00:00'"), WORKFORCE_MEMBERS, "pers_net_id"
 )
-SELECT pers_net_id,
-       CASE WHEN NOT EXISTS (FROM earlier e WHERE e.pers_net_id = m.pers_net_id) THEN 'add'
-            WHEN NOT EXISTS (FROM later l WHERE l.pers_net_id = m.pers_net_id) THEN 'remove'
-            ELSE 'change' END AS change_type,
-       count(*) FILTER (added) AS rows_added, count(*) FILTER (NOT added) AS rows_removed
-FROM moves m WHERE pers_net_id IS NOT NULL GROUP BY pers_net_id
-"""
 
 _RUNS = " UNION ".join(
     f"""SELECT pidm, posn, suff, contract_type, title, department, {month} AS run

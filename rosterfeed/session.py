@@ -21,7 +21,6 @@ SETTINGS = {
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -57,6 +57,12 @@ class Layout:
         joined = F.concat_ws(self._separator, *(F.coalesce(field, empty) for field in fields))
         return F.concat(quote, joined, quote) if self.quote else joined
 
+    def sanitize(self, rows: DataFrame) -> DataFrame:
+        """Put a space in place of each character that would break a row's line."""
+        unsafe = f"\r\n{self.quote or self.delimiter}"
+        blanks = " " * len(unsafe)
+        return rows.withColumns({name: F.translate(name, unsafe, blanks) for name in self.columns})
+
     def split(self, record: Column) -> Column:
         """The fields of a record, without their quotes."""
         inner = F.substring(record, 2, F.length(record) - 2) if self.quote else record
@@ -84,19 +90,25 @@ class Delivery:
     rejected: DataFrame
 
 
+def line_bytes(line: Column) -> Column:
+    """The length of a line as written: in UTF-8 and with its ending."""
+    return F.octet_length(line) + len(LINE_END)
+
+
 def write_feed(
     rows: DataFrame,
     layout: Layout,
     folder: str,
     strict: bool = False,
     file_name: str | None = None,
+    sanitize: bool = False,
 ) -> Delivery:
     """Write the header and the distinct lines of `rows` in place of the folder's earlier feed.
 
     The feed is `<folder>/parts`: files written in parallel that, read in name order, start with
     the header. With `file_name` they are also joined into that one file in the folder. Lines that
     are too long go to `<folder>/rejected`; with `strict` they stop the export before the earlier
-    feed is touched.
+    feed is touched. Values are written as they are unless `sanitize` is set.
     """
     spark = rows.sparkSession
     files = Files(spark)
@@ -104,8 +116,8 @@ def write_feed(
         raise PathError(f"cannot deliver a feed as '{folder}/{file_name}'")
     files.make_folder(folder)
 
-    rendered = rows.select(layout.render().alias("line"))
-    fits = F.octet_length("line") + len(LINE_END) <= MAX_LINE_BYTES
+    rendered = (layout.sanitize(rows) if sanitize else rows).select(layout.render().alias("line"))
+    fits = line_bytes(F.col("line")) <= MAX_LINE_BYTES
     rejected = _set_aside(rendered.where(~fits).distinct(), f"{folder}/{REJECTED_FOLDER}", strict)
 
     header = spark.range(1, numPartitions=1).select(

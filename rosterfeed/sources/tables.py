@@ -39,8 +39,10 @@ class Commits:
     def add(self, note: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Write the note that follows `after`; fails if another writer got there first."""
         number = after["number"] + 1 if after else 1
-        content = json.dumps({**note, "number": number}).encode()
-        self._files.write_new(f"{self._folder}/{number:012d}.json", content)
+        path = f"{self._folder}/{number:012d}.json"
+        if self._files.exists(path):
+            raise TableError(f"another writer has already committed '{path}'")
+        self._files.write_new(path, json.dumps({**note, "number": number}).encode())
 
 
 class StoredTable:
@@ -68,6 +70,12 @@ class StoredTable:
             raise TableError(f"no table has been stored at '{self.path}'")
         return self._rows(state)
 
+    def create(self, schema: StructType, label: str | None = None) -> None:
+        """Start an empty table, unless there is one."""
+        if not self.exists():
+            note = {"schema": schema.jsonValue(), "parts": [], "patches": [], "label": label}
+            self._commits.add(note, None)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._replace(rows, label, self._commits.latest())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterfeed.errors import TableError
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.functions.times import instant
 from rosterfeed.operators.joins import join_splittable, keep_matching
@@ -29,18 +30,23 @@ def keep_job_snapshot(
     """Keep each job's version at `as_of` in a table; read it with `read_job_snapshot`.
 
     Versions that fail the rules are stored too, so that an older row cannot revive their job.
+    Later versions are not, so a table serves one as-of time only.
     """
+    label = f"as of {as_of}"
+    in_time = empty_as_null(jobs.where(F.col("effective_date") <= instant(as_of)))
+    versions = in_time.dropna(subset=JOB).select(*JOB_VERSION)
+    table.create(versions.schema, label)
+    if table.label() != label:
+        raise TableError(f"'{table.path}' is kept {table.label()}, not {label}")
 
-    def newest(versions: DataFrame, placement: Placement) -> DataFrame:
-        return placement.keep_max_rows(versions, JOB, "effective_date").distinct()
+    def newest(rows: DataFrame, placement: Placement) -> DataFrame:
+        return placement.keep_max_rows(rows, JOB, "effective_date").distinct()
 
     def merge(arrived: DataFrame, _: str) -> None:
-        if table.exists():
-            arrived = materialize(arrived.unionByName(keep_matching(table.read(), arrived, JOB)))
-        table.upsert(per_key(arrived, "pidm", newest), JOB)
+        known = materialize(keep_matching(table.read(), arrived, JOB))
+        table.upsert(per_key(arrived.unionByName(known), "pidm", newest), JOB)
 
-    in_time = empty_as_null(jobs.where(F.col("effective_date") <= instant(as_of)))
-    return start(in_time.dropna(subset=JOB).select(*JOB_VERSION), merge, schedule)
+    return start(versions, merge, schedule)
 
 
 def read_job_snapshot(table: StoredTable, rules: JobRules = STANDARD_RULES) -> DataFrame:
