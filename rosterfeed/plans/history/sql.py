@@ -60,7 +60,8 @@ WITH held AS (
     FROM ({JOB_VALIDITY_INTERVALS}) WHERE {ELIGIBLE}
 ), starts AS (
     SELECT DISTINCT pidm, valid_from AS spell_start FROM held h WHERE NOT EXISTS (
-        FROM held e WHERE e.pidm = h.pidm AND e.valid_from < h.valid_from AND e.until >= h.valid_from)
+        FROM held e
+        WHERE e.pidm = h.pidm AND e.valid_from < h.valid_from AND e.until >= h.valid_from)
 ), spells AS (
     SELECT h.pidm, spell_start, nullif(max(until), 'infinity') AS spell_end,
            count(DISTINCT (posn, suff)) AS job_count

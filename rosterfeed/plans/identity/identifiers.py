@@ -60,12 +60,10 @@ def identity_clusters(sources: Sources, most_holders: int = MOST_HOLDERS) -> Dat
     emails = sources.table("contacts", F.col("kind") == "EMAIL")
     held = issued_ids(sources).unionByName(facts_of(emails, "email", fold("email_address")))
     # One holder too many already proves a placeholder, so its other holders need not be gathered.
-    first_holders = top_per_key(held.distinct(), ["sort", "value"], [F.asc("pidm")], most_holders + 1)
+    holders = top_per_key(held.distinct(), ["sort", "value"], [F.asc("pidm")], most_holders + 1)
     sharing = Window.partitionBy("sort", "value")
-    links = first_holders.select(
-        "pidm", F.when(F.count("*").over(sharing) <= most_holders, F.min("pidm").over(sharing))
-    ).toDF("pidm", "first")
-    components = connected_components(links, "pidm", "first")
+    first = F.when(F.count("*").over(sharing) <= most_holders, F.min("pidm").over(sharing))
+    components = connected_components(holders.withColumn("first", first), "pidm", "first")
 
     sizes = components.groupBy("component").agg((F.count("*") + 1).alias("size"))
     clustered = join_splittable(components, sizes, ["component"]).unionByName(

@@ -119,6 +119,7 @@ def _shared_facts(sources: Sources, profiles: DataFrame) -> DataFrame:
         return F.concat(one, F.lit("\t"), other)
 
     phones = sources.table("contacts", F.col("kind") == "PHONE")
+    addresses = sources.table("addresses")
     facts = union_all(
         [
             issued_ids(sources),
@@ -126,7 +127,7 @@ def _shared_facts(sources: Sources, profiles: DataFrame) -> DataFrame:
             facts_of(profiles, "born_first", both("born", "first")),
             facts_of(profiles, "born_last", both("born", "last")),
             facts_of(phones, "phone", both(digits("phone_area"), digits("phone_number"))),
-            facts_of(sources.table("addresses"), "address", both(fold("street_line1"), fold("zip"))),
+            facts_of(addresses, "address", both(fold("street_line1"), fold("zip"))),
         ]
     )
     # A rare hash collision only adds a candidate or a piece of evidence.

@@ -31,7 +31,8 @@ WITH RECURSIVE held AS (
     SELECT DISTINCT a.pidm AS one, b.pidm AS other FROM held a JOIN held b USING (identifier)
 ), reach(pidm, member) AS (
     SELECT pidm, pidm FROM (
-        SELECT pidm FROM persons UNION SELECT pidm FROM person_names UNION SELECT pidm FROM contacts)
+        SELECT pidm FROM persons UNION SELECT pidm FROM person_names UNION SELECT pidm FROM contacts
+    )
     UNION
     SELECT pidm, other FROM reach JOIN links ON one = member
 )

@@ -78,8 +78,8 @@ def fulfil_grants(
         return ledger
     kept = purge(ledger, last_call, lifetimes)
     sole = _pending_counts(kept).where(F.col("pending_rows") == 1)
-    first_grants = top_per_key(grants(calls), ["state_code"], [F.asc("called_at"), F.asc("call_id")])
-    accepted = first_grants.join(sole, "state_code", "left_semi")
+    earliest = top_per_key(grants(calls), ["state_code"], [F.asc("called_at"), F.asc("call_id")])
+    accepted = earliest.join(sole, "state_code", "left_semi")
     return store_tokens(kept, accepted, ["state_code"], lifetimes)
 
 

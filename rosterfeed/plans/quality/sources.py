@@ -12,7 +12,7 @@ from rosterfeed.operators.frequent import frequent_values
 from rosterfeed.operators.joins import union_all
 from rosterfeed.plans.records import current_names
 from rosterfeed.plans.workforce.assignments import JOB
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.schemas import PERSON_DETAIL_TABLES
 
 # The columns that hold a code, and the code list that each must be found in.
@@ -84,15 +84,17 @@ def _looked_up(children: Mapping[str, DataFrame], parent: DataFrame, key: list[s
 
 def version_conflicts(sources: Sources) -> DataFrame:
     """Per history and person, the versions that are stored in several different forms."""
+    return union_all(_conflicts(sources, *history) for history in VERSION_COLUMNS.items())
 
-    def forms_per_version(table: str, columns: list[str]) -> DataFrame:
-        forms = sources.table(table).drop("activity_date").dropna(subset=columns).distinct()
-        counted = forms.groupBy("pidm", *columns).count()
-        return counted.select(F.lit(table).alias("table_name"), "pidm", "count")
 
+@per_person(*VERSION_COLUMNS)
+def _conflicts(sources: Sources, table: str, version: list[str]) -> DataFrame:
+    rows = sources.table(table).drop("activity_date").dropna(subset=version)
     return (
-        union_all(forms_per_version(*history) for history in VERSION_COLUMNS.items())
-        .groupBy("table_name", "pidm")
+        sources.placement.distinct(rows, ["pidm"])
+        .groupBy("pidm", *version)
+        .count()
+        .groupBy(F.lit(table).alias("table_name"), "pidm")
         .agg(
             F.count("*").alias("versions"),
             F.count_if(F.col("count") > 1).alias("conflicts"),

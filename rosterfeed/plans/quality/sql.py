@@ -105,7 +105,8 @@ WHERE student_id IS NOT NULL GROUP BY ROLLUP (unit)
 
 
 def _null_count(rows: str) -> str:
-    return f"(SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(*) - count(COLUMNS(*)) FROM {rows}))"
+    per_column = f"SELECT count(*) - count(COLUMNS(*)) FROM {rows}"
+    return f"(SELECT list_sum([*COLUMNS(*)]) FROM ({per_column}))"
 
 
 SNAPSHOT_COUNTS = " UNION ALL ".join(

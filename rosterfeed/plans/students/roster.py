@@ -50,9 +50,6 @@ ROSTER_COLUMNS = (
     "mailing_zip",
 )
 
-# The roster's sources that are keyed by person.
-PERSON_TABLES = ("persons", "person_names", "curricula", "student_terms", "contacts", "addresses")
-
 
 def student_roster(
     sources: Sources, term: str, programs: Sequence[str] = LISTED_PROGRAMS, lexical: bool = False
@@ -137,13 +134,9 @@ def refresh_student_table(
         if table.label() != term_label(term):
             raise TableError(f"'{table.path}' holds no roster of term {term}; build one first")
         touched = materialize(union_all(rows.select("pidm") for rows in arrivals).distinct())
-
-        def theirs(rows: DataFrame) -> DataFrame:
-            return join_splittable(rows, touched, ["pidm"], "left_semi")
-
-        narrowed = sources.with_tables(**{t: theirs(sources.raw(t)) for t in PERSON_TABLES})
-        rebuilt = materialize(student_roster(narrowed, term, programs, lexical))
-        changed = materialize(changed_keys(compare_rows(theirs(table.read()), rebuilt), ["pidm"]))
+        rebuilt = materialize(student_roster(sources.for_people(touched), term, programs, lexical))
+        stored = keep_matching(table.read(), touched, ["pidm"])
+        changed = materialize(changed_keys(compare_rows(stored, rebuilt), ["pidm"]))
         gone = changed.where(F.col("rows_after") == 0)
         table.upsert(keep_matching(rebuilt, changed, ["pidm"]), ["pidm"], delete=gone)
         change_type = kind_of_change("insert", "delete", "update").alias("change_type")

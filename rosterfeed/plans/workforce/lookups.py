@@ -6,17 +6,18 @@ with several different candidates is ambiguous and fills nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.contacts import recode_foreign_state
 from rosterfeed.functions.text import concat_present
-from rosterfeed.operators.joins import keep_matching, union_all
+from rosterfeed.operators.joins import join_splittable, keep_matching, union_all
 from rosterfeed.operators.lookups import single_matches
 from rosterfeed.plans.records import current_names
 from rosterfeed.sources.catalog import Sources, per_person
+from rosterfeed.sources.scratch import materialize
 
 CONTACT_LOOKUPS = ("email", "phone", "emergency")
 ADDRESS_LOOKUPS = ("home", "work")
@@ -33,42 +34,66 @@ def id_holders(sources: Sources) -> DataFrame:
 
 def contact_lookup(sources: Sources) -> DataFrame:
     """Preferred e-mail, home phone and emergency contact per id, with their candidate counts."""
-    return _resolve(_offers(sources, contacts=_contact_offers), _contact_columns())
+    matched = _match(sources, {"contacts": _contact_offers})
+    return matched.select("student_id", *_contact_columns(), *_counts(CONTACT_LOOKUPS))
 
 
 def address_lookup(sources: Sources) -> DataFrame:
     """Home and work address per id, with their candidate counts."""
-    return _resolve(_offers(sources, addresses=_address_offers), _address_columns())
+    matched = _match(sources, {"addresses": _address_offers})
+    return matched.select("student_id", *_address_columns(), *_counts(ADDRESS_LOOKUPS))
 
 
 def all_lookups(sources: Sources, wanted: DataFrame | None = None) -> DataFrame:
     """All five lookups in one pass, for every id or only for the `student_id`s of `wanted`."""
-    offers = _offers(sources, wanted, contacts=_contact_offers, addresses=_address_offers)
-    return _resolve(offers, _contact_columns() + _address_columns())
+    matched = _match(sources, {"contacts": _contact_offers, "addresses": _address_offers}, wanted)
+    return matched.select("student_id", *_contact_columns(), *_address_columns(), *_counts(LOOKUPS))
 
 
-def _resolve(offers: DataFrame, columns: list[Column]) -> DataFrame:
-    counts = (f"{name}_matches" for name in LOOKUPS if name in offers.columns)
-    return single_matches(offers, "student_id").select("student_id", *columns, *counts)
+def _counts(lookups: tuple[str, ...]) -> list[str]:
+    return [f"{name}_matches" for name in lookups]
 
 
-def _offers(
-    sources: Sources, wanted: DataFrame | None = None, **tables: Callable[[Sources], DataFrame]
+def _match(
+    sources: Sources,
+    offers: Mapping[str, Callable[[Sources], DataFrame]],
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """What the holders of each id offer in some tables; ids with no offer get an empty one."""
-
-    @per_person("person_names", *tables)
-    def by_id(group: Sources) -> DataFrame:
-        holders = id_holders(group)
-        if wanted is not None:
-            holders = keep_matching(holders, wanted, ["student_id"])
-        holders = group.placement.distinct(holders, ["pidm"])
+    """`single_matches` of what the holders of each id offer; `offers` is keyed by source table."""
+    tables = ("person_names", *offers)
+
+    @per_person(*tables)
+    def offered(group: Sources, holders: DataFrame) -> DataFrame:
+        theirs = group.placement.distinct(holders.where(group.members), ["pidm"])
         return union_all(
-            group.placement.join(holders, offered(group), ["pidm"], "left").drop("pidm")
-            for offered in tables.values()
+            group.placement.join(theirs, offer(group), ["pidm"], "left").drop("pidm")
+            for offer in offers.values()
         )
 
-    return by_id(sources)
+    holders = id_holders(sources)
+    if wanted is not None:
+        holders = keep_matching(holders, wanted, ["student_id"])
+    if not (sources.has_hot_people(tables) and sources.has_hot_people(["person_names"])):
+        return single_matches(offered(sources, holders), "student_id")
+
+    stand_ins = materialize(_stand_ins(holders))
+    needed = stand_ins.select(F.col("stand_in").alias("student_id"))
+    offers_by_id = offered(sources, keep_matching(holders, needed, ["student_id"]))
+    matched = single_matches(offers_by_id.withColumnRenamed("student_id", "stand_in"), "stand_in")
+    return join_splittable(stand_ins, matched, ["stand_in"])
+
+
+def _stand_ins(holders: DataFrame) -> DataFrame:
+    """For each id, the id whose result it shares: those that one person holds alone are all alike.
+
+    Otherwise a person with very many ids would have each of their records paired with each id.
+    """
+    sole_holder = F.when(F.min("pidm") == F.max("pidm"), F.min("pidm")).alias("pidm")
+    ids = holders.groupBy("student_id").agg(sole_holder)
+    first = ids.groupBy("pidm").agg(F.min("student_id").alias("first"))
+    return join_splittable(ids, first, ["pidm"], "left").select(
+        "student_id", F.coalesce("first", "student_id").alias("stand_in")
+    )
 
 
 def _contact_offers(sources: Sources) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rosterfeed.errors import TermError
 from rosterfeed.functions.text import empty_as_null
-from rosterfeed.operators.joins import union_all
+from rosterfeed.operators.joins import join_splittable, union_all
 from rosterfeed.operators.placement import SPREAD, Placement, place_keys
 from rosterfeed.sources.files import Files
 from rosterfeed.sources.schemas import SCHEMAS, check_schema
@@ -35,7 +35,7 @@ class Sources:
         self.placement: Placement = SPREAD
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
-        self._groups: dict[frozenset[str], list[Sources]] = {}
+        self._placed: dict[frozenset[str], list[tuple[Column, Placement]]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -81,24 +81,45 @@ class Sources:
             raise TermError(f"code_values must name exactly one CURRENT_TERM, but names {found}")
         return current[0].code
 
+    def for_people(self, people: DataFrame) -> Sources:
+        """The sources of some people only. `people` has one row per `pidm`."""
+        return _Part(self, lambda rows: join_splittable(rows, people, ["pidm"], "left_semi"))
+
     def by_placement(self, tables: Sequence[str]) -> list[Sources]:
         """The sources of the ordinary people and, if any, of those who are hot in `tables`."""
+        return [_Group(self, members, placement) for members, placement in self._place(tables)]
+
+    def has_hot_people(self, tables: Sequence[str]) -> bool:
+        """Whether anyone has very many rows in `tables`."""
+        return any(placement is SPREAD for _, placement in self._place(tables))
+
+    def _place(self, tables: Sequence[str]) -> list[tuple[Column, Placement]]:
         sized = frozenset(tables)
-        if sized not in self._groups:
+        if sized not in self._placed:
             people = union_all(self.raw(name).select("pidm") for name in tables)
-            self._groups[sized] = [_Group(self, *group) for group in place_keys(people, "pidm")]
-        return self._groups[sized]
+            self._placed[sized] = place_keys(people, "pidm")
+        return self._placed[sized]
 
 
-class _Group(Sources):
-    """The rows of the people who share a placement, and the whole code table."""
+class _Part(Sources):
+    """All the rows of some people, and the whole code table. Who is hot stays as in the whole."""
 
-    def __init__(self, whole: Sources, members: Column, placement: Placement):
+    def __init__(self, whole: Sources, narrow: Callable[[DataFrame], DataFrame]):
         def theirs(name: str) -> DataFrame:
-            rows = whole.raw(name)
-            return rows.where(members) if "pidm" in SCHEMAS[name].names else rows
+            return narrow(whole.raw(name)) if "pidm" in SCHEMAS[name].names else whole.raw(name)
 
         super().__init__(whole.spark, theirs)
+        self._whole = whole
+
+    def _place(self, tables: Sequence[str]) -> list[tuple[Column, Placement]]:
+        return self._whole._place(tables)
+
+
+class _Group(_Part):
+    """The people who share a placement."""
+
+    def __init__(self, whole: Sources, members: Column, placement: Placement):
+        super().__init__(whole, lambda rows: rows.where(members))
         self.members, self.placement = members, placement
 
     def by_placement(self, tables: Sequence[str]) -> list[Sources]:

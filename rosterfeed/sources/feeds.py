@@ -114,18 +114,20 @@ def write_feed(
     files = Files(spark)
     if file_name is not None and ("/" in file_name or file_name in (PARTS_FOLDER, REJECTED_FOLDER)):
         raise PathError(f"cannot deliver a feed as '{folder}/{file_name}'")
+    path, rejected_path = f"{folder}/{PARTS_FOLDER}", f"{folder}/{REJECTED_FOLDER}"
     files.make_folder(folder)
+    files.check_replaceable(path, ".txt")
+    files.check_replaceable(rejected_path, ".parquet")
 
     rendered = (layout.sanitize(rows) if sanitize else rows).select(layout.render().alias("line"))
     fits = line_bytes(F.col("line")) <= MAX_LINE_BYTES
-    rejected = _set_aside(rendered.where(~fits).distinct(), f"{folder}/{REJECTED_FOLDER}", strict)
+    rejected = _set_aside(rendered.where(~fits).distinct(), rejected_path, strict)
 
     header = spark.range(1, numPartitions=1).select(
         F.lit(True).alias("is_header"), F.lit(layout.header).alias("line")
     )
     body = rendered.where(fits).distinct().select(F.lit(False).alias("is_header"), "line")
     lines = header.unionByName(body)
-    path = f"{folder}/{PARTS_FOLDER}"
     lines.select("line").write.mode("overwrite").text(path, compression="none", lineSep=LINE_END)
     if file_name:
         path = _join_parts(files, path, f"{folder}/{file_name}")
@@ -155,6 +157,7 @@ def read_feed(spark: SparkSession, path: str, layout: Layout, quarantine: str) -
     record = F.col("value")
     sound, fields = layout.is_sound(record), layout.split(record)
     files.make_folder(quarantine)
+    files.check_replaceable(f"{quarantine}/records", ".parquet")
     broken = records.where(~sound).select(
         record.alias("record"), F.size(fields).alias("field_count")
     )

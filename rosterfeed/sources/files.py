@@ -63,6 +63,14 @@ class Files:
         if not made:
             raise PathError(f"cannot write to folder '{folder}'")
 
+    def check_replaceable(self, folder: str, extension: str) -> None:
+        """Raise if a folder that is to be overwritten holds anything but such part files."""
+        system, path = self._resolve(folder)
+        if system.exists(path):
+            expected = system.globStatus(self._path(path, f"{{part-*{extension},_*,.*}}"))
+            if len(system.listStatus(path)) != len(expected):
+                raise PathError(f"'{folder}' holds files that no earlier run wrote")
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Create a folder with a new name under `parent`, and remove it after the block."""

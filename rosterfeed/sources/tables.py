@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -17,15 +18,16 @@ from rosterfeed.operators.joins import join_splittable
 from rosterfeed.sources.files import Files
 from rosterfeed.sources.scratch import materialize
 
-# After this many upserts, the next one rewrites the table, which keeps reads cheap.
+# After this many upserts, or appends, the next one rewrites the table, which keeps reads cheap.
 MAX_PATCHES = 16
+MAX_PARTS = 512
 
 
 class Commits:
     """Numbered JSON notes in a folder. The newest says which data folders are current.
 
     Data always goes to a new folder first and is named in a note afterwards, so a job that fails
-    or stops half-way leaves the earlier state in force.
+    or stops half-way leaves the earlier state in force. Notes are tiny and must all be kept.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,16 +35,25 @@ class Commits:
         self._folder = f"{path}/commits"
 
     def latest(self) -> dict[str, Any] | None:
-        names = self._files.names(self._folder)
-        return json.loads(self._files.read_bytes(f"{self._folder}/{names[-1]}")) if names else None
+        """The newest note. Numbers have no holes, so it is found by bisection, not by listing."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+        return json.loads(self._files.read_bytes(self._path(last))) if last else None
 
     def add(self, note: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Write the note that follows `after`; fails if another writer got there first."""
         number = after["number"] + 1 if after else 1
-        path = f"{self._folder}/{number:012d}.json"
-        if self._files.exists(path):
-            raise TableError(f"another writer has already committed '{path}'")
-        self._files.write_new(path, json.dumps({**note, "number": number}).encode())
+        if not self._is_free(number):
+            raise TableError(f"another writer has already committed '{self._path(number)}'")
+        self._files.write_new(self._path(number), json.dumps({**note, "number": number}).encode())
+
+    def _is_free(self, number: int) -> bool:
+        return not self._files.exists(self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
 
 
 class StoredTable:
@@ -87,7 +98,7 @@ class StoredTable:
             self._replace(rows, label, state)
         elif label is not None and label == state["label"]:
             return
-        elif state["patches"]:
+        elif state["patches"] or len(state["parts"]) > MAX_PARTS:
             self._replace(self._rows(state).unionByName(rows), label, state)
         else:
             self._check_columns(rows, state)

@@ -30,15 +30,13 @@ def keep_daily_activity(
     """
     delay = F.col("activity_date") - F.col("rsts_date")
     group = F.when(delay > F.lit(late_after), "late").when(is_live(), "live").otherwise("other")
-    live_credits = F.when(group == "live", F.col("credit_hr"))
+    rows = [F.count_if(group == name).alias(f"{name}_rows") for name in ("live", "other", "late")]
+    live_credits = F.coalesce(F.when(group == "live", F.col("credit_hr")), F.lit(0))
     counts = (
         empty_as_null(registrations)
         .dropna(subset=["term_code", "rsts_date"])
         .dropDuplicates()
         .groupBy(F.to_date("rsts_date").alias("status_day"), "term_code")
-        .agg(
-            *(F.count_if(group == name).alias(f"{name}_rows") for name in ("live", "other", "late")),
-            F.sum(F.coalesce(live_credits, F.lit(0))).alias("live_credits"),
-        )
+        .agg(*rows, F.sum(live_credits).alias("live_credits"))
     )
     return start(counts, lambda rows, _: table.upsert(rows, KEY), schedule, "update")

@@ -11,16 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfeed.sources.schemas import SCHEMAS
 from rosterfeed.sources.scratch import scratch_path, scratch_scope
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Where a job keeps its progress, and how often it looks for rows, such as "1 minute".
 
-    Without an interval, it works through the rows that have arrived and then stops.
+    Without an interval, it works through the rows that have arrived and then stops. The number of
+    `state_partitions`, by default the session's shuffle partitions, is fixed by the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def read_stream(
@@ -60,4 +64,10 @@ def start(
         writer = writer.trigger(processingTime=schedule.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", schedule.checkpoint).start()
+    # A stream copies the session's settings as it starts, and has no other way to take this one.
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, schedule.state_partitions or usual)
+    try:
+        return writer.option("checkpointLocation", schedule.checkpoint).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -107,8 +107,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "code_values": [dict(row) for row in dict.fromkeys(tuple(row.items()) for row in codes)],
         "persons": numbered(persons, "pidm"),
         "person_names": table(
-            220,
-            {"pidm": everyone},
+            270,
+            {"pidm": everyone + [HOT_PERSON] * 20},
             public_id=[f"0{number}" for number in range(400)],
             first_name=NAMES,
             mi=["Q", " "],

@@ -39,6 +39,15 @@ def test_an_empty_feed_replaces_the_earlier_one_and_nothing_else(export, tmp_pat
     assert (tmp_path / "feed" / "notes.txt").read_text() == "kept"
 
 
+def test_a_parts_folder_with_other_files_is_not_overwritten(export, tmp_path):
+    other = tmp_path / "feed" / "parts" / "inventory.txt"
+    other.parent.mkdir(parents=True)
+    other.write_text("kept")
+    with pytest.raises(PathError, match="no earlier run wrote"):
+        export([])
+    assert other.read_text() == "kept"
+
+
 def test_many_parts_and_the_single_file_hold_the_same_feed(spark, export, tmp_path):
     values = [(f"{n}\r", f"\n{n}\r") for n in range(300)]
     small = {

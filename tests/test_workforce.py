@@ -50,7 +50,7 @@ def phone(seqno, primary):
 
 TWO_JOBS = {"jobs": [{}, {"posn": "2", "orgn_code_ts": "starts"}]}
 SECONDARY = {"posn": "2", "contract_type": "S"}
-ABROAD = {"seqno": 1, "stat_code": "NSW", "natn_code": "AU"}
+ABROAD = {"atyp_code": "MA", "seqno": 1, "stat_code": "NSW", "natn_code": "AU"}
 RECORDS = [{"term_code_eff": term, "coll_code_1": term} for term in ("202410", "202610", None)]
 
 # Each rule: how its person differs, a roster column, and that column's value on each of their rows.
@@ -146,12 +146,12 @@ RULES = {
         [None],
     ),
     "an inactive latest address hides older ones": (
-        {"addresses": [ABROAD | {"atyp_code": "MA"}, dict(atyp_code="MA", seqno=2, status_ind="I")]},
+        {"addresses": [ABROAD, ABROAD | {"seqno": 2, "status_ind": "I"}]},
         "perm_addr_state",
         [None],
     ),
     "a foreign home state is recoded": (
-        {"addresses": [ABROAD | {"atyp_code": "MA", "stat_code": state} for state in ("NSW", "VIC")]},
+        {"addresses": [ABROAD | {"stat_code": state} for state in ("NSW", "VIC")]},
         "perm_addr_state",
         ["FC"],
     ),
@@ -187,7 +187,8 @@ def test_a_strict_build_names_the_lookup_and_nothing_is_exported(make_sources, t
     folder = str(tmp_path / "feed")
     clean = make_sources(code_values=CODES, **employee(1))
     delivered = feed_bytes(feed.run_workforce_feed(clean, table, folder, NOW, strict=True).path)
-    assert delivered.split(b"\r\n")[1:] == [b"sso1\tDoe\t\t \t\t1\tArts\t01" + b"\t" * 14 + b"Y", b""]
+    line = b"sso1\tDoe\t\t \t\t1\tArts\t01" + b"\t" * 14 + b"Y"
+    assert delivered.split(b"\r\n")[1:] == [line, b""]
 
     ambiguous = make_sources(code_values=CODES, **employee(2, contacts=AMBIGUOUS))
     with pytest.raises(StepError, match="build workforce roster.*email lookup.*id 02") as failure:
