@@ -38,8 +38,8 @@ def join_fanout(
 ) -> DataFrame:
     """An inner or left join in which one row may match a great many rows of `right`.
 
-    The right rows are salted into lanes. A left row is copied only to the lanes that its key
-    occupies, so ordinary keys are not multiplied and hot ones spread over all lanes.
+    The right rows, which should be distinct, are salted into lanes. A left row is copied only to
+    the lanes that its key occupies, so ordinary keys are not multiplied and hot ones spread out.
     """
     salted = right.withColumn("_lane", F.pmod(F.xxhash64(*right.columns), F.lit(FANOUT_LANES)))
     lanes = salted.select(*on, "_lane").distinct()

@@ -8,6 +8,7 @@ make the result independent of how the rows were partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -35,14 +36,24 @@ def fit_probability(
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    terms = [F.col(name).cast("double") for name in features if name not in categorical]
-    for name, values in zip(categorical, categories):
-        terms += [(F.col(name) == value).cast("double") for value in values]
+    numeric = [F.col(name).cast("double") for name in features if name not in categorical]
+    seen = dict(zip(categorical, categories))
+    encoded = F.concat(F.array(*numeric), *(_one_hot(*feature) for feature in seen.items()))
     ordered = cells.coalesce(1).sortWithinPartitions(*features, label)
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=penalty)
-    model = learner.fit(ordered.withColumn("features", array_to_vector(F.array(*terms))))
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    model = learner.fit(ordered.withColumn("features", array_to_vector(encoded)))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [column * next(weights) for column in numeric]
+    for name, values in seen.items():
+        # A category that training did not see has position 0, and so no weight.
+        by_position = F.lit([0.0, *islice(weights, len(values))])
+        terms.append(by_position[F.array_position(F.lit(values), F.col(name)).cast("int")])
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _one_hot(name: str, values: list[str]) -> Column:
+    return F.transform(F.lit(values), lambda value: (value == F.col(name)).cast("double"))
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:

@@ -37,7 +37,11 @@ class Placement(ABC):
     def join(
         self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An equi-join. For a semi or anti join, `right` must have one row per key."""
+        """An equi-join. Unless it is an inner join, `right` should have one row per key."""
+
+    @abstractmethod
+    def left_join_many(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        """A left join to the distinct rows of `right`, of which a key may have many."""
 
     @abstractmethod
     def keep_max_rows(
@@ -76,6 +80,9 @@ class Together(Placement):
     ) -> DataFrame:
         return left.join(right, list(on), how)
 
+    def left_join_many(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return left.join(self.distinct(right, on), list(on), "left")
+
     def keep_max_rows(
         self, rows: DataFrame, keys: Sequence[str], version: str, among: Column | None = None
     ) -> DataFrame:
@@ -100,7 +107,10 @@ class Spread(Placement):
     def join(
         self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        return (join_fanout if how == "left" else join_splittable)(left, right, on, how)
+        return join_splittable(left, right, on, how)
+
+    def left_join_many(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return join_fanout(left, right.distinct(), on, "left")
 
     def keep_max_rows(
         self, rows: DataFrame, keys: Sequence[str], version: str, among: Column | None = None

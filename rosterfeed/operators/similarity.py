@@ -28,6 +28,7 @@ def near_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance: i
     crowded = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
     contenders = materialize(join_splittable(texts, crowded, block, "left_semi"))
     signed = contenders.withColumn("signature", F.explode(_signatures(F.col(text), max_distance)))
+    signed = signed.withColumn("signature", F.xxhash64("signature", *block))
     # The explosion is invisible to Spark's size estimate, so a broadcast must be ruled out.
     left, right = (signed.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
     met = left.join(right.hint("merge"), ["signature", *block])

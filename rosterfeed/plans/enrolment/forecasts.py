@@ -14,7 +14,7 @@ from rosterfeed.operators.timeline import latest, total
 from rosterfeed.plans.enrolment.standing import TERM_LINE
 from rosterfeed.plans.records import is_live
 from rosterfeed.plans.students.population import active_students
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 from rosterfeed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -87,27 +87,30 @@ def _year_of(term: Column) -> Column:
     return F.substring(term, 1, 4).try_cast("int")
 
 
+@per_person("registrations", "student_terms")
 def _spring_students(sources: Sources, year: int) -> DataFrame:
     """One row per person and attended spring up to `year`, with what was known by then."""
-    term, course = F.col("term_code"), F.col("course_code")
-    terms = (
-        sources.table("registrations", term <= f"{year}{AUTUMN}")
-        .groupBy("pidm", term, course)
+    term, gather = F.col("term_code"), sources.placement.gather
+    loads = (
+        gather(sources.table("registrations", term <= f"{year}{AUTUMN}"), ["pidm"])
+        .groupBy("pidm", term, "course_code")
         .agg(
             F.bool_or(is_live()).alias("live"),
             F.bool_or(F.col("rsts_code").isin(*DROPPED)).alias("dropped"),
         )
+        .groupBy("pidm", term)
+        .agg(F.count_if("live").alias("live"), F.count_if("dropped").alias("dropped"))
     )
     records = sources.table("student_terms", F.col("term_code_eff") <= f"{year}{SPRING}").select(
         "pidm", F.col("term_code_eff").alias("term_code"), "levl_code", "exp_grad_date"
     )
     history = (
-        union_all([terms, records])
+        union_all([loads, gather(records, ["pidm"])])
         .dropna(subset=["term_code"])
         .groupBy("pidm", term)
         .agg(
-            F.count_if("live").alias("live"),
-            F.count_if("dropped").alias("dropped"),
+            F.sum("live").alias("live"),
+            F.sum("dropped").alias("dropped"),
             F.min("levl_code").alias("levl_code"),
             F.max(F.year("exp_grad_date")).alias("grad_year"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterfeed.operators.timeline import Timeline, as_of_join
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.records import is_live
-from rosterfeed.sources.catalog import Sources
+from rosterfeed.sources.catalog import Sources, per_person
 
 # How reports show a column that was summed over, and a value that is missing.
 ALL, NONE = "ALL", "(none)"
@@ -24,10 +24,11 @@ def live_courses(sources: Sources) -> DataFrame:
     return sources.table("registrations", is_live()).dropna(subset=["term_code", "course_code"])
 
 
+@per_person("registrations", "student_terms")
 def registration_standing(sources: Sources) -> DataFrame:
     """Each person's courses and credits per term, with the student record then in effect."""
     loads = (
-        live_courses(sources)
+        sources.placement.gather(live_courses(sources), ["pidm"])
         .groupBy("pidm", "term_code", "course_code")
         .agg(F.coalesce(F.max("credit_hr"), F.lit(0)).alias("credit_hr"))
         .groupBy("pidm", "term_code")
@@ -42,8 +43,8 @@ def registration_standing(sources: Sources) -> DataFrame:
         "levl_code",
     )
     ties = [F.asc_nulls_last(name) for name in ("stst_code", "college", "levl_code")]
-    versions = top_per_key(records.dropna(subset=["term_code"]), ["pidm", "term_code"], ties)
-    return as_of_join(loads, versions, TERM_LINE)
+    dated = sources.placement.gather(records.dropna(subset=["term_code"]), ["pidm"])
+    return as_of_join(loads, top_per_key(dated, ["pidm", "term_code"], ties), TERM_LINE)
 
 
 def enrolment_census(standing: DataFrame) -> DataFrame:

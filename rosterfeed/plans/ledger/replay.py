@@ -38,6 +38,7 @@ from rosterfeed.plans.ledger.upkeep import INVALID, NO_ACTIVE_TOKEN, VALID, stor
 from rosterfeed.sources.scratch import materialize
 
 _BEFORE_ANY_CALL = -(1 << 63)
+_WHOLE_LOG = Timeline([], "called_at", slice_width=CALL_SLICE)
 
 
 def replay_calls(
@@ -115,8 +116,8 @@ def _purge_positions(ledger: DataFrame, log: DataFrame, lifetimes: Lifetimes) ->
     entries = ledger.select("entered_dt").unionByName(registered).dropna().distinct()
     due = entries.withColumn("called_at", F.col("entered_dt") + F.lit(lifetimes.retention + TICK))
     purging = calls_of(log, FULFIL).groupBy("called_at").agg(F.min("call_id").alias("call_id"))
-    onwards = Timeline([], "called_at", slice_width=CALL_SLICE).reversed()
-    found = as_of_join(due, purging.select("called_at", _position().alias("purged")), onwards)
+    purges = purging.select("called_at", _position().alias("purged"))
+    found = as_of_join(due, purges, _WHOLE_LOG.reversed())
     return found.select("entered_dt", "purged").where(F.isnotnull("purged"))
 
 
@@ -199,9 +200,16 @@ def _fetches(
     )
     expiry = F.col("called_at") + F.lit(lifetimes.token)
     granted = settled.where(F.col("is_grant") & F.col("sole")).select(
-        "called_at", "call_id", usable_until(expiry).alias("until")
+        "called_at", F.col("call_id").alias("grant_id"), usable_until(expiry).alias("until")
+    )
+    moments = (
+        union_all([opening, granted, fetches.select("called_at")])
+        .groupBy("called_at")
+        .agg(F.max("until").alias("until"), F.min("grant_id").alias("grant_id"))
+    )
+    covered = _WHOLE_LOG.before(moments, covered=greatest(F.col("until")))
+    # A token that was granted at the very time of a fetch cannot be gone yet.
+    has_token = (_position() < F.col("covered")) | (F.col("grant_id") < F.col("call_id"))
+    return join_splittable(fetches, covered, ["called_at"]).select(
+        "call_id", "call_type", has_token.alias("has_token")
     )
-    line = Timeline([], "called_at", ["call_id"], CALL_SLICE)
-    seen = line.before(union_all([opening, granted, fetches]), covered=greatest(F.col("until")))
-    has_token = (_position() < F.col("covered")).alias("has_token")
-    return seen.dropna(subset=["call_type"]).select("call_id", "call_type", has_token)

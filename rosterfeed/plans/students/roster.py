@@ -107,8 +107,8 @@ def _with_contact_details(sources: Sources, students: DataFrame) -> DataFrame:
 
     details = with_latest_contacts(people, theirs(feed_contacts(sources)))
     details = with_mailing_address(details, theirs(feed_addresses(sources)))
-    emails = placement.distinct(theirs(preferred_emails(sources)), ["pidm"])
-    return placement.join(placement.join(students, details, ["pidm"]), emails, ["pidm"], "left")
+    reachable = placement.join(students, details, ["pidm"])
+    return placement.left_join_many(reachable, theirs(preferred_emails(sources)), ["pidm"])
 
 
 def term_label(term: str) -> str:

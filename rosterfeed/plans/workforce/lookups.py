@@ -66,7 +66,7 @@ def _match(
     def offered(group: Sources, holders: DataFrame) -> DataFrame:
         theirs = group.placement.distinct(holders.where(group.members), ["pidm"])
         return union_all(
-            group.placement.join(theirs, offer(group), ["pidm"], "left").drop("pidm")
+            group.placement.left_join_many(theirs, offer(group), ["pidm"]).drop("pidm")
             for offer in offers.values()
         )
 

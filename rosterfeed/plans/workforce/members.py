@@ -61,15 +61,11 @@ def _described_assignments(
     names = current_names(sources).select(
         "pidm", "public_id", "first_name", "mi", "last_name", F.lit(True).alias("named")
     )
-    described = placement.distinct(posts, ["pidm"])
-    for details in (
-        sources.table("persons").select("pidm", "udc_id", "empl_status"),
-        registered_college(sources, term),
-        placement.distinct(names, ["pidm"]),
-    ):
-        described = placement.join(described, details, ["pidm"], "left")
+    persons = sources.table("persons").select("pidm", "udc_id", "empl_status")
+    described = placement.join(placement.distinct(posts, ["pidm"]), persons, ["pidm"], "left")
+    described = placement.join(described, registered_college(sources, term), ["pidm"], "left")
     employed = F.col("named") & (F.col("empl_status") == ACTIVE_EMPLOYEE)
-    return described.select(
+    return placement.left_join_many(described, names, ["pidm"]).select(
         "contract_type",
         F.when(F.col("named"), F.col("udc_id")).alias("pers_net_id"),
         "last_name",

@@ -28,4 +28,4 @@ def keep_latest_contacts(
     phone = format_phone(F.col("best.phone_area"), F.col("best.phone_number"))
     value = F.when(F.col("kind") == "EMAIL", F.lower("best.email_address")).otherwise(phone)
     updates = newest.select(*KEY, value.alias("contact_value"), "best.activity_date")
-    return start(updates, lambda rows, _: table.upsert(rows, KEY), schedule, "update")
+    return start(updates, lambda rows, _: table.upsert(rows, KEY), schedule)

@@ -19,7 +19,7 @@ from rosterfeed.plans.workforce.assignments import JOB, JOB_VERSION, STANDARD_RU
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import materialize
 from rosterfeed.sources.tables import StoredTable
-from rosterfeed.streaming.runner import Schedule, start
+from rosterfeed.streaming.runner import Schedule, first_arrivals, start
 
 CHANGE = [*JOB, "effective_date", "job_status", "job_desc", "orgn_code_ts", "activity_date"]
 
@@ -77,4 +77,4 @@ def send_job_changes(
         addressed = join_splittable(accepted, holders, ["pidm"], "left")
         sent.append(with_department(addressed, periods).drop("matches"), label)
 
-    return start(empty_as_null(jobs).select(*CHANGE).dropDuplicates(), send, schedule)
+    return start(first_arrivals(empty_as_null(jobs).select(*CHANGE)), send, schedule)

@@ -32,7 +32,8 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Keep `ledger` as if the calls were applied in time order to the `opening` ledger.
 
-    Every start of the job must be given the same opening ledger.
+    Every start of the job must be given the same opening ledger. Nothing is purged; to do that,
+    begin a new stream, with new tables, from the purged ledger.
     """
     if not ledger.exists():
         ledger.replace(opening)

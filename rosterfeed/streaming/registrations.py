@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.plans.records import is_live
 from rosterfeed.sources.tables import StoredTable
-from rosterfeed.streaming.runner import Schedule, start
+from rosterfeed.streaming.runner import Schedule, first_arrivals, start
 
 KEY = ["status_day", "term_code"]
 LATE_AFTER = timedelta(days=7)
@@ -28,15 +28,22 @@ def keep_daily_activity(
     A row that was recorded more than `late_after` after its status was set counts as late only.
     That depends on the row's own times, not on when the stream sees it.
     """
+
+    def add(counts: DataFrame, label: str) -> None:
+        if table.label() != label:
+            known = counts.unionByName(table.read()) if table.exists() else counts
+            sums = (F.sum(name).alias(name) for name in counts.columns if name not in KEY)
+            table.replace(known.groupBy(*KEY).agg(*sums), label)
+
+    dated = empty_as_null(registrations).dropna(subset=["term_code", "rsts_date"])
+    return start(first_arrivals(dated), add, schedule, lambda rows: _counts(rows, late_after))
+
+
+def _counts(registrations: DataFrame, late_after: timedelta) -> DataFrame:
     delay = F.col("activity_date") - F.col("rsts_date")
     group = F.when(delay > F.lit(late_after), "late").when(is_live(), "live").otherwise("other")
-    rows = [F.count_if(group == name).alias(f"{name}_rows") for name in ("live", "other", "late")]
     live_credits = F.coalesce(F.when(group == "live", F.col("credit_hr")), F.lit(0))
-    counts = (
-        empty_as_null(registrations)
-        .dropna(subset=["term_code", "rsts_date"])
-        .dropDuplicates()
-        .groupBy(F.to_date("rsts_date").alias("status_day"), "term_code")
-        .agg(*rows, F.sum(live_credits).alias("live_credits"))
+    return registrations.groupBy(F.to_date("rsts_date").alias("status_day"), "term_code").agg(
+        *(F.count_if(group == name).alias(f"{name}_rows") for name in ("live", "other", "late")),
+        F.sum(live_credits).alias("live_credits"),
     )
-    return start(counts, lambda rows, _: table.upsert(rows, KEY), schedule, "update")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterfeed.sources.schemas import SCHEMAS
@@ -39,27 +40,40 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate combines them before
+    the shuffle; a row is new if all its copies so far carry the time of a single batch.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_new").drop("_new")
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, str], None],
     schedule: Schedule,
-    output_mode: str = "append",
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call `apply_batch(rows, label)` for each batch; a batch that is retried keeps its label.
 
-    The rows are staged in shared scratch space first. They can then be read several times without
-    running the stream's state again, and are planned like any batch job, with their size known.
+    The new or updated rows, or what `summarise` makes of them, are staged in shared scratch space
+    first. They can then be read several times without running the stream's state again, and are
+    planned like any batch job, with their size known.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            rows = spark.read.schema(batch.schema).parquet(path)
-            apply_batch(rows, f"{schedule.checkpoint}#{batch_id}")
+            rows = summarise(batch) if summarise else batch
+            rows.write.parquet(path)
+            staged = spark.read.schema(rows.schema).parquet(path)
+            apply_batch(staged, f"{schedule.checkpoint}#{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if schedule.interval:
         writer = writer.trigger(processingTime=schedule.interval)
     else:

@@ -8,11 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rosterfeed.operators import graph, placement as placing
+from rosterfeed.operators import graph
+from rosterfeed.operators import placement as placing
 from rosterfeed.operators.changes import merge_snapshot
 from rosterfeed.operators.frequent import frequent_values
 from rosterfeed.operators.intervals import interval_steps, stretches, with_validity
-from rosterfeed.operators.joins import priority_union
+from rosterfeed.operators.joins import join_fanout, join_splittable, priority_union
 from rosterfeed.operators.learning import area_under_roc, fit_probability
 from rosterfeed.operators.similarity import LONG_TEXT, near_texts
 from rosterfeed.operators.timeline import Timeline, as_of_join, greatest, latest, total
@@ -38,10 +39,11 @@ def test_only_some_rows_may_set_the_greatest_version(spark, placement):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_spread_joins_equal_plain_ones(spark, how):
+@pytest.mark.parametrize("join", [join_splittable, join_fanout])
+def test_joins_for_hot_keys_equal_plain_ones(spark, join, how):
     left = frame(spark, "k int, a int", [(1, 1), (1, 1), (2, 2), (None, 3)])
     right = frame(spark, "k int, b int", [(1, n % 40) for n in range(50)] + [(None, 0), (3, None)])
-    assert bag(placing.SPREAD.join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
+    assert bag(join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
 def test_keys_are_placed_by_their_size(spark, monkeypatch):

@@ -94,7 +94,7 @@ def test_filters_and_columns_reach_the_scan(spark):
         (students.mailing_address, 2, 2),
         (history.employment_spells, 1, 1),
         (history.primary_contract_overlaps, 1, 1),
-        (enrolment.enrolment_census, 2, 6),
+        (enrolment.enrolment_census, 2, 4),
     ],
 )
 def test_tables_are_read_and_shuffled_no_more_than_needed(spark, query, scans, shuffles):

@@ -25,6 +25,11 @@ class FailsOnce(StoredTable):
 
     batches = 0
 
+    def replace(self, rows, label=None):
+        super().replace(rows, label)
+        if label:
+            self._stored()
+
     def append(self, *args):
         super().append(*args)
         self._stored()
@@ -59,7 +64,7 @@ def records(odd_folder):
 
 
 @pytest.fixture
-def run(spark, odd_folder, tmp_path, table):
+def run(spark, odd_folder, tmp_path):
     def stream_through(name, job):
         rows = read_records(odd_folder, name)
         random.Random(5).shuffle(rows)
@@ -69,8 +74,9 @@ def run(spark, odd_folder, tmp_path, table):
         schedule = Schedule(str(tmp_path / "progress"))
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             job(stream, schedule).awaitTermination()
-        job(stream, schedule).awaitTermination()
-        assert table.batches == 4
+        resumed = job(stream, schedule)
+        resumed.awaitTermination()
+        assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
 
     return stream_through
 
