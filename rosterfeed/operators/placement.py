@@ -1,8 +1,8 @@
-"""One job, two physical plans: a cheap one for ordinary keys and a safe one for hot keys.
+"""Isolating hot keys, so that ordinary ones can take the cheap way.
 
 An ordinary key is best shuffled once, after which all its windows, joins and aggregates run in the
 same task. A hot key must never be in one task, which takes more shuffles. A job that is written
-against a `Placement` gets either plan, so only the keys that need the dearer one pay for it.
+against a `Placement` can run either way, so only the keys that need the dearer one pay for it.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ TOGETHER, SPREAD = Together(), Spread()
 def place_keys(rows: DataFrame, key: str) -> list[tuple[Column, Placement]]:
     """Divide all values of `key` between the placements, as conditions on that column.
 
-    Hot keys are found in a sample of the column. The sample only picks the plan, so its errors
+    Hot keys are found in a sample of the column. The sample only picks placements, so its errors
     cannot change a result. If there are too many hot keys to list, all keys are spread.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))

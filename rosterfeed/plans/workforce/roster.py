@@ -45,18 +45,18 @@ def workforce_roster(
     sources: Sources, as_of: datetime, term: str, rules: JobRules = STANDARD_RULES
 ) -> DataFrame:
     """One row per member. Lookups never add or drop rows; an ambiguous one leaves nulls."""
-    return _enriched(sources, as_of, term, rules).select(*ROSTER_COLUMNS)
+    members = materialize(workforce_members(sources, as_of, term, rules))
+    return _enrich(members, all_lookups(sources, members))
 
 
 def roster_and_conflicts(
     sources: Sources, as_of: datetime, term: str, rules: JobRules = STANDARD_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The roster, and the ambiguous lookups (`student_id`, `lookup`, `matches`) of its ids."""
-    enriched = materialize(_enriched(sources, as_of, term, rules))
-    conflicts = ambiguous_matches(enriched, "student_id", LOOKUPS).distinct()
-    return enriched.select(*ROSTER_COLUMNS), conflicts
+    members = materialize(workforce_members(sources, as_of, term, rules))
+    lookups = materialize(all_lookups(sources, members))
+    return _enrich(members, lookups), ambiguous_matches(lookups, "student_id", LOOKUPS)
 
 
-def _enriched(sources: Sources, as_of: datetime, term: str, rules: JobRules) -> DataFrame:
-    members = materialize(workforce_members(sources, as_of, term, rules))
-    return join_splittable(members, all_lookups(sources, members), ["student_id"], "left")
+def _enrich(members: DataFrame, lookups: DataFrame) -> DataFrame:
+    return join_splittable(members, lookups, ["student_id"], "left").select(*ROSTER_COLUMNS)

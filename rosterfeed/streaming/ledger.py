@@ -1,7 +1,7 @@
 """Jobs on a stream of `ledger_calls` rows.
 
-A late call can change the outcome of every later call for its state. So each job keeps the calls
-it has seen in a `journal` table, and works out again the states that a batch touches.
+A late call can change the outcome of other calls for its state. So each job keeps the calls it has
+seen in a `journal` table, and works out again what a batch can have changed.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfeed.operators.joins import keep_matching
+from rosterfeed.operators.joins import join_splittable, keep_matching
 from rosterfeed.plans.ledger.calls import FULFIL, REGISTER, STANDARD_LIFETIMES, Lifetimes, calls_of
 from rosterfeed.plans.ledger.replay import apply_in_order
 from rosterfeed.plans.ledger.reports import HANDSHAKE_TIMEOUT, handshake_outcomes
@@ -39,7 +40,8 @@ def keep_ledger(
         ledger.replace(opening)
 
     def update(arrived: DataFrame, label: str) -> None:
-        history = _history(journal, arrived, label)
+        journal.append(arrived, label)
+        history = materialize(keep_matching(journal.read(), arrived, STATE))
         rows = apply_in_order(keep_matching(opening, arrived, STATE), history, lifetimes)
         ledger.upsert(rows, STATE)
 
@@ -56,16 +58,15 @@ def watch_handshakes(
     """Keep the outcome of every request in a table; it is `timed_out` until its grant arrives."""
 
     def update(arrived: DataFrame, label: str) -> None:
-        outcomes.upsert(handshake_outcomes(_history(journal, arrived, label), timeout), STATE)
+        journal.append(arrived, label)
+        # A grant reaches back by the timeout at most, so a state's older requests stay as they are.
+        reach = arrived.groupBy(*STATE).agg((F.min("called_at") - F.lit(timeout)).alias("since"))
+        touched = join_splittable(journal.read(), reach, STATE)
+        recent = materialize(touched.where(F.col("called_at") >= F.col("since")).drop("since"))
+        outcomes.upsert(handshake_outcomes(recent, timeout), ["call_id"])
 
     return start(_handshake_calls(calls), update, schedule)
 
 
 def _handshake_calls(calls: DataFrame) -> DataFrame:
     return calls_of(calls, REGISTER, FULFIL).dropna(subset=STATE).drop("logged_at")
-
-
-def _history(journal: StoredTable, arrived: DataFrame, label: str) -> DataFrame:
-    """Add a batch to the journal, and return all calls so far of the states that it touches."""
-    journal.append(arrived, label)
-    return materialize(keep_matching(journal.read(), arrived, STATE))
