@@ -6,10 +6,7 @@ from rosterfeed import Sources, StoredTable, build_session
 from rosterfeed.operators.placement import HOT_KEY_SETTING, SPREAD, TOGETHER
 from rosterfeed.sources.scratch import scratch_scope
 from tests.odd_tables import odd_tables
-from tests.support import sample_data, settings, write_tables
-
-# Few enough rows that the busiest person and state of the odd tables count as hot.
-ODD_HOT_KEY_ROWS = 40
+from tests.support import DATA_SETS, ODD_HOT_KEY_ROWS, data_set, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,15 +36,10 @@ def hot_keys(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request, spark, odd_folder):
-    """The sample tables, then odd ones with hot keys, in a time zone with daylight saving."""
-    if request.param == "sample":
-        yield sample_data("sf0.01")
-        return
-    unusual = {HOT_KEY_SETTING: ODD_HOT_KEY_ROWS, "spark.sql.session.timeZone": "America/New_York"}
-    with settings(spark, unusual):
-        yield odd_folder
+    with data_set(spark, request.param, odd_folder) as folder:
+        yield folder
 
 
 @pytest.fixture(params=[TOGETHER, SPREAD], ids=["together", "spread"])

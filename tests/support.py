@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterfeed.operators.placement import HOT_KEY_SETTING
 from rosterfeed.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+DATA_SETS = ["sample", "odd"]
+
+# Few enough rows that the busiest person and state of the odd tables count as hot.
+ODD_HOT_KEY_ROWS = 40
 
 
 def sample_data(scale: str) -> str:
@@ -87,6 +92,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def data_set(spark: SparkSession, name: str, odd_folder: str) -> Iterator[str]:
+    """The sample tables, or the odd ones with hot keys and in a time zone with daylight saving."""
+    if name == "sample":
+        yield sample_data("sf0.01")
+        return
+    unusual = {HOT_KEY_SETTING: ODD_HOT_KEY_ROWS, "spark.sql.session.timeZone": "America/New_York"}
+    with settings(spark, unusual):
+        yield odd_folder
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     df.collect()

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rosterfeed.plans.enrolment import queries as enrolment
@@ -16,7 +18,8 @@ from rosterfeed.plans.students import queries as students
 from rosterfeed.plans.students import sql as students_sql
 from rosterfeed.plans.workforce import queries as workforce
 from rosterfeed.plans.workforce import sql as workforce_sql
-from tests.support import assert_matches_sql
+from rosterfeed.sources.scratch import scratch_scope
+from tests.support import DATA_SETS, assert_matches_sql, data_set
 
 EXPECTED = {
     workforce.workforce_feed_run: workforce_sql.WORKFORCE_RUN_TOTALS,
@@ -83,6 +86,21 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module", params=DATA_SETS)
+def comparisons(request, spark, odd_folder):
+    """The selected comparisons. On small tables one query keeps few cores busy, so they overlap."""
+
+    def compare(query, folder):
+        with scratch_scope(spark):
+            assert_matches_sql(query(spark, folder), folder, EXPECTED[query])
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with data_set(spark, request.param, odd_folder) as folder, ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(compare, query, folder) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()
