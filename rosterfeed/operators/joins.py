@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FANOUT_LANES = 1024
@@ -41,9 +41,18 @@ def join_fanout(
     The right rows, which should be distinct, are salted into lanes. A left row is copied only to
     the lanes that its key occupies, so ordinary keys are not multiplied and hot ones spread out.
     """
-    salted = right.withColumn("_lane", F.pmod(F.xxhash64(*right.columns), F.lit(FANOUT_LANES)))
+    salted = right.withColumn("_lane", _lane(right))
     lanes = salted.select(*on, "_lane").distinct()
-    return join_splittable(left, lanes, on, how).join(salted, [*on, "_lane"], how).drop("_lane")
+    # Rows without a match may take any lane.
+    copied = join_splittable(left, lanes, on, how)
+    copied = copied.withColumn("_lane", F.coalesce("_lane", _lane(left)))
+    # A fixed number of tasks, or Spark would size them by this input, not by the far larger output.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copied.repartition(tasks, *on, "_lane").join(salted, [*on, "_lane"], how).drop("_lane")
+
+
+def _lane(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(FANOUT_LANES))
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

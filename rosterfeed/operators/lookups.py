@@ -1,4 +1,9 @@
-"""Lookups that fill a value only when it is the single one on offer."""
+"""Lookups that fill a value only when it is the single one on offer.
+
+A frame of offers has a key column and one struct column per lookup, of which a row fills one at
+most. Per lookup, a result has `<lookup>_matches`, the number of distinct structs on offer, and
+`<lookup>`, the struct if there is exactly one.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +12,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterfeed.operators.joins import join_fanout, join_splittable, union_all
+from rosterfeed.operators.versions import top_per_key
+from rosterfeed.sources.scratch import materialize
+
 
 def single_matches(offers: DataFrame, key: str) -> DataFrame:
-    """Resolve several lookups for every `key` in one pass.
+    """Resolve all lookups for every `key` in one pass."""
+    lookups = [name for name in offers.columns if name != key]
+    return _add_up(_counted(offers.distinct(), lookups), key, lookups)
 
-    Besides the key, `offers` has one struct column per lookup, null on rows that offer nothing
-    for it. Per lookup the result has `<lookup>_matches`, the number of distinct structs on offer,
-    and `<lookup>`, the struct if there is exactly one.
+
+def single_matches_via(holders: DataFrame, offers: DataFrame, key: str, via: str) -> DataFrame:
+    """Resolve the lookups for every `key` of `holders` from the offers of all its `via` values.
+
+    Equal to `single_matches` of the joined frames, but a holder with many keys and many offers is
+    not multiplied out. Each key starts from the finished result of its busiest holder, and adds
+    only what its other holders offer beyond that.
     """
-    lookups = [name for name in offers.columns if name != key]
-    counts = (F.count(name).alias(f"{name}_matches") for name in lookups)
-    values = (F.when(F.count(name) == 1, F.first(name, True)).alias(name) for name in lookups)
-    return offers.distinct().groupBy(key).agg(*counts, *values)
+    lookups = [name for name in offers.columns if name != via]
+    holders, offers = materialize(holders.distinct()), materialize(offers.distinct())
+    own = _add_up(_counted(offers, lookups), via, lookups)
+    busiest = [F.desc(sum(F.col(f"{name}_matches") for name in lookups)), F.asc(via)]
+    leads = materialize(top_per_key(join_splittable(holders, own, [via]), [key], busiest))
+
+    led = join_splittable(holders, leads.select(key, F.col(via).alias("_lead")), [key])
+    whole = offers.select(via, F.struct(*lookups).alias("_offer"))
+    others = join_fanout(led.where(F.col(via) != F.col("_lead")), whole, [via]).drop(via).distinct()
+    known = whole.withColumnRenamed(via, "_lead")
+    beyond = join_splittable(others, known, known.columns, "left_anti").select(key, "_offer.*")
+    return _add_up(union_all([holders, leads, _counted(beyond, lookups)]), key, lookups)
 
 
 def ambiguous_matches(matched: DataFrame, key: str, lookups: Sequence[str]) -> DataFrame:
-    """One row (`key`, `lookup`, `matches`) per lookup of `single_matches` with several values."""
+    """One row (`key`, `lookup`, `matches`) per lookup of a result that has several values."""
     counts = [F.col(f"{name}_matches").alias(name) for name in lookups]
     return matched.unpivot([key], counts, "lookup", "matches").where(F.col("matches") > 1)
+
+
+def _counted(offers: DataFrame, lookups: Sequence[str]) -> DataFrame:
+    ones = {f"{name}_matches": F.isnotnull(name).cast("long") for name in lookups}
+    return offers.withColumns(ones)
+
+
+def _add_up(results: DataFrame, key: str, lookups: Sequence[str]) -> DataFrame:
+    """Combine results that have no offer in common."""
+    counts = {name: F.coalesce(F.sum(f"{name}_matches"), F.lit(0)) for name in lookups}
+    return results.groupBy(key).agg(
+        *(count.alias(f"{name}_matches") for name, count in counts.items()),
+        *(F.when(count == 1, F.first(name, True)).alias(name) for name, count in counts.items()),
+    )

@@ -126,15 +126,19 @@ class Spread(Placement):
 TOGETHER, SPREAD = Together(), Spread()
 
 
-def place_keys(rows: DataFrame, key: str) -> list[tuple[Column, Placement]]:
+def place_keys(
+    rows: DataFrame, key: str, weight: Column | int = 1
+) -> list[tuple[Column, Placement]]:
     """Divide all values of `key` between the placements, as conditions on that column.
 
     Hot keys are found in a sample of the column. The sample only picks placements, so its errors
-    cannot change a result. If there are too many hot keys to list, all keys are spread.
+    cannot change a result. If there are too many hot keys to list, all keys are spread. A row of
+    greater `weight` is that much more likely to be sampled.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    sample = rows.where(F.rand(seed=0) < weight * fraction)
+    counts = sample.select(key).dropna().groupBy(key).count()
     frequent = counts.where(F.col("count") >= threshold * fraction)
     hot = [row[key] for row in frequent.take(MAX_LISTED_HOT_KEYS + 1)]
     if not hot:

@@ -32,32 +32,49 @@ def duplicate_candidates(sources: Sources, max_distance: int = MAX_NAME_DISTANCE
     Distinct names are matched first, and only matches are expanded into pairs of people, so the
     work follows the size of the answer and not that of a day's or a name's group.
     """
-    names = current_names(sources).select(
-        "pidm", fold("first_name").alias("first"), fold("last_name").alias("last")
-    )
-    born = sources.table("persons").select("pidm", birth_day().alias("birth_day"))
-    records = materialize(join_splittable(names.distinct().dropna(), born.dropna(), ["pidm"]))
-
+    records = materialize(_records(sources))
     shared = records.groupBy(*_IDENTITY).count().where(F.col("count") > 1)
     identity = F.struct(*_IDENTITY)
     same = shared.select(identity.alias("a"), identity.alias("b"), F.lit(0).alias("distance"))
     matches = materialize(_near_identities(records, max_distance).unionByName(same))
 
-    def holders(side: str) -> DataFrame:
-        return records.select(identity.alias(side), F.col("pidm").alias(f"holder_{side}"))
-
-    pairs = join_fanout(join_splittable(holders("a"), matches, ["a"]), holders("b"), ["b"])
+    halves = join_splittable(_holders(records, "a"), matches, ["a"])
+    pairs = join_fanout(halves, _holders(records, "b"), ["b"])
+    one, other = F.col("holder_a"), F.col("holder_b")
     return (
-        pairs.where(F.col("holder_a") != F.col("holder_b"))
+        pairs.where(F.when(F.col("distance") == 0, one < other).otherwise(one != other))
         .groupBy(
-            F.least("holder_a", "holder_b").alias("pidm_a"),
-            F.greatest("holder_a", "holder_b").alias("pidm_b"),
+            F.least(one, other).alias("pidm_a"),
+            F.greatest(one, other).alias("pidm_b"),
             F.col("a.birth_day").alias("birth_day"),
         )
         .agg(F.min("distance").alias("distance"))
     )
 
 
+def near_name_links(sources: Sources, max_distance: int = MAX_NAME_DISTANCE) -> DataFrame:
+    """One pair of people for each two spellings that nearly match: the first holder of each."""
+    firsts = materialize(_records(sources).groupBy(*_IDENTITY).agg(F.min("pidm").alias("pidm")))
+    links = _near_identities(firsts, max_distance)
+    for side in "ab":
+        links = join_splittable(links, _holders(firsts, side), [side])
+    ends = ("holder_a", "holder_b")
+    pairs = links.select(F.least(*ends).alias("pidm_a"), F.greatest(*ends).alias("pidm_b"))
+    return pairs.where(F.col("pidm_a") < F.col("pidm_b"))
+
+
+def _records(sources: Sources) -> DataFrame:
+    names = current_names(sources).select(
+        "pidm", fold("first_name").alias("first"), fold("last_name").alias("last")
+    )
+    born = sources.table("persons").select("pidm", birth_day().alias("birth_day"))
+    return join_splittable(names.distinct().dropna(), born.dropna(), ["pidm"])
+
+
+def _holders(records: DataFrame, side: str) -> DataFrame:
+    return records.select(F.struct(*_IDENTITY).alias(side), F.col("pidm").alias(f"holder_{side}"))
+
+
 def _near_identities(records: DataFrame, max_distance: int) -> DataFrame:
     """Pairs `a`, `b` of (day, first name, last name) that differ slightly in one of the names."""
     roles = records.selectExpr(

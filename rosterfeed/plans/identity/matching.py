@@ -18,7 +18,7 @@ from rosterfeed.functions.text import digits, fold
 from rosterfeed.operators.joins import join_splittable, union_all
 from rosterfeed.operators.learning import area_under_roc, fit_probability
 from rosterfeed.operators.versions import top_per_key
-from rosterfeed.plans.identity.duplicates import MAX_NAME_DISTANCE, birth_day, duplicate_candidates
+from rosterfeed.plans.identity.duplicates import MAX_NAME_DISTANCE, birth_day, near_name_links
 from rosterfeed.plans.identity.identifiers import MOST_HOLDERS, facts_of, issued_ids
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import materialize
@@ -72,7 +72,7 @@ def _compared(sources: Sources) -> DataFrame:
     shared = materialize(_shared_facts(sources, profiles))
     # Each holder of a fact is paired with its first holder, which is enough to merge a group.
     stars = shared.where(F.col("first_holder") < F.col("pidm")).select("first_holder", "pidm")
-    candidates = stars.toDF(*PAIR).unionByName(duplicate_candidates(sources).select(*PAIR))
+    candidates = stars.toDF(*PAIR).unionByName(near_name_links(sources))
 
     people = profiles.join(shared.groupBy("pidm").count(), "pidm", "full").fillna(0, ["count"])
     pairs = candidates.distinct()
@@ -123,6 +123,7 @@ def _shared_facts(sources: Sources, profiles: DataFrame) -> DataFrame:
     facts = union_all(
         [
             issued_ids(sources),
+            facts_of(profiles, "identity", both("born", both("first", "last"))),
             facts_of(profiles, "name", both("first", "last")),
             facts_of(profiles, "born_first", both("born", "first")),
             facts_of(profiles, "born_last", both("born", "last")),

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from rosterfeed.functions.contacts import recode_foreign_state
 from rosterfeed.functions.text import concat_present
-from rosterfeed.operators.joins import join_splittable, keep_matching, union_all
-from rosterfeed.operators.lookups import single_matches
+from rosterfeed.operators.joins import keep_matching, union_all
+from rosterfeed.operators.lookups import single_matches, single_matches_via
 from rosterfeed.plans.records import current_names
 from rosterfeed.sources.catalog import Sources, per_person
-from rosterfeed.sources.scratch import materialize
 
 CONTACT_LOOKUPS = ("email", "phone", "emergency")
 ADDRESS_LOOKUPS = ("home", "work")
@@ -26,6 +25,9 @@ LOOKUPS = CONTACT_LOOKUPS + ADDRESS_LOOKUPS
 # The address types of the home and of the office.
 HOME, OFFICE = "MA", "EO"
 
+# Up to so many ids per person, the cheapest way is to copy their records to each id.
+FEW_IDS = 4
+
 
 def id_holders(sources: Sources) -> DataFrame:
     """Each current public id, as `student_id`, with the `pidm` of those who hold it."""
@@ -59,41 +61,31 @@ def _match(
     offers: Mapping[str, Callable[[Sources], DataFrame]],
     wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """`single_matches` of what the holders of each id offer; `offers` is keyed by source table."""
+    """Resolve what the holders of each id offer; `offers` is keyed by source table."""
     tables = ("person_names", *offers)
+    holders = id_holders(sources)
+    if wanted is not None:
+        holders = keep_matching(holders, wanted, ["student_id"])
+
+    @per_person(*tables)
+    def by_person(group: Sources) -> DataFrame:
+        return union_all(offer(group) for offer in offers.values())
 
     @per_person(*tables)
-    def offered(group: Sources, holders: DataFrame) -> DataFrame:
+    def by_id(group: Sources) -> DataFrame:
         theirs = group.placement.distinct(holders.where(group.members), ["pidm"])
         return union_all(
             group.placement.left_join_many(theirs, offer(group), ["pidm"]).drop("pidm")
             for offer in offers.values()
         )
 
-    holders = id_holders(sources)
-    if wanted is not None:
-        holders = keep_matching(holders, wanted, ["student_id"])
-    if not (sources.has_hot_people(tables) and sources.has_hot_people(["person_names"])):
-        return single_matches(offered(sources, holders), "student_id")
-
-    stand_ins = materialize(_stand_ins(holders))
-    needed = stand_ins.select(F.col("stand_in").alias("student_id"))
-    offers_by_id = offered(sources, keep_matching(holders, needed, ["student_id"]))
-    matched = single_matches(offers_by_id.withColumnRenamed("student_id", "stand_in"), "stand_in")
-    return join_splittable(stand_ins, matched, ["stand_in"])
-
-
-def _stand_ins(holders: DataFrame) -> DataFrame:
-    """For each id, the id whose result it shares: those that one person holds alone are all alike.
-
-    Otherwise a person with very many ids would have each of their records paired with each id.
-    """
-    sole_holder = F.when(F.min("pidm") == F.max("pidm"), F.min("pidm")).alias("pidm")
-    ids = holders.groupBy("student_id").agg(sole_holder)
-    first = ids.groupBy("pidm").agg(F.min("student_id").alias("first"))
-    return join_splittable(ids, first, ["pidm"], "left").select(
-        "student_id", F.coalesce("first", "student_id").alias("stand_in")
-    )
+    if sources.has_hot_people(tables) and _someone_holds_many(holders):
+        return single_matches_via(holders, by_person(sources), "student_id", "pidm")
+    return single_matches(by_id(sources), "student_id")
+
+
+def _someone_holds_many(holders: DataFrame) -> bool:
+    return not holders.groupBy("pidm").count().where(F.col("count") > FEW_IDS).isEmpty()
 
 
 def _contact_offers(sources: Sources) -> DataFrame:

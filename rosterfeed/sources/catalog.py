@@ -20,6 +20,9 @@ from rosterfeed.sources.schemas import SCHEMAS, check_schema
 Arguments = ParamSpec("Arguments")
 Job = Callable[Concatenate["Sources", Arguments], DataFrame]
 
+# Each of a person's names multiplies their other rows, so far fewer of them make someone hot.
+ROW_WEIGHTS = {"person_names": 100}
+
 
 class Sources:
     """Hands out source tables by name, in their declared schemas and with '' read as null.
@@ -96,8 +99,11 @@ class Sources:
     def _place(self, tables: Sequence[str]) -> list[tuple[Column, Placement]]:
         sized = frozenset(tables)
         if sized not in self._placed:
-            people = union_all(self.raw(name).select("pidm") for name in tables)
-            self._placed[sized] = place_keys(people, "pidm")
+            people = union_all(
+                self.raw(name).select("pidm", F.lit(ROW_WEIGHTS.get(name, 1)).alias("weight"))
+                for name in tables
+            )
+            self._placed[sized] = place_keys(people, "pidm", F.col("weight"))
         return self._placed[sized]
 
 

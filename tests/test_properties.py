@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.lookups import single_matches
+from rosterfeed.operators.lookups import single_matches, single_matches_via
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.defaults import AS_OF, TERM, month_start_before, term_after
 from rosterfeed.plans.ledger.upkeep import purge
@@ -39,6 +39,18 @@ def test_a_lookup_is_filled_exactly_when_its_offers_agree(spark, pairs):
     assert bag(single_matches(offers, "k")) == bag(expected)
 
 
+@FEW_EXAMPLES
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 4)), max_size=10), PAIRS)
+def test_lookups_via_holders_equal_those_of_the_joined_rows(spark, held, pairs):
+    holders = frame(spark, "id int, k int", held)
+    is_a = F.col("v").eqNullSafe("a")
+    offers = frame(spark, "k int, v string", pairs).select(
+        "k", F.when(is_a, F.struct("v")).alias("x"), F.when(~is_a, F.struct("v")).alias("y")
+    )
+    joined = holders.join(offers, "k", "left").drop("k")
+    assert bag(single_matches_via(holders, offers, "id", "k")) == bag(single_matches(joined, "id"))
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.none() | st.datetimes(AS_OF - timedelta(days=60), AS_OF), max_size=8))
 def test_purging_twice_is_purging_once(spark, entries):
