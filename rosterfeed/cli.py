@@ -62,7 +62,7 @@ STREAMS = {
 }
 
 OPTIONS = {
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "see the list below"},
     "job": {"choices": list(STREAMS)},
     "--sources": {"required": True, "help": "folder that holds the source tables"},
     "--table": {"required": True, "help": "folder of the stored table"},
@@ -222,7 +222,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         name, purpose = function.__name__.replace("_", "-"), function.__doc__
-        subparser = subcommands.add_parser(name, help=purpose, description=purpose)
+        subparser = subcommands.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            epilog=_query_list() if function is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
         subparser.set_defaults(run=function, as_of=datetime.now().replace(microsecond=0))
@@ -240,6 +246,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, StoredTable]:
     return Sources.from_folder(spark, args.sources), StoredTable(spark, args.table)
 

@@ -1,10 +1,14 @@
+import shutil
+
 import pytest
 
 from rosterfeed import StoredTable
 from rosterfeed.cli import main
+from rosterfeed.plans.history.sql import MONTHLY_HEADCOUNT
 from rosterfeed.plans.ledger.sql import FULFILLED_LEDGER
 from rosterfeed.plans.students.sql import ACTIVE_STUDENTS, STUDENT_FEED_LINES
-from rosterfeed.plans.workforce.sql import WORKFORCE_FEED_LINES
+from rosterfeed.plans.workforce.sql import JOBS_IN_EFFECT, WORKFORCE_FEED_LINES
+from rosterfeed.streaming.jobs import read_job_snapshot
 from tests.support import assert_matches_sql, run_sql, sample_data
 
 
@@ -41,6 +45,7 @@ def test_student_build_then_export(call, sources, tmp_path):
     export = "student-export --table {out}/roster --feed {out} --file-name students.csv"
     assert call(export) == 1
     assert call("student-build --sources {sources} --table {out}/roster") == 0
+    assert call("student-refresh --sources {sources} --table {out}/roster --since 2025-01-01") == 0
     assert call(export) == 0
     assert_file_holds(tmp_path / "students.csv", sources, STUDENT_FEED_LINES)
 
@@ -55,3 +60,24 @@ def test_a_batch_of_ledger_calls_can_be_applied_twice(spark, call, sources, tmp_
 def test_a_query_uses_the_current_term(spark, call, sources, tmp_path):
     assert call("query active_students --sources {sources} --output {out}/result") == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sources, ACTIVE_STUDENTS)
+
+
+def test_a_stream_takes_the_files_that_have_arrived(spark, call, sources, tmp_path):
+    (tmp_path / "in").mkdir()
+    shutil.copy(f"{sources}/jobs.parquet", tmp_path / "in")
+    status = call(
+        "stream job-snapshot --sources {sources} --arrivals {out}/in --table {out}/jobs"
+        " --checkpoint {out}/progress --as-of 2025-10-01"
+    )
+    assert status == 0
+    snapshot = read_job_snapshot(StoredTable(spark, f"{tmp_path}/jobs"))
+    assert_matches_sql(snapshot, sources, JOBS_IN_EFFECT)
+
+
+def test_headcount_can_be_stored_a_few_months_at_a_time(spark, call, sources, tmp_path):
+    store = "headcount --sources {sources} --output {out}"
+    assert call(f"{store} --since 2025-07-01 --as-of 2025-09-01") == 0
+    assert call(f"{store} --since 2025-09-01 --as-of 2025-10-01") == 0
+    stored = spark.read.parquet(str(tmp_path)).selectExpr("month_start", "* EXCEPT (month_start)")
+    expected = f"FROM ({MONTHLY_HEADCOUNT}) WHERE month_start >= '2025-07-01'"
+    assert_matches_sql(stored, sources, expected)

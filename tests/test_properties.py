@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterfeed.operators.lookups import single_matches, single_matches_via
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.defaults import AS_OF, TERM, month_start_before, term_after
+from rosterfeed.plans.deltas import write_delta
 from rosterfeed.plans.ledger.upkeep import purge
 from rosterfeed.plans.students.roster import student_roster
 from rosterfeed.plans.students.sql import STUDENT_ROSTER
@@ -58,6 +59,16 @@ def test_purging_twice_is_purging_once(spark, entries):
     assert bag(purge(once, AS_OF)) == bag(once)
 
 
+def test_a_stored_delta_turns_the_earlier_rows_into_the_later_ones(spark, table):
+    earlier, later = {(1, "a"), (2, None), (2, "b"), (3, "c")}, {(2, None), (3, "c"), (4, "d")}
+    write_delta(*(frame(spark, "k int, v string", rows) for rows in (earlier, later)), "k", table)
+    added, removed = (
+        set(bag(table.read().where(F.col("action") == action), "k", "v"))
+        for action in ("added", "removed")
+    )
+    assert (added, removed) == (later - earlier, earlier - later)
+
+
 def test_rosters_ignore_the_order_and_the_repeats_of_their_input(make_sources, odd_folder):
     tables = odd_tables(seed=0)
     for name, rows in tables.items():
