@@ -74,7 +74,8 @@ def apply_in_order(
     """The ledger after its register and fulfil calls in order of position, with no purging.
 
     Without purges, a state that ever has two pending rows keeps them for good. Until then, a
-    grant is accepted exactly if a request came right before it.
+    grant is accepted exactly if a request came right before it. New rows carry the `call_id` that
+    registered them.
     """
     opening = ledger.where(F.isnull("access_token")).groupBy("state_code").count()
     requests = distinct_calls(calls, REGISTER).dropna().withColumn("count", F.lit(1).cast("long"))
@@ -91,7 +92,7 @@ def apply_in_order(
     events = union_all([opening, requests, offered])
     tokens = per_key(events, "state_code", accepted, sample_from=calls)
     rows = union_all([ledger, requested_rows(calls)]).withColumn("request", F.struct("call_id"))
-    return store_tokens(rows, tokens, ["state_code", "request"], lifetimes).select(*ledger.columns)
+    return store_tokens(rows, tokens, ["state_code", "request"], lifetimes).drop("request")
 
 
 def _position() -> Column:

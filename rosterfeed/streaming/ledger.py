@@ -1,18 +1,20 @@
 """Jobs on a stream of `ledger_calls` rows.
 
 A late call can change the outcome of other calls for its state. So each job keeps the calls it has
-seen in a `journal` table, and works out again what a batch can have changed.
+seen in a `journal` table, and redoes each state from the earliest moment that a batch can affect.
+The work follows how late calls are, not how long a state's history is.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfeed.operators.joins import join_splittable, keep_matching
+from rosterfeed.operators.joins import join_splittable
+from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import FULFIL, REGISTER, STANDARD_LIFETIMES, Lifetimes, calls_of
 from rosterfeed.plans.ledger.replay import apply_in_order
 from rosterfeed.plans.ledger.reports import HANDSHAKE_TIMEOUT, handshake_outcomes
@@ -31,23 +33,32 @@ def keep_ledger(
     schedule: Schedule,
     lifetimes: Lifetimes = STANDARD_LIFETIMES,
 ) -> StreamingQuery:
-    """Keep `ledger` as if the calls were applied in time order to the `opening` ledger.
+    """Keep `ledger` as if the calls were applied in time order; read it with `read_ledger`.
 
-    Every start of the job must be given the same opening ledger. Nothing is purged; to do that,
-    begin a new stream, with new tables, from the purged ledger.
+    On its first start the job begins from the `opening` ledger. It purges nothing.
     """
     if not ledger.exists():
-        ledger.replace(opening)
+        origin = _origin(F.lit(None), F.isnull("access_token"), F.col("expire_dt"))
+        ledger.replace(opening.withColumn("origin", origin))
 
     def update(arrived: DataFrame, label: str) -> None:
         journal.append(arrived, label)
-        history = materialize(keep_matching(journal.read(), arrived, STATE))
-        rows = apply_in_order(keep_matching(opening, arrived, STATE), history, lifetimes)
-        ledger.upsert(rows, STATE)
+        waiting = materialize(_pending_then(_with_since(ledger.read(), arrived), lifetimes))
+        rows = apply_in_order(waiting, _recent_calls(journal, arrived), lifetimes)
+        registered = _origin(F.col("call_id"), F.lit(True), F.lit(None))
+        changed = rows.where(~F.col("blocked").eqNullSafe(True)).withColumn(
+            "origin", F.coalesce("origin", registered)
+        )
+        ledger.upsert(changed.drop("blocked", "call_id"), ["origin"])
 
     return start(_handshake_calls(calls), update, schedule)
 
 
+def read_ledger(ledger: StoredTable) -> DataFrame:
+    """The rows of a ledger that `keep_ledger` maintains."""
+    return ledger.read().drop("origin")
+
+
 def watch_handshakes(
     calls: DataFrame,
     outcomes: StoredTable,
@@ -59,10 +70,7 @@ def watch_handshakes(
 
     def update(arrived: DataFrame, label: str) -> None:
         journal.append(arrived, label)
-        # A grant reaches back by the timeout at most, so a state's older requests stay as they are.
-        reach = arrived.groupBy(*STATE).agg((F.min("called_at") - F.lit(timeout)).alias("since"))
-        touched = join_splittable(journal.read(), reach, STATE)
-        recent = materialize(touched.where(F.col("called_at") >= F.col("since")).drop("since"))
+        recent = _recent_calls(journal, arrived, reach=timeout)
         outcomes.upsert(handshake_outcomes(recent, timeout), ["call_id"])
 
     return start(_handshake_calls(calls), update, schedule)
@@ -70,3 +78,45 @@ def watch_handshakes(
 
 def _handshake_calls(calls: DataFrame) -> DataFrame:
     return calls_of(calls, REGISTER, FULFIL).dropna(subset=STATE).drop("logged_at")
+
+
+def _with_since(rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of a batch's states, with `since`, the time of their state's first call in it."""
+    touched = arrived.groupBy(*STATE).agg(F.min("called_at").alias("since"))
+    return join_splittable(rows, touched, STATE)
+
+
+def _recent_calls(
+    journal: StoredTable, arrived: DataFrame, reach: timedelta = timedelta(0)
+) -> DataFrame:
+    """All calls of a batch's states from `reach` before the batch's first call for each."""
+    recent = F.col("called_at") >= F.col("since") - F.lit(reach)
+    return materialize(_with_since(journal.read(), arrived).where(recent).drop("since"))
+
+
+def _origin(call_id: Column, pending: Column, expiry: Column) -> Column:
+    """How a row entered the ledger. It tells apart all rows that a grant can ever change."""
+    return F.struct(
+        "state_code",
+        call_id.cast("long").alias("call_id"),
+        pending.alias("pending"),
+        expiry.cast("timestamp_ntz").alias("expire_dt"),
+    )
+
+
+def _pending_then(rows: DataFrame, lifetimes: Lifetimes) -> DataFrame:
+    """The rows that were pending just before `since`, as they were then.
+
+    Two of them make a state `blocked`, which no later call changes, so the others are not needed.
+    """
+    since = F.col("since")
+    existed = F.isnull("origin.call_id") | (F.col("entered_dt") < since)
+    not_granted = F.isnull("access_token") | (F.col("expire_dt") - F.lit(lifetimes.token) >= since)
+    pending = rows.where(F.col("origin.pending") & existed & not_granted).drop("since")
+    return top_per_key(pending, STATE, [F.asc("origin")], count=2).withColumns(
+        {
+            "access_token": F.lit(None).cast("string"),
+            "expire_dt": F.col("origin.expire_dt"),
+            "blocked": F.count("*").over(Window.partitionBy(*STATE)) > 1,
+        }
+    )

@@ -31,7 +31,7 @@ def test_calls_in_order_give_the_ledger_of_one_call_at_a_time(spark, data_dir):
     sources = Sources.from_folder(spark, data_dir)
     records = read_records(data_dir, "grant_ledger"), read_records(data_dir, "ledger_calls")
     applied = replay.apply_in_order(sources.table("grant_ledger"), sources.raw("ledger_calls"))
-    assert bag(applied) == bag(apply_by_hand(*records, purging=False)[1])
+    assert bag(applied.drop("call_id")) == bag(apply_by_hand(*records, purging=False)[1])
 
 
 @pytest.mark.parametrize("hot_key_rows", [1, 10**6], ids=["spread", "together"])
@@ -52,6 +52,16 @@ def test_replay_of_every_short_story_that_outlasts_the_retention(spark, make_sou
     assert bag(answers) == bag(apply_by_hand(ledger, numbered(*calls), purging=True)[0])
 
 
+def test_a_state_works_again_once_a_purge_has_unblocked_it(make_sources):
+    story = [(0, "fulfil"), (0, "register"), (16, "register"), (30, "fulfil"), (31, "fulfil")]
+    story += [(32, "register"), (32, "fulfil")]
+    calls = numbered(*((NOW + days * DAY, kind, "a", "made-up") for days, kind in story))
+    sources = make_sources(grant_ledger=[{"state_code": "a"}], ledger_calls=calls)
+    answers = replay.replay_calls(sources.table("grant_ledger"), sources.raw("ledger_calls"))
+    to_grants = [row.answer for row in sorted(answers.collect()) if row.call_type == "fulfil"]
+    assert to_grants == ["Stored", "Skipped", "Stored", "Stored"]
+
+
 def test_a_token_can_be_purged_before_it_expires(make_sources):
     calls = numbered(
         (NOW, "fetch"),

@@ -13,7 +13,7 @@ from rosterfeed.plans.history.sql import JOB_DEPARTMENT_AT_EFFECT
 from rosterfeed.plans.workforce.sql import JOBS_IN_EFFECT
 from rosterfeed.streaming import contacts, jobs, ledger, registrations
 from rosterfeed.streaming.runner import Schedule, read_stream
-from tests.ledger_by_hand import apply_by_hand
+from tests.ledger_by_hand import TOKEN_LIFE, apply_by_hand
 from tests.odd_tables import NOW
 from tests.support import assert_matches_sql, bag, read_records, run_sql, write_table
 
@@ -154,7 +154,26 @@ def test_ledger(spark, run, table, side_table, odd_folder, records):
     opening = Sources.from_folder(spark, odd_folder).table("grant_ledger")
     run("ledger_calls", lambda rows, on: ledger.keep_ledger(rows, opening, table, side_table, on))
     _, expected = apply_by_hand(records("grant_ledger"), records("ledger_calls"), purging=False)
-    assert bag(table.read()) == bag(expected)
+    assert bag(ledger.read_ledger(table)) == bag(expected)
+
+
+def test_a_late_request_takes_back_a_token(spark, make_sources, side_table, tmp_path):
+    """The state and the token are made up."""
+    stored = ("a", None, None, NOW)
+    sources = make_sources(grant_ledger=[{"state_code": "a", "expire_dt": NOW}])
+    kept, schedule = StoredTable(spark, f"{tmp_path}/ledger"), Schedule(f"{tmp_path}/progress")
+
+    def after(call_id, call_type, called_at):
+        call = dict(call_id=call_id, call_type=call_type, called_at=called_at, state_code="a")
+        path = tmp_path / "in" / f"{call_id}.parquet"
+        write_table(path, "ledger_calls", [call | {"access_token": "made-up"}])
+        calls = read_stream(spark, "ledger_calls", str(path.parent))
+        opening = sources.table("grant_ledger")
+        ledger.keep_ledger(calls, opening, kept, side_table, schedule).awaitTermination()
+        return bag(ledger.read_ledger(kept))
+
+    assert after(2, "fulfil", NOW) == bag([("a", None, "made-up", NOW + TOKEN_LIFE)])
+    assert after(1, "register", NOW) == bag([stored, ("a", NOW, None, None)])
 
 
 def test_handshakes(run, table, side_table, records):
