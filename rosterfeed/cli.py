@@ -73,6 +73,7 @@ OPTIONS = {
     "--term": {"help": "term code; the current term by default"},
     "--strict": {"action": "store_true", "help": "fail on ambiguous lookups and over-long lines"},
     "--sanitize": {"action": "store_true", "help": "blank out characters that would break a line"},
+    "--resume": {"action": "store_true", "help": "keep a finished build of the same time and term"},
     "--file-name": {"help": "also join the feed into one file of this name"},
     "--batch": {"help": "a name for this batch of calls, which makes a retry harmless"},
     "--arrivals": {"required": True, "help": "folder in which new Parquet files arrive"},
@@ -110,11 +111,19 @@ def workforce_export(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-@command("--sources", "--as-of", "--term", *EXPORT)
+@command("--sources", "--as-of", "--term", "--resume", *EXPORT)
 def workforce_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the workforce roster, then write its feed."""
-    workforce_build(spark, args)
-    workforce_export(spark, args)
+    workforce_feed.run_workforce_feed(
+        *_open(spark, args),
+        args.feed,
+        args.as_of,
+        args.term,
+        strict=args.strict,
+        file_name=args.file_name,
+        sanitize=args.sanitize,
+        resume=args.resume,
+    )
 
 
 @command("--sources", "--table", "--as-of")

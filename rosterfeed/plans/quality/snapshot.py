@@ -1,4 +1,4 @@
-"""A cleaned copy of all feed sources, so that several jobs can work from the same state."""
+"""Copies of all feed sources, so that several jobs can work from the same state."""
 
 from __future__ import annotations
 
@@ -44,6 +44,25 @@ def latest_snapshot(spark: SparkSession, folder: str) -> Sources:
     return Sources.from_folder(spark, f"{folder}/data/{note['snapshot']}")
 
 
+def store_bucketed(sources: Sources, database: str) -> Sources:
+    """Copy the feed sources into new tables of a database, bucketed by person.
+
+    Jobs on the copy need not shuffle these tables by person again, as long as they run with the
+    same `spark.sql.shuffle.partitions`. A bucket is read by one task, so a table in which someone
+    is hot is stored without buckets.
+    """
+    spark = sources.spark
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with step("store bucketed sources"):
+        for name in FEED_TABLES:
+            rows = sources.raw(name)
+            writer = rows.write
+            if "pidm" in rows.columns and not sources.has_hot_people([name]):
+                writer = rows.repartition(buckets, "pidm").write.bucketBy(buckets, "pidm")
+            writer.saveAsTable(f"{database}.{name}", format="parquet")
+    return Sources.from_database(spark, database)
+
+
 def _copy(table: str, rows: DataFrame, path: str) -> DataFrame:
     """Write one table; returns a row of counts for the source and one for the stored copy."""
     empty_as_null(rows).distinct().write.parquet(path)

@@ -49,7 +49,7 @@ def build_workforce_table(
                 f"the {first.lookup} lookup has {first.matches} candidates for id "
                 f"{first.student_id}; all conflicts are in '{recorded.path}'"
             )
-        table.replace(roster, label=f"as of {as_of}, term {term}")
+        table.replace(roster, _run_label(as_of, term, strict, rules))
         return table.read()
 
 
@@ -75,12 +75,23 @@ def run_workforce_feed(
     file_name: str | None = None,
     sanitize: bool = False,
     rules: JobRules = STANDARD_RULES,
+    resume: bool = False,
 ) -> Delivery:
-    """Build, then export. Each step replaces its output, so a stopped run is just started again."""
-    build_workforce_table(sources, table, as_of, term, strict, rules)
+    """Build, then export. Each step replaces its output, so a stopped run is just started again.
+
+    With `resume`, a build that had finished with the same arguments is not repeated.
+    """
+    if resume and table.label() == _run_label(as_of, sources.resolve_term(term), strict, rules):
+        log.info("the workforce roster as of %s is already built", as_of)
+    else:
+        build_workforce_table(sources, table, as_of, term, strict, rules)
     return export_workforce_feed(table, folder, strict, file_name, sanitize)
 
 
 def read_workforce_feed(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Load a delivered feed into the roster's columns, and quarantine its broken records."""
     return read_feed(spark, path, LAYOUT, quarantine)
+
+
+def _run_label(as_of: datetime, term: str, strict: bool, rules: JobRules) -> str:
+    return f"as of {as_of}, term {term}, strict {strict}, {rules}"

@@ -82,7 +82,7 @@ def workforce_feed_run(
     table, folder = scratch_table(spark, "workforce-roster"), scratch_path(spark, "workforce-feed")
     feed.run_workforce_feed(sources, table, folder, month_start_before(as_of), term)
     feed.build_workforce_table(sources, table, as_of, term)
-    delivery = feed.run_workforce_feed(sources, table, folder, as_of, term)
+    delivery = feed.run_workforce_feed(sources, table, folder, as_of, term, resume=True)
     stored = {
         "roster_rows": table.read(),
         "conflict_ids": feed.conflicts_table(table).read().select("student_id").distinct(),

@@ -96,12 +96,13 @@ class StoredTable:
         state = self._commits.latest()
         if state is None:
             self._replace(rows, label, state)
-        elif label is not None and label == state["label"]:
             return
-        elif state["patches"] or len(state["parts"]) > MAX_PARTS:
+        if label is not None and label == state["label"]:
+            return
+        self._check_columns(rows, state)
+        if state["patches"] or len(state["parts"]) > MAX_PARTS:
             self._replace(self._rows(state).unionByName(rows), label, state)
         else:
-            self._check_columns(rows, state)
             parts = [*state["parts"], self._write(rows)]
             self._commits.add({**state, "parts": parts, "label": label}, state)
 
@@ -180,6 +181,8 @@ def replace_days(summary: DataFrame, path: str, column: str, days: Sequence[date
     files = Files(spark)
     files.make_folder(path)
     emptied = set(files.names(path)) & {f"{column}={day}" for day in days}
+    for partition in emptied:
+        files.check_replaceable(f"{path}/{partition}", ".parquet")
     if emptied:
         summary = materialize(summary)
         emptied -= {f"{column}={day}" for (day,) in summary.select(column).distinct().collect()}

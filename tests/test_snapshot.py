@@ -3,8 +3,11 @@ from pyspark.sql import functions as F
 
 from rosterfeed import Sources
 from rosterfeed.errors import StepError
-from rosterfeed.plans.quality.snapshot import latest_snapshot, load_snapshot
-from tests.support import bag
+from rosterfeed.operators.placement import HOT_KEY_SETTING
+from rosterfeed.plans.history.spells import employment_spells
+from rosterfeed.plans.history.sql import EMPLOYMENT_SPELLS
+from rosterfeed.plans.quality.snapshot import latest_snapshot, load_snapshot, store_bucketed
+from tests.support import assert_matches_sql, bag, final_plan, sample_data, settings
 
 
 def test_a_snapshot_survives_a_failed_load_and_reloads_unchanged(spark, odd_folder, tmp_path):
@@ -18,3 +21,14 @@ def test_a_snapshot_survives_a_failed_load_and_reloads_unchanged(spark, odd_fold
     again = load_snapshot(latest_snapshot(spark, folder), folder).collect()
     assert bag((row.table_name, row.rows_written, row.null_values) for row in again) == counts
     assert all(row.empty_strings == 0 and row.rows_read == row.rows_written for row in again)
+
+
+def test_bucketed_tables_need_no_shuffle_but_a_hot_one_gets_no_buckets(spark):
+    folder = sample_data("sf0.01")
+    spark.sql("CREATE DATABASE bucketed")
+    # Only the account that holds seats has so many rows, in the registrations.
+    with settings(spark, {HOT_KEY_SETTING: 1000}):
+        sources = store_bucketed(Sources.from_folder(spark, folder), "bucketed")
+    assert "Exchange" not in final_plan(employment_spells(sources))
+    assert "Exchange" in final_plan(sources.raw("registrations").groupBy("pidm").count())
+    assert_matches_sql(employment_spells(sources), folder, EMPLOYMENT_SPELLS)

@@ -199,6 +199,14 @@ def test_a_strict_build_names_the_lookup_and_nothing_is_exported(make_sources, t
     assert feed_bytes(f"{folder}/parts") == delivered
 
 
+def test_a_resumed_run_keeps_only_a_build_of_its_own_time(make_sources, table, tmp_path):
+    feed.build_workforce_table(make_sources(code_values=CODES, **employee(1)), table, JUNE)
+    changed, folder = make_sources(code_values=CODES, **employee(2)), str(tmp_path / "feed")
+    for as_of, sign_on in ((JUNE, b"sso1"), (NOW, b"sso2")):
+        delivery = feed.run_workforce_feed(changed, table, folder, as_of, resume=True)
+        assert [line[:4] for line in feed_bytes(delivery.path).splitlines()[1:]] == [sign_on]
+
+
 def test_only_people_on_the_roster_can_fail_a_strict_build(make_sources, table):
     sources = make_sources(code_values=CODES, **employee(1, contacts=AMBIGUOUS, jobs=[]))
     assert feed.build_workforce_table(sources, table, NOW, strict=True).isEmpty()
