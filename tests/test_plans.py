@@ -14,7 +14,7 @@ from rosterfeed.plans.history import queries as history
 from rosterfeed.plans.students import queries as students
 from rosterfeed.plans.workforce import queries as workforce
 from rosterfeed.plans.workforce.members import registered_college
-from tests.support import final_plan, sample_data, settings
+from tests.support import bag, final_plan, sample_data, settings
 
 ROWS = 60_000
 
@@ -74,6 +74,15 @@ def test_slices_spread_the_timeline_of_a_hot_key(skewed):
     assert share_with(timedelta(minutes=1)) < 0.2
 
 
+@pytest.mark.parametrize("query", [history.employment_spells, history.reporting_chains])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, odd_folder, hot_keys, query):
+    result = query(spark, odd_folder)
+    expected = bag(result)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert bag(result) == expected
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         sources = Sources.from_folder(spark, sample_data("sf0.001"))
