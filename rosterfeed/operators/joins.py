@@ -16,6 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread_out(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to be multiplied.
+
+    Spark would otherwise size the tasks by this input, not by their far larger output.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_splittable(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -46,9 +54,7 @@ def join_fanout(
     # Rows without a match may take any lane.
     copied = join_splittable(left, lanes, on, how)
     copied = copied.withColumn("_lane", F.coalesce("_lane", _lane(left)))
-    # A fixed number of tasks, or Spark would size them by this input, not by the far larger output.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copied.repartition(tasks, *on, "_lane").join(salted, [*on, "_lane"], how).drop("_lane")
+    return spread_out(copied, [*on, "_lane"]).join(salted, [*on, "_lane"], how).drop("_lane")
 
 
 def _lane(rows: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.joins import join_splittable
+from rosterfeed.operators.joins import join_splittable, spread_out
 from rosterfeed.sources.scratch import materialize
 
 # Deletion variants are selective but grow with a power of the length. Segments are few, but
@@ -25,19 +25,31 @@ def near_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance: i
     Returns the block's columns, `text_a` < `text_b`, and their `distance`, each pair once.
     """
     texts = rows.select(*block, text).distinct()
-    crowded = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
-    contenders = materialize(join_splittable(texts, crowded, block, "left_semi"))
-    signed = contenders.withColumn("signature", F.explode(_signatures(F.col(text), max_distance)))
-    signed = signed.withColumn("signature", F.xxhash64("signature", *block))
-    # The explosion is invisible to Spark's size estimate, so a broadcast must be ruled out.
+    sizes = texts.groupBy(*block).agg(
+        F.count("*").alias("texts"), F.min(text).alias("text_a"), F.max(text).alias("text_b")
+    )
+    # A block of one text has no pair, and a block of two is its own candidate.
+    blocks = materialize(sizes.where(F.col("texts") > 1))
+    crowded = join_splittable(texts, blocks.where(F.col("texts") > 2), block, "left_semi")
+    couples = blocks.where(F.col("texts") == 2).drop("texts")
+    candidates = couples.unionByName(_sharing_a_signature(crowded, block, text, max_distance))
+    measured = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", max_distance))
+    return measured.where(F.col("distance") >= 0).distinct()
+
+
+def _sharing_a_signature(
+    texts: DataFrame, block: Sequence[str], text: str, edits: int
+) -> DataFrame:
+    # The texts already lie by these columns; with their hash, Spark does not skip the step.
+    signed = (
+        spread_out(texts, [F.xxhash64(*block, text)])
+        .withColumn("signature", F.explode(_signatures(F.col(text), edits)))
+        .withColumn("signature", F.xxhash64("signature", *block))
+    )
     left, right = (signed.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
+    # The explosion is invisible to Spark's size estimate, so a broadcast must be ruled out.
     met = left.join(right.hint("merge"), ["signature", *block])
-    distance = F.levenshtein("text_a", "text_b", max_distance)
-    return (
-        met.where((F.col("text_a") < F.col("text_b")) & (distance >= 0))
-        .select(*block, "text_a", "text_b", distance.alias("distance"))
-        .distinct()
-    )
+    return met.where(F.col("text_a") < F.col("text_b")).drop("signature")
 
 
 def _signatures(text: Column, edits: int) -> Column:
