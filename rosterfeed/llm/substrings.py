@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.llm.arrays import GOLDEN, columns, merge_spans, mix, ranges, rolling_hashes
+from rosterfeed.llm.arrays import GOLDEN, changes, columns, merge_spans, mix, ranges, rolling_hashes
 from rosterfeed.llm.key_index import NOT_INDEXED, look_up, read_answers
 from rosterfeed.llm.runtime import groups_for, stage
 from rosterfeed.llm.shards import SHARD_BYTES, Corpus, base_position, by_shard, texts_of
@@ -179,8 +179,8 @@ class _Anchors:
         starts, ends = at.copy(), at.copy()
         for back in range(self.block):
             agreeing = _refine(leftwards[back], rightwards[-1 - back])
-            repeats = agreeing <= np.maximum.accumulate(np.append(-1, agreeing[:-1]))
-            repeats &= (grid[flank - back] > 0) & (grid[-1 - back] > 0)
+            earliest = at[changes(np.maximum.accumulate(agreeing))[0]]
+            repeats = (earliest[agreeing] < at) & (grid[flank - back] > 0) & (grid[-1 - back] > 0)
             starts[repeats] = at[repeats] - back
             ends[repeats] = np.maximum(ends[repeats], starts[repeats] + self.window)
         return pa.table({"position": starts, "length": ends - starts}).filter(ends > starts)
