@@ -53,11 +53,11 @@ class Features:
 class Ftrl:
     """A slot's learning rate is `alpha / (beta + root of its summed squared gradients)`."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.001
-    l2: float = 0.001
-    epochs: int = 5
+    alpha: float = 20.0
+    beta: float = 1.0
+    l1: float = 0.05
+    l2: float = 0.0001
+    epochs: int = 10
 
     def leader(self, linear: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         """The weights that minimise the linearised losses so far plus the regularisers."""
