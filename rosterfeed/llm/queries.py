@@ -82,7 +82,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of every document lies in the sequences of 2,048 tokens."""
     pieces = document_pieces(_texts(spark, data_dir), tokenizer_dir)
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    digests = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    return packing.pack_pieces(digests)
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ class _Anchors:
         )
 
     def extend(self, hits: pa.Table) -> pa.Table:
-        """How far around each hit its words repeat an earlier hit's, if that is a window or more."""
+        """How far around each hit its words repeat an earlier hit's, if for a window or more."""
         hits = hits.sort_by("position").combine_chunks()
         positions, lengths, leads = columns(hits, "position", "length", "lead")
         order = np.argsort(positions + leads, kind="stable")

@@ -27,7 +27,9 @@ EXTENSION = ".warc.gz"
 INLINE_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _RECORD = "archive string, offset long, headers map<string, string>, payload binary, error string"
 
@@ -145,7 +147,8 @@ def _plan_records(captures: DataFrame, min_revisit_bytes: int, date: str) -> Dat
         "url",
         F.monotonically_increasing_id().alias("number"),
     )
-    heads = stage(captures.select("sha1", F.length("payload").alias("size"), record.alias("record")))
+    size = F.length("payload").alias("size")
+    heads = stage(captures.select("sha1", size, record.alias("record")))
     record_id = F.unhex(F.md5(F.concat_ws(" ", F.lit(date), "sha1", F.to_json("record"))))
     heads = heads.withColumn("record", F.col("record").withField("id", record_id))
     firsts = heads.groupBy("sha1").agg(F.min("record").alias("first"))

@@ -15,7 +15,8 @@ def documents(spark, texts):
 
 
 def prose(chance, words, syllables=("ka", "lo", "mi", "ne", "su", "tra", "ve", "zo", "pi", "dur")):
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    spellings = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def patchwork(chance, items, count, longest):
@@ -28,5 +29,5 @@ def patchwork(chance, items, count, longest):
             start = chance.randrange(len(source) + 1)
             fresh = chance.choices(items, k=size)
             stutter = (fresh[: chance.randint(1, 3)] * size)[:size]
-            own += chance.choice([fresh, fresh, stutter, source[start : start + size], source[:size]])
+            own += chance.choice([fresh, fresh, stutter, source[start:][:size], source[:size]])
     return sequences

@@ -11,11 +11,11 @@ from tests.llm.samples import documents, prose
 from tests.support import bag, frame, sample_data
 
 TRAINING = "text string, lang string"
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["ür", "sch", "tz", "ei"], "cc": ["ж", "да", "мы"]}
+SYLLABLES = {"aa": "ka lo mi ne", "bb": "ür sch tz ei", "cc": "ж да мы"}
 
 
 def text_in(lang, words, seed=0):
-    return prose(random.Random(seed), words, SYLLABLES[lang])
+    return prose(random.Random(seed), words, SYLLABLES[lang].split())
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def test_whole_texts_are_identified_whatever_their_case_and_punctuation(spark, m
 
 def test_narrow_margins_and_texts_without_letters_are_undetermined(spark, model):
     texts = [None, "", "1 + 2 ²", "q", "q"]
-    found = identify_languages(frame(spark, "margin int, text string", [(7, t) for t in texts]), model)
+    docs = frame(spark, "margin int, text string", [(7, text) for text in texts])
+    found = identify_languages(docs, model)
     expected = [("und", "und", 0.0)] * 3 + [("und", "bb", 0.0)] * 2
     assert bag(found, "language", "closest", "margin") == bag(expected)
 

@@ -15,8 +15,8 @@ from tests.support import bag, final_plan, frame
 def test_each_standard_notice_is_found_anywhere_and_as_its_own_license_only(spark):
     chance = random.Random(0)
     texts = [
-        f"{prose(chance, 3 * n)}\n# {notice.text.upper().replace(' ', ' * ')} {prose(chance, n % 3)}"
-        for n, notice in enumerate(STANDARD_NOTICES)
+        f"{prose(chance, 3 * n)}\n# {text.upper().replace(' ', ' * ')} {prose(chance, n % 3)}"
+        for n, (_, text) in enumerate(STANDARD_NOTICES)
     ]
     found = scan_licenses(documents(spark, texts))
     expected = [(n, name, 1.0, text, 3 * n) for n, (name, text) in enumerate(STANDARD_NOTICES)]

@@ -16,7 +16,7 @@ from rosterfeed.llm.tokenizing import Encoder, id_bytes
 from tests.llm.samples import DOCUMENTS, prose
 from tests.support import bag, frame, sample_data
 
-FRAGMENTS = [*"  a1'é.\n\t\x1c\x85 　漢😀", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*"  a1'é.\n\t\x1c\x85\xa0\u3000漢😀", "'s", "word", "<|endoftext|>"]
 
 
 def vocabulary(name=queries.TOKENIZER_FILE):

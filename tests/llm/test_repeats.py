@@ -15,7 +15,7 @@ from tests.support import bag, frame, settings
 @pytest.mark.parametrize(("window", "crowded_hits"), [(20, 2_000), (20, 3), (5, 6), (1, 100)])
 def test_words_are_removed_as_by_hand(spark, window, crowded_hits):
     chance = random.Random(window + crowded_hits)
-    sequences = patchwork(chance, ["a", "A", "é ", "b.", "\x1c"], 150, 3 * window)
+    sequences = patchwork(chance, ["a", "A", "é\xa0", "b.", "\x1c"], 150, 3 * window)
     texts = ["".join(chance.choice([" ", "\n", "\t "]) + word for word in own) for own in sequences]
     cleaned = remove_repeated_passages(
         documents(spark, texts), window_words=window, shard_bytes=2_000, crowded_hits=crowded_hits

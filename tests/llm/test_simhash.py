@@ -31,7 +31,7 @@ def close(keys, budget):
     return [(a, b) for a, b in combinations(keys, 2) if ((a ^ b) % 2**64).bit_count() <= budget]
 
 
-@pytest.mark.parametrize("text", ["", " \t\x0b", "One", "É é a\x1cb", "a b c d", "a A a\nb c" * 9])
+@pytest.mark.parametrize("text", ["", " \t\x0b", "One", "É\xa0a\x1cb", "a b c d", "a A a\nb c" * 9])
 def test_fingerprints(text):
     assert fingerprint(text.encode(), 4) % 2**64 == by_hand.simhash(text)
 

@@ -27,7 +27,7 @@ def resource(content, payload_digest=None):
 def test_odd_pages_come_back_exactly_whether_fetched_or_streamed(spark, tmp_path):
     huge = "x" * (17 << 20)
     rows = [(2, "http://a", TRICKY), (1, "http://b\r\nX: y", TRICKY), (None, None, TRICKY)]
-    rows += [(3, "http://c", None), (4, "http://d", ""), (5, "e", "5"), (5, "e", "5"), (6, "f", huge)]
+    rows += [(3, "http://c", None), (4, "http://d", ""), (6, "f", huge)] + [(5, "e", "5")] * 2
     folder = str(tmp_path / "archives")
     write_archives(frame(spark, PAGES, rows).withColumn("payload", F.lit(0)), folder)
 
@@ -61,7 +61,7 @@ def test_odd_pages_come_back_exactly_whether_fetched_or_streamed(spark, tmp_path
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    pages = frame(spark, PAGES, [(n, "u", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])])
+    pages = frame(spark, PAGES, [(0, "u", "ab"), (1, "u", "ab"), (2, "u", "abc"), (3, "u", "abc")])
     write_archives(pages, f"{tmp_path}/out", min_revisit_bytes=3)
     records = read_archives(spark, f"{tmp_path}/out")
     assert bag(list_captures(records), "refers_to") == bag([(None,)] * 3 + [(2,)])
@@ -72,7 +72,7 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     ("damaged", "error"),
     [
         (resource(b"body", digest(b"other")), "payload digest"),
-        (gzip.compress(gzip.decompress(resource(b"body")).replace(b"body", b"bodx")), "block digest"),
+        (gzip.compress(gzip.decompress(resource(b"body")).replace(b"ody", b"odd")), "block digest"),
         (gzip.compress(gzip.decompress(resource(b"body"))[:-1]), "Content-Length"),
         (gzip.compress(b"plain text"), "no WARC header"),
         (resource(b"body")[:-12], "damaged gzip member"),
@@ -84,7 +84,8 @@ def test_a_fault_is_reported_and_reading_goes_on(damaged, error):
     noise = random.Random(0).randbytes(100_000)
     first, last = resource(noise, digest(noise)), resource(b"last")
     before, faulty, after = read_records(io.BytesIO(first + damaged + last))
-    assert (before.payload, before.error, after.payload, after.error) == (noise, None, b"last", None)
+    assert (before.payload, after.payload) == (noise, b"last")
+    assert before.error is after.error is None
     assert error in faulty.error
     assert (faulty.offset, after.offset) == (len(first), len(first + damaged))
 
