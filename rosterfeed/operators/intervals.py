@@ -13,7 +13,7 @@ from rosterfeed.operators.timeline import Timeline, latest, total
 
 def with_validity(history: DataFrame, timeline: Timeline) -> DataFrame:
     """Add `version_no`, which numbers a key's distinct times, and `valid_to`, its next time."""
-    if timeline.slice_width is None:
+    if not timeline.sliced:
         in_order = Window.partitionBy(*timeline.keys).orderBy(timeline.time)
         number, following = F.dense_rank().over(in_order), F.lead(timeline.time).over(in_order)
         numbered = history.withColumns({"version_no": number.cast("long"), "valid_to": following})

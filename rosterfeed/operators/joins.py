@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FANOUT_LANES = 1024
+MAX_PUSHED_KEYS = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,11 +37,20 @@ def join_splittable(
 
     Only an inner join can be split on the right side too; otherwise see `join_fanout`.
     """
-    tag = F.hash(*on)
+    tag = F.hash(*_comparable(left, right, on))
     tagged = left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*on, "_tag"], how)
     return tagged.drop("_tag")
 
 
+def _comparable(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Sequence[Column | str]:
+    """The keys in the types that a join compares them in, as an int and a long hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if all(left_types.get(key, "") == right_types.get(key) for key in on):
+        return on
+    common = left.select(*on).union(right.select(*on)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(on, common)]
+
+
 def join_fanout(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -72,6 +82,15 @@ def keep_matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataF
     return join_splittable(rows, other.select(*on).distinct(), on, "left_semi")
 
 
+def may_match(batch: DataFrame, key: str) -> Column:
+    """A condition that all of a batch's keys meet, with which a scan can skip most other rows.
+
+    It only spares work and a join must follow. A large batch touches too much to skip anything.
+    """
+    values = [row[key] for row in batch.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    return F.col(key).isin(values) if len(values) <= MAX_PUSHED_KEYS else F.lit(True)
+
+
 def priority_union(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     """All of `first`, and the rows of `second` whose key it lacks. A null key is never present."""
     rest = join_splittable(second, first.select(key).distinct(), [key], "left_anti")

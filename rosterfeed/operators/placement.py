@@ -8,7 +8,7 @@ against a `Placement` can run either way, so only the keys that need the dearer
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -95,7 +95,7 @@ class Together(Placement):
         return marked.where(F.col(version) == F.col("_max")).drop("_max")
 
     def timeline(self, sliced: Timeline) -> Timeline:
-        return replace(sliced, slice_width=None)
+        return replace(sliced, sliced=False)
 
 
 class Spread(Placement):
@@ -126,29 +126,48 @@ class Spread(Placement):
 TOGETHER, SPREAD = Together(), Spread()
 
 
-def place_keys(
-    rows: DataFrame, key: str, weight: Column | int = 1
-) -> list[tuple[Column, Placement]]:
-    """Divide all values of `key` between the placements, as conditions on that column.
+def sample_hot_keys(
+    tables: Mapping[str, DataFrame], key: str, weights: Mapping[str, int] | None = None
+) -> dict[str, set]:
+    """The hot values of `key` in each table, from one sample of that column in all of them.
 
-    Hot keys are found in a sample of the column. The sample only picks placements, so its errors
-    cannot change a result. If there are too many hot keys to list, all keys are spread. A row of
-    greater `weight` is that much more likely to be sampled.
+    The sample only picks placements, so its errors cannot change a result. A row of a table with a
+    weight is that much more likely to be sampled. If there are too many hot keys to list, every
+    table gets more than `placements` accepts.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    spark = next(iter(tables.values())).sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
-    sample = rows.where(F.rand(seed=0) < weight * fraction)
-    counts = sample.select(key).dropna().groupBy(key).count()
-    frequent = counts.where(F.col("count") >= threshold * fraction)
-    hot = [row[key] for row in frequent.take(MAX_LISTED_HOT_KEYS + 1)]
+    sample = union_all(
+        rows.select(key, F.lit(name).alias("_table")).where(
+            F.rand(seed=0) < (weights or {}).get(name, 1) * fraction
+        )
+        for name, rows in tables.items()
+    )
+    counts = sample.dropna().groupBy(key, "_table").count()
+    hot = counts.where(F.col("count") >= threshold * fraction).take(MAX_LISTED_HOT_KEYS + 1)
+    too_many = len(hot) > MAX_LISTED_HOT_KEYS
+    return {name: {row[key] for row in hot if too_many or row["_table"] == name} for name in tables}
+
+
+def placements(key: str, hot: Collection) -> list[tuple[Column, Placement]]:
+    """Divide all values of `key` between the placements, as conditions on that column.
+
+    If there are too many hot keys to list, all keys are spread.
+    """
     if not hot:
         return [(F.lit(True), TOGETHER)]
     if len(hot) > MAX_LISTED_HOT_KEYS:
         return [(F.lit(True), SPREAD)]
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    is_hot = F.col(key).isin(sorted(hot)) | F.isnull(key)
     return [(~is_hot, TOGETHER), (is_hot, SPREAD)]
 
 
+def place_keys(rows: DataFrame, key: str) -> list[tuple[Column, Placement]]:
+    """The `placements` for the keys of one table."""
+    return placements(key, sample_hot_keys({"rows": rows}, key)["rows"])
+
+
 def per_key(
     rows: DataFrame,
     key: str,

@@ -1,21 +1,23 @@
 """Running values over each key's rows in time order, without giving a hot key to one task.
 
-An ordinary key is scanned by a plain window. A hot key is cut into slices of time: every slice is
-scanned on its own, and only one row per slice meets the others to pass the running value on.
+An ordinary key is scanned by a plain window. A hot key is cut into slices, which are ranges of its
+whole order and so of about equal size, however its rows crowd in time. Every slice is scanned on
+its own, and only one row per slice meets the others to pass the running value on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterfeed.functions.times import EPOCH, instant
 from rosterfeed.operators.joins import union_all
 
+# Slices are dealt to tasks by hash, which evens out only if there are enough of them.
+FEWEST_SLICES = 48
+
 
 @dataclass(frozen=True)
 class Running:
@@ -49,14 +51,14 @@ def latest(value: Column) -> Running:
 class Timeline:
     """The order of each key's rows: by `time`, then `ties`, which must leave no two rows equal.
 
-    With `slice_width`, no task sees more than one slice of a key, or one row for each of its
+    If it is `sliced`, no task sees more than one slice of a key, or one row for each of its
     slices. A timeline without keys spans the whole table and should always be sliced.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    slice_width: timedelta | None = None
+    sliced: bool = False
     backwards: bool = False
 
     def reversed(self) -> Timeline:
@@ -71,22 +73,30 @@ class Timeline:
         """Add columns accumulated up to and including each row."""
         return self._scan(rows, columns, Window.currentRow)
 
+    @property
+    def _order(self) -> list[Column | str]:
+        return [F.desc(self.time) if self.backwards else F.asc(self.time), *self.ties]
+
     def _window(self, groups: Sequence[Column | str], end: int | None = None) -> WindowSpec:
-        time = F.desc(self.time) if self.backwards else F.asc(self.time)
-        ordered = Window.partitionBy(*self.keys, *groups).orderBy(time, *self.ties)
+        ordered = Window.partitionBy(*self.keys, *groups).orderBy(*self._order)
         return ordered if end is None else ordered.rowsBetween(Window.unboundedPreceding, end)
 
     def _scan(self, rows: DataFrame, columns: Mapping[str, Running], end: int) -> DataFrame:
-        if self.slice_width is not None:
+        if self.sliced:
             return self._scan_slices(rows, columns, end)
         frame = self._window([], end)
         return rows.withColumns(
             {name: run.aggregate(run.value).over(frame) for name, run in columns.items()}
         )
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows.repartitionByRange(*self._order)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionByRange(max(partitions, FEWEST_SLICES), *self.keys, *self._order)
+
     def _scan_slices(self, rows: DataFrame, columns: Mapping[str, Running], end: int) -> DataFrame:
-        seconds = (F.col(self.time) - instant(EPOCH)).cast("long")
-        sliced = rows.withColumn("_slice", F.floor(seconds / self.slice_width.total_seconds()))
+        sliced = self._in_ranges(rows).withColumn("_slice", F.spark_partition_id())
         closes = F.col("_closes")
         # The rows that close a key's slices form one group; all others stay with their slice.
         earlier_slices = self._window([closes, F.when(~closes, F.col("_slice"))], -1)

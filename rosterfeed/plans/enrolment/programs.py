@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,5 +38,5 @@ def _successions(sources: Sources) -> DataFrame:
         .groupBy("pidm", F.to_date("activity_date").alias("day"), "seqno")
         .agg(F.min("program_code").alias("to_program"))
     )
-    line = sources.placement.timeline(Timeline(["pidm"], "day", ["seqno"], timedelta(days=1)))
+    line = sources.placement.timeline(Timeline(["pidm"], "day", ["seqno"], sliced=True))
     return line.before(versions, from_program=latest(F.col("to_program")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,7 @@ from rosterfeed.plans.workforce.assignments import (
 )
 from rosterfeed.sources.catalog import Sources, per_person
 
-HISTORY_SLICE = timedelta(days=1)
-JOB_LINE = Timeline(JOB, "effective_date", slice_width=HISTORY_SLICE)
+JOB_LINE = Timeline(JOB, "effective_date", sliced=True)
 
 
 def dated_jobs(sources: Sources) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.times import still_open
 from rosterfeed.operators.intervals import interval_steps, merged_steps, stretches
 from rosterfeed.operators.timeline import Timeline, latest, total
-from rosterfeed.plans.history.jobs import HISTORY_SLICE, dated_jobs
+from rosterfeed.plans.history.jobs import dated_jobs
 from rosterfeed.plans.workforce.assignments import JOB, PRIMARY, STANDARD_RULES, JobRules
 from rosterfeed.sources.catalog import Sources, per_person
 
@@ -75,4 +75,4 @@ def primary_contract_overlaps(sources: Sources) -> DataFrame:
 
 
 def _timeline(sources: Sources, keys: list[str], time: str, *ties: str) -> Timeline:
-    return sources.placement.timeline(Timeline(keys, time, ties, HISTORY_SLICE))
+    return sources.placement.timeline(Timeline(keys, time, ties, sliced=True))

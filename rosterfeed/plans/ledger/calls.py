@@ -14,8 +14,7 @@ from rosterfeed.operators.timeline import Timeline
 REGISTER, CHECK, FULFIL, FETCH = "register", "check", "fulfil", "fetch"
 
 # The order in which the calls of a state take effect.
-CALL_SLICE = timedelta(minutes=1)
-STATE_LINE = Timeline(["state_code"], "called_at", ["call_id"], CALL_SLICE)
+STATE_LINE = Timeline(["state_code"], "called_at", ["call_id"], sliced=True)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,6 @@ from rosterfeed.operators.placement import Placement, per_key
 from rosterfeed.operators.timeline import Timeline, as_of_join, greatest, latest
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import (
-    CALL_SLICE,
     CHECK,
     FETCH,
     FULFIL,
@@ -38,7 +37,7 @@ from rosterfeed.plans.ledger.upkeep import INVALID, NO_ACTIVE_TOKEN, VALID, stor
 from rosterfeed.sources.scratch import materialize
 
 _BEFORE_ANY_CALL = -(1 << 63)
-_WHOLE_LOG = Timeline([], "called_at", slice_width=CALL_SLICE)
+_WHOLE_LOG = Timeline([], "called_at", sliced=True)
 
 
 def replay_calls(

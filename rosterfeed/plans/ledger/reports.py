@@ -14,7 +14,6 @@ from rosterfeed.operators.placement import Placement, per_key
 from rosterfeed.operators.timeline import Timeline, as_of_join, total
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import (
-    CALL_SLICE,
     CHECK,
     REGISTER,
     STANDARD_LIFETIMES,
@@ -30,7 +29,7 @@ HANDSHAKE_TIMEOUT = timedelta(minutes=10)
 
 def coverage_stretches(ledger: DataFrame, lifetimes: Lifetimes = STANDARD_LIFETIMES) -> DataFrame:
     """The alternating stretches with and without a usable token, and the requests made in each."""
-    line = Timeline([], "moment", slice_width=CALL_SLICE)
+    line = Timeline([], "moment", sliced=True)
     tokens = ledger.dropna(subset=["access_token", "expire_dt"]).withColumn(
         "granted_at", F.col("expire_dt") - F.lit(lifetimes.token)
     )
@@ -78,7 +77,7 @@ def handshake_funnel(calls: DataFrame) -> DataFrame:
     )
     # Waits are laid on a timeline and ranked there, as `median` would hold a day's all in memory.
     wait = (instant(EPOCH) + (F.col("reached") - F.col("start"))).alias("wait")
-    line = Timeline(["start_day"], "wait", slice_width=timedelta(seconds=1))
+    line = Timeline(["start_day"], "wait", sliced=True)
     ranked = line.through(granted.groupBy(day, wait).count(), rank=total(F.col("count")))
     seconds = seconds_between(instant(EPOCH), F.col("wait"))
     lower = F.min(F.when(2 * F.col("rank") >= F.col("granted"), seconds))

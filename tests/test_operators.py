@@ -19,7 +19,7 @@ from rosterfeed.operators.similarity import LONG_TEXT, near_texts
 from rosterfeed.operators.timeline import Timeline, as_of_join, greatest, latest, total
 from tests.support import bag, edit_distance, frame, settings
 
-LINE = Timeline(["k"], "t", slice_width=timedelta(days=3))
+LINE = Timeline(["k"], "t", sliced=True)
 
 
 def day(number):
@@ -74,7 +74,7 @@ def test_running_values(spark, placement, backwards, inclusive):
         (chance.choice([1, 2, None]), day(chance.randrange(30)), tie, chance.choice([None, 3, -5]))
         for tie in range(200)
     ]
-    line = placement.timeline(Timeline(["k"], "t", ["tie"], timedelta(days=2), backwards))
+    line = placement.timeline(Timeline(["k"], "t", ["tie"], True, backwards))
     scan, v = line.through if inclusive else line.before, F.col("v")
     rows = frame(spark, "k int, t timestamp_ntz, tie int, v int", values)
 

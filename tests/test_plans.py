@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,13 +64,24 @@ def test_a_left_join_spreads_the_matches_of_a_hot_key(skewed):
     assert largest_share(join_fanout(keys, skewed, ["k"], "left")) < 0.2
 
 
-def test_slices_spread_the_timeline_of_a_hot_key(skewed):
-    def share_with(width):
-        scanned = Timeline(["k"], "t", slice_width=width).through(skewed, n=total(F.lit(1)))
-        return largest_share(scanned.where("n > 0"))
+@pytest.mark.parametrize("hot_time", ["t", "TIMESTAMP_NTZ '2025-01-01'"], ids=["spread", "at once"])
+def test_slices_spread_the_timeline_of_a_hot_key(skewed, hot_time):
+    rows = skewed.withColumn("t", F.expr(f"if(k = 0, {hot_time}, t)"))
+    whole, sliced = (
+        Timeline(["k"], "t", ["v"], cut).through(rows, n=total(F.lit(1))).where("n > 0")
+        for cut in (False, True)
+    )
+    assert largest_share(whole) > 0.33
+    assert largest_share(sliced) < 0.2
+    assert bag(sliced) == bag(whole)
+
 
-    assert share_with(None) > 0.33
-    assert share_with(timedelta(minutes=1)) < 0.2
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, how):
+    ints = spark.range(100).selectExpr("cast(id AS int) AS k", "id AS a")
+    longs = spark.range(50, 150).selectExpr("id AS k", "id AS b")
+    for left, right in ((ints, longs), (longs, ints)):
+        assert bag(join_splittable(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
 @pytest.mark.parametrize("query", [history.employment_spells, history.reporting_chains])
