@@ -79,7 +79,7 @@ def _match(
             for offer in offers.values()
         )
 
-    if sources.has_hot_people(tables) and _someone_holds_many(holders):
+    if sources.hot_people(tables) and _someone_holds_many(holders):
         return single_matches_via(holders, by_person(sources), "student_id", "pidm")
     return single_matches(by_id(sources), "student_id")
 

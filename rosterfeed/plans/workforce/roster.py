@@ -45,7 +45,7 @@ def workforce_roster(
     sources: Sources, as_of: datetime, term: str, rules: JobRules = STANDARD_RULES
 ) -> DataFrame:
     """One row per member. Lookups never add or drop rows; an ambiguous one leaves nulls."""
-    members = materialize(workforce_members(sources, as_of, term, rules))
+    members = _members(sources, as_of, term, rules)
     return _enrich(members, all_lookups(sources, members))
 
 
@@ -53,10 +53,16 @@ def roster_and_conflicts(
     sources: Sources, as_of: datetime, term: str, rules: JobRules = STANDARD_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The roster, and the ambiguous lookups (`student_id`, `lookup`, `matches`) of its ids."""
-    members = materialize(workforce_members(sources, as_of, term, rules))
+    members = _members(sources, as_of, term, rules)
     lookups = materialize(all_lookups(sources, members))
     return _enrich(members, lookups), ambiguous_matches(lookups, "student_id", LOOKUPS)
 
 
+def _members(sources: Sources, as_of: datetime, term: str, rules: JobRules) -> DataFrame:
+    """The members, which come staged already. All tables of the build are sampled in one job."""
+    sources.hot_people(("jobs", "job_contracts", "person_names", "contacts", "addresses"))
+    return workforce_members(sources, as_of, term, rules)
+
+
 def _enrich(members: DataFrame, lookups: DataFrame) -> DataFrame:
     return join_splittable(members, lookups, ["student_id"], "left").select(*ROSTER_COLUMNS)

@@ -8,13 +8,12 @@ from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterfeed.errors import TermError
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.operators.joins import join_splittable, union_all
-from rosterfeed.operators.placement import SPREAD, Placement, place_keys
-from rosterfeed.sources.files import Files
+from rosterfeed.operators.placement import SPREAD, Placement, placements, sample_hot_keys
+from rosterfeed.sources.parquet import read_parquet
 from rosterfeed.sources.schemas import SCHEMAS, check_schema
 
 Arguments = ParamSpec("Arguments")
@@ -38,12 +37,12 @@ class Sources:
         self.placement: Placement = SPREAD
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
-        self._placed: dict[frozenset[str], list[tuple[Column, Placement]]] = {}
+        self._hot: dict[str, set[int]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Read `<folder>/<table>.parquet`, which may be a file or a partitioned folder."""
-        return cls(spark, lambda name: _read_parquet(spark, name, f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: read_parquet(spark, name, f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Sources:
@@ -90,21 +89,17 @@ class Sources:
 
     def by_placement(self, tables: Sequence[str]) -> list[Sources]:
         """The sources of the ordinary people and, if any, of those who are hot in `tables`."""
-        return [_Group(self, members, placement) for members, placement in self._place(tables)]
+        return [_Group(self, *placed) for placed in placements("pidm", self.hot_people(tables))]
 
-    def has_hot_people(self, tables: Sequence[str]) -> bool:
-        """Whether anyone has very many rows in `tables`."""
-        return any(placement is SPREAD for _, placement in self._place(tables))
+    def hot_people(self, tables: Sequence[str]) -> set[int]:
+        """Those with very many rows in any of `tables`.
 
-    def _place(self, tables: Sequence[str]) -> list[tuple[Column, Placement]]:
-        sized = frozenset(tables)
-        if sized not in self._placed:
-            people = union_all(
-                self.raw(name).select("pidm", F.lit(ROW_WEIGHTS.get(name, 1)).alias("weight"))
-                for name in tables
-            )
-            self._placed[sized] = place_keys(people, "pidm", F.col("weight"))
-        return self._placed[sized]
+        Each table is sampled once per run. A job can ask for all its tables first, to have them
+        sampled together.
+        """
+        if new := {name: self.raw(name) for name in tables if name not in self._hot}:
+            self._hot |= sample_hot_keys(new, "pidm", ROW_WEIGHTS)
+        return set().union(*(self._hot[name] for name in tables))
 
 
 class _Part(Sources):
@@ -117,8 +112,8 @@ class _Part(Sources):
         super().__init__(whole.spark, theirs)
         self._whole = whole
 
-    def _place(self, tables: Sequence[str]) -> list[tuple[Column, Placement]]:
-        return self._whole._place(tables)
+    def hot_people(self, tables: Sequence[str]) -> set[int]:
+        return self._whole.hot_people(tables)
 
 
 class _Group(_Part):
@@ -152,12 +147,3 @@ def per_person(*tables: str) -> Callable[[Job[Arguments]], Job[Arguments]]:
 def _declared(name: str, rows: DataFrame) -> DataFrame:
     check_schema(name, rows.schema)
     return rows.selectExpr(*SCHEMAS[name].names)
-
-
-def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Partition columns are in the folder names, not in the files, and have no stored type."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if sample := Files(spark).first_file(path):
-        partitions = [field for field in SCHEMAS[name] if f"/{field.name}=" in sample]
-        check_schema(name, StructType([*spark.read.parquet(sample).schema, *partitions]))
-    return rows.selectExpr(*SCHEMAS[name].names)

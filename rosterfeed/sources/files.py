@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,8 +15,6 @@ from pyspark.sql import SparkSession
 
 from rosterfeed.errors import PathError
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Files:
     """The few things that jobs need from a file system besides reading and writing rows."""
@@ -26,6 +25,12 @@ class Files:
         self._hadoop = context._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._conf = context._jsc.hadoopConfiguration()
+        self._made: set[str] = set()
+
+    @staticmethod
+    def path_of(uri: str) -> str:
+        """The path to read for a file that Spark has named by its URI."""
+        return unquote(uri)
 
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
@@ -71,16 +76,28 @@ class Files:
             if len(system.listStatus(path)) != len(expected):
                 raise PathError(f"'{folder}' holds files that no earlier run wrote")
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Create a folder with a new name under `parent`, and remove it after the block."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """Create a folder with a new name under `parent`."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder if this object's `new_folder` made it. Any other path is left alone."""
+        if folder in self._made:
+            system, path = self._resolve(folder)
+            system.delete(path, True)
+            self._made.remove(folder)
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str = "") -> Iterator[str]:
+        """A `new_folder` that is removed after the block."""
+        folder = self.new_folder(parent, prefix)
         try:
             yield folder
         finally:
-            system, path = self._resolve(folder)
-            system.delete(path, True)
+            self.discard(folder)
 
     def read_bytes(self, location: str, at_most: int | None = None) -> bytes:
         """A small file, or the first bytes of any file."""
@@ -90,16 +107,11 @@ class Files:
 
     def write_new(self, location: str, content: bytes) -> None:
         """Create a small file in one step; fails if it already exists."""
-        with self._atomic_output(location, replace=False) as output:
+        system, path = self._resolve(location)
+        draft = self._path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(system.create(draft, False)) as output:
             output.write(bytearray(content))
-
-    def concatenate(self, parts: Sequence[str], location: str) -> None:
-        """Stream several files into one, which takes its name only when it is complete."""
-        with self._atomic_output(location, replace=True) as output:
-            for part in parts:
-                system, path = self._resolve(part)
-                with closing(system.open(path)) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+        self.rename(draft.toString(), location)
 
     def size(self, location: str) -> int:
         """The bytes of a file, or of all files under a folder."""
@@ -115,14 +127,6 @@ class Files:
         context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf)
         context.rename(path, self._path(target), options)
 
-    @contextmanager
-    def _atomic_output(self, location: str, replace: bool) -> Iterator[Any]:
-        system, path = self._resolve(location)
-        draft = self._path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        with closing(system.create(draft, False)) as output:
-            yield output
-        self.rename(draft.toString(), location, replace)
-
     def _resolve(self, location: str) -> tuple[Any, Any]:
         path = self._path(location)
         return path.getFileSystem(self._conf), path

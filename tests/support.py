@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +27,9 @@ ODD_HOT_KEY_ROWS = 40
 
 
 def sample_data(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(folder, scale)
 
 
 def write_table(path: Path, table: str, records: Sequence[Mapping]) -> None:
