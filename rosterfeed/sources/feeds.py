@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterfeed.errors import HeaderError, LineTooLongError, PathError
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.sources.files import Files
+from rosterfeed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,12 @@ log = logging.getLogger(__name__)
 LINE_END = "\r\n"
 MAX_LINE_BYTES = 32767
 
-# One file is written by one process. Larger feeds must be delivered as their part files.
-MAX_SINGLE_FILE_BYTES = 16 << 30
-
-PARTS_FOLDER = "parts"
+# The parts are a partition of the feed's folder, which Spark replaces only when all are written.
+_PARTITION = ("feed", "parts")
+PARTS_FOLDER = "=".join(_PARTITION)
 REJECTED_FOLDER = "rejected"
+# Holds an empty marker for each name under which the feed has been delivered.
+_NAMES_FOLDER = "_names"
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,13 @@ def line_bytes(line: Column) -> Column:
     return F.octet_length(line) + len(LINE_END)
 
 
+def check_file_name(file_name: str) -> None:
+    """Raise unless a feed can be delivered under this bare, visible name."""
+    taken = file_name in (PARTS_FOLDER, REJECTED_FOLDER)
+    if taken or not re.fullmatch(r"[^/:_.][^/:]*", file_name):
+        raise PathError(f"cannot deliver a feed as '{file_name}'")
+
+
 def write_feed(
     rows: DataFrame,
     layout: Layout,
@@ -105,32 +114,40 @@ def write_feed(
 ) -> Delivery:
     """Write the header and the distinct lines of `rows` in place of the folder's earlier feed.
 
-    The feed is `<folder>/parts`: files written in parallel that, read in name order, start with
-    the header. With `file_name` they are also joined into that one file in the folder. Lines that
-    are too long go to `<folder>/rejected`; with `strict` they stop the export before the earlier
-    feed is touched. Values are written as they are unless `sanitize` is set.
+    The feed is `<folder>/feed=parts`: files written in parallel that, read in name order, start
+    with the header. With `file_name`, one executor also writes it as that one file, whatever its
+    size. A file that an earlier export delivered, and that is still there, is renewed as well, so
+    that no receiver picks up a stale one. Nothing is replaced before its successor is complete.
+
+    Lines that are too long go to `<folder>/rejected`; with `strict` they stop the export before
+    the earlier feed is touched. Values are written as they are unless `sanitize` is set.
     """
     spark = rows.sparkSession
     files = Files(spark)
-    if file_name is not None and ("/" in file_name or file_name in (PARTS_FOLDER, REJECTED_FOLDER)):
-        raise PathError(f"cannot deliver a feed as '{folder}/{file_name}'")
-    path, rejected_path = f"{folder}/{PARTS_FOLDER}", f"{folder}/{REJECTED_FOLDER}"
+    if file_name is not None:
+        check_file_name(file_name)
     files.make_folder(folder)
-    files.check_replaceable(path, ".txt")
-    files.check_replaceable(rejected_path, ".parquet")
+    files.check_replaceable(f"{folder}/{PARTS_FOLDER}", ".txt")
+    files.check_replaceable(f"{folder}/{REJECTED_FOLDER}", ".parquet")
 
-    rendered = (layout.sanitize(rows) if sanitize else rows).select(layout.render().alias("line"))
+    safe = layout.sanitize(rows) if sanitize else rows
+    rendered = materialize(safe.select(layout.render().alias("line")).distinct())
     fits = line_bytes(F.col("line")) <= MAX_LINE_BYTES
-    rejected = _set_aside(rendered.where(~fits).distinct(), rejected_path, strict)
-
+    rejected = _set_aside(rendered.where(~fits), f"{folder}/{REJECTED_FOLDER}", strict)
     header = spark.range(1, numPartitions=1).select(
         F.lit(True).alias("is_header"), F.lit(layout.header).alias("line")
     )
-    body = rendered.where(fits).distinct().select(F.lit(False).alias("is_header"), "line")
-    lines = header.unionByName(body)
-    lines.select("line").write.mode("overwrite").text(path, compression="none", lineSep=LINE_END)
-    if file_name:
-        path = _join_parts(files, path, f"{folder}/{file_name}")
+    lines = header.unionByName(rendered.where(fits).withColumn("is_header", F.lit(False)))
+
+    with files.temporary_folder(folder, "_draft-") as drafts:
+        named = {
+            name: _write_one_file(lines, f"{drafts}/{number}")
+            for number, name in enumerate(_file_names(files, folder, file_name))
+        }
+        _replace_parts(lines, folder)
+        for name, draft in named.items():
+            files.rename(draft, f"{folder}/{name}", replace=True)
+    path = f"{folder}/{file_name or PARTS_FOLDER}"
     log.info("feed written to %s", path)
     return Delivery(path, lines, rejected)
 
@@ -169,16 +186,32 @@ def read_feed(spark: SparkSession, path: str, layout: Layout, quarantine: str) -
 def _set_aside(too_long: DataFrame, path: str, strict: bool) -> DataFrame:
     too_long.write.parquet(path, mode="overwrite")
     stored = too_long.sparkSession.read.schema(too_long.schema).parquet(path)
-    if count := stored.count():
-        message = f"{count} line(s) exceed {MAX_LINE_BYTES} bytes; see '{path}'"
+    if not stored.isEmpty():
+        message = f"some lines exceed {MAX_LINE_BYTES} bytes; see '{path}'"
         if strict:
             raise LineTooLongError(message)
         log.warning(message)
     return stored
 
 
-def _join_parts(files: Files, parts: str, target: str) -> str:
-    if files.size(parts) > MAX_SINGLE_FILE_BYTES:
-        raise PathError(f"the feed is too large for '{target}'; deliver the files of '{parts}'")
-    files.concatenate([f"{parts}/{name}" for name in files.names(parts)], target)
-    return target
+def _file_names(files: Files, folder: str, wanted: str | None) -> list[str]:
+    """The wanted name, which is remembered, and those of earlier deliveries still in the folder."""
+    markers = f"{folder}/{_NAMES_FOLDER}"
+    if wanted and not files.exists(f"{markers}/{wanted}"):
+        files.write_new(f"{markers}/{wanted}", b"")
+    names = files.names(markers)
+    return [name for name in names if name == wanted or files.exists(f"{folder}/{name}")]
+
+
+def _write_one_file(lines: DataFrame, folder: str) -> str:
+    ordered = lines.repartition(1).sortWithinPartitions(F.desc("is_header"))
+    ordered.select("line").write.option("maxRecordsPerFile", 0).text(folder, "none", LINE_END)
+    (name,) = Files(lines.sparkSession).names(folder)
+    return f"{folder}/{name}"
+
+
+def _replace_parts(lines: DataFrame, folder: str) -> None:
+    column, value = _PARTITION
+    writer = lines.select("line", F.lit(value).alias(column)).write.partitionBy(column)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.text(folder, "none", LINE_END)

@@ -4,12 +4,15 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rosterfeed.errors import HeaderError, LineTooLongError, PathError
 from rosterfeed.sources import feeds
 from rosterfeed.sources.feeds import MAX_LINE_BYTES, Layout, read_feed, write_feed
 from tests.support import bag, feed_bytes, frame, settings
 
+PARTS = feeds.PARTS_FOLDER
 TABS = Layout(["a", "b"], ["A", "B"], delimiter="\t")
 QUOTED = Layout(["a", "b"], ["A", "B b"], delimiter=",", quote='"', trim=True)
 
@@ -35,12 +38,12 @@ def test_an_empty_feed_replaces_the_earlier_one_and_nothing_else(export, tmp_pat
     export([("old", "old")], file_name="feed.txt")
     (tmp_path / "feed" / "notes.txt").write_text("kept")
     delivery = export([], file_name="feed.txt")
-    assert Path(delivery.path).read_bytes() == feed_bytes(tmp_path / "feed/parts") == b"A\tB\r\n"
+    assert Path(delivery.path).read_bytes() == feed_bytes(tmp_path / "feed" / PARTS) == b"A\tB\r\n"
     assert (tmp_path / "feed" / "notes.txt").read_text() == "kept"
 
 
 def test_a_parts_folder_with_other_files_is_not_overwritten(export, tmp_path):
-    other = tmp_path / "feed" / "parts" / "inventory.txt"
+    other = tmp_path / "feed" / PARTS / "inventory.txt"
     other.parent.mkdir(parents=True)
     other.write_text("kept")
     with pytest.raises(PathError, match="no earlier run wrote"):
@@ -55,17 +58,40 @@ def test_many_parts_and_the_single_file_hold_the_same_feed(spark, export, tmp_pa
         "spark.sql.files.maxPartitionBytes": 101,
     }
     with settings(spark, small):
-        single, parts = export(values, file_name="feed.txt").path, tmp_path / "feed" / "parts"
+        single, parts = export(values, file_name="feed.txt").path, tmp_path / "feed" / PARTS
         assert len(list(parts.glob("part-*"))) > 2
         assert Path(single).read_bytes() == feed_bytes(parts)
         for path in (single, str(parts)):
             assert bag(read_feed(spark, path, TABS, str(tmp_path / "broken"))) == bag(values)
 
 
-def test_a_feed_can_be_too_large_for_a_single_file(export, monkeypatch):
-    monkeypatch.setattr(feeds, "MAX_SINGLE_FILE_BYTES", 4)
-    with pytest.raises(PathError, match="too large"):
-        export([("a", "b")], file_name="feed.txt")
+def test_the_named_file_is_one_file_whatever_the_session_would_split(spark, export):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        path = export([(str(n), None) for n in range(9)], file_name="feed.txt").path
+    header, *lines = Path(path).read_text().splitlines()
+    assert (header, sorted(lines)) == ("A\tB", [f"{n}\t" for n in range(9)])
+
+
+@pytest.mark.parametrize("later_name", [None, "other.txt"])
+def test_a_later_export_leaves_no_stale_named_file(export, tmp_path, later_name):
+    first = Path(export([("old", None)], file_name="feed.txt").path)
+    export([("new", None)], file_name=later_name)
+    assert first.read_bytes() == feed_bytes(tmp_path / "feed" / PARTS) == b"A\tB\r\nnew\t\r\n"
+    first.rename(tmp_path / "picked-up.txt")
+    export([("newer", None)], file_name=later_name)
+    assert not first.exists()
+
+
+@pytest.mark.parametrize("writer", ["_write_one_file", "_replace_parts"])
+def test_an_export_whose_tasks_fail_leaves_the_earlier_feed_whole(
+    export, tmp_path, monkeypatch, writer
+):
+    named = Path(export([("old", None)], file_name="feed.txt").path)
+    write, failing = getattr(feeds, writer), F.expr("if(is_header, line, raise_error('stop'))")
+    monkeypatch.setattr(feeds, writer, lambda rows, to: write(rows.withColumn("line", failing), to))
+    with pytest.raises(PySparkException):
+        export([("new", None)], file_name="feed.txt")
+    assert named.read_bytes() == feed_bytes(tmp_path / "feed" / PARTS) == b"A\tB\r\nold\t\r\n"
 
 
 def test_the_line_limit_counts_bytes_and_the_ending(export):

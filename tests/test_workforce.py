@@ -196,7 +196,7 @@ def test_a_strict_build_names_the_lookup_and_nothing_is_exported(make_sources, t
     assert isinstance(failure.value.__cause__, AmbiguousLookupError)
     assert bag(feed.conflicts_table(table).read()) == bag([("02", "email", 2)])
     assert bag(table.read(), "student_id") == bag([("01",)])
-    assert feed_bytes(f"{folder}/parts") == delivered
+    assert feed_bytes(f"{folder}/feed=parts") == delivered
 
 
 def test_a_resumed_run_keeps_only_a_build_of_its_own_time(make_sources, table, tmp_path):
