@@ -43,7 +43,7 @@ def _sharing_a_signature(
     # The texts already lie by these columns; with their hash, Spark does not skip the step.
     signed = (
         spread_out(texts, [F.xxhash64(*block, text)])
-        .withColumn("signature", F.explode(_signatures(F.col(text), edits)))
+        .withColumn("signature", F.explode(signatures(F.col(text), edits)))
         .withColumn("signature", F.xxhash64("signature", *block))
     )
     left, right = (signed.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
@@ -52,8 +52,11 @@ def _sharing_a_signature(
     return met.where(F.col("text_a") < F.col("text_b")).drop("signature")
 
 
-def _signatures(text: Column, edits: int) -> Column:
-    """The shorter text of a pair decides the scheme, so near the limit a text needs both."""
+def signatures(text: Column, edits: int) -> Column:
+    """Hashes of which any two texts within `edits` of each other share at least one.
+
+    The shorter text of a pair decides the scheme, so near the limit a text needs both.
+    """
     length, none = F.length(text), F.array().cast("array<bigint>")
     short = F.when(length <= LONG_TEXT + edits, _deletion_signatures(text, edits)).otherwise(none)
     long = F.when(length > LONG_TEXT, _segment_signatures(text, edits)).otherwise(none)

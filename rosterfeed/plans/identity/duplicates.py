@@ -52,17 +52,6 @@ def duplicate_candidates(sources: Sources, max_distance: int = MAX_NAME_DISTANCE
     )
 
 
-def near_name_links(sources: Sources, max_distance: int = MAX_NAME_DISTANCE) -> DataFrame:
-    """One pair of people for each two spellings that nearly match: the first holder of each."""
-    firsts = materialize(_records(sources).groupBy(*_IDENTITY).agg(F.min("pidm").alias("pidm")))
-    links = _near_identities(firsts, max_distance)
-    for side in "ab":
-        links = join_splittable(links, _holders(firsts, side), [side])
-    ends = ("holder_a", "holder_b")
-    pairs = links.select(F.least(*ends).alias("pidm_a"), F.greatest(*ends).alias("pidm_b"))
-    return pairs.where(F.col("pidm_a") < F.col("pidm_b"))
-
-
 def _records(sources: Sources) -> DataFrame:
     names = current_names(sources).select(
         "pidm", fold("first_name").alias("first"), fold("last_name").alias("last")

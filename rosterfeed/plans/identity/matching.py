@@ -11,22 +11,16 @@ import logging
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.functions.text import digits, fold
-from rosterfeed.operators.joins import join_splittable, union_all
 from rosterfeed.operators.learning import area_under_roc, fit_probability
-from rosterfeed.operators.versions import top_per_key
-from rosterfeed.plans.identity.duplicates import MAX_NAME_DISTANCE, birth_day, near_name_links
-from rosterfeed.plans.identity.identifiers import MOST_HOLDERS, facts_of, issued_ids
+from rosterfeed.plans.identity.candidates import EVIDENCE, PAIR, compared_pairs
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-PAIR = ["pidm_a", "pidm_b"]
-EVIDENCE = ["first_name", "last_name", "birth_date", "phone", "address"]
 HELD_OUT_ONE_IN = 4
 
 
@@ -48,7 +42,7 @@ def rank_duplicates(sources: Sources) -> Matches:
         "held_out": F.pmod(F.xxhash64("pidm_a"), F.lit(HELD_OUT_ONE_IN)) == 0,
         "identity": F.concat_ws("/", "first_name", "last_name", "birth_date"),
     }
-    pairs = materialize(_compared(sources).withColumns(derived))
+    pairs = materialize(compared_pairs(sources).withColumns(derived))
     training = ~F.col("held_out")
     score = fit_probability(pairs.where(training), [*EVIDENCE, "identity"], "shares_id")
     scored = pairs.withColumn("score", score)
@@ -64,102 +58,3 @@ def rank_duplicates(sources: Sources) -> Matches:
         F.array_position(F.lit(levels).cast("array<double>"), F.col("score")).alias("merge_rank"),
     ]
     return Matches(scored.select(*PAIR, *ranking, "shares_id", "held_out", *EVIDENCE), area)
-
-
-def _compared(sources: Sources) -> DataFrame:
-    """The candidate pairs, with how they agree on each piece of evidence."""
-    profiles = materialize(_profiles(sources))
-    shared = materialize(_shared_facts(sources, profiles))
-    # Each holder of a fact is paired with its first holder, which is enough to merge a group.
-    stars = shared.where(F.col("first_holder") < F.col("pidm")).select("first_holder", "pidm")
-    candidates = stars.toDF(*PAIR).unionByName(near_name_links(sources))
-
-    people = profiles.join(shared.groupBy("pidm").count(), "pidm", "full").fillna(0, ["count"])
-    pairs = candidates.distinct()
-    for side in "ab":
-        details = F.struct("first", "last", "born", "count").alias(side)
-        person = people.select(F.col("pidm").alias(f"pidm_{side}"), details)
-        pairs = join_splittable(pairs, person, [f"pidm_{side}"])
-    pairs = materialize(pairs)
-
-    def contact(sort: str) -> Column:
-        fewest = F.min(F.when(F.col("sort") == sort, F.col("holders")))
-        return F.when(fewest <= MOST_HOLDERS, "shared").when(fewest > 0, "placeholder").alias(sort)
-
-    is_id = F.col("sort").isin("public_id", "udc_id") & (F.col("holders") <= MOST_HOLDERS)
-    common = _common_facts(pairs, shared).groupBy(*PAIR).agg(
-        contact("phone"), contact("address"), F.bool_or(is_id).alias("shares_id")
-    )
-    same_day = F.col("a.born") == F.col("b.born")
-    return pairs.join(common, PAIR, "left").select(
-        *PAIR,
-        _name_agreement(F.col("a.first"), F.col("b.first")).alias("first_name"),
-        _name_agreement(F.col("a.last"), F.col("b.last")).alias("last_name"),
-        F.when(same_day, "equal").when(~same_day, "other").otherwise("unknown").alias("birth_date"),
-        F.coalesce("phone", F.lit("none")).alias("phone"),
-        F.coalesce("address", F.lit("none")).alias("address"),
-        F.coalesce("shares_id", F.lit(False)).alias("shares_id"),
-    )
-
-
-def _profiles(sources: Sources) -> DataFrame:
-    """One name per person, the current and newest if possible, with the day of birth."""
-    order = [F.isnotnull("change_ind"), F.desc("activity_date"), "last_name", "first_name"]
-    names = top_per_key(sources.table("person_names"), ["pidm"], order).select(
-        "pidm", fold("first_name").alias("first"), fold("last_name").alias("last")
-    )
-    born = sources.table("persons").select("pidm", birth_day().alias("born"))
-    return names.join(born, "pidm", "full")
-
-
-def _shared_facts(sources: Sources, profiles: DataFrame) -> DataFrame:
-    """The facts that several people hold, with how many do and which of them comes first."""
-
-    def both(one: Column | str, other: Column | str) -> Column:
-        return F.concat(one, F.lit("\t"), other)
-
-    phones = sources.table("contacts", F.col("kind") == "PHONE")
-    addresses = sources.table("addresses")
-    facts = union_all(
-        [
-            issued_ids(sources),
-            facts_of(profiles, "identity", both("born", both("first", "last"))),
-            facts_of(profiles, "name", both("first", "last")),
-            facts_of(profiles, "born_first", both("born", "first")),
-            facts_of(profiles, "born_last", both("born", "last")),
-            facts_of(phones, "phone", both(digits("phone_area"), digits("phone_number"))),
-            facts_of(addresses, "address", both(fold("street_line1"), fold("zip"))),
-        ]
-    )
-    # A rare hash collision only adds a candidate or a piece of evidence.
-    facts = materialize(facts.withColumn("value", F.xxhash64("value")).distinct())
-    groups = facts.groupBy("sort", "value").agg(
-        F.count("*").alias("holders"), F.min("pidm").alias("first_holder")
-    )
-    return join_splittable(facts, groups.where(F.col("holders") > 1), ["sort", "value"])
-
-
-def _common_facts(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The facts that both people of a pair hold, looked up from the one who has fewer."""
-    a_has_fewer = F.col("a.count") <= F.col("b.count")
-    probing = pairs.select(
-        *PAIR,
-        F.when(a_has_fewer, F.col("pidm_a")).otherwise(F.col("pidm_b")).alias("pidm"),
-        F.when(a_has_fewer, F.col("pidm_b")).otherwise(F.col("pidm_a")).alias("partner"),
-    )
-    offered = join_splittable(probing, shared, ["pidm"])
-    held = shared.select(F.col("pidm").alias("partner"), "sort", "value")
-    return offered.join(held, held.columns, "left_semi")
-
-
-def _name_agreement(one: Column, other: Column) -> Column:
-    def is_initial_of(short: Column, full: Column) -> Column:
-        return F.btrim(short, F.lit(".")) == F.left(full, F.lit(1))
-
-    return (
-        F.when(one.isNull() | other.isNull(), "unknown")
-        .when(one == other, "equal")
-        .when(F.levenshtein(one, other, MAX_NAME_DISTANCE) >= 0, "close")
-        .when(is_initial_of(one, other) | is_initial_of(other, one), "initial")
-        .otherwise("other")
-    )

@@ -8,6 +8,7 @@ from string import ascii_lowercase
 
 from rosterfeed import Sources
 from rosterfeed.plans.identity import queries
+from rosterfeed.plans.identity.candidates import compared_pairs
 from rosterfeed.plans.identity.identifiers import identity_clusters
 from rosterfeed.plans.identity.matching import rank_duplicates
 from tests.support import bag, edit_distance, read_records, sample_data
@@ -71,6 +72,43 @@ def test_the_model_finds_planted_duplicates_and_spares_relatives(make_sources):
     assert by_rank == sorted(by_rank, reverse=True)
 
 
+def test_pairs_are_found_behind_a_relative_and_under_a_former_name(make_sources):
+    born, unknown, tables = datetime(1990, 5, 5), datetime(1901, 1, 1), defaultdict(list)
+    for pidm, first, lasts, day, street in [
+        (1, "Pedro", ["Lopez"], datetime(1960, 1, 1), "1 Elm"),
+        (2, "Maria", ["Lopez"], born, "1 Elm"),
+        (3, "Marie", ["Lopez"], unknown, "1 Elm"),
+        (4, "Annabel", ["Stone", "Rivers"], born, "2 Oak"),
+        (5, "A.", ["Rivers"], born, "3 Ash"),
+        *((n, f"{n}", [f"{n}"], unknown, "unknown") for n in range(10, 30)),
+    ]:
+        tables["persons"].append({"pidm": pidm, "birth_date": day})
+        tables["addresses"].append({"pidm": pidm, "street_line1": street, "zip": "00501"})
+        for last, change in zip(lasts, [None, "N"]):
+            name = {"first_name": first, "last_name": last, "change_ind": change}
+            tables["person_names"].append({"pidm": pidm} | name)
+    pairs = compared_pairs(make_sources(**tables))
+    assert bag(pairs, "pidm_a", "pidm_b", "first_name", "last_name", "birth_date") == bag(
+        [
+            (1, 2, "other", "equal", "other"),
+            (1, 3, "other", "equal", "unknown"),
+            (2, 3, "close", "equal", "unknown"),
+            (4, 5, "initial", "equal", "equal"),
+        ]
+    )
+
+
+def test_every_exact_candidate_is_scored_or_joined_through_equal_records(spark, data_dir):
+    pairs = queries.duplicate_person_match_model(spark, data_dir).collect()
+    scored = {frozenset(row[:2]) for row in pairs}
+    stand_ins = defaultdict(set)
+    for row in pairs:
+        if (row.first_name, row.last_name, row.birth_date) == ("equal",) * 3:
+            stand_ins[row.pidm_b].add(row.pidm_a)
+    for a, b, *_ in queries.duplicate_person_candidates(spark, data_dir).collect():
+        assert scored & {frozenset((x, y)) for x in {a, *stand_ins[a]} for y in {b, *stand_ins[b]}}
+
+
 def test_the_model_ranks_held_out_pairs_well(spark):
     assert rank_duplicates(Sources.from_folder(spark, sample_data("sf0.1"))).held_out_area >= 0.95
 
