@@ -1,4 +1,4 @@
-"""Named steps, so that logs and errors say where a job was."""
+"""Named steps, so that logs and errors say where a job was, and labels for resuming a job."""
 
 from __future__ import annotations
 
@@ -24,5 +24,17 @@ def step(name: str) -> Iterator[None]:
     log.info("%s ended at %s", name, _now())
 
 
+def as_of_label(as_of: datetime, *details: object) -> str:
+    """How a stored table remembers the time, and anything else, that it was made for."""
+    return ", ".join([f"as of {as_of}", *map(str, details)])
+
+
+def labelled_as_of(label: str | None) -> datetime | None:
+    """The time in an `as_of_label`; None for any other label."""
+    if not label or not label.startswith("as of "):
+        return None
+    return datetime.fromisoformat(label.removeprefix("as of ").partition(",")[0])
+
+
 def _now() -> str:
     return datetime.now().isoformat(sep=" ", timespec="seconds")

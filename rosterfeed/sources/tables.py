@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,19 @@ from rosterfeed.operators.joins import join_splittable
 from rosterfeed.sources.files import Files
 from rosterfeed.sources.scratch import materialize
 
-# After this many upserts, or appends, the next one rewrites the table, which keeps reads cheap.
+# Beyond this many patches, the newer ones are merged, which keeps reads cheap. The table itself is
+# rewritten only once the patches amount to this share of its bytes.
 MAX_PATCHES = 16
-MAX_PARTS = 512
+REWRITE_SHARE = 0.25
+
+State = dict[str, Any]
+
+
+class Batch(NamedTuple):
+    """Names a change so that it is applied once. Batches of one name come in order of number."""
+
+    name: str
+    number: int = 0
 
 
 class Commits:
@@ -59,22 +68,27 @@ class Commits:
 class StoredTable:
     """A table with all-or-nothing `replace`, `append` and `upsert`, for one writer at a time.
 
-    Nothing is ever deleted here: frames read before a change stay valid, and `unused_folders`
-    lists what a retention policy may expire.
+    A change deletes nothing, so frames read before it stay valid until `expire` is called.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._files = Files(spark)
         self._commits = Commits(spark, path)
 
     def exists(self) -> bool:
         return self._commits.latest() is not None
 
     def label(self) -> str | None:
-        """The label given with the latest change."""
+        """The label given when the table was last created or replaced."""
         return (self._commits.latest() or {}).get("label")
 
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether a batch has been applied at any time. An unnamed one never has."""
+        state = batch and self._commits.latest()
+        return bool(state) and state["batches"].get(batch.name, -1) >= batch.number
+
     def read(self) -> DataFrame:
         state = self._commits.latest()
         if state is None:
@@ -84,91 +98,163 @@ class StoredTable:
     def create(self, schema: StructType, label: str | None = None) -> None:
         """Start an empty table, unless there is one."""
         if not self.exists():
-            note = {"schema": schema.jsonValue(), "parts": [], "patches": [], "label": label}
-            self._commits.add(note, None)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        self._replace(rows, label, self._commits.latest())
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A retry with the label of the latest change adds nothing."""
-        state = self._commits.latest()
-        if state is None:
-            self._replace(rows, label, state)
+            self._commit(None, None, **self._fresh(schema), label=label)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        batch: Batch | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Make `rows` the whole table, sorted by `order`. They may be computed from the table."""
+        if not self.has_applied(batch):
+            self._replace(rows, self._commits.latest(), label, batch, order)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. If a table only takes appends, its `data` folder holds each of them once."""
+        if self.has_applied(batch):
             return
-        if label is not None and label == state["label"]:
+        self.create(rows.schema)
+        state = self._state_for(rows)
+        if state["patches"]:
+            self._replace(self._rows(state).unionByName(rows), state, state["label"], batch)
             return
-        self._check_columns(rows, state)
-        if state["patches"] or len(state["parts"]) > MAX_PARTS:
-            self._replace(self._rows(state).unionByName(rows), label, state)
-        else:
-            parts = [*state["parts"], self._write(rows)]
-            self._commits.add({**state, "parts": parts, "label": label}, state)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
+        # A second attempt takes the place of one that stopped before its commit.
+        rows.write.parquet(self._folder(state["base"], state["parts"]), mode="overwrite")
+        self._commit(state, batch, parts=state["parts"] + 1)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: DataFrame | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
         """Replace all stored rows of each key in `rows`, and drop those of the keys in `delete`.
 
         Only the change is written, as a patch that `read` lays over the older rows. Keys must not
-        be null, and must be the same columns on every call.
+        be null, and must be the same columns on every call. What is merged or rewritten is sorted
+        by `order`, or else by the keys, so that a read of a few of their values skips the rest.
         """
-        state = self._commits.latest()
-        if state is None:
-            self._replace(rows, None, state)
+        order = order or keys
+        if not self.exists():
+            self._replace(rows, None, None, None, order)
             return
-        self._check_columns(rows, state)
+        state = self._state_for(rows)
         if state["patches"] and state["keys"] != list(keys):
             raise TableError(f"table '{self.path}' is keyed by {state['keys']}, not {list(keys)}")
         patch = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             gone = delete.select(*keys, F.lit(True).alias("_deleted"))
             patch = patch.unionByName(gone, allowMissingColumns=True)
-        folder = self._write(patch.withColumn("_patch", F.lit(len(state["patches"]) + 1)))
-        patched = {**state, "patches": [*state["patches"], folder], "keys": list(keys)}
-        if len(patched["patches"]) > MAX_PATCHES:
-            self._replace(self._rows(patched), state["label"], state)
+        written = self._write_patch(patch.withColumn("_patch", F.lit(state["number"])))
+        state = {**state, "patches": [*state["patches"], written], "keys": list(keys)}
+
+        patch_bytes = sum(size for _, size in state["patches"])
+        if len(state["patches"]) <= MAX_PATCHES:
+            self._commit(state, None)
+        elif patch_bytes < REWRITE_SHARE * self._files.size(self._folder(state["base"])):
+            self._commit(state, None, patches=self._merge_newest(state, order))
         else:
-            self._commits.add(patched, state)
+            self._replace(self._rows(state), state, state["label"], None, order)
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier states and of writes that have not finished."""
         state = self._commits.latest()
-        used = {*state["parts"], *state["patches"]} if state else set()
-        stored = Files(self.spark).names(f"{self.path}/data")
-        return self._folders(name for name in stored if name not in used)
+        used = {state["base"], *(name for name, _ in state["patches"])} if state else set()
+        stored = self._files.names(self._folder())
+        return [self._folder(name) for name in stored if name not in used]
 
-    def _replace(self, rows: DataFrame, label: str | None, state: dict[str, Any] | None) -> None:
-        note = {"schema": rows.schema.jsonValue(), "parts": [self._write(rows)], "patches": []}
-        self._commits.add({**note, "label": label}, state)
+    def expire(self) -> list[str]:
+        """Remove the unused folders that were written through this object, with all their rows.
 
-    def _write(self, rows: DataFrame) -> str:
-        Files(self.spark).make_folder(self.path)
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{name}")
-        return name
-
-    def _folders(self, names: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{name}" for name in names]
-
-    def _check_columns(self, rows: DataFrame, state: dict[str, Any]) -> None:
+        Returns the other unused folders. Earlier runs wrote those, and other readers may still be
+        using them, so removing them is left to the table's owner.
+        """
+        for folder in self.unused_folders():
+            self._files.discard(folder)
+        return self.unused_folders()
+
+    def _replace(
+        self,
+        rows: DataFrame,
+        state: State | None,
+        label: str | None,
+        batch: Batch | None,
+        order: Sequence[str] = (),
+    ) -> None:
+        fresh = self._fresh(rows.schema)
+        _write_sorted(rows, self._folder(fresh["base"], 0), order)
+        self._commit(state, batch, **fresh | {"parts": 1, "label": label})
+
+    def _fresh(self, schema: StructType) -> State:
+        return {"schema": schema.jsonValue(), "base": self._new_name(), "parts": 0, "patches": []}
+
+    def _commit(self, state: State | None, batch: Batch | None, **changes: Any) -> None:
+        note = {"batches": {}, **(state or {}), **changes}
+        if batch:
+            note["batches"] = {**note["batches"], batch.name: batch.number}
+        self._commits.add(note, state)
+
+    def _merge_newest(self, state: State, order: Sequence[str]) -> list[tuple[str, int]]:
+        """Merge the newest patches, back to one that is larger than all of them together."""
+        older = list(state["patches"])
+        newest = [older.pop(), older.pop()]
+        while older and older[-1][1] <= sum(size for _, size in newest):
+            newest.append(older.pop())
+        patches = self._patches({**state, "patches": newest})
+        return [*older, self._write_patch(_top_layer(patches, patches, state["keys"]), order)]
+
+    def _write_patch(self, rows: DataFrame, order: Sequence[str] = ()) -> tuple[str, int]:
+        name = self._new_name()
+        _write_sorted(rows, self._folder(name, 0), order)
+        return name, self._files.size(self._folder(name))
+
+    def _new_name(self) -> str:
+        self._files.make_folder(self.path)
+        return self._files.new_folder(self._folder()).rpartition("/")[2]
+
+    def _folder(self, *names: str | int) -> str:
+        return "/".join([self.path, "data", *map(str, names)])
+
+    def _state_for(self, rows: DataFrame) -> State:
+        state = self._commits.latest()
         stored = StructType.fromJson(state["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise TableError(f"table '{self.path}' takes rows of {stored.simpleString()}")
+        return state
+
+    def _patches(self, state: State) -> DataFrame:
+        marked = StructType.fromJson(state["schema"]).add("_deleted", "boolean")
+        folders = (self._folder(name, 0) for name, _ in state["patches"])
+        return self.spark.read.schema(marked.add("_patch", "integer")).parquet(*folders)
 
-    def _rows(self, state: dict[str, Any]) -> DataFrame:
+    def _rows(self, state: State) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
-        base = self.spark.read.schema(schema).parquet(*self._folders(state["parts"]))
+        parts = (self._folder(state["base"], part) for part in range(state["parts"]))
+        base = self.spark.read.schema(schema).parquet(*parts)
         if not state["patches"]:
             return base
-        marked = StructType(list(schema)).add("_deleted", "boolean").add("_patch", "integer")
-        patches = self.spark.read.schema(marked).parquet(*self._folders(state["patches"]))
-        newest = patches.groupBy(*state["keys"]).agg(F.max("_patch").alias("_newest"))
+        patches = self._patches(state)
         layers = base.unionByName(patches.where(~F.col("_deleted")), allowMissingColumns=True)
-        return (
-            join_splittable(layers, newest, state["keys"], "left")
-            .where(F.col("_patch").eqNullSafe(F.col("_newest")))
-            .select(*schema.names)
-        )
+        return _top_layer(layers, patches, state["keys"]).select(*schema.names)
+
+
+def _top_layer(layers: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that come from their key's newest patch, or whose key no patch touches."""
+    newest = patches.groupBy(*keys).agg(F.max("_patch").alias("_newest"))
+    joined = join_splittable(layers, newest, keys, "left")
+    return joined.where(F.col("_patch").eqNullSafe(F.col("_newest"))).drop("_newest")
+
+
+def _write_sorted(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Statistics let a scan skip by ranges of the order, and Bloom filters by lists of values."""
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    for column in order:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = "10"
+    (rows.orderBy(*order) if order else rows).write.options(**options).parquet(folder)
 
 
 def replace_days(summary: DataFrame, path: str, column: str, days: Sequence[date]) -> None:

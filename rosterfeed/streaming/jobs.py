@@ -11,14 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfeed.errors import TableError
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.functions.times import instant
-from rosterfeed.operators.joins import join_splittable, keep_matching
+from rosterfeed.operators.joins import join_splittable, keep_matching, may_match
 from rosterfeed.operators.placement import Placement, per_key
+from rosterfeed.plans.defaults import scratch_table
 from rosterfeed.plans.history.organisations import department_periods, with_department
 from rosterfeed.plans.records import sign_on_ids
+from rosterfeed.plans.steps import as_of_label
 from rosterfeed.plans.workforce.assignments import JOB, JOB_VERSION, STANDARD_RULES, JobRules
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import materialize
-from rosterfeed.sources.tables import StoredTable
+from rosterfeed.sources.tables import Batch, StoredTable
 from rosterfeed.streaming.runner import Schedule, first_arrivals, start
 
 CHANGE = [*JOB, "effective_date", "job_status", "job_desc", "orgn_code_ts", "activity_date"]
@@ -32,7 +34,7 @@ def keep_job_snapshot(
     Versions that fail the rules are stored too, so that an older row cannot revive their job.
     Later versions are not, so a table serves one as-of time only.
     """
-    label = f"as of {as_of}"
+    label = as_of_label(as_of)
     in_time = empty_as_null(jobs.where(F.col("effective_date") <= instant(as_of)))
     versions = in_time.dropna(subset=JOB).select(*JOB_VERSION)
     table.create(versions.schema, label)
@@ -42,8 +44,9 @@ def keep_job_snapshot(
     def newest(rows: DataFrame, placement: Placement) -> DataFrame:
         return placement.keep_max_rows(rows, JOB, "effective_date").distinct()
 
-    def merge(arrived: DataFrame, _: str) -> None:
-        known = materialize(keep_matching(table.read(), arrived, JOB))
+    def merge(arrived: DataFrame, _: Batch) -> None:
+        nearby = table.read().where(may_match(arrived, "pidm"))
+        known = materialize(keep_matching(nearby, arrived, JOB))
         table.upsert(per_key(arrived.unionByName(known), "pidm", newest), JOB)
 
     return start(versions, merge, schedule)
@@ -67,14 +70,16 @@ def send_job_changes(
     are taken from `sources` as they are when the job starts.
     """
     periods = department_periods(sources)
-    sign_ons = materialize(sign_on_ids(sources))
+    sign_ons = scratch_table(sources.spark, "sign-ons")
+    sign_ons.replace(sign_on_ids(sources), order=["pidm"])
     incomplete = F.isnull("posn") | F.isnull("suff") | F.isnull("effective_date")
 
-    def send(changes: DataFrame, label: str) -> None:
-        quarantine.append(changes.where(incomplete), label)
+    def send(changes: DataFrame, batch: Batch) -> None:
+        quarantine.append(changes.where(incomplete), batch)
         accepted = changes.where(~incomplete)
-        holders = keep_matching(sign_ons, accepted, ["pidm"])
+        nearby = sign_ons.read().where(may_match(accepted, "pidm"))
+        holders = keep_matching(nearby, accepted, ["pidm"])
         addressed = join_splittable(accepted, holders, ["pidm"], "left")
-        sent.append(with_department(addressed, periods).drop("matches"), label)
+        sent.append(with_department(addressed, periods).drop("matches"), batch)
 
     return start(first_arrivals(empty_as_null(jobs).select(*CHANGE)), send, schedule)

@@ -1,35 +1,37 @@
 """Jobs on a stream of `ledger_calls` rows.
 
 A late call can change the outcome of other calls for its state. So each job keeps the calls it has
-seen in a `journal` table, and redoes each state from the earliest moment that a batch can affect.
-The work follows how late calls are, not how long a state's history is.
+seen in a journal, and redoes each state from the earliest moment that a batch can affect. Journal
+days before that are not read, nor are ledger rows that had been granted by then.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfeed.operators.joins import join_splittable
+from rosterfeed.operators.joins import join_splittable, may_match
 from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.ledger.calls import FULFIL, REGISTER, STANDARD_LIFETIMES, Lifetimes, calls_of
 from rosterfeed.plans.ledger.replay import apply_in_order
 from rosterfeed.plans.ledger.reports import HANDSHAKE_TIMEOUT, handshake_outcomes
 from rosterfeed.sources.scratch import materialize
-from rosterfeed.sources.tables import StoredTable
+from rosterfeed.sources.tables import Batch, StoredTable
+from rosterfeed.streaming.journal import CallJournal
 from rosterfeed.streaming.runner import Schedule, start
 
 STATE = ["state_code"]
+LEDGER_ORDER = ["pending_until", "state_code"]
 
 
 def keep_ledger(
     calls: DataFrame,
     opening: DataFrame,
     ledger: StoredTable,
-    journal: StoredTable,
+    journal: CallJournal,
     schedule: Schedule,
     lifetimes: Lifetimes = STANDARD_LIFETIMES,
 ) -> StreamingQuery:
@@ -39,38 +41,47 @@ def keep_ledger(
     """
     if not ledger.exists():
         origin = _origin(F.lit(None), F.isnull("access_token"), F.col("expire_dt"))
-        ledger.replace(opening.withColumn("origin", origin))
-
-    def update(arrived: DataFrame, label: str) -> None:
-        journal.append(arrived, label)
-        waiting = materialize(_pending_then(_with_since(ledger.read(), arrived), lifetimes))
-        rows = apply_in_order(waiting, _recent_calls(journal, arrived), lifetimes)
+        rows = opening.withColumn("origin", origin)
+        ledger.replace(_with_pending_until(rows, lifetimes), order=LEDGER_ORDER)
+
+    def update(arrived: DataFrame, _: Batch) -> None:
+        if (first_day := _first_day(arrived)) is None:
+            return
+        journal.record(arrived)
+        touched = may_match(arrived, "state_code")
+        unsettled = ledger.read().where(touched & (F.col("pending_until") >= str(first_day)))
+        waiting = materialize(_pending_then(_with_since(unsettled, arrived), lifetimes))
+        recent = _recent_calls(journal.since(first_day, arrived.schema).where(touched), arrived)
+        rows = apply_in_order(waiting, recent, lifetimes)
         registered = _origin(F.col("call_id"), F.lit(True), F.lit(None))
         changed = rows.where(~F.col("blocked").eqNullSafe(True)).withColumn(
             "origin", F.coalesce("origin", registered)
         )
-        ledger.upsert(changed.drop("blocked", "call_id"), ["origin"])
+        changed = _with_pending_until(changed.drop("blocked", "call_id"), lifetimes)
+        ledger.upsert(changed, [*STATE, "origin"], order=LEDGER_ORDER)
 
     return start(_handshake_calls(calls), update, schedule)
 
 
 def read_ledger(ledger: StoredTable) -> DataFrame:
     """The rows of a ledger that `keep_ledger` maintains."""
-    return ledger.read().drop("origin")
+    return ledger.read().drop("origin", "pending_until")
 
 
 def watch_handshakes(
     calls: DataFrame,
     outcomes: StoredTable,
-    journal: StoredTable,
+    journal: CallJournal,
     schedule: Schedule,
     timeout: timedelta = HANDSHAKE_TIMEOUT,
 ) -> StreamingQuery:
     """Keep the outcome of every request in a table; it is `timed_out` until its grant arrives."""
 
-    def update(arrived: DataFrame, label: str) -> None:
-        journal.append(arrived, label)
-        recent = _recent_calls(journal, arrived, reach=timeout)
+    def update(arrived: DataFrame, _: Batch) -> None:
+        if (first_day := _first_day(arrived, reach=timeout)) is None:
+            return
+        journal.record(arrived)
+        recent = _recent_calls(journal.since(first_day, arrived.schema), arrived, reach=timeout)
         outcomes.upsert(handshake_outcomes(recent, timeout), ["call_id"])
 
     return start(_handshake_calls(calls), update, schedule)
@@ -80,6 +91,18 @@ def _handshake_calls(calls: DataFrame) -> DataFrame:
     return calls_of(calls, REGISTER, FULFIL).dropna(subset=STATE).drop("logged_at")
 
 
+def _first_day(arrived: DataFrame, reach: timedelta = timedelta(0)) -> date | None:
+    """The day that lies `reach` before a batch's first call; None if it has no calls."""
+    return arrived.agg(F.to_date(F.min("called_at") - F.lit(reach))).first()[0]
+
+
+def _with_pending_until(rows: DataFrame, lifetimes: Lifetimes) -> DataFrame:
+    """Add the last day on which a row was pending. It is null for one that came with its token."""
+    granted = F.to_date(F.col("expire_dt") - F.lit(lifetimes.token))
+    day = F.when(F.isnull("access_token"), F.lit(str(date.max)).cast("date")).otherwise(granted)
+    return rows.withColumn("pending_until", F.when(F.col("origin.pending"), day))
+
+
 def _with_since(rows: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of a batch's states, with `since`, the time of their state's first call in it."""
     touched = arrived.groupBy(*STATE).agg(F.min("called_at").alias("since"))
@@ -87,11 +110,11 @@ def _with_since(rows: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _recent_calls(
-    journal: StoredTable, arrived: DataFrame, reach: timedelta = timedelta(0)
+    calls: DataFrame, arrived: DataFrame, reach: timedelta = timedelta(0)
 ) -> DataFrame:
     """All calls of a batch's states from `reach` before the batch's first call for each."""
     recent = F.col("called_at") >= F.col("since") - F.lit(reach)
-    return materialize(_with_since(journal.read(), arrived).where(recent).drop("since"))
+    return materialize(_with_since(calls, arrived).where(recent).drop("since"))
 
 
 def _origin(call_id: Column, pending: Column, expiry: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterfeed.functions.text import empty_as_null
 from rosterfeed.plans.records import is_live
-from rosterfeed.sources.tables import StoredTable
+from rosterfeed.sources.tables import Batch, StoredTable
 from rosterfeed.streaming.runner import Schedule, first_arrivals, start
 
 KEY = ["status_day", "term_code"]
@@ -29,11 +29,10 @@ def keep_daily_activity(
     That depends on the row's own times, not on when the stream sees it.
     """
 
-    def add(counts: DataFrame, label: str) -> None:
-        if table.label() != label:
-            known = counts.unionByName(table.read()) if table.exists() else counts
-            sums = (F.sum(name).alias(name) for name in counts.columns if name not in KEY)
-            table.replace(known.groupBy(*KEY).agg(*sums), label)
+    def add(counts: DataFrame, batch: Batch) -> None:
+        known = counts.unionByName(table.read()) if table.exists() else counts
+        sums = (F.sum(name).alias(name) for name in counts.columns if name not in KEY)
+        table.replace(known.groupBy(*KEY).agg(*sums), batch=batch)
 
     dated = empty_as_null(registrations).dropna(subset=["term_code", "rsts_date"])
     return start(first_arrivals(dated), add, schedule, lambda rows: _counts(rows, late_after))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfeed.sources.schemas import SCHEMAS
+from rosterfeed.sources import parquet
 from rosterfeed.sources.scratch import scratch_path, scratch_scope
+from rosterfeed.sources.tables import Batch
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,13 +33,29 @@ class Schedule:
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under a folder, in the declared schema of a source table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    """The Parquet files that arrive under a folder, in the declared schema of a source table.
+
+    A file that lacks a column, or whose values cannot be read as the declared type, stops the
+    stream before its batch is applied; `finish` raises that as a `SchemaError`.
+    """
+    parquet.check_footers(spark, table, folder)
+    reader = spark.readStream.schema(parquet.marking_absence(table))
+    reader = reader.option("recursiveFileLookup", "true")
     # Otherwise a file is skipped if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return parquet.refuse_absent_columns(reader.parquet(folder), table)
+
+
+def finish(running: StreamingQuery) -> None:
+    """Wait until a job has stopped."""
+    try:
+        running.awaitTermination()
+    except StreamingQueryException as failure:
+        if fault := parquet.as_schema_error(failure):
+            raise fault from failure
+        raise
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -53,11 +71,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def start(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, str], None],
+    apply_batch: Callable[[DataFrame, Batch], None],
     schedule: Schedule,
     summarise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call `apply_batch(rows, label)` for each batch; a batch that is retried keeps its label.
+    """Call `apply_batch(rows, batch)` for each batch; one that is retried keeps its number.
 
     The new or updated rows, or what `summarise` makes of them, are staged in shared scratch space
     first. They can then be read several times without running the stream's state again, and are
@@ -71,7 +89,7 @@ def start(
             rows = summarise(batch) if summarise else batch
             rows.write.parquet(path)
             staged = spark.read.schema(rows.schema).parquet(path)
-            apply_batch(staged, f"{schedule.checkpoint}#{batch_id}")
+            apply_batch(staged, Batch(schedule.checkpoint, batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if schedule.interval:

@@ -4,6 +4,8 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from rosterfeed import Sources
 from rosterfeed.errors import PathError, SchemaError, TableError, TermError
 from rosterfeed.sources import scratch, tables
-from tests.support import bag, frame
+from rosterfeed.sources.tables import Batch, StoredTable
+from rosterfeed.streaming.runner import Schedule, finish, read_stream, start
+from tests.support import bag, frame, write_table
 
 ROWS = "k int, v string"
 
@@ -30,6 +34,39 @@ def test_a_source_must_have_its_declared_schema(spark, make_sources, tmp_path, c
         Sources.from_folder(spark, str(tmp_path)).table("persons")
 
 
+def write_names(folder, number, column=None, stored_as=None):
+    """One file of person names, in which a column may be missing or have another type."""
+    path = folder / f"file {number}.parquet"
+    write_table(path, "person_names", [{"pidm": number, "change_ind": "1"}])
+    if column:
+        rows = pq.read_table(path)
+        rest = rows.drop_columns(column)
+        changed = rest.append_column(column, rows[column].cast(stored_as)) if stored_as else rest
+        pq.write_table(changed, path)
+
+
+FAULTS = [("change_ind", None), ("activity_date", None), ("pidm", None), ("change_ind", pa.int64())]
+
+
+@pytest.mark.parametrize(("column", "stored_as"), [*FAULTS, ("pidm", pa.int32())])
+def test_every_file_of_a_source_is_checked(spark, tmp_path, column, stored_as):
+    for number in range(5):
+        write_names(tmp_path / "person_names.parquet", number)
+    write_names(tmp_path / "person_names.parquet", 3, column, stored_as)
+    with pytest.raises(SchemaError, match=f"{column} should be .*/file 3.parquet'"):
+        Sources.from_folder(spark, str(tmp_path)).table("person_names")
+
+
+@pytest.mark.parametrize(("column", "stored_as"), FAULTS)
+def test_a_faulty_file_stops_a_stream_before_its_batch(spark, tmp_path, column, stored_as):
+    write_names(tmp_path / "in", 0)
+    stream, applied = read_stream(spark, "person_names", str(tmp_path / "in")), []
+    write_names(tmp_path / "in", 1, column, stored_as)
+    with pytest.raises(SchemaError, match="1.parquet"):
+        finish(start(stream, lambda _, batch: applied.append(batch), Schedule(f"{tmp_path}/done")))
+    assert not applied
+
+
 def test_a_source_may_be_partitioned_and_have_more_columns(spark, make_sources, tmp_path):
     rows = make_sources(registrations=[{"pidm": 1, "term_code": "202530"}]).raw("registrations")
     path = str(tmp_path / "registrations.parquet")
@@ -75,12 +112,59 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table, change):
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
 
 
-def test_a_retried_append_adds_nothing(spark, table):
-    for label in ("first", "first", "second", "second"):
-        table.append(frame(spark, ROWS, [(1, label)]), label)
+def all_stored(table):
+    """The rows of every data file in a table's folder, whether the table still uses it or not."""
+    return table.spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True)
+
+
+def test_a_batch_is_applied_once_however_late_it_is_retried(spark, table):
+    for name in ("first", "first", "second", "first"):
+        table.append(frame(spark, ROWS, [(1, name)]), Batch(name))
+        table.replace(table.read())
     assert bag(table.read()) == bag([(1, "first"), (1, "second")])
 
 
+def test_the_folder_of_an_appended_table_holds_each_row_once(spark, table, monkeypatch):
+    def append(number):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+
+    append(0)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(tables.Commits, "add", lambda *_: 1 / 0)
+        append(1)
+    first_files = set(table.read().inputFiles())
+    for number in [*range(2 * tables.MAX_PATCHES), 3]:
+        append(number)
+    assert bag(all_stored(table)) == bag(table.read()) == bag(spark.range(2 * tables.MAX_PATCHES))
+    assert first_files <= set(table.read().inputFiles())
+
+
+def test_many_small_upserts_do_not_rewrite_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    table.replace(spark.range(100_000).selectExpr("cast(id AS int) AS k", "md5(string(id)) AS v"))
+    base_files, expected = set(table.read().inputFiles()), {}
+    for key, values in [(1, "a"), (2, ""), (1, "bb"), (3, "c"), (3, ""), (2, "d"), (4, "")]:
+        rows = frame(spark, ROWS, [(key, value) for value in values])
+        table.upsert(rows, ["k"], delete=frame(spark, "k int", [] if values else [(key,)]))
+        expected[key] = values
+    changed = table.read().where(F.col("k").isin(*expected))
+    assert bag(changed) == bag((k, v) for k, values in expected.items() for v in values)
+    assert base_files <= set(table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
+def test_expire_removes_what_this_run_superseded_and_names_the_rest(spark, table):
+    """The tokens are made up."""
+    earlier_run = StoredTable(spark, table.path)
+    earlier_run.replace(frame(spark, ROWS, [(0, "earlier token")]))
+    table.replace(frame(spark, ROWS, [(1, "purged token"), (2, "live token")]))
+    table.replace(table.read().where("k = 2"))
+    assert len(table.expire()) == 1
+    assert bag(all_stored(table)) == bag([(0, "earlier token"), (2, "live token")])
+    assert earlier_run.expire() == []
+    assert bag(all_stored(table)) == bag([(2, "live token")])
+
+
 def test_upserts_replace_and_delete_whole_keys_across_a_rewrite(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PATCHES", 3)
     expected = {}

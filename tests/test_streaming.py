@@ -9,13 +9,23 @@ from pyspark.errors import StreamingQueryException
 
 from rosterfeed import Sources, StoredTable
 from rosterfeed.errors import TableError
+from rosterfeed.operators.joins import may_match
 from rosterfeed.plans.history.sql import JOB_DEPARTMENT_AT_EFFECT
 from rosterfeed.plans.workforce.sql import JOBS_IN_EFFECT
 from rosterfeed.streaming import contacts, jobs, ledger, registrations
+from rosterfeed.streaming.journal import CallJournal
 from rosterfeed.streaming.runner import Schedule, read_stream
 from tests.ledger_by_hand import TOKEN_LIFE, apply_by_hand
 from tests.odd_tables import NOW
-from tests.support import assert_matches_sql, bag, read_records, run_sql, write_table
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    frame,
+    read_records,
+    run_sql,
+    write_table,
+)
 
 pytestmark = pytest.mark.usefixtures("hot_keys")
 
@@ -25,17 +35,17 @@ class FailsOnce(StoredTable):
 
     batches = 0
 
-    def replace(self, rows, label=None):
-        super().replace(rows, label)
-        if label:
+    def replace(self, rows, **options):
+        super().replace(rows, **options)
+        if "batch" in options:
             self._stored()
 
     def append(self, *args):
         super().append(*args)
         self._stored()
 
-    def upsert(self, *args):
-        super().upsert(*args)
+    def upsert(self, *args, **options):
+        super().upsert(*args, **options)
         self._stored()
 
     def _stored(self):
@@ -54,6 +64,11 @@ def side_table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "side"))
 
 
+@pytest.fixture
+def journal(spark, tmp_path):
+    return CallJournal(spark, str(tmp_path / "journal"))
+
+
 @pytest.fixture
 def records(odd_folder):
     def without_empty_strings(name):
@@ -150,14 +165,14 @@ def test_daily_activity(run, table, records):
     assert bag(table.read()) == bag((*key, *day) for key, day in counts.items())
 
 
-def test_ledger(spark, run, table, side_table, odd_folder, records):
+def test_ledger(spark, run, table, journal, odd_folder, records):
     opening = Sources.from_folder(spark, odd_folder).table("grant_ledger")
-    run("ledger_calls", lambda rows, on: ledger.keep_ledger(rows, opening, table, side_table, on))
+    run("ledger_calls", lambda rows, on: ledger.keep_ledger(rows, opening, table, journal, on))
     _, expected = apply_by_hand(records("grant_ledger"), records("ledger_calls"), purging=False)
     assert bag(ledger.read_ledger(table)) == bag(expected)
 
 
-def test_a_late_request_takes_back_a_token(spark, make_sources, side_table, tmp_path):
+def test_a_late_request_takes_back_a_token(spark, make_sources, journal, tmp_path):
     """The state and the token are made up."""
     stored = ("a", None, None, NOW)
     sources = make_sources(grant_ledger=[{"state_code": "a", "expire_dt": NOW}])
@@ -169,15 +184,15 @@ def test_a_late_request_takes_back_a_token(spark, make_sources, side_table, tmp_
         write_table(path, "ledger_calls", [call | {"access_token": "made-up"}])
         calls = read_stream(spark, "ledger_calls", str(path.parent))
         opening = sources.table("grant_ledger")
-        ledger.keep_ledger(calls, opening, kept, side_table, schedule).awaitTermination()
+        ledger.keep_ledger(calls, opening, kept, journal, schedule).awaitTermination()
         return bag(ledger.read_ledger(kept))
 
     assert after(2, "fulfil", NOW) == bag([("a", None, "made-up", NOW + TOKEN_LIFE)])
     assert after(1, "register", NOW) == bag([stored, ("a", NOW, None, None)])
 
 
-def test_handshakes(run, table, side_table, records):
-    run("ledger_calls", lambda rows, plan: ledger.watch_handshakes(rows, table, side_table, plan))
+def test_handshakes(run, table, journal, records):
+    run("ledger_calls", lambda rows, plan: ledger.watch_handshakes(rows, table, journal, plan))
 
     calls = [call for call in records("ledger_calls") if call["state_code"]]
     grants = [call for call in calls if call["call_type"] == "fulfil" and call["access_token"]]
@@ -193,3 +208,20 @@ def test_handshakes(run, table, side_table, records):
         outcome = ("granted", first[1], int(first[0])) if first else ("timed_out", None, None)
         expected.add((request["call_id"], state, asked, *outcome))
     assert bag(table.read()) == bag(expected)
+
+
+def test_the_journal_is_read_only_from_the_day_asked_for(spark, journal):
+    times = [(NOW + timedelta(days=n),) for n in range(-3, 2)]
+    calls = frame(spark, "called_at timestamp_ntz", times)
+    journal.record(calls)
+    recent = journal.since(NOW.date(), calls.schema)
+    assert bag(recent) == bag([(NOW,), (NOW + timedelta(days=1),)])
+    assert len(recent.inputFiles()) == 2
+    assert "PartitionFilters: [isnotnull(call_day" in final_plan(recent)
+
+
+def test_the_keys_of_a_small_batch_reach_every_scan_of_a_stored_table(spark, side_table):
+    for size in (1_000, 10):
+        side_table.upsert(spark.range(size), ["id"])
+    plan = final_plan(side_table.read().where(may_match(spark.range(7, 8), "id")))
+    assert plan.count("EqualTo(id,7)") == plan.count("FileScan") == 3
