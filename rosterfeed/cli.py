@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from rosterfeed.errors import RosterfeedError
 from rosterfeed.functions.times import instant
+from rosterfeed.plans.delivery import queries as delivery_queries
+from rosterfeed.plans.delivery.run import deliver_feeds
+from rosterfeed.plans.delivery.settings import FeedSettings
 from rosterfeed.plans.enrolment import queries as enrolment_queries
 from rosterfeed.plans.history import queries as history_queries
 from rosterfeed.plans.history.headcount import backfill_headcount
 from rosterfeed.plans.identity import queries as identity_queries
 from rosterfeed.plans.ledger import queries as ledger_queries
 from rosterfeed.plans.ledger import upkeep
+from rosterfeed.plans.ledger.daily import run_daily
 from rosterfeed.plans.quality import queries as quality_queries
 from rosterfeed.plans.quality.snapshot import load_snapshot
+from rosterfeed.plans.steps import labelled_as_of
 from rosterfeed.plans.students import feed as student_feed
 from rosterfeed.plans.students import queries as student_queries
 from rosterfeed.plans.students.roster import refresh_student_table
@@ -32,7 +37,8 @@ from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import scratch_scope
 from rosterfeed.sources.tables import StoredTable
 from rosterfeed.streaming import contacts, jobs, ledger, registrations
-from rosterfeed.streaming.runner import Schedule, read_stream
+from rosterfeed.streaming.journal import CallJournal
+from rosterfeed.streaming.runner import Schedule, finish, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +47,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for module in (
         workforce_queries,
         student_queries,
+        delivery_queries,
         ledger_queries,
         history_queries,
         enrolment_queries,
@@ -73,14 +80,16 @@ OPTIONS = {
     "--term": {"help": "term code; the current term by default"},
     "--strict": {"action": "store_true", "help": "fail on ambiguous lookups and over-long lines"},
     "--sanitize": {"action": "store_true", "help": "blank out characters that would break a line"},
-    "--resume": {"action": "store_true", "help": "keep a finished build of the same time and term"},
-    "--file-name": {"help": "also join the feed into one file of this name"},
+    "--resume": {"action": "store_true", "help": "keep a finished build, and by default its time"},
+    "--file-name": {"help": "also deliver the feed as one file of this name"},
+    "--settings": {"help": "TOML file with programs, job rules, labels, formats and file names"},
+    "--expire": {"action": "store_true", "help": "remove the old copies that this run wrote"},
     "--batch": {"help": "a name for this batch of calls, which makes a retry harmless"},
     "--arrivals": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--interval": {"help": "keep running and look this often, such as '1 minute'"},
 }
-EXPORT = ("--table", "--feed", "--strict", "--sanitize", "--file-name")
+EXPORT = ("--table", "--feed", "--strict", "--sanitize", "--file-name", "--settings")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -96,84 +105,142 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("--sources", "--table", "--as-of", "--term", "--strict")
+@command("--sources", "--table", "--as-of", "--term", "--strict", "--settings")
 def workforce_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the workforce roster."""
-    sources, table = _open(spark, args)
-    workforce_feed.build_workforce_table(sources, table, args.as_of, args.term, args.strict)
+    workforce_feed.build_workforce_table(
+        *_open(spark, args), _as_of(args), args.term, args.strict, _settings(args).job_rules
+    )
 
 
 @command(*EXPORT)
 def workforce_export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the workforce feed from its stored roster."""
+    settings = _settings(args)
     workforce_feed.export_workforce_feed(
-        StoredTable(spark, args.table), args.feed, args.strict, args.file_name, args.sanitize
+        StoredTable(spark, args.table),
+        args.feed,
+        strict=args.strict,
+        file_name=args.file_name or settings.workforce_file,
+        sanitize=args.sanitize,
+        labels=settings.workforce_labels,
     )
 
 
 @command("--sources", "--as-of", "--term", "--resume", *EXPORT)
 def workforce_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the workforce roster, then write its feed."""
+    (sources, table), settings = _open(spark, args), _settings(args)
     workforce_feed.run_workforce_feed(
-        *_open(spark, args),
+        sources,
+        table,
         args.feed,
-        args.as_of,
+        _as_of(args, resumed=table if args.resume else None),
         args.term,
         strict=args.strict,
-        file_name=args.file_name,
+        file_name=args.file_name or settings.workforce_file,
         sanitize=args.sanitize,
+        rules=settings.job_rules,
         resume=args.resume,
+        labels=settings.workforce_labels,
     )
 
 
-@command("--sources", "--table", "--as-of")
+@command("--sources", "--table", "--as-of", "--settings")
 def workforce_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the open assignments into a history table."""
-    merge_run_into_history(*_open(spark, args), args.as_of)
+    merge_run_into_history(*_open(spark, args), _as_of(args), _settings(args).job_rules)
 
 
-@command("--sources", "--table", "--term")
+@command("--sources", "--table", "--term", "--settings")
 def student_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the student roster."""
-    student_feed.build_student_table(*_open(spark, args), args.term)
+    settings = _settings(args)
+    student_feed.build_student_table(
+        *_open(spark, args), args.term, settings.programs, settings.lexical, settings.no_street
+    )
 
 
-@command("--sources", "--table", "--term", "--since")
+@command("--sources", "--table", "--term", "--since", "--settings")
 def student_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the students with recent names, curricula, contacts or addresses."""
-    sources, table = _open(spark, args)
+    (sources, table), settings = _open(spark, args), _settings(args)
     recent = F.col("activity_date") >= instant(args.since)
     dated = ("person_names", "curricula", "contacts", "addresses")
-    refresh_student_table(sources, table, [sources.table(t, recent) for t in dated], args.term)
+    arrivals = [sources.table(name, recent) for name in dated]
+    refresh_student_table(
+        sources, table, arrivals, args.term, settings.programs, settings.lexical, settings.no_street
+    )
 
 
 @command(*EXPORT)
 def student_export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the student feed from its stored roster."""
+    settings = _settings(args)
     student_feed.export_student_feed(
-        StoredTable(spark, args.table), args.feed, args.strict, args.file_name, args.sanitize
+        StoredTable(spark, args.table),
+        args.feed,
+        strict=args.strict,
+        file_name=args.file_name or settings.student_file,
+        sanitize=args.sanitize,
+        labels=settings.student_labels,
+        date_format=settings.date_format,
     )
 
 
+@command("--sources", "--output", "--as-of", "--term", "--strict", "--settings")
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild both rosters, then write both feeds."""
+    sources = Sources.from_folder(spark, args.sources)
+    deliver_feeds(sources, args.output, _as_of(args), args.term, _settings(args), args.strict)
+
+
 @command("--sources", "--table", "--batch")
 def ledger_register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the register calls to the stored ledger."""
-    sources, table = _open_ledger(spark, args)
-    upkeep.register_requests(table, sources.raw("ledger_calls"), args.batch)
+    upkeep.register_requests(*_open_ledger(spark, args), args.batch)
+
+
+@command("--sources", "--table", "--batch")
+def ledger_check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge the check calls by the stored ledger, and add the verdicts to its verdicts table."""
+    upkeep.check_states(*_open_ledger(spark, args), _verdicts(spark, args), args.batch)
 
 
-@command("--sources", "--table")
+@command("--sources", "--table", "--batch")
 def ledger_fulfil(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the fulfil calls to the stored ledger."""
-    sources, table = _open_ledger(spark, args)
-    table.replace(upkeep.fulfil_grants(table.read(), sources.raw("ledger_calls")), table.label())
+    upkeep.store_grants(*_open_ledger(spark, args), args.batch)
+
+
+@command("--table", "--output", "--as-of")
+def ledger_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an unexpired token of the stored ledger, and their number, to a new Parquet folder."""
+    stored = StoredTable(spark, args.table).read()
+    upkeep.active_token(stored, _as_of(args)).write.parquet(args.output)
 
 
 @command("--table", "--as-of")
 def ledger_purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the rows of the stored ledger that are past their retention."""
     table = StoredTable(spark, args.table)
-    table.replace(upkeep.purge(table.read(), args.as_of), table.label())
+    table.replace(upkeep.purge(table.read(), _as_of(args)))
+
+
+@command("--sources", "--table", "--output", "--expire")
+def ledger_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply all calls to the stored ledger day by day, and write a summary of each day."""
+    table, calls = _open_ledger(spark, args)
+    run_daily(table, calls, _verdicts(spark, args)).write.parquet(args.output)
+    if args.expire and (left := table.expire()):
+        log.warning("earlier runs left %d folder(s); `unused-folders` lists them", len(left))
+
+
+@command("--table")
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer uses; they still hold purged rows."""
+    for folder in StoredTable(spark, args.table).unused_folders():
+        print(folder)
 
 
 @command("--sources", "--output")
@@ -186,7 +253,7 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def headcount(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the headcount of a range of months."""
     sources = Sources.from_folder(spark, args.sources)
-    backfill_headcount(sources, args.output, args.since, args.as_of)
+    backfill_headcount(sources, args.output, args.since, _as_of(args))
 
 
 @command("job", "--sources", "--arrivals", "--table", "--checkpoint", "--interval", "--as-of")
@@ -195,10 +262,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     sources, table = _open(spark, args)
     rows = read_stream(spark, STREAMS[args.job], args.arrivals)
     schedule = Schedule(args.checkpoint, args.interval)
-    journal = StoredTable(spark, f"{args.table}/journal")
+    journal = CallJournal(spark, f"{args.table}/journal")
     match args.job:
         case "job-snapshot":
-            running = jobs.keep_job_snapshot(rows, table, args.as_of, schedule)
+            running = jobs.keep_job_snapshot(rows, table, _as_of(args, resumed=table), schedule)
         case "job-changes":
             quarantine = StoredTable(spark, f"{args.table}/quarantine")
             running = jobs.send_job_changes(rows, sources, table, quarantine, schedule)
@@ -211,7 +278,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
             running = ledger.keep_ledger(rows, opening, table, journal, schedule)
         case _:
             running = ledger.watch_handshakes(rows, table, journal, schedule)
-    running.awaitTermination()
+    finish(running)
 
 
 @command("query", "--sources", "--output", "--as-of", "--term")
@@ -219,7 +286,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its result to a new Parquet folder."""
     function = QUERIES[args.query]
     takes = inspect.signature(function).parameters
-    given = {"as_of": args.as_of} if "as_of" in takes else {}
+    given = {"as_of": _as_of(args)} if "as_of" in takes else {}
     if "term" in takes:
         given["term"] = Sources.from_folder(spark, args.sources).resolve_term(args.term)
     function(spark, args.sources, **given).write.parquet(args.output)
@@ -240,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         )
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
-        subparser.set_defaults(run=function, as_of=datetime.now().replace(microsecond=0))
+        subparser.set_defaults(run=function)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -259,13 +326,27 @@ def _query_list() -> str:
     return "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
 
 
+def _as_of(args: argparse.Namespace, resumed: StoredTable | None = None) -> datetime:
+    """The given time, or else that of the table whose job is being resumed, or else the present."""
+    stored = resumed and labelled_as_of(resumed.label())
+    return args.as_of or stored or datetime.now().replace(microsecond=0)
+
+
+def _settings(args: argparse.Namespace) -> FeedSettings:
+    return FeedSettings.from_file(args.settings) if args.settings else FeedSettings()
+
+
+def _verdicts(spark: SparkSession, args: argparse.Namespace) -> StoredTable:
+    return StoredTable(spark, f"{args.table}/verdicts")
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, StoredTable]:
     return Sources.from_folder(spark, args.sources), StoredTable(spark, args.table)
 
 
-def _open_ledger(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, StoredTable]:
-    """On first use, the stored ledger starts as a copy of the source table."""
+def _open_ledger(spark: SparkSession, args: argparse.Namespace) -> tuple[StoredTable, DataFrame]:
+    """The stored ledger, which starts as a copy of the source table, and the calls."""
     sources, table = _open(spark, args)
     if not table.exists():
         table.replace(sources.table("grant_ledger"))
-    return sources, table
+    return table, sources.raw("ledger_calls")

@@ -9,6 +9,10 @@ class SchemaError(RosterfeedError):
     """A source table lacks a declared column or stores it with another type."""
 
 
+class SettingsError(RosterfeedError):
+    """A setting is unknown or malformed."""
+
+
 class TermError(RosterfeedError):
     """No term was given, and the code table does not name exactly one current term."""
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfeed.plans.defaults import AS_OF, scratch_table
-from rosterfeed.plans.ledger import replay, reports, upkeep
+from rosterfeed.plans.ledger import daily, replay, reports, upkeep
 from rosterfeed.sources.catalog import Sources
 
 
@@ -45,6 +45,16 @@ def ledger_active_token(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return upkeep.active_token(_ledger(spark, data_dir), as_of)
 
 
+def ledger_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's batch of calls does to one stored ledger, with one batch sent twice."""
+    table = scratch_table(spark, "ledger")
+    table.replace(_ledger(spark, data_dir))
+    calls, verdicts = _calls(spark, data_dir), scratch_table(spark, "verdicts")
+    summary = daily.run_daily(table, calls, verdicts, retry_drill=True)
+    table.expire()
+    return summary
+
+
 def ledger_call_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each logged call should have got."""
     return replay.replay_calls(_ledger(spark, data_dir), _calls(spark, data_dir))

@@ -22,7 +22,8 @@ from rosterfeed.plans.ledger.calls import (
     grants,
     requested_rows,
 )
-from rosterfeed.sources.tables import StoredTable
+from rosterfeed.sources.scratch import materialize
+from rosterfeed.sources.tables import Batch, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +39,40 @@ def with_requests(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 def register_requests(table: StoredTable, calls: DataFrame, batch: str | None = None) -> int:
     """Append the register calls to a stored ledger; returns how many lacked a state.
 
-    Name the `batch` to make a retry harmless.
+    A named `batch` is applied once, however much later it is submitted again.
     """
-    table.append(requested_rows(calls).drop("call_id"), label=batch)
+    table.append(requested_rows(calls).drop("call_id"), _named(REGISTER, batch))
     skipped = distinct_calls(calls, REGISTER).where(F.isnull("state_code")).count()
     log.info("%d register call(s) were skipped for lack of a state", skipped)
     return skipped
 
 
+def check_states(
+    table: StoredTable, calls: DataFrame, verdicts: StoredTable, batch: str | None = None
+) -> DataFrame:
+    """Judge the check calls by a stored ledger; append the verdicts, once per named `batch`."""
+    judged = materialize(validate_states(table.read(), calls))
+    verdicts.append(judged, _named(CHECK, batch))
+    return judged
+
+
+def store_grants(
+    table: StoredTable,
+    calls: DataFrame,
+    batch: str | None = None,
+    lifetimes: Lifetimes = STANDARD_LIFETIMES,
+) -> datetime | None:
+    """Store the purge and the grants of the fulfil calls in one change, once per named `batch`.
+
+    Returns the time of the purge, or None if the ledger was left as it was.
+    """
+    named = _named(FULFIL, batch)
+    if table.has_applied(named) or (last_call := _last_fulfil(calls)) is None:
+        return None
+    table.replace(_grant(purge(table.read(), last_call, lifetimes), calls, lifetimes), batch=named)
+    return last_call
+
+
 def validate_states(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """The verdict on each check call: valid only if exactly one pending row has its state."""
     checks = distinct_calls(calls, CHECK)
@@ -73,10 +100,11 @@ def fulfil_grants(
     A state with several pending rows gets nothing, and no stored token is overwritten. Without
     fulfil calls the ledger is unchanged.
     """
-    last_call = calls_of(calls, FULFIL).agg(F.max("called_at")).first()[0]
-    if last_call is None:
-        return ledger
-    kept = purge(ledger, last_call, lifetimes)
+    last_call = _last_fulfil(calls)
+    return _grant(purge(ledger, last_call, lifetimes), calls, lifetimes) if last_call else ledger
+
+
+def _grant(kept: DataFrame, calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
     sole = _pending_counts(kept).where(F.col("pending_rows") == 1)
     earliest = top_per_key(grants(calls), ["state_code"], [F.asc("called_at"), F.asc("call_id")])
     accepted = earliest.join(sole, "state_code", "left_semi")
@@ -109,6 +137,14 @@ def active_token(ledger: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def _named(call_type: str, batch: str | None) -> Batch | None:
+    return Batch(f"{call_type} {batch}") if batch else None
+
+
+def _last_fulfil(calls: DataFrame) -> datetime | None:
+    return calls_of(calls, FULFIL).agg(F.max("called_at")).first()[0]
+
+
 def _pending_counts(ledger: DataFrame) -> DataFrame:
     pending = ledger.where(F.isnull("access_token"))
     return pending.groupBy("state_code").agg(F.count("*").alias("pending_rows"))

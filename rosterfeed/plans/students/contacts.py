@@ -85,7 +85,9 @@ def with_latest_contacts(people: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def with_mailing_address(people: DataFrame, addresses: DataFrame) -> DataFrame:
+def with_mailing_address(
+    people: DataFrame, addresses: DataFrame, no_street: str = NO_STREET
+) -> DataFrame:
     """Add the four mailing columns to a frame with one row per `pidm`.
 
     The current address of a type is the one with the greatest sequence number. Each field falls
@@ -107,7 +109,7 @@ def with_mailing_address(people: DataFrame, addresses: DataFrame) -> DataFrame:
     return (
         people.join(current, "pidm", "left")
         .select(*people.columns, *values, types_used.alias("types_used"))
-        .fillna({"mailing_street1": NO_STREET})
+        .fillna({"mailing_street1": no_street})
     )
 
 

@@ -1,4 +1,4 @@
-"""Reports that explain who is missing from the student feed, and why."""
+"""Reports that explain who is missing from the student feed and why, and what it garbles."""
 
 from __future__ import annotations
 
@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.operators.joins import flag_matches, join_splittable, union_all
+from rosterfeed.functions.contacts import format_phone
+from rosterfeed.operators.joins import flag_matches, join_splittable, keep_matching, union_all
+from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.records import ACTIVE_STUDENT, current_names, is_live
+from rosterfeed.plans.students.contacts import (
+    CELL_PHONE,
+    MAILING_PHONE,
+    contact_rank,
+    feed_contacts,
+)
 from rosterfeed.plans.students.population import (
     ACTIVE_CURRICULUM,
     LISTED_PROGRAMS,
@@ -16,6 +24,7 @@ from rosterfeed.plans.students.population import (
     latest_curriculum,
     listed_curricula,
 )
+from rosterfeed.plans.students.roster import student_population
 from rosterfeed.sources.catalog import Sources
 
 # What the feed asks of a person, in order, and the reason given when that is the first lack.
@@ -124,3 +133,38 @@ def _last_records(records: DataFrame) -> DataFrame:
     active = F.col("stst_code").eqNullSafe(ACTIVE_STUDENT)
     last = F.max(F.struct(F.col("term_code_eff").alias("last_term"), active.alias("is_active")))
     return records.groupBy("pidm").agg(last.alias("last")).select("pidm", "last.*")
+
+
+def garbled_phones(sources: Sources, term: str) -> DataFrame:
+    """The phones that the feed sends for students wrongly, with the `problem` of each.
+
+    It is `no_area` if a number is not sent for lack of an area code, `truncated` if it loses
+    digits, and `malformed` if what is sent is not `AAA-NNN-NNNN`.
+    """
+    students = student_population(sources, term)
+    phones = feed_contacts(sources).where(
+        (F.col("kind") == "PHONE") & F.col("type_code").isin(CELL_PHONE, MAILING_PHONE)
+    )
+    theirs = keep_matching(phones, students, ["pidm"])
+    area, number = F.col("phone_area"), F.col("phone_number")
+    sent = format_phone(area, number)
+    stored_digits, sent_digits = (
+        F.regexp_count(text, F.lit("[0-9]")) for text in (F.concat_ws("", area, number), sent)
+    )
+    lost = stored_digits - sent_digits
+    problem = (
+        F.when(area.isNull() & (lost > 0), "no_area")
+        .when(lost > 0, "truncated")
+        .when(area.isNotNull() & ~sent.rlike(r"\A[0-9]{3}-[0-9]{3}-[0-9]{4}\z"), "malformed")
+    )
+    field_name = F.when(F.col("type_code") == CELL_PHONE, "cell_phone").otherwise("phone")
+    reviewed = top_per_key(theirs, ["pidm", "type_code"], [contact_rank()]).select(
+        "pidm",
+        field_name.alias("field_name"),
+        area,
+        number,
+        sent.alias("feed_value"),
+        lost.alias("lost_digits"),
+        problem.alias("problem"),
+    )
+    return reviewed.dropna(subset="problem")

@@ -80,12 +80,13 @@ def build_student_table(
     term: str | None = None,
     programs: Sequence[str] = LISTED_PROGRAMS,
     lexical: bool = False,
+    no_street: str = NO_STREET,
 ) -> DataFrame:
     """Replace the stored roster and return it. Without a term, the current one is used."""
     with step("build student roster"):
         term = sources.resolve_term(term)
         log.info("building the student roster for term %s", term)
-        table.replace(student_roster(sources, term, programs, lexical), label=term_label(term))
+        table.replace(student_roster(sources, term, programs, lexical, no_street), term_label(term))
         return table.read()
 
 
@@ -111,13 +112,15 @@ def read_student_feed(
     latest_birth_year: int,
     labels: Sequence[str] = LABELS,
     date_format: str = DATE_FORMAT,
+    no_street: str = NO_STREET,
 ) -> DataFrame:
     """Load a delivered feed with types and without placeholders; quarantine broken records.
 
     A two-digit year of birth is read as the latest such year up to `latest_birth_year`.
     """
     fields = read_feed(spark, path, feed_layout(labels), quarantine)
-    missing = {name: F.nullif(name, F.lit(text)) for name, text in PLACEHOLDERS.items()}
+    placeholders = PLACEHOLDERS | {"mailing_street1": no_street}
+    missing = {name: F.nullif(name, F.lit(text)) for name, text in placeholders.items()}
     typed = {
         "date_of_birth": parse_past_date("date_of_birth", date_format, latest_birth_year),
         "grad_year": F.col("grad_year").try_cast("int"),

@@ -97,6 +97,11 @@ def curriculum_order_discrepancies(spark: SparkSession, data_dir: str) -> DataFr
     return diagnostics.order_discrepancies(Sources.from_folder(spark, data_dir))
 
 
+def truncated_phone_numbers(spark: SparkSession, data_dir: str, term: str = TERM) -> DataFrame:
+    """Students' phone numbers that lose or garble digits in the feed's format."""
+    return diagnostics.garbled_phones(Sources.from_folder(spark, data_dir), term)
+
+
 def _deliver(spark: SparkSession, data_dir: str, term: str | None) -> Delivery:
     table = scratch_table(spark, "student-roster")
     feed.build_student_table(Sources.from_folder(spark, data_dir), table, term)

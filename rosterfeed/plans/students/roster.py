@@ -13,6 +13,7 @@ from rosterfeed.operators.joins import join_splittable, keep_matching, union_all
 from rosterfeed.plans.records import current_names
 from rosterfeed.plans.steps import step
 from rosterfeed.plans.students.contacts import (
+    NO_STREET,
     feed_addresses,
     feed_contacts,
     preferred_emails,
@@ -52,19 +53,27 @@ ROSTER_COLUMNS = (
 
 
 def student_roster(
-    sources: Sources, term: str, programs: Sequence[str] = LISTED_PROGRAMS, lexical: bool = False
+    sources: Sources,
+    term: str,
+    programs: Sequence[str] = LISTED_PROGRAMS,
+    lexical: bool = False,
+    no_street: str = NO_STREET,
 ) -> DataFrame:
     """Active students on their latest listed program, with demographics and contact details.
 
     A student needs a current name, a sign-on id, a known ethnicity and a known program. Several
     names, programs, graduation years or preferred e-mails give several rows.
     """
-    students = materialize(_students(sources, term, programs, lexical))
-    return _with_contact_details(sources, students).select(*ROSTER_COLUMNS)
+    sources.hot_people(("curricula", "student_terms", "person_names", "contacts", "addresses"))
+    students = materialize(student_population(sources, term, programs, lexical))
+    return _with_contact_details(sources, students, no_street).select(*ROSTER_COLUMNS)
 
 
 @per_person("curricula", "student_terms", "person_names")
-def _students(sources: Sources, term: str, programs: Sequence[str], lexical: bool) -> DataFrame:
+def student_population(
+    sources: Sources, term: str, programs: Sequence[str] = LISTED_PROGRAMS, lexical: bool = False
+) -> DataFrame:
+    """The roster's rows before contact details are added, which drops none of them."""
     placement = sources.placement
     names = current_names(sources).select("pidm", "public_id", "first_name", "last_name")
     students = latest_curriculum(sources, programs, lexical)
@@ -96,7 +105,7 @@ def _with_title(rows: DataFrame, codes: DataFrame, code: str, title: str) -> Dat
 
 
 @per_person("contacts", "addresses", "person_names")
-def _with_contact_details(sources: Sources, students: DataFrame) -> DataFrame:
+def _with_contact_details(sources: Sources, students: DataFrame, no_street: str) -> DataFrame:
     """Few people are students, so the others' rows are dropped before any is ranked."""
     placement = sources.placement
     students = students.where(sources.members)
@@ -106,7 +115,7 @@ def _with_contact_details(sources: Sources, students: DataFrame) -> DataFrame:
         return placement.join(rows, people, ["pidm"], "left_semi")
 
     details = with_latest_contacts(people, theirs(feed_contacts(sources)))
-    details = with_mailing_address(details, theirs(feed_addresses(sources)))
+    details = with_mailing_address(details, theirs(feed_addresses(sources)), no_street)
     reachable = placement.join(students, details, ["pidm"])
     return placement.left_join_many(reachable, theirs(preferred_emails(sources)), ["pidm"])
 
@@ -123,6 +132,7 @@ def refresh_student_table(
     term: str | None = None,
     programs: Sequence[str] = LISTED_PROGRAMS,
     lexical: bool = False,
+    no_street: str = NO_STREET,
 ) -> DataFrame:
     """Bring a stored roster up to date for the people that `arrivals` touch.
 
@@ -134,7 +144,8 @@ def refresh_student_table(
         if table.label() != term_label(term):
             raise TableError(f"'{table.path}' holds no roster of term {term}; build one first")
         touched = materialize(union_all(rows.select("pidm") for rows in arrivals).distinct())
-        rebuilt = materialize(student_roster(sources.for_people(touched), term, programs, lexical))
+        theirs = sources.for_people(touched)
+        rebuilt = materialize(student_roster(theirs, term, programs, lexical, no_street))
         stored = keep_matching(table.read(), touched, ["pidm"])
         changed = materialize(changed_keys(compare_rows(stored, rebuilt), ["pidm"]))
         gone = changed.where(F.col("rows_after") == 0)

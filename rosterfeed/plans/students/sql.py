@@ -203,3 +203,23 @@ FROM {_winning_programs("(activity_day, seqno)")} a
 JOIN {_winning_programs("concat(activity_day, seqno)")} b USING (pidm)
 WHERE a.seqno <> b.seqno
 """
+
+GARBLED_PHONES = f"""
+WITH winners AS (
+    SELECT DISTINCT ON (pidm, tele_code) pidm,
+           if(tele_code = 'CEL', 'cell_phone', 'phone') AS field_name, phone_area, phone_number
+    FROM {CONTACTS}
+    WHERE kind = 'PHONE' AND tele_code IN ('CEL', 'MA') AND status_ind IS NULL
+    ORDER BY pidm, tele_code, activity_date DESC NULLS FIRST, phone_area, phone_number
+), sent AS (
+    SELECT DISTINCT w.*, if(field_name = 'phone', phone, cell_phone) AS feed_value,
+           (len(regexp_extract_all(concat(phone_area, phone_number), '[0-9]'))
+            - len(regexp_extract_all(feed_value, '[0-9]')))::INT AS lost_digits
+    FROM winners w JOIN ({STUDENT_ROSTER}) USING (pidm)
+)
+SELECT *, CASE
+    WHEN lost_digits > 0 THEN if(phone_area IS NULL, 'no_area', 'truncated')
+    WHEN phone_area IS NOT NULL AND regexp_replace(feed_value, '[0-9]', '0', 'g') <> '000-000-0000'
+        THEN 'malformed' END AS problem
+FROM sent WHERE problem IS NOT NULL
+"""

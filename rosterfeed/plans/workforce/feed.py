@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfeed.errors import AmbiguousLookupError
-from rosterfeed.plans.steps import step
+from rosterfeed.plans.steps import as_of_label, step
 from rosterfeed.plans.workforce.assignments import STANDARD_RULES, JobRules
 from rosterfeed.plans.workforce.roster import ROSTER_COLUMNS, roster_and_conflicts
 from rosterfeed.sources.catalog import Sources
@@ -17,7 +19,8 @@ from rosterfeed.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
-LAYOUT = Layout(ROSTER_COLUMNS, [name.upper() for name in ROSTER_COLUMNS], delimiter="\t")
+LABELS = tuple(name.upper() for name in ROSTER_COLUMNS)
+LAYOUT = Layout(ROSTER_COLUMNS, LABELS, delimiter="\t")
 
 
 def conflicts_table(table: StoredTable) -> StoredTable:
@@ -59,10 +62,12 @@ def export_workforce_feed(
     strict: bool = False,
     file_name: str | None = None,
     sanitize: bool = False,
+    labels: Sequence[str] = LABELS,
 ) -> Delivery:
     """Write the feed from the stored roster alone."""
     with step("export workforce feed"):
-        return write_feed(table.read(), LAYOUT, folder, strict, file_name, sanitize)
+        layout = replace(LAYOUT, labels=labels)
+        return write_feed(table.read(), layout, folder, strict, file_name, sanitize)
 
 
 def run_workforce_feed(
@@ -76,6 +81,7 @@ def run_workforce_feed(
     sanitize: bool = False,
     rules: JobRules = STANDARD_RULES,
     resume: bool = False,
+    labels: Sequence[str] = LABELS,
 ) -> Delivery:
     """Build, then export. Each step replaces its output, so a stopped run is just started again.
 
@@ -85,13 +91,15 @@ def run_workforce_feed(
         log.info("the workforce roster as of %s is already built", as_of)
     else:
         build_workforce_table(sources, table, as_of, term, strict, rules)
-    return export_workforce_feed(table, folder, strict, file_name, sanitize)
+    return export_workforce_feed(table, folder, strict, file_name, sanitize, labels)
 
 
-def read_workforce_feed(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+def read_workforce_feed(
+    spark: SparkSession, path: str, quarantine: str, labels: Sequence[str] = LABELS
+) -> DataFrame:
     """Load a delivered feed into the roster's columns, and quarantine its broken records."""
-    return read_feed(spark, path, LAYOUT, quarantine)
+    return read_feed(spark, path, replace(LAYOUT, labels=labels), quarantine)
 
 
 def _run_label(as_of: datetime, term: str, strict: bool, rules: JobRules) -> str:
-    return f"as of {as_of}, term {term}, strict {strict}, {rules}"
+    return as_of_label(as_of, f"term {term}", f"strict {strict}", rules)

@@ -11,6 +11,7 @@ from rosterfeed.operators.joins import union_all
 from rosterfeed.plans.defaults import AS_OF, TERM, month_start_before, scratch_table
 from rosterfeed.plans.deltas import write_delta
 from rosterfeed.plans.workforce import assignments, changes, diagnostics, feed, lookups, members
+from rosterfeed.plans.workforce.exits import upcoming_exits
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.feeds import Delivery
 from rosterfeed.sources.scratch import scratch_path
@@ -123,6 +124,13 @@ def workforce_exclusion_reasons(
     return diagnostics.exclusion_reasons(Sources.from_folder(spark, data_dir), as_of)
 
 
+def upcoming_workforce_exits(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """When and why each open assignment will leave the feed."""
+    return upcoming_exits(Sources.from_folder(spark, data_dir), as_of)
+
+
 def ambiguous_lookup_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, term: str = TERM
 ) -> DataFrame:

@@ -251,3 +251,32 @@ SELECT rule_name, orgn_code, count(DISTINCT (pidm, posn, suff)) AS job_count,
 FROM (SELECT *, bool_or(kept) OVER (PARTITION BY rule_name, pidm) AS stays FROM judged)
 GROUP BY rule_name, orgn_code
 """
+
+UPCOMING_EXITS = f"""
+WITH open_jobs AS (SELECT DISTINCT pidm, posn, suff FROM ({OPEN_ASSIGNMENTS})),
+versions AS (FROM {JOBS} JOIN open_jobs USING (pidm, posn, suff)),
+contracts AS (
+    FROM {CONTRACTS} JOIN open_jobs USING (pidm, posn, suff) WHERE contract_type IN ('P', 'S')
+), moments AS (
+    SELECT pidm, posn, suff, effective_date AS moment FROM versions
+    UNION SELECT pidm, posn, suff, end_date FROM contracts
+    UNION SELECT pidm, posn, suff, nchg_date
+          FROM versions JOIN {ORGANISATIONS} ON code = orgn_code_ts
+), in_effect AS (
+    SELECT *, EXISTS (FROM {ORGANISATIONS} o WHERE o.code = orgn_code_ts
+                      AND o.eff_date <= moment AND moment < o.nchg_date) AS placed
+    FROM moments JOIN versions USING (pidm, posn, suff)
+    WHERE moment > {NOW} AND moment < TIMESTAMP '2099-12-31' AND effective_date <= moment
+    QUALIFY rank() OVER (PARTITION BY pidm, posn, suff, moment ORDER BY effective_date DESC) = 1
+), tested AS (
+    SELECT pidm, posn, suff, moment, CASE
+        WHEN bool_or(job_status IN ('A', 'B')) IS NOT TRUE THEN 'status'
+        WHEN bool_or({ELIGIBLE}) IS NOT TRUE THEN 'class'
+        WHEN bool_or({ELIGIBLE} AND placed) IS NOT TRUE THEN 'organisation'
+        WHEN NOT bool_or(coalesce(end_date > moment, true)) THEN 'contract_ended' END AS reason
+    FROM in_effect JOIN contracts USING (pidm, posn, suff) GROUP BY pidm, posn, suff, moment
+)
+SELECT pidm, posn, suff, min(moment) AS exit_at, arg_min(reason, moment) AS reason
+FROM open_jobs LEFT JOIN (FROM tested WHERE reason IS NOT NULL) USING (pidm, posn, suff)
+GROUP BY pidm, posn, suff
+"""

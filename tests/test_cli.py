@@ -1,15 +1,18 @@
+import re
 import shutil
+from datetime import datetime
 
 import pytest
 
 from rosterfeed import StoredTable
 from rosterfeed.cli import main
+from rosterfeed.plans.delivery.settings import EXAMPLE_SETTINGS
 from rosterfeed.plans.history.sql import MONTHLY_HEADCOUNT
 from rosterfeed.plans.ledger.sql import FULFILLED_LEDGER
 from rosterfeed.plans.students.sql import ACTIVE_STUDENTS, STUDENT_FEED_LINES
 from rosterfeed.plans.workforce.sql import JOBS_IN_EFFECT, WORKFORCE_FEED_LINES
 from rosterfeed.streaming.jobs import read_job_snapshot
-from tests.support import assert_matches_sql, run_sql, sample_data
+from tests.support import assert_matches_sql, bag, run_sql, sample_data, write_tables
 
 
 @pytest.fixture
@@ -33,11 +36,11 @@ def assert_file_holds(path, sources, sql):
 
 
 def test_workforce_run(call, sources, tmp_path):
-    status = call(
-        "workforce-run --sources {sources} --table {out}/roster --feed {out}"
-        " --as-of 2025-10-01 --file-name workforce.txt"
-    )
-    assert status == 0
+    run = "workforce-run --sources {sources} --table {out}/roster --feed {out}"
+    assert call(f"{run} --as-of 2025-10-01 --file-name workforce.txt") == 0
+    assert_file_holds(tmp_path / "workforce.txt", sources, WORKFORCE_FEED_LINES)
+    assert call(f"{run} --resume") == 0
+    assert len(list(tmp_path.glob("roster/commits/*.json"))) == 1
     assert_file_holds(tmp_path / "workforce.txt", sources, WORKFORCE_FEED_LINES)
 
 
@@ -65,11 +68,9 @@ def test_a_query_uses_the_current_term(spark, call, sources, tmp_path):
 def test_a_stream_takes_the_files_that_have_arrived(spark, call, sources, tmp_path):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{sources}/jobs.parquet", tmp_path / "in")
-    status = call(
-        "stream job-snapshot --sources {sources} --arrivals {out}/in --table {out}/jobs"
-        " --checkpoint {out}/progress --as-of 2025-10-01"
-    )
-    assert status == 0
+    run = "stream job-snapshot --sources {sources} --arrivals {out}/in --table {out}/jobs"
+    assert call(run + " --checkpoint {out}/progress --as-of 2025-10-01") == 0
+    assert call(run + " --checkpoint {out}/progress") == 0
     snapshot = read_job_snapshot(StoredTable(spark, f"{tmp_path}/jobs"))
     assert_matches_sql(snapshot, sources, JOBS_IN_EFFECT)
 
@@ -81,3 +82,46 @@ def test_headcount_can_be_stored_a_few_months_at_a_time(spark, call, sources, tm
     stored = spark.read.parquet(str(tmp_path)).selectExpr("month_start", "* EXCEPT (month_start)")
     expected = f"FROM ({MONTHLY_HEADCOUNT}) WHERE month_start >= '2025-07-01'"
     assert_matches_sql(stored, sources, expected)
+
+
+def test_checks_and_fetches_see_what_was_registered_and_granted(spark, call, tmp_path):
+    """The state and the token are made up."""
+    made = {"called_at": datetime(2025, 10, 1), "state_code": "a", "access_token": "made-up"}
+    kinds = enumerate(["register", "check", "fulfil"])
+    calls = [made | {"call_id": number, "call_type": kind} for number, kind in kinds]
+    folder = write_tables(tmp_path / "sources", {"ledger_calls": calls})
+    for stage in ("register", "check --batch before", "fulfil", "check --batch after"):
+        assert call(f"ledger-{stage} --sources {folder} --table {{out}}/ledger") == 0
+    assert call("ledger-fetch --table {out}/ledger --as-of 2025-10-01 --output {out}/token") == 0
+    verdicts = StoredTable(spark, f"{tmp_path}/ledger/verdicts").read()
+    assert bag(verdicts, "pending_rows", "verdict") == bag([(1, "Valid"), (0, "Invalid")])
+    assert bag(spark.read.parquet(f"{tmp_path}/token")) == bag([(1, "made-up")])
+
+
+def test_settings_reach_the_student_commands(call, tmp_path):
+    given = f"--table {{out}}/roster --settings {EXAMPLE_SETTINGS}"
+    assert call(f"student-build --sources {{sources}} {given}") == 0
+    assert call(f"student-export --feed {{out}} {given}") == 0
+    feed = (tmp_path / "students.csv").read_text()
+    assert feed.startswith('"Campus ID","First Name"')
+    assert re.search(r'"\d{4}-\d\d-\d\d"', feed) and '"LIC-' not in feed
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "[staff]",
+        "workforce = 3",
+        "[students]\ncolour = 'red'",
+        "[students]\nversion_order = 'random'",
+        "[students]\ndate_format = 'YYYY-DD'",
+        "[students]\nfile_name = '../students.csv'",
+        "[students.labels]\nshoe_size = 'Shoes'",
+        "[workforce]\nstatuses = 'A'",
+        "[workforce",
+    ],
+)
+def test_bad_settings_are_refused_before_anything_is_written(call, tmp_path, text):
+    (tmp_path / "settings.toml").write_text(text)
+    assert call("deliver --sources {sources} --output {out}/to --settings {out}/settings.toml") == 1
+    assert not (tmp_path / "to").exists()

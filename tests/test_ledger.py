@@ -10,7 +10,7 @@ from rosterfeed import Sources
 from rosterfeed.operators.placement import HOT_KEY_SETTING
 from rosterfeed.plans.ledger import queries, replay, upkeep
 from tests.ledger_by_hand import RETENTION, TOKEN_LIFE, apply_by_hand
-from tests.support import bag, read_records, settings
+from tests.support import bag, read_records, sample_data, settings
 
 NOW, SECOND, DAY = datetime(2025, 10, 1), timedelta(seconds=1), timedelta(days=1)
 
@@ -113,3 +113,41 @@ def test_purge_and_expiry_boundaries(make_sources):
     assert bag(upkeep.purge(ledger, NOW), "state_code") == bag([("kept",), ("undated",)])
     assert bag(upkeep.active_token(ledger, NOW)) == bag([(0, "NoActive")])
     assert bag(upkeep.active_token(ledger, NOW - SECOND)) == bag([(3, "made-up")])
+
+
+def test_the_daily_run_equals_applying_each_days_stages_by_hand(spark):
+    folder = sample_data("sf0.001")
+    ledger = read_records(folder, "grant_ledger")
+    calls = {call["call_id"]: call for call in read_records(folder, "ledger_calls")}.values()
+    calls = sorted(calls, key=lambda call: (call["called_at"], call["call_id"]))
+
+    def pending(call):
+        own = [row for row in ledger if call["state_code"] == row["state_code"] != ""]
+        return [row for row in own if not row["access_token"]]
+
+    summary = queries.ledger_daily_run(spark, folder).orderBy("batch_day").collect()
+    assert [row.batch_day for row in summary] == sorted({c["called_at"].date() for c in calls})
+    for day, *counts, token in summary:
+        requests, checks, fulfils = (
+            [call for call in calls if (call["called_at"].date(), call["call_type"]) == (day, kind)]
+            for kind in ("register", "check", "fulfil")
+        )
+        added = [
+            dict(state_code=call["state_code"], entered_dt=call["called_at"], access_token=None)
+            for call in requests
+            if call["state_code"]
+        ]
+        ledger += added
+        valid, before, granted = sum(len(pending(call)) == 1 for call in checks), len(ledger), 0
+        cutoff = fulfils[-1]["called_at"] - RETENTION if fulfils else datetime.min
+        ledger = [row for row in ledger if (row["entered_dt"] or cutoff) >= cutoff]
+        for call in fulfils:
+            if call["access_token"] and len(waiting := pending(call)) == 1:
+                expiry, granted = call["called_at"] + TOKEN_LIFE, granted + 1
+                waiting[0].update(access_token=call["access_token"], expire_dt=expiry)
+        midnight = datetime(day.year, day.month, day.day) + DAY
+        tokens = [row for row in ledger if row["access_token"] and row["expire_dt"]]
+        active = [row["access_token"] for row in tokens if row["expire_dt"] > midnight]
+        invalid, purged = len(checks) - valid, before - len(ledger)
+        assert counts == [len(added), valid, invalid, purged, granted, len(ledger), len(active)]
+        assert token in (active or ["NoActive"])

@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rosterfeed.plans.delivery import queries as delivery
+from rosterfeed.plans.delivery import sql as delivery_sql
 from rosterfeed.plans.enrolment import queries as enrolment
 from rosterfeed.plans.enrolment import sql as enrolment_sql
 from rosterfeed.plans.history import queries as history
@@ -37,6 +39,7 @@ EXPECTED = {
     workforce.workforce_rule_change_impact: workforce_sql.RULE_CHANGE_IMPACT,
     workforce.workforce_feed_delta: workforce_sql.WORKFORCE_FEED_DELTA,
     workforce.workforce_history_merge: workforce_sql.WORKFORCE_HISTORY,
+    workforce.upcoming_workforce_exits: workforce_sql.UPCOMING_EXITS,
     students.student_feed_run: students_sql.NEXT_TERM_FEED_LINES,
     students.student_roster_build: students_sql.STUDENT_ROSTER,
     students.student_feed_export: students_sql.STUDENT_FEED_LINES,
@@ -50,6 +53,10 @@ EXPECTED = {
     students.student_exclusion_reasons: students_sql.STUDENT_EXCLUSION_REASONS,
     students.students_missed_by_term_floor: students_sql.MISSED_BY_TERM_FLOOR,
     students.curriculum_order_discrepancies: students_sql.CURRICULUM_ORDER_DISCREPANCIES,
+    students.truncated_phone_numbers: students_sql.GARBLED_PHONES,
+    delivery.feed_delivery_run: delivery_sql.DELIVERED_RECORDS,
+    delivery.feed_reconciliation: delivery_sql.RECONCILED_SIGN_ONS,
+    delivery.stale_feed_members: delivery_sql.STALE_MEMBERS,
     ledger.ledger_register_requests: ledger_sql.LEDGER_WITH_REQUESTS,
     ledger.ledger_validate_states: ledger_sql.STATE_VERDICTS,
     ledger.ledger_fulfil_grants: ledger_sql.FULFILLED_LEDGER,

@@ -122,8 +122,20 @@ def test_rule(roster, rule):
     assert sorted(row[column] for row in roster if row.pidm == list(RULES).index(rule)) == expected
 
 
-def test_56_programs_are_listed():
-    assert len(set(LISTED_PROGRAMS)) == 56
+# The codes of the programs that the receiver of the feed expects.
+EXPECTED_PROGRAMS = """
+    BA-ARET BA-CHET BA-ECCT BA-ECHT BA-ECST BA-EHIT BA-ELET BA-EMIT BA-ENGT BA-ESCT BA-ESIT BA-ESPT
+    BA-GERT BA-JOUT BA-LATT BA-LSCT BA-MATT BA-MLFT BA-MLJT BA-MLST BA-PEHT BA-PHYT BA-SOST BA-THET
+    BME-MUET
+    BS-ARET BS-CHET BS-ECCT BS-ECHT BS-ECST BS-EHIT BS-ELET BS-EMIT BS-ENGT BS-ESCT BS-ESIT BS-ESPT
+    BS-FRNT BS-GERT BS-JOUT BS-LATT BS-LSCT BS-MATT BS-MLFT BS-MLJT BS-MLST BS-PEHT BS-PHYT BS-SOST
+    BS-THET LIC-ECTT LIC-ETTT LIC-MUIT LIC-STTT MA-COUT MA-SEDT
+""".split()
+
+
+def test_the_56_expected_programs_are_listed():
+    assert len(EXPECTED_PROGRAMS) == 56
+    assert sorted(LISTED_PROGRAMS) == EXPECTED_PROGRAMS
 
 
 def test_as_text_sequence_9_beats_10(make_sources):
