@@ -6,13 +6,14 @@ import io
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfeed.sources.files import Files
-from rosterfeed.sources.scratch import scratch_path, shared_folder
+from rosterfeed.sources.scratch import scratch_path, scratch_scope, shared_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,8 +49,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
     A lost executor then costs part of one step, and the disks hold one step's shuffle at a time.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "corpus"))
+
+
+def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what several steps arrive at, and remove the tables that they staged on the way."""
     path = scratch_path(spark, "corpus")
+    with scratch_scope(spark):
+        return _store(steps(), path)
+
+
+def groups_for(items: int, per_group: int) -> int:
+    """How many groups it takes to hold `per_group` items or fewer in each; at least one."""
+    return max(1, -(-items // per_group))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -57,8 +73,3 @@ def stage(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def groups_for(items: int, per_group: int) -> int:
-    """How many groups it takes to hold `per_group` items or fewer in each; at least one."""
-    return max(1, -(-items // per_group))

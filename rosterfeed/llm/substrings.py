@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rosterfeed.llm.arrays import GOLDEN, changes, columns, merge_spans, mix, ranges, rolling_hashes
 from rosterfeed.llm.key_index import NOT_INDEXED, look_up, read_answers
-from rosterfeed.llm.runtime import groups_for, stage
+from rosterfeed.llm.runtime import groups_for, stage, stage_outcome
 from rosterfeed.llm.shards import SHARD_BYTES, Corpus, base_position, by_shard, texts_of
 
 CROWDED_HITS = 2_000
@@ -56,19 +56,8 @@ def remove_repeated_passages(
     """
     corpus = Corpus.lay_out(docs, id_column, text_column, shard_bytes)
     anchors = _Anchors(window_words, crowded_hits)
-    answers = look_up(corpus.texts, anchors.probes, corpus.total_bytes // BYTES_PER_WORD)
-    hit_columns = "anchor long, position long, length long, lead long, words binary"
-    hits = stage(by_shard(corpus.texts, answers, anchors.hits, hit_columns))
-
-    bucket = F.pmod("anchor", groups_for(hits.count(), HITS_PER_BUCKET))
-    open_hits = hits.where(F.isnotnull("words")).withColumn("anchor", bucket)
-    extended = open_hits.groupBy("anchor").applyInArrow(
-        lambda met: anchors.extend(met), "position long, length long"
-    )
-    settled = hits.where(F.isnull("words")).select("position", "length")
-
     result = corpus.rewrite(
-        stage(extended).unionByName(settled),
+        stage_outcome(docs.sparkSession, lambda: _repeats(corpus, anchors)),
         lambda text: len(text.split()),
         _without,
         f"`{text_column}` binary, n_words long, n_removed long, "
@@ -80,6 +69,20 @@ def remove_repeated_passages(
     return result.select(*(f"`{name}`" for name in kept + added))
 
 
+def _repeats(corpus: Corpus, anchors: _Anchors) -> DataFrame:
+    """Overlapping stretches (`position`, `length`) that together cover the repeated words."""
+    answers = look_up(corpus.texts, anchors.probes, corpus.total_bytes // BYTES_PER_WORD)
+    hit_columns = "anchor long, position long, length long, lead long, words binary"
+    hits = stage(by_shard(corpus.texts, answers, anchors.hits, hit_columns))
+
+    bucket = F.pmod("anchor", groups_for(hits.count(), HITS_PER_BUCKET))
+    open_hits = hits.where(F.isnotnull("words")).withColumn("anchor", bucket)
+    extended = open_hits.groupBy("anchor").applyInArrow(
+        lambda met: anchors.extend(met), "position long, length long"
+    )
+    return extended.unionByName(hits.where(F.isnull("words")).select("position", "length"))
+
+
 class _Words:
     """A shard's words, numbered through all its documents, and its rolling blocks of words.
 

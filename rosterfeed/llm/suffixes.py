@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rosterfeed.llm.arrays import GOLDEN, changes, columns, joined, merge_spans, mix, ranges
 from rosterfeed.llm.key_index import NOWHERE, look_up, read_answers
-from rosterfeed.llm.runtime import stage
+from rosterfeed.llm.runtime import stage, stage_outcome
 from rosterfeed.llm.shards import Corpus, base_position, by_shard, shard_of, texts_of
 from rosterfeed.operators.joins import join_splittable
 
@@ -62,16 +62,23 @@ def remove_repeated_bytes(
     These replace columns of the same names; all others stay. `shard_bytes` changes no result.
     """
     corpus = Corpus.lay_out(docs, id_column, text_column, shard_bytes)
+    return corpus.rewrite(
+        stage_outcome(docs.sparkSession, lambda: _repeats(corpus, min_bytes)),
+        len,
+        _without,
+        "kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>",
+    )
+
+
+def _repeats(corpus: Corpus, min_bytes: int) -> DataFrame:
+    """The stretches (`position`, `length`) of suffixes that stay tied with an earlier one."""
     seeds = _Seeds(min_bytes)
     runs, depth = _first_ranks(corpus, seeds), seeds.depth
     while depth < min_bytes:
         offset = min(depth, min_bytes - depth)
         runs, depth = _double(runs, offset), depth + offset
-
     repeats = runs.where(F.col("rank") < F.col("position"))
-    spans = stage(repeats.select("position", (F.col("length") + min_bytes - 1).alias("length")))
-    fields = "kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
-    return corpus.rewrite(spans, len, _without, fields)
+    return repeats.select("position", (F.col("length") + min_bytes - 1).alias("length"))
 
 
 def _first_ranks(corpus: Corpus, seeds: _Seeds) -> DataFrame:
@@ -166,7 +173,7 @@ class _Seeds:
         return pa.table({"position": positions, "chunk": pa.array(chunks, pa.binary())})
 
     def prefixes(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the first `depth` bytes of each suffix in a shard's chunks, and its offset."""
+        """The hash of the first `depth` bytes of each suffix in the chunks, and its offset."""
         chunks, suffixes = self._unpack(shard)
         sizes = suffixes + self.depth - 1
         words = _words(joined(chunks["chunk"], np.uint8).tobytes())
@@ -236,7 +243,8 @@ def _pair_up(runs: pa.Table, offset: int) -> pa.Table:
     positions, lengths, ranks = columns(runs.sort_by("position"), "position", "length", "rank")
     shifts = ranks - positions
     heads, members = changes(shifts, positions + lengths - np.cumsum(lengths))
-    starts, ends, shifts = positions[heads], (positions + lengths)[heads + members - 1], shifts[heads]
+    starts, shifts = positions[heads], shifts[heads]
+    ends = (positions + lengths)[heads + members - 1]
 
     first_cells = (starts + shifts) // CELL_RANKS + 1
     crossed = (ends + shifts) // CELL_RANKS + 1 - first_cells
