@@ -57,8 +57,10 @@ def near_duplicate_groups(
     result row, also if its id is null or repeated; a group of null ids alone has a null
     `component_id`. Other columns are ignored. `lane_rows` sizes the tasks and changes no result.
     """
-    members = _members(docs, id_column, text_column, shingle_words, max_distance, lane_rows)
-    return members.select(
+    rows = _fingerprinted(docs, id_column, text_column, shingle_words)
+    rooted = stage(_rooted(rows, max_distance, lane_rows))
+    led = join_splittable(rooted.drop("first"), _leaders(rooted), ["root"]).drop("root")
+    return join_splittable(rows, led, ["fingerprint"]).select(
         F.col("row.id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("leader.id").alias("component_id"),
@@ -77,8 +79,8 @@ def drop_near_duplicates(
 
     That is the row with the smallest id; null ids come last, and a repeated row stays once.
     """
-    members = _members(docs, id_column, text_column, shingle_words, max_distance, LANE_ROWS)
-    leaders = members.select(F.col("leader").alias("row")).distinct()
+    fingerprinted = _fingerprinted(docs, id_column, text_column, shingle_words)
+    leaders = _leaders(_rooted(fingerprinted, max_distance, LANE_ROWS)).select("leader").toDF("row")
     rows = docs.select(_row_key(id_column, text_column), F.struct("*").alias("document"))
     return rows.dropDuplicates(["row"]).join(leaders, "row", "left_semi").select("document.*")
 
@@ -169,30 +171,27 @@ class Trie:
             stack.extend(deeper[:, start : start + PAIRS_AT_ONCE] for start in starts)
 
 
-def _members(
-    docs: DataFrame,
-    id_column: str,
-    text_column: str,
-    shingle_words: int,
-    max_distance: int,
-    lane_rows: int,
-) -> DataFrame:
-    """Each `row` with its `fingerprint` and its group's `leader`. Copies are joined only once."""
+def _fingerprinted(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
     rows = annotate(
         docs.select(_row_key(id_column, text_column), F.col(text_column).alias("text")),
         "text",
-        lambda block: [(fingerprint(text, shingle_words),) for text in block],
+        lambda block: [(fingerprint(text, words),) for text in block],
         "fingerprint long",
     )
-    rows = stage(rows.drop("text"))
+    return stage(rows.drop("text"))
+
+
+def _rooted(rows: DataFrame, max_distance: int, lane_rows: int) -> DataFrame:
+    """Each distinct `fingerprint`, its `first` row, and the `root` that names its group."""
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
     links = fingerprint_links(distinct, max_distance, lane_rows).distinct()
     roots = connected_components(links, "a", "b").toDF("fingerprint", "root")
     rooted = join_splittable(distinct, roots, ["fingerprint"], "left")
-    rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    led = join_splittable(rooted.select("fingerprint", "root"), leaders, ["root"])
-    return join_splittable(rows, led.drop("root"), ["fingerprint"])
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first").alias("leader"))
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
