@@ -22,9 +22,9 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 UNREPEATED_BYTES = """
 WITH places AS (
-    SELECT doc_id, hex(encode(text)) AS digits, unnest(range(strlen(text))) AS place FROM documents
+    SELECT doc_id, encode(text) AS bytes, unnest(range(strlen(text))) AS place FROM documents
 ), windows AS (
-    SELECT doc_id, place, substr(digits, 2 * place + 1, 200) AS content FROM places
+    SELECT doc_id, place, hex(bytes[place + 1 : place + 100]) AS content FROM places
 ), judged AS (
     SELECT *, length(content) = 200
               AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS again
