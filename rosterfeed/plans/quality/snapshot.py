@@ -57,7 +57,7 @@ def store_bucketed(sources: Sources, database: str) -> Sources:
         for name in FEED_TABLES:
             rows = sources.raw(name)
             writer = rows.write
-            if "pidm" in rows.columns and not sources.has_hot_people([name]):
+            if "pidm" in rows.columns and not sources.hot_people([name]):
                 writer = rows.repartition(buckets, "pidm").write.bucketBy(buckets, "pidm")
             writer.saveAsTable(f"{database}.{name}", format="parquet")
     return Sources.from_database(spark, database)
