@@ -7,9 +7,12 @@ No stage fails on null or repeated ids, null or empty texts, extra columns or an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterfeed import build_session
 from rosterfeed.llm.contamination import flag_contamination
 from rosterfeed.llm.packing import pack_pieces
 from rosterfeed.llm.quality import score_quality, train_classifier
@@ -17,6 +20,7 @@ from rosterfeed.llm.queries import document_pieces, read_table, training_labels
 from rosterfeed.llm.runtime import stage
 from rosterfeed.llm.simhash import drop_near_duplicates
 from rosterfeed.llm.substrings import remove_repeated_passages
+from rosterfeed.sources.scratch import scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +74,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and remove its working tables afterwards."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
 def _boxed(docs: DataFrame, without: str | None = None) -> DataFrame:
     """Id and text, with the row out of reach of the columns that an operator adds."""
     row = F.struct("*").dropFields(without) if without else F.struct("*")
     return docs.select("doc_id", "text", row.alias("document"))
+
+
+if __name__ == "__main__":
+    main()
