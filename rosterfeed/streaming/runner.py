@@ -38,14 +38,15 @@ def read_stream(
     A file that lacks a column, or whose values cannot be read as the declared type, stops the
     stream before its batch is applied; `finish` raises that as a `SchemaError`.
     """
-    parquet.check_footers(spark, table, folder)
     reader = spark.readStream.schema(parquet.marking_absence(table))
     reader = reader.option("recursiveFileLookup", "true")
     # Otherwise a file is skipped if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parquet.refuse_absent_columns(reader.parquet(folder), table)
+    rows = reader.parquet(folder)
+    parquet.check_footers(spark, table, folder)
+    return parquet.refuse_absent_columns(rows, table)
 
 
 def finish(running: StreamingQuery) -> None:
