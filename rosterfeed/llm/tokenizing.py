@@ -6,6 +6,7 @@ import json
 import os
 import struct
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +34,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _is_plain_byte_level(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, without any special tokens added."""
         if not self._by_word:
             return self._ask(texts)
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
         ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(first_words, ids), b"").to_pylist()
+        joined = pc.binary_join(pa.ListArray.from_arrays(first_words, ids), b"").to_pylist()
+        # An added token in a text is matched before anything is cut, so such a text goes whole.
+        return [
+            self._ask([text])[0] if any(token in text for token in self._added) else own
+            for text, own in zip(texts, joined)
+        ]
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         ids = list(map(self._known.get, words))
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {word: known for word, known in zip(words, ids) if known is not None}
+            # Frequent words turn up early, so it is the newer half that makes room.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         new = [place for place, known in enumerate(ids) if known is None]
         for place, found in zip(new, self._ask([words[place] for place in new])):
             ids[place] = found
@@ -71,35 +80,36 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, whose tokens never span two words."""
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether texts are cut by the standard byte-level pattern, and not changed before that."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition.get("added_tokens", [])
-        )
     )
 
 
-def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of words before each text and in all.
 
-    A cut goes before every space that has a visible ASCII character beside it. Such a space is
-    the first or last of a run of white space, where a byte-level tokenizer cuts as well.
+    Cuts are made only where the ASCII characters around them show that the byte-level pattern
+    cuts there too: between a letter and any other character, before a run of white space and
+    before its last character, and after that if it is a line feed.
     """
     content = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     visible = (content > ord(" ")) & (content <= ord("~"))
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = visible[:-1]
-    followed = np.append(visible, False)
-    followed[bounds] = False
-    cuts[:-1] = (cuts[:-1] | followed[1:]) & (content == ord(" "))
+    letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
+    line_feed = content == ord("\n")
+    blank = line_feed | (content == ord(" "))
+    next_visible = np.append(visible, False)
+    next_visible[bounds] = False
+
+    cuts = np.append(blank & next_visible[1:], False)
+    cuts[1:-1] |= visible[:-1] & blank[1:]
+    cuts[1:-1] |= visible[1:] & (line_feed[:-1] | (letter[:-1] & ~letter[1:]))
     cuts[bounds] = True
     starts = np.flatnonzero(cuts[:-1])
     return binary_parts(content, starts), np.searchsorted(starts, bounds).astype(np.int32)
