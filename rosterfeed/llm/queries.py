@@ -67,7 +67,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 20-word windows that occur earlier."""
-    cleaned = remove_repeated_passages(_texts(spark, data_dir))
+    cleaned = remove_repeated_passages(_texts(spark, data_dir)).fillna({"text": ""})
     words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

@@ -4,6 +4,8 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,12 +83,14 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     [(queries.substring_dedup, sql.UNREPEATED_WORDS), (queries.suffix_dedup, sql.UNREPEATED_BYTES)],
     ids=["words", "bytes"],
 )
-def test_a_query_matches_its_sql_even_after_losing_all_shuffle_output(spark, query, statement):
-    folder = sample_data("sf0.001")
+def test_a_query_matches_its_sql_even_after_losing_its_shuffles(spark, tmp_path, query, statement):
+    sample = pq.read_table(f"{sample_data('sf0.001')}/documents.parquet").select(["doc_id", "text"])
+    odd = pa.table({"doc_id": [-1, -2, -3], "text": [None, "", "\t a \r\n\x0b b\n"]})
+    pq.write_table(pa.concat_tables([sample, odd]), tmp_path / "documents.parquet")
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        connection.read_parquet(f"{tmp_path}/documents.parquet").create_view("documents")
         expected = bag(connection.sql(statement).fetchall())
-    result = query(spark, folder)
+    result = query(spark, str(tmp_path))
     assert bag(result) == expected
     executor = spark.sparkContext._jsc.sc().env()
     executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
