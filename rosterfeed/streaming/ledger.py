@@ -79,6 +79,7 @@ def watch_handshakes(
 
     def update(arrived: DataFrame, _: Batch) -> None:
         if (first_day := _first_day(arrived, reach=timeout)) is None:
+            outcomes.create(handshake_outcomes(arrived, timeout).schema)
             return
         journal.record(arrived)
         recent = _recent_calls(journal.since(first_day, arrived.schema), arrived, reach=timeout)
