@@ -8,6 +8,7 @@ for keys that occur more than once, and name a key by its place among the shard'
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from rosterfeed.llm.arrays import binary_parts, changes, columns, joined, ranges
 from rosterfeed.llm.runtime import groups_for, stage
 from rosterfeed.llm.shards import OFFSET_BITS
+from rosterfeed.operators.joins import union_all
 
 KEYS_PER_BUCKET = 500_000
 # The offset of a key that probes the index without being entered in it.
@@ -32,17 +34,23 @@ def look_up(
     shards: DataFrame,
     keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     expected_keys: int,
+    passes: int = 1,
 ) -> DataFrame:
-    """Answers by `shard`, for `read_answers`. `keys_of` gives a shard's keys and their offsets."""
+    """Answers by `shard`, for `read_answers`. `keys_of` gives a shard's keys and their offsets.
+
+    Each of several `passes` makes the keys anew and serves its share of the buckets, so that the
+    disks hold only that share of the shuffle.
+    """
     buckets = groups_for(expected_keys, KEYS_PER_BUCKET)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shard in enumerate(batch["shard"].to_pylist()):
-                yield _requests(shard, *keys_of(batch.slice(row, 1)), buckets)
+                requests = _requests(shard, *keys_of(batch.slice(row, 1)), buckets)
+                yield requests.filter(requests["bucket"].to_numpy() % passes == turn)
 
-    requests = shards.mapInArrow(ask, _REQUESTS)
-    return stage(requests.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+    shares = (shards.mapInArrow(partial(ask, turn), _REQUESTS) for turn in range(passes))
+    return union_all(stage(own.groupBy("bucket").applyInArrow(_answer, _ANSWERS)) for own in shares)
 
 
 def read_answers(answers: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -94,7 +94,8 @@ def _first_ranks(corpus: Corpus, seeds: _Seeds) -> DataFrame:
             F.sum(F.length("chunk") - seeds.depth + 1).alias("suffixes"),
         )
     )
-    ties = look_up(originals, seeds.prefixes, originals.agg(F.sum("suffixes")).first()[0] or 0)
+    suffixes = originals.agg(F.sum("suffixes")).first()[0] or 0
+    ties = look_up(originals, seeds.prefixes, suffixes, passes=2)
     ranked = by_shard(originals, ties, seeds.ranks, f"chunk binary, {_RUN}")
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "chunk") for half in range(2)}
     copies, ranked = (rows.withColumns(digest).drop("chunk") for rows in (chunks, ranked))
