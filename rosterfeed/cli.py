@@ -227,11 +227,11 @@ def ledger_purge(spark: SparkSession, args: argparse.Namespace) -> None:
     table.replace(upkeep.purge(table.read(), _as_of(args)))
 
 
-@command("--sources", "--table", "--output", "--expire")
+@command("--sources", "--table", "--expire")
 def ledger_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply all calls to the stored ledger day by day, and write a summary of each day."""
+    """Apply all calls to the stored ledger day by day, and sum each day up in its days table."""
     table, calls = _open_ledger(spark, args)
-    run_daily(table, calls, _verdicts(spark, args)).write.parquet(args.output)
+    run_daily(table, calls, _verdicts(spark, args), StoredTable(spark, f"{args.table}/days"))
     if args.expire and (left := table.expire()):
         log.warning("earlier runs left %d folder(s); `unused-folders` lists them", len(left))
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterfeed.operators.joins import union_all
-from rosterfeed.plans.defaults import scratch_table
 from rosterfeed.plans.ledger import upkeep
 from rosterfeed.plans.steps import step
 from rosterfeed.sources.scratch import scratch_path
-from rosterfeed.sources.tables import StoredTable
+from rosterfeed.sources.tables import Batch, StoredTable
 
 SUMMARY = """
     batch_day date, registered long, valid_checks long, invalid_checks long, purged long,
@@ -22,14 +21,20 @@ SUMMARY = """
 
 
 def run_daily(
-    ledger: StoredTable, calls: DataFrame, verdicts: StoredTable, retry_drill: bool = False
+    ledger: StoredTable,
+    calls: DataFrame,
+    verdicts: StoredTable,
+    summary: StoredTable,
+    retry_drill: bool = False,
 ) -> DataFrame:
-    """Apply the calls day by day, and return one row of `SUMMARY` for each day.
+    """Apply the calls day by day, add a row of `SUMMARY` to `summary` for each, and return those.
 
     A day has four stages that share only the stored ledger: register, check, fulfil, and a fetch
-    at its closing midnight. Each stage is a batch named after its day, so a stopped run is simply
-    started again. The verdicts on all checks go to `verdicts`. With `retry_drill`, the first day's
-    requests are submitted again after the second day's, which adds nothing.
+    at its closing midnight. The verdicts on all checks go to `verdicts`. With `retry_drill`, the
+    first day's requests are submitted again after the second day's, which adds nothing.
+
+    Pass whole days only, as a day is applied once. A stopped run is simply started again: it skips
+    the finished days and stages, and the row of an interrupted day counts what was left to do.
     """
     spark = ledger.spark
     path = scratch_path(spark, "calls")
@@ -41,11 +46,12 @@ def run_daily(
     def calls_on(day: date) -> DataFrame:
         return by_day.where(F.col("batch_day") == str(day))
 
-    summary = scratch_table(spark, "daily-summary")
     summary.create(StructType.fromDDL(SUMMARY))
-    rows = ledger.read().count()
     for number, day in enumerate(days):
+        if summary.has_applied(Batch(str(day))):
+            continue
         with step(f"ledger calls of {day}"):
+            rows = ledger.read().count()
             upkeep.register_requests(ledger, calls_on(day), str(day))
             if retry_drill and number == 1:
                 upkeep.register_requests(ledger, calls_on(days[0]), str(days[0]))
@@ -53,8 +59,8 @@ def run_daily(
             checks = upkeep.check_states(ledger, calls_on(day), verdicts, str(day))
             purged_at = upkeep.store_grants(ledger, calls_on(day), str(day))
             kept = upkeep.purge(registered, purged_at) if purged_at else registered
-            summary.append(_summarise(day, rows, registered, checks, kept, ledger.read()))
-            rows = ledger.read().count()
+            figures = _summarise(day, rows, registered, checks, kept, ledger.read())
+            summary.append(figures, Batch(str(day)))
     return summary.read()
 
 

@@ -49,8 +49,8 @@ def ledger_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's batch of calls does to one stored ledger, with one batch sent twice."""
     table = scratch_table(spark, "ledger")
     table.replace(_ledger(spark, data_dir))
-    calls, verdicts = _calls(spark, data_dir), scratch_table(spark, "verdicts")
-    summary = daily.run_daily(table, calls, verdicts, retry_drill=True)
+    verdicts, days = scratch_table(spark, "verdicts"), scratch_table(spark, "days")
+    summary = daily.run_daily(table, _calls(spark, data_dir), verdicts, days, retry_drill=True)
     table.expire()
     return summary
 

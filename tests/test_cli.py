@@ -98,6 +98,21 @@ def test_checks_and_fetches_see_what_was_registered_and_granted(spark, call, tmp
     assert bag(spark.read.parquet(f"{tmp_path}/token")) == bag([(1, "made-up")])
 
 
+def test_a_daily_run_can_be_repeated_and_expires_the_tokens_that_it_purged(spark, call, tmp_path):
+    """The states and tokens are made up."""
+    old = {"state_code": "a", "entered_dt": datetime(2025, 1, 1), "access_token": "purged"}
+    made = {"called_at": datetime(2025, 10, 1, 12), "state_code": "b", "access_token": "new"}
+    calls = [made | {"call_id": n, "call_type": k} for n, k in enumerate(["register", "fulfil"])]
+    folder = write_tables(tmp_path / "sources", {"grant_ledger": [old], "ledger_calls": calls})
+    for _ in range(2):
+        assert call(f"ledger-daily --sources {folder} --table {{out}}/ledger --expire") == 0
+    days = StoredTable(spark, f"{tmp_path}/ledger/days").read()
+    assert bag(days.drop("batch_day")) == bag([(1, 0, 0, 1, 1, 1, 1, "new")])
+    on_disk = spark.read.parquet(f"{tmp_path}/ledger/data", recursiveFileLookup=True)
+    assert bag(on_disk, "access_token") == bag([("new",)])
+    assert call("unused-folders --table {out}/ledger") == 0
+
+
 def test_settings_reach_the_student_commands(call, tmp_path):
     given = f"--table {{out}}/roster --settings {EXAMPLE_SETTINGS}"
     assert call(f"student-build --sources {{sources}} {given}") == 0
