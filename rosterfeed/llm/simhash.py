@@ -81,7 +81,9 @@ def drop_near_duplicates(
     """
     fingerprinted = _fingerprinted(docs, id_column, text_column, shingle_words)
     leaders = _leaders(_rooted(fingerprinted, max_distance, LANE_ROWS)).select("leader").toDF("row")
-    rows = docs.select(_row_key(id_column, text_column), F.struct("*").alias("document"))
+    # With the very type of the other side's key, the join reuses the shuffle before it.
+    key = _row_key(id_column, text_column).cast(leaders.schema["row"].dataType)
+    rows = docs.select(key.alias("row"), F.struct("*").alias("document"))
     return rows.dropDuplicates(["row"]).join(leaders, "row", "left_semi").select("document.*")
 
 

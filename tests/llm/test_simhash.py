@@ -16,7 +16,7 @@ from rosterfeed.llm.simhash import (
 )
 from tests.llm import by_hand
 from tests.llm.samples import DOCUMENTS, documents, prose
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame, settings
 
 
 def clustered_keys(seed, count):
@@ -74,3 +74,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert bag(near_duplicate_groups(docs), "doc_id", "component_id") == bag(groups)
     kept = [(5, "a"), (5, "b"), (None, "c"), (8, None)]
     assert bag(drop_near_duplicates(docs)) == bag((*row, 1, 2) for row in kept)
+
+
+def test_documents_are_shuffled_once_when_duplicates_are_dropped(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(drop_near_duplicates(documents(spark, ["a", "a", "b"])))
+    documents_and_leaders = 2
+    assert plan.count("Exchange hashpartitioning(row#") == documents_and_leaders
+    assert "hashpartitioning(cast" not in plan
