@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import islice
+from math import inf
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,17 @@ from rosterfeed.sources.scratch import materialize
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.02
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float = 0.02,
+    never_against: Sequence[str] = (),
 ) -> Column:
     """Learn the chance of the boolean `label`; returns it as an expression on the features.
 
     Text features are categories, numeric ones are used as they are. None may be null, and each
-    must have a fixed, small set of values, as that is what bounds the number of cells.
+    must have a fixed, small set of values, as that is what bounds the number of cells. The numeric
+    features in `never_against` get no negative weight.
     """
     cells = materialize(examples.groupBy(*features, F.col(label).cast("int")).count())
     categorical = [name for name, kind in cells.dtypes if kind == "string"]
@@ -41,6 +48,10 @@ def fit_probability(
     encoded = F.concat(F.array(*numeric), *(_one_hot(*feature) for feature in seen.items()))
     ordered = cells.coalesce(1).sortWithinPartitions(*features, label)
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=penalty)
+    if never_against:
+        floors = [0 if name in never_against else -inf for name in features if name not in seen]
+        floors += [-inf] * sum(map(len, categories))
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(floors), floors))
     model = learner.fit(ordered.withColumn("features", array_to_vector(encoded)))
 
     weights = iter(model.coefficients.toArray().tolist())

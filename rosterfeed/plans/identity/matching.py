@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfeed.operators.learning import area_under_roc, fit_probability
-from rosterfeed.plans.identity.candidates import EVIDENCE, PAIR, compared_pairs
+from rosterfeed.plans.identity.candidates import CONTACTS, EVIDENCE, PAIR, compared_pairs
 from rosterfeed.sources.catalog import Sources
 from rosterfeed.sources.scratch import materialize
 
@@ -38,13 +38,18 @@ def rank_duplicates(sources: Sources) -> Matches:
     Only a share of true duplicates has a common id, so the model's output is scaled by its mean on
     those that do (Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data").
     """
-    derived = {
+    personal = [name for name in EVIDENCE if name not in CONTACTS]
+    # Most pairs that a phone or address brings together are strangers. That must not teach the
+    # model to count a shared one against two records that agree otherwise.
+    in_common = {f"shares_{sort}": (F.col(sort) == "shared").cast("int") for sort in CONTACTS}
+    derived = in_common | {
         "held_out": F.pmod(F.xxhash64("pidm_a"), F.lit(HELD_OUT_ONE_IN)) == 0,
-        "identity": F.concat_ws("/", "first_name", "last_name", "birth_date"),
+        "identity": F.concat_ws("/", *personal),
     }
     pairs = materialize(compared_pairs(sources).withColumns(derived))
     training = ~F.col("held_out")
-    score = fit_probability(pairs.where(training), [*EVIDENCE, "identity"], "shares_id")
+    examples, features = pairs.where(training), [*personal, "identity", *in_common]
+    score = fit_probability(examples, features, "shares_id", never_against=list(in_common))
     scored = pairs.withColumn("score", score)
     area = area_under_roc(scored.where("held_out"), "score", "shares_id")
     log.info("area under the ROC curve on held-out pairs: %s", area)

@@ -7,11 +7,12 @@ from itertools import combinations
 from string import ascii_lowercase
 
 from rosterfeed import Sources
+from rosterfeed.operators.learning import fit_probability
 from rosterfeed.plans.identity import queries
 from rosterfeed.plans.identity.candidates import compared_pairs
 from rosterfeed.plans.identity.identifiers import identity_clusters
 from rosterfeed.plans.identity.matching import rank_duplicates
-from tests.support import bag, edit_distance, read_records, sample_data
+from tests.support import bag, edit_distance, frame, read_records, sample_data
 
 
 def test_candidates_are_those_that_comparing_all_pairs_finds(spark, data_dir):
@@ -117,3 +118,12 @@ def test_the_model_scores_each_odd_pair_once(spark, odd_folder):
     pairs = queries.duplicate_person_match_model(spark, odd_folder).collect()
     assert len({(row.pidm_a, row.pidm_b) for row in pairs}) == len(pairs) > 0
     assert all(row.pidm_a < row.pidm_b and 0 <= row.match_probability <= 1 for row in pairs)
+
+
+def test_a_feature_can_be_kept_from_counting_against_the_label(spark):
+    rows = [("a", 0, True)] * 9 + [("b", 0, False)] * 2 + [("b", 1, False)] * 9
+    examples = frame(spark, "kind string, shared int, label boolean", rows)
+    score = fit_probability(examples, ["kind", "shared"], "label", never_against=["shared"])
+    cases = frame(spark, "kind string, shared int", [("a", 0), ("a", 1), ("b", 1)])
+    plain, sharing, other = (value for (value,) in cases.select(score).collect())
+    assert sharing >= plain > 0.5 > other
