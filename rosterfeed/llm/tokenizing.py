@@ -19,6 +19,9 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 48
 
+# How byte-level vocabularies write a space.
+_SPACE = "Ġ"
+
 
 def id_bytes(*ids: int) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers, the form in which they are stored."""
@@ -45,7 +48,8 @@ class Encoder:
             return self._ask(texts)
         words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._recall(distinct), pa.binary()).take(words.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(first_words, ids), b"").to_pylist()
         # An added token in a text is matched before anything is cut, so such a text goes whole.
         return [
@@ -59,12 +63,23 @@ class Encoder:
             # Frequent words turn up early, so it is the newer half that makes room.
             self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         new = [place for place, known in enumerate(ids) if known is None]
-        for place, found in zip(new, self._ask([words[place] for place in new])):
+        for place, found in zip(new, self._ask_words([words[place] for place in new])):
             ids[place] = found
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._known[words[place]] = found
         return ids
 
+    def _ask_words(self, words: list[bytes]) -> list[bytes]:
+        """A word of ASCII letters needs no further cutting and goes straight to the merges."""
+        plain = [word.removeprefix(b" ").isalpha() for word in words]
+        others = iter(self._ask([word for word, is_plain in zip(words, plain) if not is_plain]))
+        merge = self._tokenizer.model.tokenize
+
+        def merged(word: bytes) -> bytes:
+            return id_bytes(*[token.id for token in merge(word.decode().replace(" ", _SPACE))])
+
+        return [merged(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]
+
     def _ask(self, texts: list[bytes], batch: int = 1_000) -> list[bytes]:
         ids = []
         for start in range(0, len(texts), batch):
