@@ -75,6 +75,21 @@ def joined(parts: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(content[bounds[values.offset] : bounds[-1]], dtype)
 
 
+def pack(table: pa.Table) -> bytes:
+    """A table as one compressed value, which Spark stores and shuffles without looking inside."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: pa.BinaryScalar) -> pa.Table:
+    """The inverse of `pack`."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(value.as_buffer(), options=options).read_all()
+
+
 def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""
     return [table[name].to_numpy(zero_copy_only=False) for name in names]

@@ -8,12 +8,13 @@ for keys that occur more than once, and name a key by its place among the shard'
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterfeed.llm.arrays import binary_parts, changes, columns, joined, ranges
 from rosterfeed.llm.runtime import groups_for, stage
@@ -26,6 +27,7 @@ NOT_INDEXED = np.iinfo(np.uint32).max
 # The first position of a key that is unique or is not in the index.
 NOWHERE = np.iinfo(np.int64).max
 
+_HALF = np.uint64(32)
 _REQUESTS = "bucket long, shard long, slot long, keys binary, offsets binary, counts binary"
 _ANSWERS = "shard long, slots binary, firsts binary, counts binary"
 
@@ -35,40 +37,57 @@ def look_up(
     keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     expected_keys: int,
     passes: int = 1,
+    count_type: type = np.uint32,
 ) -> DataFrame:
     """Answers by `shard`, for `read_answers`. `keys_of` gives a shard's keys and their offsets.
 
-    Each of several `passes` makes the keys anew and serves its share of the buckets, so that the
-    disks hold only that share of the shuffle.
+    Each of several `passes` makes the keys anew and serves one range of them, so that the disks
+    hold only that share of the shuffle. Counts stop at the largest value of `count_type`.
     """
     buckets = groups_for(expected_keys, KEYS_PER_BUCKET)
 
-    def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, shard in enumerate(batch["shard"].to_pylist()):
-                requests = _requests(shard, *keys_of(batch.slice(row, 1)), buckets)
-                yield requests.filter(requests["bucket"].to_numpy() % passes == turn)
+    def serve(floor: int, ceiling: int) -> DataFrame:
+        """Answer for the keys whose upper half lies in this range; slots count from its start."""
 
-    shares = (shards.mapInArrow(partial(ask, turn), _REQUESTS) for turn in range(passes))
-    return union_all(stage(own.groupBy("bucket").applyInArrow(_answer, _ANSWERS)) for own in shares)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, shard in enumerate(batch["shard"].to_pylist()):
+                    keys, offsets = keys_of(batch.slice(row, 1))
+                    upper = keys >> _HALF
+                    own = (floor <= upper) & (upper < ceiling)
+                    yield _requests(shard, keys[own], offsets[own], buckets, count_type)
 
+        requests = shards.mapInArrow(ask, _REQUESTS).groupBy("bucket")
+        answers = requests.applyInArrow(lambda bucket: _answer(bucket, count_type), _ANSWERS)
+        return stage(answers).withColumn("floor", F.lit(floor).cast("long"))
 
-def read_answers(answers: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = [(turn << 32) // passes for turn in range(passes + 1)]
+    return union_all(starmap(serve, pairwise(bounds)))
+
+
+def read_answers(
+    answers: pa.Table, keys: np.ndarray, count_type: type = np.uint32
+) -> tuple[np.ndarray, np.ndarray]:
     """For each of the keys that a shard sent: its first indexed position, and its occurrences."""
     distinct, slot_of_key = np.unique(keys, return_inverse=True)
-    firsts, counts = np.full(len(distinct), NOWHERE), np.zeros(len(distinct), np.uint32)
+    firsts, counts = np.full(len(distinct), NOWHERE), np.zeros(len(distinct), count_type)
+    skipped = np.searchsorted(distinct, answers["floor"].to_numpy().astype(np.uint64) << _HALF)
     slots = joined(answers["slots"], np.uint32)
+    sizes = pc.binary_length(answers["slots"]).to_numpy() // slots.itemsize
+    slots = slots + np.repeat(skipped, sizes)
     firsts[slots] = joined(answers["firsts"], np.int64)
-    counts[slots] = joined(answers["counts"], np.uint32)
+    counts[slots] = joined(answers["counts"], count_type)
     return firsts[slot_of_key], counts[slot_of_key]
 
 
-def _requests(shard: int, keys: np.ndarray, offsets: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _requests(
+    shard: int, keys: np.ndarray, offsets: np.ndarray, buckets: int, count_type: type
+) -> pa.RecordBatch:
     order = np.argsort(keys)
     starts, counts = changes(keys[order])
     distinct = keys[order[starts]]
     firsts = np.minimum.reduceat(offsets.astype(np.uint32)[order], starts)
-    bucket = (((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    bucket = (((distinct >> _HALF) * np.uint64(buckets)) >> _HALF).astype(np.int64)
     slots, _ = changes(bucket)
     return pa.record_batch(
         {
@@ -77,12 +96,12 @@ def _requests(shard: int, keys: np.ndarray, offsets: np.ndarray, buckets: int) -
             "slot": slots,
             "keys": binary_parts(distinct, slots),
             "offsets": binary_parts(firsts, slots),
-            "counts": binary_parts(counts.astype(np.uint32), slots),
+            "counts": binary_parts(_saturated(counts, count_type), slots),
         }
     )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _answer(requests: pa.Table, count_type: type) -> pa.Table:
     keys, offsets = joined(requests["keys"], np.uint64), joined(requests["offsets"], np.uint32)
     senders, first_slots = columns(requests, "shard", "slot")
     sizes = pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize
@@ -92,7 +111,8 @@ def _answer(requests: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     starts, holders = changes(keys[order])
     firsts = np.minimum.reduceat(positions[order], starts)
-    counts = np.add.reduceat(joined(requests["counts"], np.uint32)[order], starts, dtype=np.int64)
+    sent_counts = joined(requests["counts"], count_type)
+    counts = np.add.reduceat(sent_counts[order], starts, dtype=np.int64)
     group = np.empty(len(keys), np.int64)
     group[order] = np.repeat(np.arange(len(starts)), holders)
 
@@ -104,6 +124,10 @@ def _answer(requests: pa.Table) -> pa.Table:
             "shard": shards[rows],
             "slots": binary_parts(ranges(first_slots, sizes)[answered].astype(np.uint32), rows),
             "firsts": binary_parts(firsts[group], rows),
-            "counts": binary_parts(counts[group].clip(max=1 << 31).astype(np.uint32), rows),
+            "counts": binary_parts(_saturated(counts[group], count_type), rows),
         }
     )
+
+
+def _saturated(counts: np.ndarray, count_type: type) -> np.ndarray:
+    return counts.clip(max=np.iinfo(count_type).max).astype(count_type)

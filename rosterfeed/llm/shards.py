@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from rosterfeed.llm.arrays import bounded_slices, columns, merge_spans
+from rosterfeed.llm.arrays import bounded_slices, columns, merge_spans, pack, unpack
 from rosterfeed.llm.runtime import ship_library, stage
 
 SHARD_BYTES = 4 << 20
@@ -27,7 +27,10 @@ OFFSET_BITS = 32
 
 @dataclass(frozen=True)
 class Corpus:
-    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`."""
+    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`.
+
+    The texts are compressed once, and stay so through every later shuffle.
+    """
 
     shards: DataFrame
     total_bytes: int
@@ -41,7 +44,7 @@ class Corpus:
             F.col(text_column).cast("binary").alias("text"),
             F.struct("*").dropFields(text_column).alias("row"),
         )
-        schema = StructType.fromDDL("number long, bytes long, texts array<binary>")
+        schema = StructType.fromDDL("number long, bytes long, texts binary")
         schema.add("rows", ArrayType(rows.schema["row"].dataType))
         shards = rows.mapInArrow(lambda batches: _gather(batches, shard_bytes), schema)
         shards = stage(shards.withColumn("part", F.spark_partition_id()))
@@ -69,7 +72,7 @@ class Corpus:
         arrow_type = to_arrow_type(result)
 
         def rewrite_shard(shard: pa.Table, found: pa.Table) -> pa.Table:
-            texts = shard["texts"][0].values.to_pylist()
+            texts = _texts_or_nulls(shard)
             sizes = [measure(text or b"") for text in texts]
             bounds = base_position(shard) + np.cumsum([0, *(size + 1 for size in sizes)])
             positions, lengths = columns(found, "position", "length")
@@ -111,7 +114,11 @@ def base_position(shard: pa.Table) -> int:
 
 
 def texts_of(shard: pa.Table) -> list[bytes]:
-    return [text or b"" for text in shard["texts"][0].values.to_pylist()]
+    return [text or b"" for text in _texts_or_nulls(shard)]
+
+
+def _texts_or_nulls(shard: pa.Table) -> list[bytes | None]:
+    return unpack(shard["texts"][0])["text"].to_pylist()
 
 
 def _gather(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +131,7 @@ def _gather(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
                 {
                     "number": [next(numbers)],
                     "bytes": [int(sizes[part].sum())],
-                    "texts": pa.ListArray.from_arrays(bounds, batch["text"][part]),
+                    "texts": [pack(pa.table({"text": batch["text"][part]}))],
                     "rows": pa.ListArray.from_arrays(bounds, batch["row"][part]),
                 }
             )

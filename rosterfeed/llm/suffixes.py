@@ -13,7 +13,8 @@ threshold are the repeats. Three things make that affordable, and none of them c
   also keeps a passage with very many copies from filling one task.
 
 The first ranks come from 64-bit hashes of a quarter of the threshold. Two different strings are
-thus taken for equal only if every quarter in which they differ collides.
+thus taken for equal only if every quarter in which they differ collides. Chunks are compared by
+128-bit digests, so that their text is not shuffled.
 """
 
 from __future__ import annotations
@@ -23,11 +24,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfeed.llm.arrays import GOLDEN, changes, columns, joined, merge_spans, mix, ranges
+from rosterfeed.llm.arrays import (
+    GOLDEN,
+    changes,
+    columns,
+    joined,
+    merge_spans,
+    mix,
+    pack,
+    ranges,
+    unpack,
+)
 from rosterfeed.llm.key_index import NOWHERE, look_up, read_answers
 from rosterfeed.llm.runtime import stage, stage_outcome
 from rosterfeed.llm.shards import Corpus, base_position, by_shard, shard_of, texts_of
@@ -39,8 +50,12 @@ CELL_RANKS = 256
 SHORTEST_CHUNK = 24
 LONGEST_CHUNK = 1 << 16
 BYTES_AT_ONCE = 1 << 15
+HASHES_AT_ONCE = 1 << 13
 
+_DIGEST = "digest_high long, digest_low long"
 _RUN = "skip long, run_length long, rank long"
+# It only matters whether a key occurs more than once.
+_COUNT = np.uint8
 
 
 def remove_repeated_bytes(
@@ -83,23 +98,23 @@ def _repeats(corpus: Corpus, min_bytes: int) -> DataFrame:
 
 def _first_ranks(corpus: Corpus, seeds: _Seeds) -> DataFrame:
     """Runs (`position`, `length`, `rank`) of the suffixes that are tied at the seed's depth."""
-    minimizers = look_up(corpus.texts, seeds.minimizers, 2 * corpus.total_bytes // seeds.choices)
-    chunks = stage(by_shard(corpus.texts, minimizers, seeds.chunks, "position long, chunk binary"))
-    originals = chunks.groupBy("chunk").agg(
-        F.min("position").alias("position"), F.count("*").alias("copies")
-    )
-    originals = stage(
-        originals.groupBy(shard_of("position")).agg(
-            F.collect_list(F.struct("position", "chunk", "copies")).alias("chunks"),
-            F.sum(F.length("chunk") - seeds.depth + 1).alias("suffixes"),
-        )
+    expected = 2 * corpus.total_bytes // seeds.choices
+    minimizers = look_up(corpus.texts, seeds.minimizers, expected, count_type=_COUNT)
+    chunk_columns = f"position long, suffixes long, {_DIGEST}"
+    chunks = stage(by_shard(corpus.texts, minimizers, seeds.chunks, chunk_columns))
+
+    digest = ["digest_high", "digest_low"]
+    distinct = chunks.groupBy(*digest, "suffixes").agg(
+        F.min("position").alias("position"), (F.count("*") > 1).alias("copied")
     )
+    distinct = distinct.withColumn("shard", shard_of("position"))
+    original_columns = "shard long, suffixes long, chunks binary"
+    originals = stage(by_shard(corpus.texts, distinct, seeds.originals, original_columns))
+
     suffixes = originals.agg(F.sum("suffixes")).first()[0] or 0
-    ties = look_up(originals, seeds.prefixes, suffixes, passes=2)
-    ranked = by_shard(originals, ties, seeds.ranks, f"chunk binary, {_RUN}")
-    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "chunk") for half in range(2)}
-    copies, ranked = (rows.withColumns(digest).drop("chunk") for rows in (chunks, ranked))
-    return _for_all_copies(copies, ranked, list(digest))
+    ties = look_up(originals, seeds.prefixes, suffixes, passes=2, count_type=_COUNT)
+    ranked = by_shard(originals, ties, seeds.ranks, f"{_DIGEST}, {_RUN}")
+    return _for_all_copies(chunks, ranked, digest)
 
 
 def _double(runs: DataFrame, offset: int) -> DataFrame:
@@ -154,44 +169,65 @@ class _Seeds:
         return _hashes(text.words, anchors, self.gram), anchors
 
     def chunks(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
-        """The text of all suffixes in strings with a repeated minimizer, cut by its content.
+        """All suffixes in strings with a repeated minimizer, in chunks cut by their content.
 
-        Chunks overlap, so that each one holds the first `depth` bytes of all its suffixes.
+        The texts of chunks overlap, so that each holds the first `depth` bytes of all its suffixes.
         """
         text = _Text(texts_of(shard))
         anchors, firsts, strings = self._anchors(text)
-        repeated = read_answers(answers, _hashes(text.words, anchors, self.gram))[0] != NOWHERE
+        keys = _hashes(text.words, anchors, self.gram)
+        repeated = read_answers(answers, keys, _COUNT)[0] != NOWHERE
         reach = firsts + strings + self.threshold - self.depth
         low, high = merge_spans(firsts[repeated], reach[repeated])
 
         spaced = anchors[np.diff(anchors, prepend=0) >= SHORTEST_CHUNK]
         regular = np.arange(0, len(text.content), LONGEST_CHUNK)
-        cuts = np.unique(np.concatenate([spaced, regular, text.starts, text.ends - self.depth + 1]))
+        cuts = np.unique(np.concatenate([spaced, regular, low, high]))
         needed = np.searchsorted(high, cuts[:-1], "right") < np.searchsorted(low, cuts[1:])
-        starts, ends = cuts[:-1][needed], cuts[1:][needed] + self.depth - 1
-        chunks = [text.content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        positions = starts + base_position(shard)
-        return pa.table({"position": positions, "chunk": pa.array(chunks, pa.binary())})
+        starts, suffixes = cuts[:-1][needed], np.diff(cuts)[needed]
+        digests = b"".join(map(xxhash.xxh3_128_digest, self._quote(text, starts, suffixes)))
+        halves = np.frombuffer(digests, np.int64)
+        return pa.table(
+            {
+                "position": starts + base_position(shard),
+                "suffixes": suffixes,
+                "digest_high": halves[::2],
+                "digest_low": halves[1::2],
+            }
+        )
+
+    def originals(self, shard: pa.Table, chunks: pa.Table) -> pa.Table:
+        """One row that packs the chunks which occur in this shard first, with their texts."""
+        chunks = chunks.drop_columns("shard").sort_by("position")
+        positions, suffixes = columns(chunks, "position", "suffixes")
+        texts = self._quote(_Text(texts_of(shard)), positions - base_position(shard), suffixes)
+        packed = pack(chunks.append_column("text", pa.array(texts, pa.binary())))
+        return pa.table({"shard": shard["shard"], "suffixes": [suffixes.sum()], "chunks": [packed]})
 
     def prefixes(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the first `depth` bytes of each suffix in the chunks, and its offset."""
-        chunks, suffixes = self._unpack(shard)
-        sizes = suffixes + self.depth - 1
-        words = _words(joined(chunks["chunk"], np.uint8).tobytes())
-        hashes = _hashes(words, ranges(np.cumsum(sizes) - sizes, suffixes), self.depth)
-        return hashes, ranges(chunks["position"].to_numpy() - base_position(shard), suffixes)
+        hashes, positions = self._prefixes(unpack(shard["chunks"][0]))
+        return hashes, positions - base_position(shard)
 
     def ranks(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
-        chunks, suffixes = self._unpack(shard)
-        hashes, offsets = self.prefixes(shard)
-        firsts, _ = read_answers(answers, hashes)
-        tied = (firsts != NOWHERE) | np.repeat(chunks["copies"].to_numpy() > 1, suffixes)
-        ranks = np.minimum(firsts, offsets + base_position(shard))
-        return _as_runs(chunks.select(["chunk"]), suffixes, ranks, tied)
+        chunks = unpack(shard["chunks"][0])
+        suffixes, copied = columns(chunks, "suffixes", "copied")
+        hashes, positions = self._prefixes(chunks)
+        firsts, _ = read_answers(answers, hashes, _COUNT)
+        tied = (firsts != NOWHERE) | np.repeat(copied, suffixes)
+        digests = chunks.select(["digest_high", "digest_low"])
+        return _as_runs(digests, suffixes, np.minimum(firsts, positions), tied)
+
+    def _prefixes(self, chunks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the first `depth` bytes of each suffix in the chunks, and its position."""
+        positions, suffixes = columns(chunks, "position", "suffixes")
+        sizes = suffixes + self.depth - 1
+        words = _words(joined(chunks["text"], np.uint8).tobytes())
+        hashes = _hashes(words, ranges(np.cumsum(sizes) - sizes, suffixes), self.depth)
+        return hashes, ranges(positions, suffixes)
 
-    def _unpack(self, shard: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        chunks = pa.Table.from_struct_array(shard["chunks"][0].values)
-        return chunks, pc.binary_length(chunks["chunk"]).to_numpy() - self.depth + 1
+    def _quote(self, text: _Text, starts: np.ndarray, suffixes: np.ndarray) -> list[bytes]:
+        ends = starts + suffixes + self.depth - 1
+        return [text.content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
     def _anchors(self, text: _Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each minimizer's offset, the first string that chooses it, and how many strings do."""
@@ -233,9 +269,12 @@ def _leading(words: np.ndarray, count: int) -> np.ndarray:
 
 
 def _hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` bytes at each offset, made in blocks that stay in the CPU's cache."""
     hashes = np.zeros(len(offsets), np.uint64)
-    for done in range(0, width, 8):
-        hashes = mix(hashes, _leading(words[offsets + done], width - done))
+    for start in range(0, len(offsets), HASHES_AT_ONCE):
+        block = slice(start, start + HASHES_AT_ONCE)
+        for done in range(0, width, 8):
+            hashes[block] = mix(hashes[block], _leading(words[offsets[block] + done], width - done))
     return hashes
 
 
