@@ -27,26 +27,35 @@ OFFSET_BITS = 32
 
 @dataclass(frozen=True)
 class Corpus:
-    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`.
-
-    The texts are compressed once, and stay so through every later shuffle.
-    """
+    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`."""
 
     shards: DataFrame
     total_bytes: int
 
     @classmethod
-    def lay_out(cls, docs: DataFrame, id_column: str, text_column: str, shard_bytes: int) -> Corpus:
-        """Order rows by id, nulls last, and then by a hash of the text. No document is split."""
+    def lay_out(
+        cls,
+        docs: DataFrame,
+        id_column: str,
+        text_column: str,
+        shard_bytes: int,
+        *,
+        compressed: bool = False,
+    ) -> Corpus:
+        """Order rows by id, nulls last, and then by a hash of the text. No document is split.
+
+        `compressed` texts stay so through every shuffle, which pays if there are many of those.
+        """
         ship_library(docs.sparkSession)
         order = [F.asc_nulls_last(id_column), F.xxhash64(text_column)]
         rows = docs.orderBy(*order).select(
             F.col(text_column).cast("binary").alias("text"),
             F.struct("*").dropFields(text_column).alias("row"),
         )
-        schema = StructType.fromDDL("number long, bytes long, texts binary")
+        texts_type = "binary" if compressed else "array<binary>"
+        schema = StructType.fromDDL(f"number long, bytes long, texts {texts_type}")
         schema.add("rows", ArrayType(rows.schema["row"].dataType))
-        shards = rows.mapInArrow(lambda batches: _gather(batches, shard_bytes), schema)
+        shards = rows.mapInArrow(lambda batches: _gather(batches, shard_bytes, compressed), schema)
         shards = stage(shards.withColumn("part", F.spark_partition_id()))
         total_bytes, last = shards.agg(F.sum("bytes"), F.max("number")).first()
         shard = F.col("part").cast("long") * ((last or 0) + 1) + F.col("number")
@@ -118,20 +127,28 @@ def texts_of(shard: pa.Table) -> list[bytes]:
 
 
 def _texts_or_nulls(shard: pa.Table) -> list[bytes | None]:
-    return unpack(shard["texts"][0])["text"].to_pylist()
+    texts = shard["texts"][0]
+    compressed = isinstance(texts, pa.BinaryScalar)
+    return (unpack(texts)["text"] if compressed else texts.values).to_pylist()
 
 
-def _gather(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _gather(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int, compressed: bool
+) -> Iterator[pa.RecordBatch]:
     numbers = count()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for part in bounded_slices(sizes, shard_bytes):
             bounds = [0, part.stop - part.start]
+            if compressed:
+                texts = [pack(pa.table({"text": batch["text"][part]}))]
+            else:
+                texts = pa.ListArray.from_arrays(bounds, batch["text"][part])
             yield pa.record_batch(
                 {
                     "number": [next(numbers)],
                     "bytes": [int(sizes[part].sum())],
-                    "texts": [pack(pa.table({"text": batch["text"][part]}))],
+                    "texts": texts,
                     "rows": pa.ListArray.from_arrays(bounds, batch["row"][part]),
                 }
             )

@@ -13,6 +13,7 @@ Hashes only bring hits together. Whether a passage repeats is decided by compari
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -103,11 +104,11 @@ class _Words:
         self.probes = ranges(starts, counts)
         self.first, self.stop = np.repeat(starts, counts), np.repeat(starts + sizes, counts)
 
-    def quote(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    def quote(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words of each range, joined by single spaces."""
         content = b" ".join([b"", *self.lines, b""])
         spaces = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" "))
-        return [content[a + 1 : b] for a, b in zip(spaces[starts].tolist(), spaces[ends].tolist())]
+        return (content[a + 1 : b] for a, b in zip(spaces[starts].tolist(), spaces[ends].tolist()))
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,7 @@ def remove_repeated_bytes(
     from `start` to `end` (exclusive). `kept` is binary, as a cut may fall inside a character.
     These replace columns of the same names; all others stay. `shard_bytes` changes no result.
     """
-    corpus = Corpus.lay_out(docs, id_column, text_column, shard_bytes)
+    corpus = Corpus.lay_out(docs, id_column, text_column, shard_bytes, compressed=True)
     return corpus.rewrite(
         stage_outcome(docs.sparkSession, lambda: _repeats(corpus, min_bytes)),
         len,
