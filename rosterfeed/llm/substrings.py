@@ -81,7 +81,9 @@ def _repeats(corpus: Corpus, anchors: _Anchors) -> DataFrame:
     extended = open_hits.groupBy("anchor").applyInArrow(
         lambda met: anchors.extend(met), "position long, length long"
     )
-    return extended.unionByName(hits.where(F.isnull("words")).select("position", "length"))
+    # A quote that its document's end cuts to less than a window holds no window that could repeat.
+    settled = hits.where(F.isnull("words") & (F.col("length") >= anchors.window))
+    return extended.unionByName(settled.select("position", "length"))
 
 
 class _Words:
@@ -131,7 +133,7 @@ class _Anchors:
 
         The hits of a crowded block would not fit in one task. Each is split into the windows that
         hold it, and those meet by their own hashes. Words that the shard has already quoted are
-        a repeat as they stand, and are left null.
+        left null: they are a repeat as they stand if they fill a window, and none otherwise.
         """
         words = _Words(shard, self.block, self.window)
         firsts, counts = read_answers(answers, words.blocks[words.probes])

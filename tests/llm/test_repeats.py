@@ -27,6 +27,16 @@ def test_words_are_removed_as_by_hand(spark, window, crowded_hits):
         assert any(marked) or row.text == texts[row.doc_id]
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1], ids=["one shard", "a shard each"])
+def test_a_shared_ending_is_removed_only_if_it_is_a_window_long(spark, shard_bytes):
+    words = [f"w{number}" for number in range(30)]
+    texts = [" ".join(own) for own in (words, ["short", *words[-19:]], ["whole", *words[-20:]])]
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        cleaned = remove_repeated_passages(documents(spark, texts), shard_bytes=shard_bytes)
+    expected = [(0, texts[0], 0), (1, texts[1], 0), (2, "whole ", 20)]
+    assert bag(cleaned, "doc_id", "text", "n_removed") == bag(expected)
+
+
 @pytest.mark.parametrize(("length", "letters"), [(100, "abcdé \0"), (37, "ab"), (3, "abcdefgh€")])
 def test_bytes_are_removed_as_by_hand(spark, length, letters):
     texts = ["".join(own) for own in patchwork(random.Random(length), letters, 150, 4 * length)]
