@@ -22,7 +22,7 @@ from rosterfeed.llm.runtime import groups_for, stage
 from rosterfeed.llm.texts import annotate
 
 INDEX_CHARS = 4_000_000
-PASSAGES_PER_REGION = 32
+PASSAGES_PER_REGION = 256
 CHARS_AT_ONCE = 1 << 17
 HITS_AT_ONCE = 1 << 21
 ALIGNMENTS_AT_ONCE = 1 << 14
@@ -35,14 +35,17 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class MatchRule:
     """A text holds an item if it holds one of the item's passages within `max_edits` edits.
 
-    Passages are `passage_chars` long and start every `step` characters, and one ends the item. A
-    shorter item is one passage, with fewer edits in proportion. Items below `min_chars` would
-    match innocent text and are ignored.
+    Passages are `passage_chars` long and start at every character. A shorter item is one passage,
+    with fewer edits in proportion. Items below `min_chars` would match innocent text and are
+    ignored.
+
+    A `step` above 1 keeps only every such start and the last, so that a quotation is sure to be
+    found only from `passage_chars + step - 1` characters on.
     """
 
     passage_chars: int = 80
     max_edits: int = 6
-    step: int = 8
+    step: int = 1
     q: int = 9
     min_chars: int = 30
 

@@ -54,6 +54,20 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     assert 10 < sum(map(bool, expected)) < 70
 
 
+@pytest.mark.parametrize("edits", [0, 3, 6, 7])
+def test_a_passage_is_found_wherever_it_starts_in_its_item(edits):
+    # A made-up item, and each 80 characters of it with some letters corrupted on purpose.
+    item = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=600))
+    slips = range(10, 10 + 10 * edits, 10)
+    quotations = [
+        "".join("0" if at in slips else letter for at, letter in enumerate(item[start:][:80]))
+        for start in range(len(item) - 79)
+    ]
+    found = GramIndex([(1, item)], MatchRule()).matches([text.encode() for text in quotations])
+    expected = [(1, edits)] if edits <= 6 else []
+    assert [[match[:2] for match in own] for own in found] == [expected] * len(quotations)
+
+
 def test_a_match_never_spans_two_texts():
     item = b"abcdefghijklmnopqrstuvwx"
     assert GramIndex([(1, item.decode())], SMALL).matches([item[:12], item[12:]]) == [[], []]
