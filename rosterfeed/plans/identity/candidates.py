@@ -3,6 +3,10 @@
 Every name that a person has ever had takes part. People meet in *blocks*: those who share a fact
 that few hold, or a birth day and one name, or a widely held phone or address and most of a name.
 A placeholder alone therefore makes no pair, and no block needs a cap.
+
+Pairs grow faster than people do. So each person takes a *dossier* of their evidence to their
+blocks, and a pair is compared where it meets, without being shuffled. Only for the few people
+whose evidence is too bulky to carry are the pairs listed first and the evidence joined to them.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from rosterfeed.operators.joins import (
     union_all,
 )
 from rosterfeed.operators.similarity import signatures
+from rosterfeed.operators.versions import top_per_key
 from rosterfeed.plans.identity.duplicates import MAX_NAME_DISTANCE, birth_day
 from rosterfeed.plans.identity.identifiers import MOST_HOLDERS, facts_of, issued_ids
 from rosterfeed.sources.catalog import Sources
@@ -29,12 +34,17 @@ NAME_PARTS = ["first_name", "last_name"]
 CONTACTS = ["phone", "address"]
 EVIDENCE = [*NAME_PARTS, "birth_date", *CONTACTS]
 
+# The most names, shared facts and blocks that a dossier holds. It has no effect on the results.
+MOST_CARRIED = 128
+# A larger block is compared in several tasks.
+MEMBERS_PER_LANE = 256
+
 _IDS = ["public_id", "udc_id"]
 # How two spellings can agree, best first.
 _AGREEMENTS = ["equal", "close", "initial"]
 
 
-def compared_pairs(sources: Sources) -> DataFrame:
+def compared_pairs(sources: Sources, most_carried: int = MOST_CARRIED) -> DataFrame:
     """The candidate pairs, how they agree on each piece of `EVIDENCE`, and if they share an id."""
     names = sources.table("person_names").select("pidm", *(fold(p).alias(p) for p in NAME_PARTS))
     names = materialize(names.distinct())
@@ -43,26 +53,14 @@ def compared_pairs(sources: Sources) -> DataFrame:
     people = materialize(_people(names, born, facts))
     shared = facts.where(F.col("holders") > 1)
 
-    pairs = _within_blocks(_blocks(shared, names), people)
-    for side in "ab":
-        details = F.struct("born", "facts", *NAME_PARTS).alias(side)
-        person = people.select(F.col("pidm").alias(f"pidm_{side}"), details)
-        pairs = join_splittable(pairs, person, [f"pidm_{side}"])
-    pairs = materialize(pairs)
-
-    def name(part: str) -> Column:
-        both_have_one = F.col(f"a.{part}") & F.col(f"b.{part}")
-        return F.coalesce(part, F.when(both_have_one, "other"), F.lit("unknown")).alias(part)
-
-    same_day = F.col("a.born") == F.col("b.born")
-    compared = pairs.join(_name_agreement(pairs, names), PAIR, "left")
-    return compared.join(_fact_agreement(pairs, shared), PAIR, "left").select(
-        *PAIR,
-        *map(name, NAME_PARTS),
-        F.when(same_day, "equal").when(~same_day, "other").otherwise("unknown").alias("birth_date"),
-        *(F.coalesce(sort, F.lit("none")).alias(sort) for sort in CONTACTS),
-        F.coalesce("shares_id", F.lit(False)).alias("shares_id"),
-    )
+    firsts, equals = _within_blocks(_blocks(shared, names), people)
+    dossiers = materialize(_dossiers(firsts, born, names, shared, most_carried))
+    equals = materialize(_with_details(equals, dossiers.drop("places")))
+    is_carried = F.col("a.carried") & F.col("b.carried")
+    carried = _carried_pairs(dossiers).unionByName(equals.where(is_carried))
+    bulky = _bulky_pairs(firsts, dossiers).union(equals.where(~is_carried).select(*PAIR))
+    looked_up = _compare_by_joins(bulky.distinct(), people, names, shared)
+    return _compare_dossiers(carried).unionByName(looked_up)
 
 
 def _both(one: Column | str, other: Column | str) -> Column:
@@ -86,7 +84,8 @@ def _facts(sources: Sources, names: DataFrame, born: DataFrame) -> DataFrame:
     # A rare hash collision only adds a candidate or a piece of evidence.
     facts = facts.withColumn("value", F.xxhash64("sort", "value")).distinct()
     holders = facts.groupBy("value").agg(F.count("*").alias("holders"))
-    return join_splittable(facts, holders, ["value"])
+    counted = join_splittable(facts, holders.where(F.col("holders") > 1), ["value"], "left")
+    return counted.fillna({"holders": 1})
 
 
 def _people(names: DataFrame, born: DataFrame, facts: DataFrame) -> DataFrame:
@@ -118,14 +117,144 @@ def _blocks(shared: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _within_blocks(blocks: DataFrame, people: DataFrame) -> DataFrame:
-    """Every two different profiles of a block. Equal records are paired with the first of them."""
+def _within_blocks(blocks: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every two different profiles of a block make a pair, and equal records pair with their first.
+
+    Returns the first record of each profile, as (`block`, `pidm`, the block's `profiles`), and the
+    pairs of equal records.
+    """
     members = materialize(join_splittable(blocks, people.select("pidm", "profile"), ["pidm"]))
-    firsts = members.groupBy("block", "profile").agg(F.min("pidm").alias("pidm_a"))
-    equals = join_splittable(members, firsts, ["block", "profile"]).select("pidm_a", "pidm")
-    ones = firsts.select("block", "pidm_a")
-    others = join_fanout(ones, ones.toDF("block", "pidm_b"), ["block"]).select(*PAIR)
-    return others.union(equals).where(F.col("pidm_a") < F.col("pidm_b")).distinct()
+    profiles = materialize(
+        members.groupBy("block", "profile").agg(
+            F.min("pidm").alias("pidm_a"), (F.min("pidm") < F.max("pidm")).alias("repeated")
+        )
+    )
+    equals = join_splittable(members, profiles.where("repeated"), ["block", "profile"])
+    equals = equals.where(F.col("pidm_a") < F.col("pidm")).select("pidm_a", "pidm").toDF(*PAIR)
+    firsts = profiles.select("block", F.col("pidm_a").alias("pidm"))
+    sizes = firsts.groupBy("block").agg(F.count("*").alias("profiles"))
+    firsts = join_splittable(firsts, sizes.where(F.col("profiles") > 1), ["block"])
+    return materialize(firsts), equals.distinct()
+
+
+def _dossiers(
+    firsts: DataFrame, born: DataFrame, names: DataFrame, shared: DataFrame, most_carried: int
+) -> DataFrame:
+    """Each person's evidence and `places` in blocks. A row is only of use if it is `carried`."""
+    compared = shared.where(F.col("sort").isin(CONTACTS + _IDS))
+    entries = union_all([born.withColumn("is_record", F.lit(True)), names, compared, firsts])
+    # One entry too many already proves a dossier too bulky, so the others need not be gathered.
+    entries = top_per_key(entries, ["pidm"], [F.lit(0)], most_carried + 1)
+    sort, rare = F.col("sort"), F.col("holders") <= MOST_HOLDERS
+
+    def values(wanted: Column) -> Column:
+        return F.collect_list(F.when(wanted, F.col("value")))
+
+    place = F.when(F.isnotnull("block"), F.struct("block", "profiles"))
+    return entries.groupBy("pidm").agg(
+        ((F.count("*") <= most_carried) & (F.count("is_record") <= 1)).alias("carried"),
+        F.max("born").alias("born"),
+        *(F.collect_set(part).alias(part) for part in NAME_PARTS),
+        *(values((sort == contact) & rare).alias(contact) for contact in CONTACTS),
+        *(values((sort == contact) & ~rare).alias(f"common_{contact}") for contact in CONTACTS),
+        values(sort.isin(_IDS) & rare).alias("ids"),
+        F.collect_list(place).alias("places"),
+    )
+
+
+def _carried_pairs(dossiers: DataFrame) -> DataFrame:
+    """Every two carried dossiers `a` and `b` of a block, from the least block that has both.
+
+    A block is dealt into as many lanes as its size needs, and every two lanes meet in one tile.
+    """
+    evidence = F.struct(*dossiers.drop("pidm", "places").columns).alias("evidence")
+    dossier = F.struct("pidm", F.col("places.block").alias("blocks"), evidence)
+    members = dossiers.where("carried").select(F.inline("places"), dossier.alias("dossier"))
+    lanes = F.ceil(F.col("profiles") / MEMBERS_PER_LANE)
+    lane, other = F.pmod(F.xxhash64("dossier.pidm"), lanes), F.col("other")
+    tile = F.least(lane, other) * lanes + F.greatest(lane, other)
+    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), lanes - 1))).select(
+        "block", tile.alias("tile"), (other - lane).alias("step"), "dossier"
+    )
+    copies = spread_out(copies, ["block", "tile"])
+    ones, others = (copies.toDF("block", "tile", f"step_{side}", side) for side in "ab")
+    # The explosion is invisible to Spark's size estimate, so a broadcast must be ruled out.
+    met = ones.join(others.hint("merge"), ["block", "tile"])
+    # Written as a sum, the steps are no join key, which would cost another shuffle.
+    facing = (F.col("step_a") + F.col("step_b") == 0) & (F.col("a.pidm") < F.col("b.pidm"))
+    in_least = F.col("block") == F.array_min(F.array_intersect("a.blocks", "b.blocks"))
+    pairs = met.where(facing & in_least).select("a.pidm", "b.pidm", "a.evidence", "b.evidence")
+    return pairs.toDF(*PAIR, "a", "b")
+
+
+def _bulky_pairs(firsts: DataFrame, dossiers: DataFrame) -> DataFrame:
+    """Every two profiles of a block of which at least one is not carried."""
+    ones = keep_matching(firsts, dossiers.where(~F.col("carried")), ["pidm"])
+    met = join_fanout(ones, firsts.select("block", F.col("pidm").alias("partner")), ["block"])
+    ordered = [F.least("pidm", "partner"), F.greatest("pidm", "partner")]
+    return met.where(F.col("pidm") != F.col("partner")).select(*ordered).toDF(*PAIR)
+
+
+def _with_details(pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the other columns of `people` for both sides of each pair, as `a` and `b`."""
+    details = F.struct(*people.drop("pidm").columns)
+    for side in "ab":
+        person = people.select(F.col("pidm").alias(f"pidm_{side}"), details.alias(side))
+        pairs = join_splittable(pairs, person, [f"pidm_{side}"])
+    return pairs
+
+
+def _compare_dossiers(pairs: DataFrame) -> DataFrame:
+    def overlap(field: str) -> Column:
+        return F.arrays_overlap(f"a.{field}", f"b.{field}")
+
+    def name(part: str) -> Column:
+        ours, theirs = F.col(f"a.{part}"), F.col(f"b.{part}")
+
+        def best_level(text: Column) -> Column:
+            return F.array_min(F.transform(theirs, lambda other: _level(text, other)))
+
+        best = F.get(F.lit(_AGREEMENTS), F.array_min(F.transform(ours, best_level)))
+        return _name_verdict(best, (F.size(ours) > 0) & (F.size(theirs) > 0)).alias(part)
+
+    def contact(sort: str) -> Column:
+        found = F.when(overlap(sort), "shared").when(overlap(f"common_{sort}"), "placeholder")
+        return found.otherwise("none").alias(sort)
+
+    return pairs.select(
+        *PAIR,
+        *map(name, NAME_PARTS),
+        _birth_verdict(),
+        *map(contact, CONTACTS),
+        overlap("ids").alias("shares_id"),
+    )
+
+
+def _compare_by_joins(
+    pairs: DataFrame, people: DataFrame, names: DataFrame, shared: DataFrame
+) -> DataFrame:
+    pairs = materialize(_with_details(pairs, people.select("pidm", "born", "facts", *NAME_PARTS)))
+
+    def name(part: str) -> Column:
+        return _name_verdict(F.col(part), F.col(f"a.{part}") & F.col(f"b.{part}")).alias(part)
+
+    compared = pairs.join(_name_agreement(pairs, names), PAIR, "left")
+    return compared.join(_fact_agreement(pairs, shared), PAIR, "left").select(
+        *PAIR,
+        *map(name, NAME_PARTS),
+        _birth_verdict(),
+        *(F.coalesce(sort, F.lit("none")).alias(sort) for sort in CONTACTS),
+        F.coalesce("shares_id", F.lit(False)).alias("shares_id"),
+    )
+
+
+def _name_verdict(agreement: Column, both_have_one: Column) -> Column:
+    return F.coalesce(agreement, F.when(both_have_one, "other"), F.lit("unknown"))
+
+
+def _birth_verdict() -> Column:
+    same = F.col("a.born") == F.col("b.born")
+    return F.when(same, "equal").when(~same, "other").otherwise("unknown").alias("birth_date")
 
 
 def _from_lighter_side(pairs: DataFrame) -> DataFrame:
@@ -157,12 +286,9 @@ def _name_agreement(pairs: DataFrame, names: DataFrame) -> DataFrame:
     Only spellings with a common signature meet, so people with many names do not multiply out.
     """
     spellings = names.unpivot("pidm", NAME_PARTS, "part", "text").dropna().distinct()
-    text = F.col("text")
-    is_initial = F.length(F.btrim(text, F.lit("."))) == 1
 
     def signed(rows: DataFrame, mirrored: bool) -> DataFrame:
-        by_initial = F.xxhash64(text[1:1], is_initial != F.lit(mirrored))
-        own = F.array_append(signatures(text, MAX_NAME_DISTANCE), by_initial)
+        own = _name_signatures(F.col("text"), mirrored)
         return spread_out(rows, [F.xxhash64(*rows.columns)]).withColumn("signature", F.explode(own))
 
     probing = _from_lighter_side(pairs)
@@ -171,17 +297,32 @@ def _name_agreement(pairs: DataFrame, names: DataFrame) -> DataFrame:
     # The explosion is invisible to Spark's size estimate, so a broadcast must be ruled out.
     held = signed(held, mirrored=True).withColumnRenamed("text", "other").hint("merge")
     met = offered.join(held, ["partner", "part", "signature"])
-
-    def is_initial_of(short: str, full: str) -> Column:
-        return F.btrim(short, F.lit(".")) == F.col(full)[1:1]
-
-    level = (
-        F.when(text == F.col("other"), 0)
-        .when(F.levenshtein("text", "other", MAX_NAME_DISTANCE) >= 0, 1)
-        .when(is_initial_of("text", "other") | is_initial_of("other", "text"), 2)
-    )
+    level = _level(F.col("text"), F.col("other"))
 
     def best(part: str) -> Column:
         return F.get(F.lit(_AGREEMENTS), F.min(F.when(F.col("part") == part, level))).alias(part)
 
     return met.groupBy(*PAIR).agg(*map(best, NAME_PARTS))
+
+
+def _name_signatures(text: Column, mirrored: bool) -> Column:
+    """Two spellings that agree share one of these, if exactly one side is `mirrored`."""
+    is_initial = F.length(F.btrim(text, F.lit("."))) == 1
+    by_initial = F.xxhash64(text[1:1], is_initial != F.lit(mirrored))
+    return F.array_append(signatures(text, MAX_NAME_DISTANCE), by_initial)
+
+
+def _level(text: Column, other: Column) -> Column:
+    """Which of the `_AGREEMENTS` two spellings reach; null if none."""
+
+    def is_initial_of(short: Column, full: Column) -> Column:
+        return F.btrim(short, F.lit(".")) == full[1:1]
+
+    abbreviates = is_initial_of(text, other) | is_initial_of(other, text)
+    # An oddly dotted initial, such as ".a", must fare the same in a dossier as in the join.
+    meets = F.arrays_overlap(_name_signatures(text, False), _name_signatures(other, True))
+    return (
+        F.when(text == other, 0)
+        .when(F.levenshtein(text, other, MAX_NAME_DISTANCE) >= 0, 1)
+        .when(abbreviates & meets, 2)
+    )

@@ -112,6 +112,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(spark: SparkSession) -> int:
+    """How many rows a local session has written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return executor.head().metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):

@@ -12,7 +12,7 @@ from rosterfeed.plans.identity import queries
 from rosterfeed.plans.identity.candidates import compared_pairs
 from rosterfeed.plans.identity.identifiers import identity_clusters
 from rosterfeed.plans.identity.matching import rank_duplicates
-from tests.support import bag, edit_distance, frame, read_records, sample_data
+from tests.support import bag, edit_distance, frame, read_records, rows_shuffled, sample_data
 
 
 def test_candidates_are_those_that_comparing_all_pairs_finds(spark, data_dir):
@@ -99,6 +99,39 @@ def test_pairs_are_found_behind_a_relative_and_under_a_former_name(make_sources)
     )
 
 
+def test_a_crowded_block_is_compared_in_full_without_shuffling_its_pairs(spark, make_sources):
+    crowd = range(400)
+    sources = make_sources(
+        persons=[{"pidm": n, "birth_date": datetime(1990, 5, 5)} for n in crowd],
+        person_names=[{"pidm": n, "first_name": f"{n}", "last_name": "Lee"} for n in crowd],
+    )
+    before = rows_shuffled(spark)
+    pairs = compared_pairs(sources).collect()
+    assert 0 < rows_shuffled(spark) - before < len(pairs) / 2
+    assert bag(row[:2] for row in pairs) == bag(combinations(crowd, 2))
+
+
+def test_people_too_bulky_for_a_dossier_are_compared_alike(make_sources):
+    chance, tables = random.Random(3), defaultdict(list)
+    spellings = [None, "A", "A.", ".A", "A....", "Abe", "Anna", "Anne", "Bo", "n" * 17, "n" * 19]
+    for pidm in range(60):
+        born = chance.choice([None, datetime(1990, 5, 5), datetime(1991, 6, 6)])
+        names = [chance.choices(spellings, k=2) for _ in range(chance.randrange(4))]
+        phone, street = (chance.choice([None, "0", str(chance.randrange(9))]) for _ in range(2))
+        for record in [pidm, 100 + pidm][: chance.choice([1, 1, 2])]:
+            key = {"pidm": record}
+            tables["persons"].append(key | dict(birth_date=born, udc_id=str(chance.randrange(70))))
+            tables["person_names"] += [key | dict(first_name=a, last_name=b) for a, b in names]
+            tables["contacts"].append(key | dict(kind="PHONE", phone_area="0", phone_number=phone))
+            tables["addresses"].append(key | dict(street_line1=street, zip="00501"))
+    tables["persons"].append({"pidm": 1, "birth_date": datetime(1990, 5, 5)})
+    sources = make_sources(**tables)
+    none_carried = bag(compared_pairs(sources, most_carried=0))
+    assert {row[2] for row in none_carried} == {"equal", "close", "initial", "other", "unknown"}
+    assert bag(compared_pairs(sources, most_carried=9)) == none_carried
+    assert bag(compared_pairs(sources)) == none_carried
+
+
 def test_every_exact_candidate_is_scored_or_joined_through_equal_records(spark, data_dir):
     pairs = queries.duplicate_person_match_model(spark, data_dir).collect()
     scored = {frozenset(row[:2]) for row in pairs}
