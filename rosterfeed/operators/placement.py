@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,20 +19,26 @@ from pyspark.sql import functions as F
 from rosterfeed.functions.times import instant
 from rosterfeed.operators.joins import join_fanout, join_splittable, union_all
 from rosterfeed.operators.timeline import Timeline
+from rosterfeed.operators.versions import top_per_key
 
 # A key counts as hot from about this many rows; the session setting overrides the default.
 HOT_KEY_SETTING = "spark.rosterfeed.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 SAMPLED_ROWS_OF_A_HOT_KEY = 50
 MAX_LISTED_HOT_KEYS = 1000
+GATHERED_ROWS_PER_TASK = 200_000
 
 
 class Placement(ABC):
     """Operations on the rows of each key. Every placement gives the same results."""
 
     @abstractmethod
-    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Prepare rows for several steps that all group by at least `keys`."""
+    def gather(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+        """Prepare rows for several steps that all group by at least `keys`.
+
+        Spark sizes tasks by compressed bytes, of which records take many times as much in memory.
+        Given a rough `row_count`, the number of tasks follows that instead.
+        """
 
     @abstractmethod
     def join(
@@ -57,9 +64,16 @@ class Placement(ABC):
     def timeline(self, sliced: Timeline) -> Timeline:
         """The timeline with or without its slices."""
 
-    def distinct(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The distinct rows, ready for a join on `keys`."""
-        return self.gather(rows, keys).distinct()
+    @abstractmethod
+    def distinct(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+        """The distinct rows, ready for a join on `keys`. For `row_count`, see `gather`.
+
+        They are also ready to `aggregate` by `keys` and any leading run of their other columns.
+        """
+
+    @abstractmethod
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+        """One row per group of `keys`, for many small groups. A total is one aggregate function."""
 
     def as_of_snapshot(
         self, history: DataFrame, keys: Sequence[str], effective: str, as_of: datetime
@@ -70,10 +84,15 @@ class Placement(ABC):
 
 
 class Together(Placement):
-    """For keys whose rows fit into one task."""
+    """For keys whose rows fit into one task.
 
-    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.repartition(*keys)
+    Rows are grouped by a sort, which later steps reuse. Each `groupBy` would instead build two hash
+    tables of the task's groups, and here there are nearly as many groups as rows.
+    """
+
+    def gather(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+        tasks = ceil(row_count / GATHERED_ROWS_PER_TASK)
+        return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
     def join(
         self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -97,11 +116,23 @@ class Together(Placement):
     def timeline(self, sliced: Timeline) -> Timeline:
         return replace(sliced, sliced=False)
 
+    def distinct(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+        whole_row = [*keys, *(name for name in rows.columns if name not in keys)]
+        return top_per_key(self.gather(rows, keys, row_count), whole_row, [F.lit(0)], 1)
+
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        columns = [total.over(group).alias(name) for name, total in totals.items()]
+        # Unlike `row_number`, a running count asks for no order, and so for no further sort.
+        place = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        totalled = rows.select(*keys, *columns, place.alias("_place"))
+        return totalled.where(F.col("_place") == 1).drop("_place")
+
 
 class Spread(Placement):
     """For keys of any size: aggregates are partial, joins are split and timelines are sliced."""
 
-    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def gather(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
         return rows
 
     def join(
@@ -122,6 +153,12 @@ class Spread(Placement):
     def timeline(self, sliced: Timeline) -> Timeline:
         return sliced
 
+    def distinct(self, rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+        return rows.distinct()
+
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+
 
 TOGETHER, SPREAD = Together(), Spread()
 

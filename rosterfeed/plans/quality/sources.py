@@ -89,19 +89,20 @@ def version_conflicts(sources: Sources) -> DataFrame:
 
 @per_person(*VERSION_COLUMNS)
 def _conflicts(sources: Sources, table: str, version: list[str]) -> DataFrame:
+    placement, key = sources.placement, ["pidm", *version]
     rows = sources.table(table).drop("activity_date").dropna(subset=version)
-    return (
-        sources.placement.distinct(rows, ["pidm"])
-        .groupBy("pidm", *version)
-        .count()
-        .groupBy(F.lit(table).alias("table_name"), "pidm")
-        .agg(
-            F.count("*").alias("versions"),
-            F.count_if(F.col("count") > 1).alias("conflicts"),
-            F.max("count").alias("most_forms"),
-        )
-        .where(F.col("conflicts") > 0)
+    # With the version's columns in front, one sort serves all three steps.
+    rows = rows.select(*key, *rows.drop(*key).columns)
+    forms = placement.distinct(rows, ["pidm"], sources.raw(table).count())
+    versions = placement.aggregate(forms, key, forms=F.count("*"))
+    people = placement.aggregate(
+        versions,
+        ["pidm"],
+        versions=F.count("*"),
+        conflicts=F.count_if(F.col("forms") > 1),
+        most_forms=F.max("forms"),
     )
+    return people.where(F.col("conflicts") > 0).select(F.lit(table).alias("table_name"), "*")
 
 
 def recording_delay(sources: Sources) -> DataFrame:

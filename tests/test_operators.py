@@ -38,6 +38,14 @@ def test_only_some_rows_may_set_the_greatest_version(spark, placement):
     assert bag(placement.keep_max_rows(rows, ["k"], "v", F.col("ok"))) == bag(values[:2])
 
 
+def test_distinct_rows_and_their_totals_take_nulls_as_equal(spark, placement):
+    values = [("a", 1), ("b", 1), (None, 1), ("a", None), (None, None), (None, 2)]
+    forms = placement.distinct(frame(spark, "x string, k int", values * 2), ["k"])
+    assert bag(forms) == bag(values)
+    totals = placement.aggregate(forms, ["k"], rows=F.count("*"), last=F.max("x"))
+    assert bag(totals) == bag([(1, 3, "b"), (None, 2, "a"), (2, 1, None)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("join", [join_splittable, join_fanout])
 def test_joins_for_hot_keys_equal_plain_ones(spark, join, how):

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from rosterfeed import Sources
 from rosterfeed.operators.joins import join_fanout, join_splittable
+from rosterfeed.operators.placement import GATHERED_ROWS_PER_TASK, TOGETHER
 from rosterfeed.operators.timeline import Timeline, total
 from rosterfeed.plans.enrolment import queries as enrolment
 from rosterfeed.plans.history import queries as history
+from rosterfeed.plans.quality import queries as quality
+from rosterfeed.plans.quality.sources import VERSION_COLUMNS
 from rosterfeed.plans.students import queries as students
 from rosterfeed.plans.workforce import queries as workforce
 from rosterfeed.plans.workforce.members import registered_college
@@ -93,6 +96,24 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, odd_folder, hot_k
     assert bag(result) == expected
 
 
+def test_version_conflicts_hold_one_copy_of_the_rows_of_a_task(spark, odd_folder):
+    plan = final_plan(quality.source_version_conflicts(spark, odd_folder))
+    assert "HashAggregate" not in plan
+    assert plan.count("Sort [") == plan.count("Exchange ") == len(VERSION_COLUMNS)
+
+
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark):
+    count = 12 * GATHERED_ROWS_PER_TASK
+    forms = TOGETHER.distinct(spark.range(count), ["id"], count)
+    assert largest_share(forms) * count < 1.1 * GATHERED_ROWS_PER_TASK
+
+
+def test_distinct_rows_share_their_sort_with_the_join_that_follows(spark, skewed):
+    plan = final_plan(TOGETHER.left_join_many(spark.range(1, 9).toDF("k"), skewed, ["k"]))
+    assert "HashAggregate" not in plan
+    assert plan.count("Sort [") == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         sources = Sources.from_folder(spark, sample_data("sf0.001"))
