@@ -44,12 +44,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
     """Write a step's result to the shared folder, release its shuffle files, and read it back.
 
     A lost executor then costs part of one step, and the disks hold one step's shuffle at a time.
+    Given a number of buckets and a column, later steps group by that column without a shuffle.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "corpus"))
+    return _store(rows, scratch_path(rows.sparkSession, "corpus"), bucket_by)
 
 
 def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -64,12 +65,25 @@ def groups_for(items: int, per_group: int) -> int:
     return max(1, -(-items // per_group))
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, bucket_by: tuple[int, str] | None = None) -> DataFrame:
     spark = rows.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
+        if bucket_by:
+            return _store_bucketed(rows, path, *bucket_by)
         rows.write.options(**STAGE_OPTIONS).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _store_bucketed(rows: DataFrame, path: str, buckets: int, column: str) -> DataFrame:
+    """Only a catalog table can have buckets. Its files and its frame outlive the entry."""
+    spark, name = rows.sparkSession, f"rosterfeed_stage_{uuid.uuid4().hex}"
+    writer = rows.write.options(**STAGE_OPTIONS).bucketBy(buckets, column)
+    try:
+        writer.saveAsTable(name, format="parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

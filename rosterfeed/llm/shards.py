@@ -19,15 +19,25 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from rosterfeed.llm.arrays import bounded_slices, columns, merge_spans, pack, unpack
-from rosterfeed.llm.runtime import ship_library, stage
+from rosterfeed.llm.runtime import groups_for, ship_library, stage
 
 SHARD_BYTES = 4 << 20
 OFFSET_BITS = 32
 
+# A task holds about this much of the corpus, until Spark's limit on buckets is reached.
+BYTES_PER_TASK = 8 << 20
+DOCUMENTS_PER_TASK = 20_000
+MAX_TASKS = 100_000
+# Each task numbers its shards within its own share of the numbers that fit in a position.
+NUMBERS_PER_TASK = (1 << (63 - OFFSET_BITS)) // MAX_TASKS
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`."""
+    """One row per `shard`, with the `texts` of its documents and the rest of their `rows`.
+
+    The shards are stored in buckets, so `by_shard` shuffles only the rows addressed to them.
+    """
 
     shards: DataFrame
     total_bytes: int
@@ -44,22 +54,27 @@ class Corpus:
     ) -> Corpus:
         """Order rows by id, nulls last, and then by a hash of the text. No document is split.
 
-        `compressed` texts stay so through every shuffle, which pays if there are many of those.
+        `compressed` texts stay so until a Python task reads them.
         """
         ship_library(docs.sparkSession)
+        text = F.col(text_column).cast("binary")
+        sizes = F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))
+        documents, total_bytes = docs.agg(*sizes).first()
+        by_bytes = groups_for(total_bytes, max(BYTES_PER_TASK, shard_bytes))
+        tasks = min(max(by_bytes, groups_for(documents, DOCUMENTS_PER_TASK)), MAX_TASKS)
+
         order = [F.asc_nulls_last(id_column), F.xxhash64(text_column)]
-        rows = docs.orderBy(*order).select(
-            F.col(text_column).cast("binary").alias("text"),
-            F.struct("*").dropFields(text_column).alias("row"),
+        ordered = docs.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        rows = ordered.select(
+            text.alias("text"), F.struct("*").dropFields(text_column).alias("row")
         )
         texts_type = "binary" if compressed else "array<binary>"
-        schema = StructType.fromDDL(f"number long, bytes long, texts {texts_type}")
+        schema = StructType.fromDDL(f"number long, texts {texts_type}")
         schema.add("rows", ArrayType(rows.schema["row"].dataType))
         shards = rows.mapInArrow(lambda batches: _gather(batches, shard_bytes, compressed), schema)
-        shards = stage(shards.withColumn("part", F.spark_partition_id()))
-        total_bytes, last = shards.agg(F.sum("bytes"), F.max("number")).first()
-        shard = F.col("part").cast("long") * ((last or 0) + 1) + F.col("number")
-        return cls(shards.select(shard.alias("shard"), "texts", "rows"), total_bytes or 0)
+        shard = F.spark_partition_id().cast("long") * NUMBERS_PER_TASK + F.col("number")
+        shards = shards.select(shard.alias("shard"), "texts", "rows")
+        return cls(stage(shards, bucket_by=(tasks, "shard")), total_bytes)
 
     @property
     def texts(self) -> DataFrame:
@@ -139,6 +154,8 @@ def _gather(
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for part in bounded_slices(sizes, shard_bytes):
+            if (number := next(numbers)) == NUMBERS_PER_TASK:
+                raise ValueError("one task has more shards than it can number; raise shard_bytes")
             bounds = [0, part.stop - part.start]
             if compressed:
                 texts = [pack(pa.table({"text": batch["text"][part]}))]
@@ -146,8 +163,7 @@ def _gather(
                 texts = pa.ListArray.from_arrays(bounds, batch["text"][part])
             yield pa.record_batch(
                 {
-                    "number": [next(numbers)],
-                    "bytes": [int(sizes[part].sum())],
+                    "number": [number],
                     "texts": texts,
                     "rows": pa.ListArray.from_arrays(bounds, batch["row"][part]),
                 }

@@ -5,11 +5,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rosterfeed.llm.shards import Corpus
 from rosterfeed.llm.substrings import remove_repeated_passages
 from rosterfeed.llm.suffixes import remove_repeated_bytes
 from tests.llm.by_hand import WORD, repeated, runs, unmarked
 from tests.llm.samples import DOCUMENTS, documents, patchwork, prose
-from tests.support import bag, frame, settings
+from tests.support import bag, final_plan, frame, settings
+
+
+@pytest.fixture(autouse=True)
+def small_tasks(monkeypatch):
+    """Lay out even these few texts in several tasks and buckets."""
+    monkeypatch.setattr("rosterfeed.llm.shards.DOCUMENTS_PER_TASK", 50)
 
 
 @pytest.mark.parametrize(("window", "crowded_hits"), [(20, 2_000), (20, 3), (5, 6), (1, 100)])
@@ -49,6 +56,27 @@ def test_bytes_are_removed_as_by_hand(spark, length, letters):
         assert row.kept == bytes(unmarked(content, marked))
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_cuts_are_shuffled_to_the_texts_and_no_table_is_left(spark, remove):
+    tables = spark.catalog.listTables()
+    docs = documents(spark, [prose(random.Random(number % 5), 100) for number in range(20)])
+    assert final_plan(remove(docs, shard_bytes=2_000)).count("Exchange ") == 1
+    assert spark.catalog.listTables() == tables
+
+
+def test_more_text_makes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("rosterfeed.llm.shards.BYTES_PER_TASK", 2_000)
+    for count, tasks in ((40, 2), (200, 10)):
+        corpus = Corpus.lay_out(documents(spark, ["x" * 100] * count), "doc_id", "text", 1_000)
+        assert corpus.texts.groupBy("shard").count().rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (None, None), (1, "")]], ids=["none", "blank"])
+def test_a_corpus_without_words_is_returned_as_it_is(spark, rows):
+    cleaned = remove_repeated_passages(frame(spark, DOCUMENTS, rows))
+    assert bag(cleaned, "doc_id", "text", "n_words", "n_removed") == bag((*r, 0, 0) for r in rows)
+
+
 @pytest.fixture
 def odd_rows(spark):
     """A long text three times, of which the copy under id 2 is the first, and texts of no words."""
