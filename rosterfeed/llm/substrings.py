@@ -31,7 +31,8 @@ from rosterfeed.llm.runtime import groups_for, stage, stage_outcome
 from rosterfeed.llm.shards import SHARD_BYTES, Corpus, base_position, by_shard, texts_of
 
 CROWDED_HITS = 2_000
-HITS_PER_BUCKET = 20_000
+HITS_PER_BUCKET = 10_000
+NEIGHBOURING_BLOCKS = 16
 BYTES_PER_WORD = 5
 
 
@@ -81,8 +82,7 @@ def _repeats(corpus: Corpus, anchors: _Anchors) -> DataFrame:
     extended = open_hits.groupBy("anchor").applyInArrow(
         lambda met: anchors.extend(met), "position long, length long"
     )
-    # A quote that its document's end cuts to less than a window holds no window that could repeat.
-    settled = hits.where(F.isnull("words") & (F.col("length") >= anchors.window))
+    settled = hits.where(F.isnull("words"))
     return extended.unionByName(settled.select("position", "length"))
 
 
@@ -132,8 +132,8 @@ class _Anchors:
         """Each hit with the `words` around it; `lead` of them come before its block.
 
         The hits of a crowded block would not fit in one task. Each is split into the windows that
-        hold it, and those meet by their own hashes. Words that the shard has already quoted are
-        left null: they are a repeat as they stand if they fill a window, and none otherwise.
+        hold it, and those meet by their own hashes. Words that the shard has already quoted are a
+        repeat as they stand if they fill a window. Those are merged into stretches without `words`.
         """
         words = _Words(shard, self.block, self.window)
         firsts, counts = read_answers(answers, words.blocks[words.probes])
@@ -147,14 +147,15 @@ class _Anchors:
         last_blocks = words.blocks[windows + self.window - self.block]
         window_hashes = mix(words.blocks[windows] * GOLDEN, last_blocks)
 
-        anchors = np.append(words.blocks[at[~crowded]], window_hashes).view(np.int64)
+        places = self._meeting_places(words.blocks[at], firsts[hit], counts[hit])
+        anchors = np.append(places[~crowded], window_hashes).view(np.int64)
         starts = np.append(starts[~crowded], windows)
         ends = np.append(ends[~crowded], windows + self.window)
         leads = np.append(at[~crowded], windows) - starts
         seen: dict[tuple, int] = {}
         quotes = zip(anchors.tolist(), leads.tolist(), words.quote(starts, ends))
         fresh = [key[2] if seen.setdefault(key, n) == n else None for n, key in enumerate(quotes)]
-        return pa.table(
+        hits = pa.table(
             {
                 "anchor": anchors,
                 "position": starts + base_position(shard),
@@ -163,6 +164,23 @@ class _Anchors:
                 "words": pa.array(fresh, pa.binary()),
             }
         )
+        # A quote that its document's end cuts to less than a window holds no window to repeat.
+        again = hits.filter(hits["words"].is_null().to_numpy() & (ends - starts >= self.window))
+        settled = _merged(*columns(again, "position", "length"))
+        return pa.concat_tables([hits.drop_null(), settled], promote_options="default")
+
+    def _meeting_places(
+        self, blocks: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """One key for all hits of a block, shared with the blocks that first occur next to it.
+
+        The overlapping quotes of a passage then travel side by side, where the shuffle compresses
+        them and their extensions can be merged. A frequent block keeps a key of its own, so that no
+        key gets more than `crowded_hits`.
+        """
+        stretches = (firsts // (NEIGHBOURING_BLOCKS * self.block)).astype(np.uint64)
+        rare = counts <= self.crowded_hits // NEIGHBOURING_BLOCKS
+        return np.where(rare, mix(stretches, GOLDEN), blocks)
 
     def extend(self, hits: pa.Table) -> pa.Table:
         """How far around each hit its words repeat an earlier hit's, if for a window or more."""
@@ -189,7 +207,14 @@ class _Anchors:
             repeats = (earliest[agreeing] < at) & (grid[flank - back] > 0) & (grid[-1 - back] > 0)
             starts[repeats] = at[repeats] - back
             ends[repeats] = np.maximum(ends[repeats], starts[repeats] + self.window)
-        return pa.table({"position": starts, "length": ends - starts}).filter(ends > starts)
+        found = ends > starts
+        return _merged(starts[found], (ends - starts)[found])
+
+
+def _merged(positions: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """The fewest stretches that cover the same words."""
+    starts, ends = merge_spans(positions, positions + lengths)
+    return pa.table({"position": starts, "length": ends - starts})
 
 
 def _numbered(values: pa.Array) -> np.ndarray:

@@ -10,7 +10,7 @@ from rosterfeed.llm.substrings import remove_repeated_passages
 from rosterfeed.llm.suffixes import remove_repeated_bytes
 from tests.llm.by_hand import WORD, repeated, runs, unmarked
 from tests.llm.samples import DOCUMENTS, documents, patchwork, prose
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame, rows_shuffled, settings
 
 
 @pytest.fixture(autouse=True)
@@ -64,6 +64,23 @@ def test_cuts_are_shuffled_to_the_texts_and_no_table_is_left(spark, remove):
     assert spark.catalog.listTables() == tables
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1], ids=["one shard", "a shard each"])
+def test_the_cuts_of_a_long_passage_are_merged_before_they_move(spark, shard_bytes):
+    text = " ".join(f"w{number}" for number in range(4_000))
+    cleaned = remove_repeated_passages(documents(spark, [text, text]), shard_bytes=shard_bytes)
+    before = rows_shuffled(spark)
+    assert bag(cleaned, "doc_id", "n_removed") == bag([(0, 0), (1, 4_000)])
+    assert rows_shuffled(spark) - before < 40
+
+
+def test_rare_frequent_and_crowded_blocks_add_up_to_one_repeat(spark):
+    words = [f"w{number}" for number in range(400)]
+    sequences = [words, *(words[skip:] for skip in range(3, 380, 7))]
+    docs = documents(spark, [" ".join(own) for own in sequences])
+    cleaned = sorted(remove_repeated_passages(docs, shard_bytes=1_000, crowded_hits=48).collect())
+    assert [row.repeats for row in cleaned] == [[], *([(0, len(own))] for own in sequences[1:])]
+
+
 def test_more_text_makes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     monkeypatch.setattr("rosterfeed.llm.shards.BYTES_PER_TASK", 2_000)
     for count, tasks in ((40, 2), (200, 10)):
