@@ -38,11 +38,15 @@ def look_up(
     expected_keys: int,
     passes: int = 1,
     count_type: type = np.uint32,
+    key_type: type = np.uint64,
 ) -> DataFrame:
     """Answers by `shard`, for `read_answers`. `keys_of` gives a shard's keys and their offsets.
 
     Each of several `passes` makes the keys anew and serves one range of them, so that the disks
     hold only that share of the shuffle. Counts stop at the largest value of `count_type`.
+
+    A key's upper half picks its bucket, and it is sent as a `key_type`. Keys of one bucket that a
+    narrower type cannot tell apart share their answer: the earliest position and the total count.
     """
     buckets = groups_for(expected_keys, KEYS_PER_BUCKET)
 
@@ -55,10 +59,10 @@ def look_up(
                     keys, offsets = keys_of(batch.slice(row, 1))
                     upper = keys >> _HALF
                     own = (floor <= upper) & (upper < ceiling)
-                    yield _requests(shard, keys[own], offsets[own], buckets, count_type)
+                    yield _requests(shard, keys[own], offsets[own], buckets, count_type, key_type)
 
         requests = shards.mapInArrow(ask, _REQUESTS).groupBy("bucket")
-        answers = requests.applyInArrow(lambda bucket: _answer(bucket, count_type), _ANSWERS)
+        answers = requests.applyInArrow(lambda met: _answer(met, count_type, key_type), _ANSWERS)
         return stage(answers).withColumn("floor", F.lit(floor).cast("long"))
 
     bounds = [(turn << 32) // passes for turn in range(passes + 1)]
@@ -81,7 +85,12 @@ def read_answers(
 
 
 def _requests(
-    shard: int, keys: np.ndarray, offsets: np.ndarray, buckets: int, count_type: type
+    shard: int,
+    keys: np.ndarray,
+    offsets: np.ndarray,
+    buckets: int,
+    count_type: type,
+    key_type: type,
 ) -> pa.RecordBatch:
     order = np.argsort(keys)
     starts, counts = changes(keys[order])
@@ -94,15 +103,15 @@ def _requests(
             "bucket": bucket[slots],
             "shard": np.full(len(slots), shard),
             "slot": slots,
-            "keys": binary_parts(distinct, slots),
+            "keys": binary_parts(distinct.astype(key_type, copy=False), slots),
             "offsets": binary_parts(firsts, slots),
             "counts": binary_parts(_saturated(counts, count_type), slots),
         }
     )
 
 
-def _answer(requests: pa.Table, count_type: type) -> pa.Table:
-    keys, offsets = joined(requests["keys"], np.uint64), joined(requests["offsets"], np.uint32)
+def _answer(requests: pa.Table, count_type: type, key_type: type) -> pa.Table:
+    keys, offsets = joined(requests["keys"], key_type), joined(requests["offsets"], np.uint32)
     senders, first_slots = columns(requests, "shard", "slot")
     sizes = pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize
     shards = np.repeat(senders, sizes)

@@ -35,6 +35,10 @@ HITS_PER_BUCKET = 10_000
 NEIGHBOURING_BLOCKS = 16
 BYTES_PER_WORD = 5
 
+# A bucket of the index holds a bounded number of blocks, so false hits stay rare at any size.
+# They cost one comparison of words each and change no result.
+_KEY = np.uint32
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -73,7 +77,8 @@ def remove_repeated_passages(
 
 def _repeats(corpus: Corpus, anchors: _Anchors) -> DataFrame:
     """Overlapping stretches (`position`, `length`) that together cover the repeated words."""
-    answers = look_up(corpus.texts, anchors.probes, corpus.total_bytes // BYTES_PER_WORD)
+    expected = corpus.total_bytes // BYTES_PER_WORD
+    answers = look_up(corpus.texts, anchors.probes, expected, key_type=_KEY)
     hit_columns = "anchor long, position long, length long, lead long, words binary"
     hits = stage(by_shard(corpus.texts, answers, anchors.hits, hit_columns))
 

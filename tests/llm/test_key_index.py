@@ -36,3 +36,11 @@ def test_each_repeated_key_gets_its_first_position_and_count(spark, passes, coun
     for shard, own in enumerate(keys):
         firsts, counts = read_answers(answers.filter(pc.field("shard") == shard), own, count_type)
         assert list(zip(firsts, counts)) == [expected[key] for key in own.tolist()]
+
+
+def test_narrow_keys_share_an_answer_only_within_their_bucket(spark):
+    keys = np.array([5, (1 << 32) + 5, (1 << 63) + 5, 6], np.uint64)
+    ship_library(spark)
+    shards, sent = spark.range(1).toDF("shard"), (keys, np.arange(len(keys)))
+    answers = look_up(shards, lambda _: sent, 2 * KEYS_PER_BUCKET, key_type=np.uint32).toArrow()
+    assert list(zip(*read_answers(answers, keys))) == [(0, 2), (0, 2), (NOWHERE, 0), (NOWHERE, 0)]

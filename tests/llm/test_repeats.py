@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def test_rare_frequent_and_crowded_blocks_add_up_to_one_repeat(spark):
     assert [row.repeats for row in cleaned] == [[], *([(0, len(own))] for own in sequences[1:])]
 
 
+@pytest.mark.parametrize("crowded_hits", [2_000, 20])
+def test_keys_that_collide_change_no_result(spark, monkeypatch, crowded_hits):
+    monkeypatch.setattr("rosterfeed.llm.substrings._KEY", np.uint8)
+    sequences = patchwork(random.Random(crowded_hits), ["a", "b", "c", "d"], 150, 60)
+    docs = documents(spark, [" ".join(own) for own in sequences])
+    cleaned = remove_repeated_passages(docs, shard_bytes=2_000, crowded_hits=crowded_hits)
+    expected = [runs(marked) for marked in repeated(map(tuple, sequences), 20)]
+    assert [row.repeats for row in sorted(cleaned.collect())] == expected
+
+
 def test_more_text_makes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     monkeypatch.setattr("rosterfeed.llm.shards.BYTES_PER_TASK", 2_000)
     for count, tasks in ((40, 2), (200, 10)):
