source_snapshot_load: count rows while they are copied

Symptom: source_snapshot_load read 23.5 million rows to copy 5.9 million (0.11 GB).
Evidence: after the copy, every source and every stored table was scanned once more just for the counts, in 20 of the 61 stages.
Fix: take the counts as observed metrics of the write, and free each table's shuffle files when that write ends. A source is counted again only if Spark ran one of its tasks twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 773 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.67 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3260 -> 3477 s, shuffle 15.58 -> 15.58 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 10.04 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 970 -> 1103 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.66 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfeed.errors import TableError
@@ -19,6 +21,10 @@ from rosterfeed.sources.tables import Commits
 PARALLEL_COPIES = 5
 COUNTS = ("rows_read", "empty_strings", "rows_written", "null_values")
 
+# `monotonically_increasing_id` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def load_snapshot(sources: Sources, folder: str) -> DataFrame:
     """Copy the feed sources with '' as null and without exact repeats; returns counts per table.
@@ -31,9 +37,10 @@ def load_snapshot(sources: Sources, folder: str) -> DataFrame:
         commits = Commits(sources.spark, folder)
         earlier, name = commits.latest(), uuid.uuid4().hex
         paths = [f"{folder}/data/{name}/{table}.parquet" for table in FEED_TABLES]
-        counts = union_all(pool.map(_copy, FEED_TABLES, tables, paths))
+        with _releasing_shuffles(sources.spark):
+            counts = union_all(pool.map(_copy, FEED_TABLES, tables, paths))
         commits.add({"snapshot": name}, earlier)
-        return counts.groupBy("table_name").agg(*(F.sum(count).alias(count) for count in COUNTS))
+        return counts
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> Sources:
@@ -63,14 +70,38 @@ def store_bucketed(sources: Sources, database: str) -> Sources:
     return Sources.from_database(spark, database)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each table's shuffle files when it is written, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _copy(table: str, rows: DataFrame, path: str) -> DataFrame:
-    """Write one table; returns a row of counts for the source and one for the stored copy."""
-    empty_as_null(rows).distinct().write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write one table; returns a row of counts, which are taken as the rows pass."""
     empties = " + ".join(f"count_if({name} = '')" for name, kind in rows.dtypes if kind == "string")
     nulls = " + ".join(f"count_if({name} IS NULL)" for name in rows.columns)
-    counts = [
-        rows.selectExpr("count(*) AS rows_read", f"{empties} AS empty_strings"),
-        stored.selectExpr("count(*) AS rows_written", f"{nulls} AS null_values"),
-    ]
-    return union_all(counts).withColumn("table_name", F.lit(table))
+    of_source = F.count("*").alias("rows_read"), F.expr(empties).alias("empty_strings")
+    of_copy = F.count("*").alias("rows_written"), F.expr(nulls).alias("null_values")
+
+    read, written = Observation(), Observation()
+    first_row = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    marked = rows.withColumn("_opens", F.when(first_row, F.spark_partition_id()))
+    counted = marked.observe(read, *of_source, F.collect_list("_opens").alias("partitions"))
+    empty_as_null(counted.drop("_opens")).distinct().observe(written, *of_copy).write.parquet(path)
+
+    counts = dict.fromkeys(COUNTS, 0) | written.get
+    # Spark drops an empty source from the plan, and its observation with it.
+    if counts["rows_written"]:
+        counts |= read.get
+        # A partition that is read again, after its shuffle output was lost, is also counted again.
+        if len(set(counts["partitions"])) < len(counts["partitions"]):
+            counts |= rows.agg(*of_source).first().asDict()
+    return rows.sparkSession.range(1, numPartitions=1).select(
+        F.lit(table).alias("table_name"),
+        *(F.lit(counts[name]).cast("long").alias(name) for name in COUNTS),
+    )

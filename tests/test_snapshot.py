@@ -3,10 +3,12 @@ from pyspark.sql import functions as F
 
 from rosterfeed import Sources
 from rosterfeed.errors import StepError
+from rosterfeed.functions.text import empty_as_null
 from rosterfeed.operators.placement import HOT_KEY_SETTING
 from rosterfeed.plans.history.spells import employment_spells
 from rosterfeed.plans.history.sql import EMPLOYMENT_SPELLS
 from rosterfeed.plans.quality.snapshot import latest_snapshot, load_snapshot, store_bucketed
+from rosterfeed.sources.schemas import FEED_TABLES
 from tests.support import assert_matches_sql, bag, final_plan, sample_data, settings
 
 
@@ -23,6 +25,38 @@ def test_a_snapshot_survives_a_failed_load_and_reloads_unchanged(spark, odd_fold
     assert all(row.empty_strings == 0 and row.rows_read == row.rows_written for row in again)
 
 
+@pytest.fixture
+def few_rows(make_sources):
+    """Sources that are empty but for repeats, blanks and nulls in one table, and their counts."""
+    codes = [(1, "A"), (1, "A"), (1, ""), (1, ""), (1, None), (1, " "), (None, None), (None, "")]
+    sources = make_sources(curricula=[{"pidm": key, "program_code": code} for key, code in codes])
+    counts = dict.fromkeys(FEED_TABLES, (0, 0, 0, 0)) | {"curricula": (8, 3, 4, 15)}
+    return sources, bag((table, *own) for table, own in counts.items())
+
+
+def test_the_counts_need_no_scan_of_their_own(few_rows, tmp_path):
+    sources, expected = few_rows
+    counts = load_snapshot(sources, str(tmp_path))
+    assert bag(counts) == expected
+    assert "FileScan" not in final_plan(counts)
+
+
+def test_rows_that_are_read_twice_are_counted_once(few_rows, tmp_path, monkeypatch):
+    def reading_twice(rows):
+        """Sampling for ranges runs the reading tasks a second time, as a lost executor would."""
+        return empty_as_null(rows).repartitionByRange(2, rows.columns[0])
+
+    monkeypatch.setattr("rosterfeed.plans.quality.snapshot.empty_as_null", reading_twice)
+    sources, expected = few_rows
+    assert bag(load_snapshot(sources, str(tmp_path))) == expected
+
+
+def test_a_source_may_be_known_to_be_empty_before_it_is_read(few_rows, tmp_path):
+    sources, expected = few_rows
+    no_jobs = sources.with_tables(jobs=sources.raw("jobs").limit(0))
+    assert bag(load_snapshot(no_jobs, str(tmp_path))) == expected
+
+
 def test_bucketed_tables_need_no_shuffle_but_a_hot_one_gets_no_buckets(spark):
     folder = sample_data("sf0.01")
     spark.sql("CREATE DATABASE bucketed")
