@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterfeed.functions.text import empty_as_null
@@ -44,14 +44,18 @@ def replay_calls(
     ledger: DataFrame, calls: DataFrame, lifetimes: Lifetimes = STANDARD_LIFETIMES
 ) -> DataFrame:
     """The `answer` that each call gets when all are applied to the ledger in order of position."""
-    log = materialize(_call_log(calls))
+    log, first_call, last_fulfil = _materialize_with_span(_call_log(calls))
     kind, has_state = F.col("call_type"), F.isnotnull("state_code")
-    purges = materialize(_purge_positions(ledger, log, lifetimes))
+    # No call sees a token that expired before the log, or purges a row entered since the cutoff.
+    ledger = ledger.where(F.isnull("access_token") | (F.col("expire_dt") >= first_call))
+    cutoff = last_fulfil - F.lit(lifetimes.retention)
+    purges = materialize(_purge_positions(ledger, log, cutoff, lifetimes))
     stored = _with_purged(ledger, "entered_dt", purges)
 
     concerns_state = has_state & (kind.isin(REGISTER, CHECK) | F.col("is_grant"))
-    requests = _with_purged(log.where(has_state & (kind == REGISTER)), "called_at", purges)
-    events = [_longest_pending(stored), requests, log.where(concerns_state & (kind != REGISTER))]
+    ages_out = ((kind == REGISTER) & (F.col("called_at") < cutoff)).eqNullSafe(True)
+    aging = _with_purged(log.where(has_state & ages_out), "called_at", purges)
+    events = [_longest_pending(stored), aging, log.where(concerns_state & ~ages_out)]
     settled = materialize(per_key(union_all(events), "state_code", _settle, sample_from=log))
 
     sole = F.col("sole")
@@ -103,6 +107,10 @@ def _start_of(moment: Column) -> Column:
     return F.struct(moment.alias("called_at"), F.lit(_BEFORE_ANY_CALL).alias("call_id"))
 
 
+def _purged_or_never() -> Column:
+    return F.coalesce("purged", _start_of(instant(datetime.max)))
+
+
 def _call_log(calls: DataFrame) -> DataFrame:
     """Each call once. Answers never depend on a token's text, so tokens are left behind."""
     is_grant = (F.col("call_type") == FULFIL) & F.isnotnull("access_token")
@@ -110,10 +118,23 @@ def _call_log(calls: DataFrame) -> DataFrame:
     return empty_as_null(calls).select(*columns).distinct()
 
 
-def _purge_positions(ledger: DataFrame, log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
-    """Per entry time, the first fulfil call that comes more than the retention later, if any."""
+def _materialize_with_span(log: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The stored log, and the times of its first call and last fulfil call, or else nulls."""
+    span, fulfilled_at = Observation(), F.when(F.col("call_type") == FULFIL, F.col("called_at"))
+    # As text, since Spark's times have a wider range than Python's.
+    first = F.min("called_at").cast("string").alias("first")
+    last = F.max(fulfilled_at).cast("string").alias("last")
+    stored = materialize(log.observe(span, first, last))
+    return stored, *(F.lit(span.get[end]).cast("timestamp_ntz") for end in ("first", "last"))
+
+
+def _purge_positions(
+    ledger: DataFrame, log: DataFrame, cutoff: Column, lifetimes: Lifetimes
+) -> DataFrame:
+    """Per entry time before the cutoff, the first fulfil call more than the retention later."""
     registered = calls_of(log, REGISTER).select(F.col("called_at").alias("entered_dt"))
-    entries = ledger.select("entered_dt").unionByName(registered).dropna().distinct()
+    entries = ledger.select("entered_dt").unionByName(registered)
+    entries = entries.where(F.col("entered_dt") < cutoff).distinct()
     due = entries.withColumn("called_at", F.col("entered_dt") + F.lit(lifetimes.retention + TICK))
     purging = calls_of(log, FULFIL).groupBy("called_at").agg(F.min("call_id").alias("call_id"))
     purges = purging.select("called_at", _position().alias("purged"))
@@ -123,7 +144,7 @@ def _purge_positions(ledger: DataFrame, log: DataFrame, lifetimes: Lifetimes) ->
 
 def _with_purged(rows: DataFrame, entered: str, purges: DataFrame) -> DataFrame:
     dated = join_splittable(rows, purges.toDF(entered, "purged"), [entered], "left")
-    return dated.withColumn("purged", F.coalesce("purged", _start_of(instant(datetime.max))))
+    return dated.withColumn("purged", _purged_or_never())
 
 
 def _longest_pending(stored: DataFrame) -> DataFrame:
@@ -162,7 +183,7 @@ def _settle(events: DataFrame, placement: Placement) -> DataFrame:
 
     events = line.before(
         events,
-        newest=latest(F.when(request, F.col("purged"))),
+        newest=latest(F.when(request, _purged_or_never())),
         answered=latest(F.when(request | grant, grant)),
         stored_last=latest(F.col("stored_last")),
         stored_other=latest(F.col("stored_other")),

@@ -10,7 +10,7 @@ from rosterfeed import Sources
 from rosterfeed.operators.placement import HOT_KEY_SETTING
 from rosterfeed.plans.ledger import queries, replay, upkeep
 from tests.ledger_by_hand import RETENTION, TOKEN_LIFE, apply_by_hand
-from tests.support import bag, read_records, sample_data, settings
+from tests.support import bag, read_records, rows_shuffled, sample_data, settings
 
 NOW, SECOND, DAY = datetime(2025, 10, 1), timedelta(seconds=1), timedelta(days=1)
 
@@ -77,6 +77,55 @@ def test_a_token_can_be_purged_before_it_expires(make_sources):
     assert in_order == ["NoActive", "Stored", "Active", "Skipped", "NoActive"]
 
 
+def replayed(sources):
+    return replay.replay_calls(sources.table("grant_ledger"), sources.raw("ledger_calls"))
+
+
+def shuffled_by_replay(sources):
+    before = rows_shuffled(sources.spark)
+    with settings(sources.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        replayed(sources).collect()
+    return rows_shuffled(sources.spark) - before
+
+
+def test_no_purge_is_looked_up_for_expired_tokens_or_recent_requests(make_sources):
+    entries = [NOW - 40 * DAY + n * SECOND for n in range(1000)]
+    token = {"state_code": "old", "access_token": "made-up"}
+    ledger = [{**token, "entered_dt": entry, "expire_dt": entry + DAY} for entry in entries]
+    requests = [(NOW + n * SECOND, "register", f"state{n}") for n in range(1000)]
+    calls = numbered(*requests, (NOW + DAY, "fulfil"))
+    # Once to drop redelivered calls, and once to bring each state's calls together.
+    assert shuffled_by_replay(make_sources(grant_ledger=ledger, ledger_calls=calls)) < 2_100
+
+
+def test_the_last_fulfil_call_purges_up_to_its_retention_exactly(make_sources):
+    tick, end = timedelta(microseconds=1), NOW + RETENTION
+    entries = {"gone": NOW - tick, "kept": NOW}
+    ledger = [{"state_code": f"stored {name}", "entered_dt": at} for name, at in entries.items()]
+    ledger += [{"state_code": "undated", "access_token": "made-up", "expire_dt": NOW}]
+    calls = numbered(
+        *((at, kind, name) for name, at in entries.items() for kind in ("fetch", "register")),
+        (end, "fulfil"),
+        *((end, "check", origin + name) for name in entries for origin in ("", "stored ")),
+    )
+    answers = replayed(make_sources(grant_ledger=ledger, ledger_calls=calls * 2))
+    assert bag(answers) == bag(apply_by_hand(ledger, calls, purging=True)[0])
+
+
+def test_replay_of_logs_without_calls_fulfils_times_or_states(make_sources):
+    ledger = [{"state_code": "a", "entered_dt": NOW - 90 * DAY}, {}]
+    assert replayed(make_sources(grant_ledger=ledger)).isEmpty()
+    calls = numbered(
+        (None, "register", "b"),
+        (None, "fetch"),
+        *((NOW, "check", state) for state in ("a", "b", None)),
+        (NOW, None),
+    )
+    answers = replayed(make_sources(grant_ledger=ledger, ledger_calls=calls))
+    expected = [(2, "Valid"), (3, "Valid"), (4, "Invalid"), (5, "Error")]
+    assert bag(answers, "call_id", "answer") == bag(expected)
+
+
 def test_registering_counts_a_call_once_and_reports_those_without_a_state(make_sources, table):
     calls = numbered(*((NOW, "register", state) for state in ("a", "a", "", None)))
     sources = make_sources(grant_ledger=[{"state_code": "a"}], ledger_calls=calls * 2)
