@@ -220,8 +220,14 @@ def _fetches(
         F.max(usable_until(F.col("expire_dt"))).alias("until")
     )
     expiry = F.col("called_at") + F.lit(lifetimes.token)
-    granted = settled.where(F.col("is_grant") & F.col("sole")).select(
-        "called_at", F.col("call_id").alias("grant_id"), usable_until(expiry).alias("until")
+    # Tokens granted within one lifetime overlap and act as one, unless a purge cuts them short.
+    period = F.window("called_at", f"{max(lifetimes.token, TICK) // TICK} microseconds")
+    cut_short = F.when(F.col("purged") < _start_of(expiry), F.col("called_at"))
+    granted = (
+        settled.where(F.col("is_grant") & F.col("sole"))
+        .groupBy(period, cut_short)
+        .agg(F.min(_position()).alias("first"), F.max(usable_until(expiry)).alias("until"))
+        .select("first.called_at", F.col("first.call_id").alias("grant_id"), "until")
     )
     moments = (
         union_all([opening, granted, fetches.select("called_at")])

@@ -98,6 +98,29 @@ def test_no_purge_is_looked_up_for_expired_tokens_or_recent_requests(make_source
     assert shuffled_by_replay(make_sources(grant_ledger=ledger, ledger_calls=calls)) < 2_100
 
 
+def test_overlapping_tokens_are_scanned_as_one(make_sources):
+    ledger = [{"state_code": f"state{n}"} for n in range(1000)]
+    grants = [(NOW + n * SECOND, "fulfil", f"state{n}", "made-up") for n in range(1000)]
+    calls = numbered(*grants, (NOW + DAY, "fetch"))
+    all_refused = shuffled_by_replay(make_sources(ledger_calls=calls))
+    all_stored = shuffled_by_replay(make_sources(grant_ledger=ledger, ledger_calls=calls))
+    # Each pending row moves three times on its way to its state's calls; its token adds nothing.
+    assert all_stored - all_refused < 3_100
+
+
+def test_a_purged_token_leaves_a_gap_before_the_next_of_the_same_day(make_sources):
+    ledger = [{"state_code": "old", "entered_dt": NOW - RETENTION}, {"state_code": "new"}]
+    calls = numbered(
+        *((NOW + n * SECOND, "fetch") for n in range(6)),
+        (NOW, "fulfil", "old", "made-up"),
+        (NOW + 2 * SECOND, "fulfil"),
+        (NOW + 4 * SECOND, "fulfil", "new", "made-up"),
+        *((NOW + TOKEN_LIFE * later + n * SECOND, "fetch") for n in range(6) for later in (0, 1)),
+    )
+    answers = replayed(make_sources(grant_ledger=ledger, ledger_calls=calls))
+    assert bag(answers) == bag(apply_by_hand(ledger, calls, purging=True)[0])
+
+
 def test_the_last_fulfil_call_purges_up_to_its_retention_exactly(make_sources):
     tick, end = timedelta(microseconds=1), NOW + RETENTION
     entries = {"gone": NOW - tick, "kept": NOW}
